@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reachbook.functions.calls import STANDARD_RULES, CallRules
 from reachbook.functions.text import null_to_blank
+from reachbook.operators.queue import current_batches, in_batches
 from reachbook.schemas import BATCH, CALL_FIELDS
 from reachbook.sources.tables import read_table
 
@@ -80,6 +81,13 @@ def read_queue_and_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "queue_entries"), read_calls(spark, data_dir)
 
 
+def read_current_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The queue rows and classified calls of each business day's latest batch."""
+    current = current_batches(read_table(spark, data_dir, "export_batches"))
+    queue, calls = read_queue_and_calls(spark, data_dir)
+    return in_batches(queue, current), in_batches(calls, current)
+
+
 def run_classify_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call with its direction, outcome and team."""
     return flag_calls(read_table(spark, data_dir, "call_log"))

@@ -47,16 +47,19 @@ def daily_states(queue: DataFrame) -> DataFrame:
     )
 
 
-def queue_calendar(queue: DataFrame) -> DataFrame:
+def queue_calendar(queue: DataFrame, step_days: int = 1) -> DataFrame:
     """The days with a queue: ``queue_date``, its ``day_no`` from 0, and the ``next_date``.
 
-    There is one row per calendar day at most, whatever the size of the queue, so it is broadcast.
+    The next date is the first such day at least ``step_days`` later. There is one row per calendar
+    day at most, whatever the size of the queue, so the result is broadcast.
     """
+    following = F.slice("days", F.col("day_no") + 2, step_days)
+    far_enough = F.filter(following, lambda day: F.datediff(day, "queue_date") >= step_days)
     days = dated_rows(queue).select("queue_date").distinct()
     calendar = (
         days.selectExpr("sort_array(collect_list(queue_date)) AS days")
         .selectExpr("days", "posexplode(days) AS (day_no, queue_date)")
-        .selectExpr("queue_date", "day_no", "get(days, day_no + 1) AS next_date")
+        .select("queue_date", "day_no", F.get(far_enough, 0).alias("next_date"))
     )
     return F.broadcast(calendar)
 

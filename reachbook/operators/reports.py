@@ -12,6 +12,7 @@ becomes counting rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ from reachbook.operators.calls import account_calls, called_accounts, read_queue
 from reachbook.operators.queue import listings, owned_rows, roster
 from reachbook.schemas import BATCH
 
+REPORT_KEYS = ("Bucket", "Person", "Date")
+
 _DIRECTIONS = {"OB": "Outbound", "IB": "Inbound"}
 _OUTCOMES = {"RPC": "true", "PTP": "is_promise"}
+_RATES = {"U_RPC_Q": "Unique_RPC", "U_PTP_Q": "Unique_PTP"}
 _HEADINGS = {"bucket": "Bucket", "associate": "Associate", "agent": "Agent", "queue_date": "Date"}
 
 
@@ -48,6 +52,18 @@ def _team_measures(teams: Sequence[str]) -> dict[str, str]:
     return _measures(selections)
 
 
+def measure_names(teams: Sequence[str] = STANDARD_RULES.teams) -> list[str]:
+    """The columns that follow the queue size in the bucket and owner reports, in order."""
+    headline = ["Total_RPC", "Unique_RPC", "Total_PTP", "Unique_PTP", *_RATES]
+    return [*headline, *_direction_measures(), *_team_measures(teams)]
+
+
+def measure_schema(teams: Sequence[str] = STANDARD_RULES.teams) -> str:
+    """The same columns as DDL."""
+    types = {name: "double" if name in _RATES else "bigint" for name in measure_names(teams)}
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
 def _count_calls(calls: DataFrame, keys: Sequence[str], measures: dict[str, str]) -> DataFrame:
     counts = [F.expr(f"count_if({condition}) AS `{name}`") for name, condition in measures.items()]
     return account_calls(calls).groupBy(*keys).agg(*counts)
@@ -63,8 +79,7 @@ def _queue_report(
 ) -> DataFrame:
     """All measures per group of queue rows; ``size`` names the column that counts its accounts."""
     account = [*scope, "acct_num"]
-    breakdown = _direction_measures() | _team_measures(teams)
-    measures = _measures({"Total": "true"}) | breakdown
+    measures = _measures({"Total": "true"}) | _direction_measures() | _team_measures(teams)
     totals = (
         listings(queue, keys, scope)
         .join(_count_calls(calls, account, measures), account, "left")
@@ -75,13 +90,12 @@ def _queue_report(
             *[F.expr(f"sum(copies * coalesce(`{name}`, 0)) AS `{name}`") for name in measures],
         )
     )
-    return totals.selectExpr(
+    rates = [f"{count} / {size} AS {rate}" for rate, count in _RATES.items()]
+    return totals.selectExpr("*", *rates).selectExpr(
         *scope,
         *[f"{key} AS {_HEADINGS[key]}" for key in keys],
         size,
-        *[f"{count}_{kind}" for kind in _OUTCOMES for count in ("Total", "Unique")],
-        *[f"Unique_{kind} / {size} AS U_{kind}_Q" for kind in _OUTCOMES],
-        *[f"`{name}`" for name in breakdown],
+        *[f"`{name}`" for name in measure_names(teams)],
     )
 
 
@@ -138,6 +152,42 @@ def agent_summary(queue: DataFrame, calls: DataFrame, scope: Sequence[str] = BAT
     )
 
 
+def all_reports(
+    queue: DataFrame,
+    calls: DataFrame,
+    scope: Sequence[str] = BATCH,
+    teams: Sequence[str] = STANDARD_RULES.teams,
+) -> DataFrame:
+    """The three reports in one table, told apart by ``report``; see :func:`report_layouts`."""
+    parts = {
+        "RPC_Summary": bucket_summary(queue, calls, scope, teams).withColumn("Person", F.lit("")),
+        "Queue_Summary": queue_summary(queue, calls, scope, teams),
+        "Agent_Summary": agent_summary(queue, calls, scope),
+    }
+    named = [
+        parts[report].withColumnsRenamed(layout).withColumn("report", F.lit(report))
+        for report, layout in report_layouts(teams).items()
+    ]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    columns = [*scope, "report", *REPORT_KEYS, "Queue", *measure_names(teams)]
+    return rows.selectExpr(*[f"`{name}`" for name in columns])
+
+
+def report_layouts(teams: Sequence[str] = STANDARD_RULES.teams) -> dict[str, dict[str, str]]:
+    """Each report's own headings, in order, with the columns of :func:`all_reports` behind them."""
+    shared = {"Associate": "Person", "Agent": "Person", "Queue_total": "Queue"}
+    agent_measures = ["Unique_RPC", "Unique_PTP", *_direction_measures()]
+    headings = {
+        "RPC_Summary": ["Bucket", "Date", "Queue_total", *measure_names(teams)],
+        "Queue_Summary": ["Bucket", "Associate", "Date", "Queue", *measure_names(teams)],
+        "Agent_Summary": ["Bucket", "Agent", "Date", *agent_measures],
+    }
+    return {
+        report: {name: shared.get(name, name) for name in names}
+        for report, names in headings.items()
+    }
+
+
 def account_contacts(queue: DataFrame, called: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``contacts`` and ``promises`` per batch, queued account and ``keys``; zeros if uncalled.
 

@@ -30,6 +30,8 @@ TABLES = {
 BATCH = ("batch_id",)
 DROP = ("drop_id",)
 
+QUEUE_FIELDS = ("bucket", "acct_num", "delinq", "queue_date", "associate")
+
 # A call has no key of its own: rows that agree on all of these are the same call.
 CALL_FIELDS = ("acct_id", "call_ts", "agent", "action_type", "result_type")
 

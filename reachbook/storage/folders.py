@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,6 +18,16 @@ def _resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, as Spark's file listings spell it."""
+    return _resolve(spark, path)[1].toString()
+
+
+def literal_path(path: str) -> str:
+    """Escape ``path`` for Spark's readers, which would take ``queue [2].xlsx`` for a pattern."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI under which every executor finds ``path``."""
     return _resolve(spark, path)[1].toUri().toASCIIString()
@@ -71,13 +82,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as written. An existing one is never overwritten."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them as a table without lineage.
 
     The result survives the loss of executors. Being Parquet, it also lets later steps read only
     the columns they need, and tells the optimiser its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")

@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachbook.storage.folders import list_names, touch
+from reachbook.storage.folders import list_names, literal_path, touch
 
 LOAD = "load_no"
 
+Write = Callable[[str, DataFrame], DataFrame]
+
 # Sorts after any hexadecimal id, so that a snapshot follows the last load that it includes.
 _SNAPSHOT = "snapshot"
+_MAX_FILTER_VALUES = 200
 
 
 @dataclass(frozen=True)
@@ -37,12 +40,15 @@ class Table:
         schema: the columns, as DDL.
         key: a row replaces any row of an earlier load with the same key. Without a key, rows
             are only ever added.
+        parent: a keyed table whose key this one has too. Writing a row of the parent replaces all
+            rows here with that key by those of the same load, even if there are none.
         partition_by: columns that readers filter on. In a keyed table they must follow from
             the key.
     """
 
     schema: str
     key: tuple[str, ...] = ()
+    parent: str | None = None
     partition_by: tuple[str, ...] = ()
 
 
@@ -67,10 +73,14 @@ class Store:
             versions = Window.partitionBy(*table.partition_by, *table.key).orderBy(F.desc(LOAD))
             rows = rows.withColumn("_age", F.row_number().over(versions))
             rows = rows.where("_age = 1").drop("_age")
+        if table.parent and len(commits) > 1:
+            version = [*self.tables[table.parent].key, LOAD]
+            current = self.read(table.parent, with_load=True).select(*version)
+            rows = rows.join(current, version, "left_semi").select(*rows.columns)
         return rows if with_load else rows.drop(LOAD)
 
     @contextmanager
-    def load(self, number: int | None = None) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+    def load(self, number: int | None = None) -> Iterator[Write]:
         """Start a load, which takes effect if the ``with`` block ends without an error.
 
         Yields ``write(table name, rows)``, to be called once for each table. It returns the rows
@@ -118,4 +128,19 @@ class Store:
         if not commits:
             return self.spark.range(0).select().to(schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*[f"{root}/commit={commit}" for commit in commits]).to(schema)
+        folders = [f"{literal_path(root)}/commit={commit}" for commit in commits]
+        return reader.parquet(*folders).to(schema)
+
+
+def touched_by(rows: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column``, null too, has a value that occurs among the ``arrivals``.
+
+    A load usually touches few values. They become a filter, which lets Parquet skip the folders
+    and row groups of all others. Beyond that number a semi-join does the same.
+    """
+    values = arrivals.select(F.col(column).alias("_touched")).distinct()
+    few = [value for (value,) in values.take(_MAX_FILTER_VALUES + 1)]
+    if len(few) > _MAX_FILTER_VALUES:
+        return rows.join(values, F.col(column).eqNullSafe(F.col("_touched")), "left_semi")
+    wanted = F.col(column).isin([value for value in few if value is not None])
+    return rows.where(wanted | F.isnull(column) if None in few else wanted)
