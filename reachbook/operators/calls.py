@@ -11,7 +11,7 @@ from reachbook.functions.calls import STANDARD_RULES, CallRules
 from reachbook.functions.text import null_to_blank
 from reachbook.operators.queue import current_batches, in_batches
 from reachbook.schemas import BATCH, CALL_FIELDS
-from reachbook.sources.tables import read_table
+from reachbook.sources.tables import read_table, stream_table
 
 
 def classify(calls: DataFrame, rules: CallRules = STANDARD_RULES) -> DataFrame:
@@ -76,6 +76,11 @@ def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(read_table(spark, data_dir, "call_log"))
 
 
+def stream_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as a stream."""
+    return classify(stream_table(spark, data_dir, "call_log"))
+
+
 def read_queue_and_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The queue rows and classified calls of a data folder."""
     return read_table(spark, data_dir, "queue_entries"), read_calls(spark, data_dir)
