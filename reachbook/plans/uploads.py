@@ -171,7 +171,7 @@ def read_queue_slot(grid: DataFrame, layouts: DataFrame) -> Slot:
         "bad_date": ("failed_row IS NOT NULL", "'first in row ' || failed_row"),
         "fallback_date": ("fallback_row IS NOT NULL", "'first in row ' || fallback_row"),
         "unknown_bucket": ("NOT known", "NULL"),
-        "empty_bucket": ("coalesce(accounts, 0) = 0", "NULL"),
+        "empty_bucket": ("size(missing) = 0 AND coalesce(accounts, 0) = 0", "NULL"),
     }
     checked = materialize(headers.join(contents, list(_QUEUE_SHEET), "left"), "queue-sheets")
     misnamed = checked.where("sheet_idx = 0").where(~has_extension("file_path"))

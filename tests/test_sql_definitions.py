@@ -1,0 +1,22 @@
+"""Every query that has an SQL definition returns exactly what that says."""
+
+import pytest
+
+from reachbook.catalog import find_queries, sql_definitions
+from tests.compare import assert_matches_sql
+
+QUERIES, DEFINITIONS = find_queries(), sql_definitions()
+
+
+def test_every_definition_belongs_to_a_query():
+    assert DEFINITIONS.keys() <= QUERIES.keys()
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_awkward_tables(spark, awkward_dir, no_broadcast, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), DEFINITIONS[name], awkward_dir)
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_sample_tables(spark, small_dir, name):
+    assert_matches_sql(QUERIES[name](spark, small_dir), DEFINITIONS[name], small_dir)
