@@ -11,6 +11,7 @@ from reachbook.functions.text import text_array
 from reachbook.operators.calls import called_accounts, read_calls, read_queue_and_calls
 from reachbook.operators.queue import account_rows
 from reachbook.operators.skew import lookup_join
+from reachbook.schemas import BATCH_ACCOUNT
 from reachbook.storage.folders import scratch_folder, write_table
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
@@ -54,7 +55,7 @@ def approx_delinquency_quantiles(queue: DataFrame, calls: DataFrame) -> DataFram
     rows = account_rows(queue).where("delinq IS NOT NULL")
     quantiles = F.percentile_approx("delinq", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
-        lookup_join(rows, called_accounts(calls), ["batch_id", "acct_num"], "src_pos")
+        lookup_join(rows, called_accounts(calls), BATCH_ACCOUNT, "src_pos")
         .groupBy("bucket", F.isnotnull("calls").alias("was_reached"))
         .agg(F.count("*").alias("queue_rows"), quantiles.alias("q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")

@@ -32,10 +32,15 @@ def find_queries() -> dict[str, Query]:
     return found
 
 
+def with_prepared_tables(statement: str) -> str:
+    """Make a statement self-contained that uses the views which the definitions share."""
+    shared = (_ROOT / "sql" / "prepared_tables.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def sql_definitions() -> dict[str, str]:
     """Self-contained statements over the input tables, by the name of the query they define."""
-    shared = (_ROOT / "sql" / "prepared_tables.sql").read_text(encoding="utf-8")
     return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_prepared_tables(path.read_text(encoding="utf-8"))
         for path in sorted(_ROOT.glob("*/sql/*.sql"))
     }

@@ -41,6 +41,7 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    require_paths(spark, options.output)
     files = read_uploads(spark, options.calls, options.queue)
     validate_drops(files, _layouts(spark, options), options.output, options.strict)
 

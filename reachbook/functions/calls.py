@@ -34,7 +34,10 @@ class CallRules:
 
     def direction(self, action_type: Column | str) -> Column:
         """``OB`` for an outbound call, ``IB`` for any other."""
-        return F.when(starts_loosely(action_type, self.outbound_prefix), "OB").otherwise("IB")
+        # Upper-casing splits a few accented letters into a plain one and a mark. ASCII needs none.
+        accented = F.octet_length(action_type) > F.length(action_type)
+        code = F.when(accented, F.upper(action_type)).otherwise(null_to_blank(action_type))
+        return F.when(starts_loosely(code, self.outbound_prefix), "OB").otherwise("IB")
 
     def result_code(self, result_type: Column | str) -> Column:
         """The start of a result, which decides its meaning; neither trimmed nor case-folded."""

@@ -26,8 +26,9 @@ def has_extension(
     case_sensitive: bool = False,
 ) -> Column:
     """Whether the file has one of the extensions; by default, whether it is named as a workbook."""
-    wanted = [name if case_sensitive else name.lower() for name in extensions]
-    return extension(path, case_sensitive).isin(wanted)
+    flags = "" if case_sensitive else "(?i)"
+    wanted = "|".join(f"\\Q{name}\\E" for name in extensions) or "(?!)"
+    return extension(path, case_sensitive=True).rlike(f"^{flags}(?:{wanted})\\z")
 
 
 def safe_name(text: Column | str) -> Column:

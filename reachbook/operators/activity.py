@@ -34,7 +34,7 @@ def account_activity(
     joined = pair_join(
         queued.withColumn("account", F.col("acct_num")),
         called.withColumn("account", F.col("rpc")),
-        [*scope, "account"],
+        ["account", *scope],
         left_id="queue_pos",
         right_id="call_pos",
         how="full",
@@ -47,7 +47,7 @@ def account_activity(
 
 def roster_calls(queue: DataFrame, calls: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
     """The calls logged by someone who owns an account in the same run."""
-    kept = lookup_join(calls, roster(queue, scope), [*scope, "agent"], "src_pos", "left_semi")
+    kept = lookup_join(calls, roster(queue, scope), ["agent", *scope], "src_pos", "left_semi")
     return kept.select(*calls.columns)
 
 
@@ -57,7 +57,7 @@ def associate_roster(queue: DataFrame, calls: DataFrame, scope: Sequence[str] =
     Unlike the agent report, this lists owners who made no call.
     """
     owner = [*scope, "associate"]
-    holding = [*owner, "acct_num"]
+    holding = ["acct_num", *owner]
     held = owned_rows(queue).select(*holding, F.lit(True).alias("held")).distinct()
     logged = (
         calls.withColumnsRenamed({"agent": "associate", "acct_id": "acct_num"})

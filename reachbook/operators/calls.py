@@ -61,7 +61,7 @@ def called_accounts(calls: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame
     """One row per run and called ``acct_num``, with its ``calls`` and ``promises``."""
     return (
         account_calls(calls)
-        .groupBy(*scope, "acct_num")
+        .groupBy("acct_num", *scope)
         .agg(F.count("*").alias("calls"), F.count_if("is_promise").alias("promises"))
     )
 

@@ -96,7 +96,7 @@ def apply_dictionary(
     for kind, column in columns.items():
         labels = dictionary.where((F.col("kind") == kind) & (F.col("real_value") != ""))
         labels = labels.select(*scope, F.col("real_value").alias(column), "pseudonym")
-        scrubbed = lookup_join(scrubbed, labels, [*scope, column], row_id, keys_from=rows)
+        scrubbed = lookup_join(scrubbed, labels, [column, *scope], row_id, keys_from=rows)
         scrubbed = scrubbed.drop(column).withColumnRenamed("pseudonym", column)
     return scrubbed.select(*rows.columns)
 

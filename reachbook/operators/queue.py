@@ -33,7 +33,7 @@ def roster(queue: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
 
 def listings(queue: DataFrame, keys: Sequence[str], scope: Sequence[str] = BATCH) -> DataFrame:
     """Dated rows reduced to one per run, account and ``keys``; ``copies`` counts the rows."""
-    group = dict.fromkeys([*scope, "acct_num", *keys])
+    group = dict.fromkeys(["acct_num", *scope, *keys])
     return dated_rows(queue).groupBy(*group).agg(F.count("*").alias("copies"))
 
 

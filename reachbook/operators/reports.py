@@ -11,8 +11,9 @@ becomes counting rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,52 +21,56 @@ from pyspark.sql import functions as F
 from reachbook.functions.calls import STANDARD_RULES
 from reachbook.operators.calls import account_calls, called_accounts, read_queue_and_calls
 from reachbook.operators.queue import listings, owned_rows, roster
-from reachbook.schemas import BATCH
+from reachbook.schemas import BATCH, BATCH_ACCOUNT
 
 REPORT_KEYS = ("Bucket", "Person", "Date")
 
 _DIRECTIONS = {"OB": "Outbound", "IB": "Inbound"}
 _OUTCOMES = {"RPC": "true", "PTP": "is_promise"}
+_AGENT_COUNTERS = {
+    f"{name}_{outcome}": f"direction = '{code}' AND {condition}"
+    for (code, name), (outcome, condition) in product(_DIRECTIONS.items(), _OUTCOMES.items())
+}
 _RATES = {"U_RPC_Q": "Unique_RPC", "U_PTP_Q": "Unique_PTP"}
 _HEADINGS = {"bucket": "Bucket", "associate": "Associate", "agent": "Agent", "queue_date": "Date"}
 
 
-def _measures(selections: dict[str, str]) -> dict[str, str]:
-    """For each named selection of calls, the conditions of its contact and promise columns."""
+def _counters(teams: Sequence[str]) -> dict[str, str]:
+    """The finest counts of calls, by team, direction and outcome, with their conditions."""
     return {
-        f"{name}_{outcome}": f"{selection} AND {condition}"
-        for name, selection in selections.items()
-        for outcome, condition in _OUTCOMES.items()
+        f"`{team}_{code}_{outcome}`": f"team = '{team}' AND direction = '{code}' AND {condition}"
+        for team, code, (outcome, condition) in product(teams, _DIRECTIONS, _OUTCOMES.items())
     }
 
 
-def _direction_measures() -> dict[str, str]:
-    return _measures({name: f"direction = '{code}'" for code, name in _DIRECTIONS.items()})
+def _measures(teams: Sequence[str]) -> dict[str, str]:
+    """The columns that follow the queue size, in order, as SQL over the summed counters."""
 
+    def total(outcome: str, some_teams: Iterable[str], codes: Iterable[str]) -> str:
+        return " + ".join(f"`{team}_{code}_{outcome}`" for team, code in product(some_teams, codes))
 
-def _team_measures(teams: Sequence[str]) -> dict[str, str]:
-    selections = {}
+    measures = {}
+    for outcome in _OUTCOMES:
+        measures[f"Total_{outcome}"] = total(outcome, teams, _DIRECTIONS)
+        measures[f"Unique_{outcome}"] = f"Unique_{outcome}"
+    measures |= {rate: f"{count} / accounts" for rate, count in _RATES.items()}
+    selections = {name: (teams, [code]) for code, name in _DIRECTIONS.items()}
     for team in teams:
-        selections[team] = f"team = '{team}'"
-        for code in _DIRECTIONS:
-            selections[f"{team}_{code}"] = f"team = '{team}' AND direction = '{code}'"
-    return _measures(selections)
-
-
-def measure_names(teams: Sequence[str] = STANDARD_RULES.teams) -> list[str]:
-    """The columns that follow the queue size in the bucket and owner reports, in order."""
-    headline = ["Total_RPC", "Unique_RPC", "Total_PTP", "Unique_PTP", *_RATES]
-    return [*headline, *_direction_measures(), *_team_measures(teams)]
+        selections[team] = [team], _DIRECTIONS
+        selections |= {f"{team}_{code}": ([team], [code]) for code in _DIRECTIONS}
+    for (name, selection), outcome in product(selections.items(), _OUTCOMES):
+        measures[f"{name}_{outcome}"] = total(outcome, *selection)
+    return measures
 
 
 def measure_schema(teams: Sequence[str] = STANDARD_RULES.teams) -> str:
-    """The same columns as DDL."""
-    types = {name: "double" if name in _RATES else "bigint" for name in measure_names(teams)}
+    """The columns that follow the queue size in the bucket and owner reports, as DDL."""
+    types = {name: "double" if name in _RATES else "bigint" for name in _measures(teams)}
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
-def _count_calls(calls: DataFrame, keys: Sequence[str], measures: dict[str, str]) -> DataFrame:
-    counts = [F.expr(f"count_if({condition}) AS `{name}`") for name, condition in measures.items()]
+def _count_calls(calls: DataFrame, keys: Sequence[str], counters: dict[str, str]) -> DataFrame:
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in counters.items()]
     return account_calls(calls).groupBy(*keys).agg(*counts)
 
 
@@ -78,25 +83,21 @@ def _queue_report(
     teams: Sequence[str],
 ) -> DataFrame:
     """All measures per group of queue rows; ``size`` names the column that counts its accounts."""
-    account = [*scope, "acct_num"]
-    measures = _measures({"Total": "true"}) | _direction_measures() | _team_measures(teams)
-    totals = (
+    account, counters, measures = ["acct_num", *scope], _counters(teams), _measures(teams)
+    unique = [f"count_if({measures[f'Total_{kind}']} > 0) AS Unique_{kind}" for kind in _OUTCOMES]
+    sums = [f"coalesce(sum(copies * {name}), 0) AS {name}" for name in counters]
+    return (
         listings(queue, keys, scope)
-        .join(_count_calls(calls, account, measures), account, "left")
+        .join(_count_calls(calls, account, counters), account, "left")
         .groupBy(*scope, *keys)
-        .agg(
-            F.count("*").alias(size),
-            *[F.expr(f"count_if(Total_{kind} > 0) AS Unique_{kind}") for kind in _OUTCOMES],
-            *[F.expr(f"sum(copies * coalesce(`{name}`, 0)) AS `{name}`") for name in measures],
+        .agg(*map(F.expr, ["count(*) AS accounts", *unique, *sums]))
+        .selectExpr(
+            *scope,
+            *[f"{key} AS {_HEADINGS[key]}" for key in keys],
+            f"accounts AS {size}",
+            *[f"{formula} AS `{name}`" for name, formula in measures.items()],
         )
     )
-    rates = [f"{count} / {size} AS {rate}" for rate, count in _RATES.items()]
-    return totals.selectExpr("*", *rates).selectExpr(
-        *scope,
-        *[f"{key} AS {_HEADINGS[key]}" for key in keys],
-        size,
-        *[f"`{name}`" for name in measure_names(teams)],
-    )
 
 
 def bucket_summary(
@@ -131,16 +132,15 @@ def agent_summary(queue: DataFrame, calls: DataFrame, scope: Sequence[str] = BAT
 
     Only callers who own some account in the run are listed, and names must match exactly.
     """
-    account, keys = [*scope, "acct_num"], ["bucket", "agent", "queue_date"]
-    measures = _direction_measures()
+    account, keys = ["acct_num", *scope], ["bucket", "agent", "queue_date"]
     totals = (
         listings(queue, ["bucket", "queue_date"], scope)
-        .join(_count_calls(calls, [*account, "agent"], measures), account)
+        .join(_count_calls(calls, [*account, "agent"], _AGENT_COUNTERS), account)
         .groupBy(*scope, *keys)
         .agg(
             F.expr("count(*) AS Unique_RPC"),
             F.expr("count_if(Outbound_PTP + Inbound_PTP > 0) AS Unique_PTP"),
-            *[F.expr(f"sum(copies * {name}) AS {name}") for name in measures],
+            *[F.expr(f"sum(copies * {name}) AS {name}") for name in _AGENT_COUNTERS],
         )
     )
     return totals.join(roster(queue, scope), [*scope, "agent"]).selectExpr(
@@ -148,7 +148,7 @@ def agent_summary(queue: DataFrame, calls: DataFrame, scope: Sequence[str] = BAT
         *[f"{key} AS {_HEADINGS[key]}" for key in keys],
         "Unique_RPC",
         "Unique_PTP",
-        *measures,
+        *_AGENT_COUNTERS,
     )
 
 
@@ -169,18 +169,17 @@ def all_reports(
         for report, layout in report_layouts(teams).items()
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
-    columns = [*scope, "report", *REPORT_KEYS, "Queue", *measure_names(teams)]
+    columns = [*scope, "report", *REPORT_KEYS, "Queue", *_measures(teams)]
     return rows.selectExpr(*[f"`{name}`" for name in columns])
 
 
 def report_layouts(teams: Sequence[str] = STANDARD_RULES.teams) -> dict[str, dict[str, str]]:
     """Each report's own headings, in order, with the columns of :func:`all_reports` behind them."""
     shared = {"Associate": "Person", "Agent": "Person", "Queue_total": "Queue"}
-    agent_measures = ["Unique_RPC", "Unique_PTP", *_direction_measures()]
     headings = {
-        "RPC_Summary": ["Bucket", "Date", "Queue_total", *measure_names(teams)],
-        "Queue_Summary": ["Bucket", "Associate", "Date", "Queue", *measure_names(teams)],
-        "Agent_Summary": ["Bucket", "Agent", "Date", *agent_measures],
+        "RPC_Summary": ["Bucket", "Date", "Queue_total", *_measures(teams)],
+        "Queue_Summary": ["Bucket", "Associate", "Date", "Queue", *_measures(teams)],
+        "Agent_Summary": ["Bucket", "Agent", "Date", "Unique_RPC", "Unique_PTP", *_AGENT_COUNTERS],
     }
     return {
         report: {name: shared.get(name, name) for name in names}
@@ -195,7 +194,7 @@ def account_contacts(queue: DataFrame, called: DataFrame, keys: Sequence[str]) -
     """
     return (
         listings(queue, keys)
-        .join(called, ["batch_id", "acct_num"], "left")
+        .join(called, BATCH_ACCOUNT, "left")
         .withColumn("contacts", F.expr("copies * coalesce(calls, 0)"))
         .withColumn("promises", F.expr("copies * coalesce(promises, 0)"))
         .drop("copies", "calls")

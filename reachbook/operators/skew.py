@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
-_MAX_WAYS = 1024
+_MAX_HOT_KEYS = 1024
+# Salts are hashed to tasks, so it takes several per task to load all tasks evenly.
+_SALTS_PER_TASK = 16
+_MAX_SALTS = 4096
 
 
 def lookup_join(
@@ -76,9 +79,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
-def _ways(rows: DataFrame) -> int:
-    """Over how many tasks a hot key is dealt."""
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_WAYS)
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts(rows: DataFrame) -> int:
+    return min(_SALTS_PER_TASK * _tasks(rows), _MAX_SALTS)
 
 
 def _key_text(on: Sequence[str]) -> Column:
@@ -87,8 +93,8 @@ def _key_text(on: Sequence[str]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[str, int]:
-    """Estimated row counts of the keys that would fill over half a task; at most 2,048 keys."""
-    slots = 2 * _ways(rows)
+    """Estimated row counts of the keys that would fill over half a task; there are few."""
+    slots = min(2 * _tasks(rows), _MAX_HOT_KEYS)
     keys = rows.select(_key_text(on).alias("key"))
     sketch = f"approx_top_k(key, {slots}, {max(16 * slots, 1024)})"
     top, total = keys.selectExpr(sketch, "count(*)").first()
@@ -102,10 +108,10 @@ def _is_among(on: Sequence[str], keys: Collection[str]) -> Column:
 def _deal(rows: DataFrame, on: Sequence[str], hot: Collection[str], row_id: str) -> Column:
     """Salts that spread hot keys, and null keys, which match nothing wherever they go."""
     spread = _key_text(on).isNull() | _is_among(on, hot)
-    return F.when(spread, F.pmod(F.xxhash64(row_id), F.lit(_ways(rows))).cast("int")).otherwise(0)
+    return F.when(spread, F.pmod(F.xxhash64(row_id), F.lit(_salts(rows))).cast("int")).otherwise(0)
 
 
 def _copy(rows: DataFrame, copied: Column, own_salt: Column) -> Column:
     """Every salt for the rows that are ``copied``, and their own salt for the others."""
-    every_salt = F.sequence(F.lit(0), F.lit(_ways(rows) - 1))
+    every_salt = F.sequence(F.lit(0), F.lit(_salts(rows) - 1))
     return F.explode(F.when(copied, every_salt).otherwise(F.array(own_salt)))

@@ -32,7 +32,7 @@ def export_calls(calls: DataFrame, output: str, rows_per_file: int = SHEET_DATA_
     numbered = number_by_position(calls, ["src_pos"], "position", BATCH)
     path = F.expr("batch_id || '/calls-' || file_no || '.xlsx'")
     placed = paginate(numbered, "position", rows_per_file).withColumn("path", path)
-    cells, header = table_cells(calls, list(CALL_HEADERS)), text_array(CALL_HEADERS.values())
+    cells, header = table_cells(calls, CALL_HEADERS), text_array(CALL_HEADERS.values())
     written = write_workbooks(placed, output, cells, header)
     batches = written.groupBy(F.expr("bigint(substring_index(path, '/', 1)) AS batch_id"))
     with Store(calls.sparkSession, f"{output}/_ledger", EXPORT_TABLES).load() as write:

@@ -73,38 +73,32 @@ class CallHistory:
         self.store = Store(spark, path, self.TABLES)
 
     def merge(self, calls: DataFrame) -> None:
-        """Insert the new calls of whole batches and update the known; skip batches seen before."""
-        calls = calls.join(self.store.read("batches"), "batch_id", "left_anti")
-        call = ["call_month", *CALL_FIELDS]
-        per_batch = (
-            calls.withColumn("call_month", month_start("call_ts"))
-            .groupBy(*call, "batch_id")
-            .agg(
-                F.min("src_pos").alias("first_pos"),
-                F.max("src_pos").alias("last_pos"),
-                F.count("*").alias("copies"),
-            )
-        )
-        arrivals = materialize(per_batch, "arrivals")
-        stored = touched_by(self.store.read("calls"), arrivals, "call_month")
-        same_call = [stored[field].eqNullSafe(arrivals[field]) for field in call]
-        sightings = arrivals.selectExpr(
-            "* EXCEPT (batch_id)",
-            "batch_id AS first_batch_id",
-            "batch_id AS last_batch_id",
-            "1 AS batches",
-        ).unionByName(stored.join(arrivals, same_call, "left_semi"))
-        merged = sightings.groupBy(*call).agg(
-            F.expr("min(first_pos) AS first_pos"),
-            F.expr("max(last_pos) AS last_pos"),
-            F.expr("min_by(first_batch_id, first_pos) AS first_batch_id"),
-            F.expr("max_by(last_batch_id, last_pos) AS last_batch_id"),
-            F.expr("sum(copies) AS copies"),
-            F.expr("sum(batches) AS batches"),
-        )
+        """Insert the new calls of whole batches and update the known; skip batches seen before.
+
+        New rows meet the stored calls of their months in a single aggregation. Each stored version
+        of a call includes all earlier ones, so the highest counts are the current ones.
+        """
         with self.store.load() as write:
-            write("calls", merged)
-            write("batches", arrivals.select("batch_id").distinct())
+            batches = write("batches", calls.select("batch_id").subtract(self.store.read("batches")))
+            arrivals = in_batches(calls, batches).withColumn("call_month", month_start("call_ts"))
+            stored = touched_by(self.store.versions("calls"), arrivals, "call_month")
+            sightings = arrivals.selectExpr(
+                "*",
+                "src_pos AS first_pos",
+                "src_pos AS last_pos",
+                "batch_id AS first_batch_id",
+                "batch_id AS last_batch_id",
+            ).unionByName(stored, allowMissingColumns=True)
+            merged = sightings.groupBy(*CALL_FIELDS, "call_month").agg(
+                F.expr("count(src_pos) AS arrived"),
+                F.expr("min(first_pos) AS first_pos"),
+                F.expr("max(last_pos) AS last_pos"),
+                F.expr("min_by(first_batch_id, first_pos) AS first_batch_id"),
+                F.expr("max_by(last_batch_id, last_pos) AS last_batch_id"),
+                F.expr("coalesce(max(copies), 0) + count(src_pos) AS copies"),
+                F.expr("coalesce(max(batches), 0) + size(collect_set(batch_id)) AS batches"),
+            )
+            write("calls", merged.where("arrived > 0"))
 
     def read(self) -> DataFrame:
         """One row per distinct call."""
@@ -136,7 +130,7 @@ class CurrentQueue:
         """Upsert queue rows. An older day never overwrites a newer one."""
         days = dated_rows(queue).selectExpr("*", "queue_date AS first_date", "queue_date AS last_date")
         arrivals = materialize(self._latest(days), "arrivals")
-        known = self.store.read("accounts").join(arrivals, "acct_num", "left_semi")
+        known = self.store.versions("accounts").join(arrivals, "acct_num", "left_semi")
         with self.store.load() as write:
             write("accounts", self._latest(arrivals.unionByName(known)))
             write("days", arrivals.agg(F.max("last_date").alias("last_date")))

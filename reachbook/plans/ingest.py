@@ -14,13 +14,13 @@ from reachbook.plans.uploads import (
     Slot,
     accepted,
     decode_uploads,
+    distinct_findings,
     latest_uploads,
     log_findings,
     read_call_slot,
     read_drops,
     read_queue_slot,
     review_drops,
-    settle_findings,
 )
 from reachbook.schemas import DROP
 from reachbook.sources.tables import read_table, read_tables
@@ -54,7 +54,7 @@ class RejectedDropsError(ValueError):
 def _load(store: Store, files: DataFrame, slot: Slot) -> Store:
     with store.load() as write:
         write("drops", files.select("drop_id").distinct())
-        findings = write("findings", settle_findings(slot.findings))
+        findings = write("findings", distinct_findings(slot.findings))
         write("rows", accepted(slot.rows, findings))
     log_findings(findings)
     return store

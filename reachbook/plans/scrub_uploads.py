@@ -65,28 +65,24 @@ def _scrubbed_cell(text: Column, column: Column) -> Column:
 
 
 def _write_drops(labelled: DataFrame, drops: Drops, output: str) -> None:
-    queue, calls = labelled.where("slot = 'queue'"), labelled.where("slot = 'calls'")
     headers = drops.call_headers.select("drop_id", "header")
-    starts = calls.groupBy("drop_id").agg(F.min("position").alias("first_call"))
-    queue_lines = queue.select(
-        "drop_id", "slot", "position", table_cells(queue, _QUEUE_HEADINGS.values()).alias("cells")
-    )
-    call_lines = lookup_join(calls, headers.join(starts, "drop_id"), DROP, "position").select(
-        "drop_id",
-        "slot",
-        F.expr("position - first_call AS position"),
-        text_cells(F.transform("cells", _scrubbed_cell)).alias("cells"),
-    )
-    first_rows = headers.selectExpr(
+    sizes = labelled.groupBy("drop_id").agg(F.expr("count_if(slot = 'queue') AS queue_rows"))
+    rows = lookup_join(labelled, headers, DROP, "position")
+    rows = lookup_join(rows, sizes, DROP, "position", keys_from=labelled)
+    rows = rows.withColumn("line", F.expr("position - if(slot = 'calls', queue_rows, 0)"))
+    header_rows = headers.selectExpr(
         "*", "explode(array('queue', 'calls')) AS slot", "0 AS file_no", "0 AS row_idx"
     )
     lines = (
-        paginate(queue_lines.unionByName(call_lines), "position")
-        .unionByName(first_rows, allowMissingColumns=True)
+        paginate(rows, "line")
+        .unionByName(header_rows, allowMissingColumns=True)
         .withColumn("path", F.expr("drop_id || '/' || slot || '-' || file_no || '.xlsx'"))
     )
-    header = F.when(F.col("slot") == "queue", text_array(_QUEUE_HEADINGS)).otherwise(F.col("header"))
-    write_workbooks(lines, output, F.col("cells"), header)
+    is_queue = F.col("slot") == "queue"
+    call_cells = text_cells(F.transform("cells", _scrubbed_cell))
+    cells = F.when(is_queue, table_cells(lines, _QUEUE_HEADINGS.values())).otherwise(call_cells)
+    header = F.when(is_queue, text_array(_QUEUE_HEADINGS)).otherwise(F.col("header"))
+    write_workbooks(lines, output, cells, header)
 
 
 def scrub_uploads(

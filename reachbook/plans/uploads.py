@@ -11,6 +11,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,20 @@ _FILE = ("drop_id", "slot", "file_id", "file_path")
 _QUEUE_SHEET = ("drop_id", "sheet_idx")
 
 
+class _Check(NamedTuple):
+    """When a check finds something, and the finding's subject and detail, all as SQL."""
+
+    when: str
+    subject: str = "''"
+    detail: str = "NULL"
+
+
+_FILE_CHECKS = {
+    "missing_file": _Check("file_id IS NULL"),
+    "unreadable": _Check("problem IS NOT NULL", detail="problem"),
+}
+
+
 @dataclass(frozen=True)
 class Slot:
     """One slot of many drops: the rows read, the ``headers`` they were read by, and findings."""
@@ -96,36 +111,28 @@ def decode_uploads(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return materialize(grid.unionByName(empty_slots, allowMissingColumns=True), "grid")
 
 
-def _finding(rows: DataFrame, name: str, subject: str = "''", detail: str = "NULL") -> DataFrame:
-    """One finding per row, with its subject and detail given as SQL."""
-    return rows.selectExpr(
-        *_FILE,
-        f"'{name}' AS finding",
-        f"{subject} AS subject",
-        f"'{SEVERITIES[name]}' AS severity",
-        f"string({detail}) AS detail",
+def _findings(rows: DataFrame, **checks: _Check) -> DataFrame:
+    """What the checks, named by their finding, find in the rows. All run in one pass."""
+    results = ", ".join(
+        f"{when}, '{name}', {subject}, '{SEVERITIES[name]}', string({detail})"
+        for name, (when, subject, detail) in checks.items()
     )
+    stacked = f"stack({len(checks)}, {results}) AS (found, finding, subject, severity, detail)"
+    return rows.selectExpr(*_FILE, stacked).where("found").drop("found")
 
 
 def _union(*findings: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), findings)
 
 
-def _file_findings(grid: DataFrame) -> DataFrame:
-    return _union(
-        _finding(grid.where("file_id IS NULL"), "missing_file"),
-        _finding(grid.where("problem IS NOT NULL"), "unreadable", detail="problem"),
-    )
-
-
 def read_call_slot(grid: DataFrame, header_row: int | None = None) -> Slot:
     """The calls on each call log's first sheet, with their raw ``cells``.
 
     The header is searched for, unless ``header_row`` says where it is.
     """
-    grid = grid.where("slot = 'calls'")
-    sheets = grid.where("sheet_idx = 0 AND row_idx IS NULL").select(*_FILE)
-    rows = grid.where("sheet_idx = 0 AND row_idx IS NOT NULL").select("drop_id", "row_idx", "cells")
+    grid = grid.where("slot = 'calls' AND coalesce(sheet_idx, 0) = 0")
+    sheets = grid.where("row_idx IS NULL").select(*_FILE, "sheet_idx", "problem")
+    rows = grid.where("row_idx IS NOT NULL").select("drop_id", "row_idx", "cells")
     found = find_headers(rows, DROP) if header_row is None else headers_at(rows, header_row, DROP)
     headers = sheets.join(found, "drop_id", "left").select(
         "*",
@@ -133,10 +140,11 @@ def read_call_slot(grid: DataFrame, header_row: int | None = None) -> Slot:
         *[column_of("header", name).alias(f"{field}_col") for field, name in CALL_HEADERS.items()],
     )
     headers = materialize(headers, "call-headers")
-    findings = _union(
-        _file_findings(grid),
-        _finding(headers.where("header IS NULL"), "no_header"),
-        _finding(headers.where("header IS NOT NULL"), "missing_column", "explode(missing)"),
+    findings = _findings(
+        headers.withColumn("name", F.explode("missing")),
+        **_FILE_CHECKS,
+        no_header=_Check("sheet_idx IS NOT NULL AND header IS NULL"),
+        missing_column=_Check("header IS NOT NULL", "name"),
     )
     complete = headers.where("size(missing) = 0")
     fields = [cell("cells", f"{field}_col").alias(field) for field in CALL_HEADERS]
@@ -152,8 +160,7 @@ def read_call_slot(grid: DataFrame, header_row: int | None = None) -> Slot:
 def read_queue_slot(grid: DataFrame, layouts: DataFrame) -> Slot:
     """The account rows of all complete queue sheets, even where another sheet rejects the drop."""
     grid = grid.where("slot = 'queue'")
-    sheets = grid.where("sheet_idx IS NOT NULL AND row_idx IS NULL")
-    sheets = sheets.select(*_FILE, "sheet_idx", "sheet_name")
+    sheets = grid.where("row_idx IS NULL").select(*_FILE, "sheet_idx", "sheet_name", "problem")
     rows = grid.where("row_idx IS NOT NULL").select(*_QUEUE_SHEET, "row_idx", "cells")
     headers = materialize(queue_headers(sheets, rows, layouts, _QUEUE_SHEET), "queue-headers")
     complete = headers.where("size(missing) = 0")
@@ -165,23 +172,18 @@ def read_queue_slot(grid: DataFrame, layouts: DataFrame) -> Slot:
         F.expr("min(if(date_status = 'failed', row_idx + 1, NULL)) AS failed_row"),
         F.expr("min(if(date_status = 'fallback', row_idx + 1, NULL)) AS fallback_row"),
     )
-    # Each check of a sheet: when it finds something, and the detail that it then gives.
-    checks = {
-        "missing_column": ("size(missing) > 0", "array_join(missing, ', ')"),
-        "bad_date": ("failed_row IS NOT NULL", "'first in row ' || failed_row"),
-        "fallback_date": ("fallback_row IS NOT NULL", "'first in row ' || fallback_row"),
-        "unknown_bucket": ("NOT known", "NULL"),
-        "empty_bucket": ("size(missing) = 0 AND coalesce(accounts, 0) = 0", "NULL"),
-    }
-    checked = materialize(headers.join(contents, list(_QUEUE_SHEET), "left"), "queue-sheets")
-    misnamed = checked.where("sheet_idx = 0").where(~has_extension("file_path"))
-    findings = _union(
-        _file_findings(grid),
-        _finding(misnamed, "odd_extension"),
-        *[
-            _finding(checked.where(condition), name, "sheet_name", detail)
-            for name, (condition, detail) in checks.items()
-        ],
+    checked = headers.join(contents, list(_QUEUE_SHEET), "left")
+    findings = _findings(
+        checked.withColumn("misnamed", ~has_extension("file_path")),
+        **_FILE_CHECKS,
+        odd_extension=_Check("misnamed"),
+        missing_column=_Check(
+            "sheet_idx IS NOT NULL AND size(missing) > 0", "sheet_name", "array_join(missing, ', ')"
+        ),
+        bad_date=_Check("failed_row > 0", "sheet_name", "'first in row ' || failed_row"),
+        fallback_date=_Check("fallback_row > 0", "sheet_name", "'first in row ' || fallback_row"),
+        unknown_bucket=_Check("sheet_idx IS NOT NULL AND NOT known", "sheet_name"),
+        empty_bucket=_Check("size(missing) = 0 AND coalesce(accounts, 0) = 0", "sheet_name"),
     )
     return Slot(lines.where("acct_num IS NOT NULL").select(*columns), complete, findings)
 
@@ -192,17 +194,16 @@ def accepted(rows: DataFrame, findings: DataFrame, row_id: str = "row_idx") -> D
     return lookup_join(rows, rejected, DROP, row_id, "left_anti")
 
 
-def settle_findings(*findings: DataFrame) -> DataFrame:
-    """Store findings, each once: sheets of one workbook may share a name."""
+def distinct_findings(*findings: DataFrame) -> DataFrame:
+    """Each finding once, however many rows it was found on."""
     key = [*_FILE, "finding", "subject", "severity"]
-    distinct = _union(*findings).groupBy(*key).agg(F.min("detail").alias("detail"))
-    return materialize(distinct, "findings")
+    return _union(*findings).groupBy(*key).agg(F.min("detail").alias("detail"))
 
 
 def read_drops(grid: DataFrame, layouts: DataFrame, call_header_row: int | None = None) -> Drops:
     """Read both slots of a grid, and keep the drops that neither rejects."""
     calls, queue = read_call_slot(grid, call_header_row), read_queue_slot(grid, layouts)
-    findings = settle_findings(calls.findings, queue.findings)
+    findings = materialize(distinct_findings(calls.findings, queue.findings), "findings")
     queue_files = queue.headers.where("sheet_idx = 0").select(*_FILE)
     return Drops(
         queue=accepted(queue.rows, findings),
@@ -217,12 +218,13 @@ def review_drops(drops: Drops) -> DataFrame:
     """The run log: why each rejected drop was rejected, and what is suspicious in the others."""
     copies = drops.queue.groupBy("drop_id", "acct_num").agg(F.count("*").alias("copies"))
     repeated = lookup_join(copies.where("copies > 1"), drops.queue_files, DROP, "acct_num")
-    matching = roster_mismatch(drops.queue, drops.calls, DROP).where("NOT mismatch")
+    matches = roster_mismatch(drops.queue, drops.calls, DROP)
+    rosters = drops.queue_files.join(matches, "drop_id", "left")
     return _union(
         drops.findings.where("severity = 'fatal'"),
         accepted(drops.findings, drops.findings, "subject"),
-        _finding(repeated, "duplicate_account", "acct_num", "'on ' || copies || ' rows'"),
-        _finding(drops.queue_files.join(matching, "drop_id", "left_anti"), "roster_mismatch"),
+        _findings(repeated, duplicate_account=_Check("true", "acct_num", "copies || ' rows'")),
+        _findings(rosters, roster_mismatch=_Check("coalesce(mismatch, true)")),
     )
 
 

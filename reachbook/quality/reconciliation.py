@@ -9,10 +9,9 @@ from reachbook.functions.calls import STANDARD_RULES, CallRules
 from reachbook.functions.text import starts_loosely
 from reachbook.operators.calls import call_days, called_accounts, read_queue_and_calls
 from reachbook.operators.queue import account_rows, dated_rows, listings
-from reachbook.schemas import CALL_FIELDS
+from reachbook.schemas import BATCH_ACCOUNT, CALL_FIELDS
 from reachbook.sources.tables import read_table
 
-_ACCOUNT = ["batch_id", "acct_num"]
 _BUCKET_DAY = ["bucket", "queue_date"]
 
 
@@ -21,12 +20,12 @@ def call_reconciliation(queue: DataFrame, calls: DataFrame) -> DataFrame:
 
     ``extra_counts`` is how often repeated queue rows make it count a call again.
     """
-    logged = calls.groupBy("batch_id", F.expr("nullif(acct_id, '') AS acct_num")).agg(
+    logged = calls.groupBy(F.expr("nullif(acct_id, '') AS acct_num"), "batch_id").agg(
         F.count("*").alias("calls")
     )
-    queued = account_rows(queue).groupBy(*_ACCOUNT).agg(F.count("queue_date").alias("dated_rows"))
+    queued = account_rows(queue).groupBy(*BATCH_ACCOUNT).agg(F.count("queue_date").alias("dated_rows"))
     return (
-        logged.join(queued, _ACCOUNT, "left")
+        logged.join(queued, BATCH_ACCOUNT, "left")
         .groupBy("batch_id")
         .agg(
             F.expr("sum(calls) AS calls"),
@@ -46,10 +45,10 @@ def owner_coverage(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """
     owners = (
         dated_rows(queue)
-        .select(*_ACCOUNT, *_BUCKET_DAY, "associate")
+        .select(*BATCH_ACCOUNT, *_BUCKET_DAY, "associate")
         .distinct()
-        .join(called_accounts(calls), _ACCOUNT, "left")
-        .groupBy(*_ACCOUNT, *_BUCKET_DAY)
+        .join(called_accounts(calls), BATCH_ACCOUNT, "left")
+        .groupBy(*BATCH_ACCOUNT, *_BUCKET_DAY)
         .agg(F.expr("count(associate) AS owners"), F.expr("count(calls) > 0 AS reached"))
     )
     return owners.groupBy("batch_id", *_BUCKET_DAY).agg(
@@ -67,7 +66,7 @@ def duplicate_inflation(queue: DataFrame, calls: DataFrame) -> DataFrame:
         calls.where("acct_id != ''")
         .groupBy("batch_id", *CALL_FIELDS, "is_promise")
         .agg(F.count("*").alias("saved"))
-        .groupBy("batch_id", F.col("acct_id").alias("acct_num"))
+        .groupBy(F.col("acct_id").alias("acct_num"), "batch_id")
         .agg(
             F.expr("sum(saved) AS calls"),
             F.expr("count(*) AS clean_calls"),
@@ -77,7 +76,7 @@ def duplicate_inflation(queue: DataFrame, calls: DataFrame) -> DataFrame:
     )
     return (
         listings(queue, _BUCKET_DAY)
-        .join(called, _ACCOUNT, "left")
+        .join(called, BATCH_ACCOUNT, "left")
         .groupBy("batch_id", *_BUCKET_DAY)
         .agg(
             F.expr("sum(copies * calls) AS reported_calls"),
@@ -95,7 +94,7 @@ def late_call_restatement(queue: DataFrame, calls: DataFrame) -> DataFrame:
     on_day = call_days(calls).selectExpr("acct_num", "call_date AS queue_date", "true AS on_day")
     return (
         listings(queue, _BUCKET_DAY)
-        .join(called_accounts(calls), _ACCOUNT, "left")
+        .join(called_accounts(calls), BATCH_ACCOUNT, "left")
         .join(on_day, ["acct_num", "queue_date"], "left")
         .groupBy("acct_num", *_BUCKET_DAY)
         .agg(F.expr("count(calls) > 0 AS reported"), F.expr("count(on_day) > 0 AS on_day"))

@@ -17,7 +17,7 @@ from reachbook.sources.tables import read_table, read_tables
 
 def duplicate_accounts(queue: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
     """Accounts on several queue rows of one run. The reports count their calls once per row."""
-    account = [*scope, "acct_num"]
+    account = ["acct_num", *scope]
     per_bucket = (
         account_rows(queue)
         .groupBy(*account, "bucket")
@@ -27,7 +27,7 @@ def duplicate_accounts(queue: DataFrame, scope: Sequence[str] = BATCH) -> DataFr
     totalled = per_bucket.withColumn("total", F.sum("copies").over(Window.partitionBy(*account)))
     return (
         totalled.where("total > 1")
-        .groupBy(*account)
+        .groupBy(*scope, "acct_num")
         .agg(
             F.expr("sum(copies) AS copies"),
             F.expr("sort_array(collect_list(bucket)) AS buckets"),

@@ -30,6 +30,10 @@ TABLES = {
 BATCH = ("batch_id",)
 DROP = ("drop_id",)
 
+# The key on which calls meet queue rows. The account leads, as it does in every such key: a sort
+# compares a prefix of the first column before it reads a row, and batches tell few rows apart.
+BATCH_ACCOUNT = ["acct_num", "batch_id"]
+
 QUEUE_FIELDS = ("bucket", "acct_num", "delinq", "queue_date", "associate")
 
 # A call has no key of its own: rows that agree on all of these are the same call.

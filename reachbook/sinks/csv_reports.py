@@ -12,11 +12,16 @@ from reachbook.sinks.files import write_files
 
 def _field(column: str, data_type: str) -> str:
     """SQL for one field. Text is quoted only where it needs to be, and is never trimmed."""
-    value = f"`{column}`"
-    if data_type != "string":
-        return f"coalesce(string({value}), '')"
-    quoted = f"""'"' || replace({value}, '"', '""') || '"'"""
-    return f"""if({value} RLIKE '[",\r\n]', {quoted}, coalesce({value}, ''))"""
+    text = f"coalesce(string(`{column}`), '')"
+    if data_type == "string":
+        quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
+        return f"""if({text} RLIKE '[",\r\n]', {quoted}, {text})"""
+    if data_type == "double":
+        # Spark would print the rate 0.0005 as 5.0E-4.
+        zeros = f"repeat('0', int(substring_index({text}, '-', -1)) - 1)"
+        digits = f"regexp_replace({text}, '[.]|0*E.*', '')"
+        return f"if(`{column}` > 0 AND {text} LIKE '%E-%', '0.' || {zeros} || {digits}, {text})"
+    return text
 
 
 def write_csv_reports(

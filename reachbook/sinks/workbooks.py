@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
@@ -63,9 +63,15 @@ _SHEET_START = f'<worksheet xmlns="{_MAIN}"><sheetFormatPr defaultColWidth="22"
 
 # Characters that XML cannot hold. A workbook spells them as _xHHHH_.
 _FORBIDDEN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+_NEEDS_CARE = r"[\x00-\x1f&<>_\x{fffe}\x{ffff}]|^ | $"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
+def _join(*pieces: Column | str) -> Column:
+    """Concatenate columns and literal texts; null if any column is."""
+    return F.concat(*[F.lit(piece) for piece in pieces])
+
+
 def _escaped(text: Column) -> Column:
     def spell(character: Column) -> Column:
         spelt = F.format_string("_x%04X_", F.ascii(character))
@@ -80,62 +86,54 @@ def _escaped(text: Column) -> Column:
 
 def _text_cell(text: Column) -> Column:
     """A cell's XML after its address, or null if it is blank. Inline text is never a formula."""
-    start, end = F.lit(' t="inlineStr"><is><t xml:space="preserve">'), F.lit("</t></is></c>")
-    return F.when(text != "", F.concat(start, _escaped(text), end))
+    careful = _join('<t xml:space="preserve">', _escaped(text))
+    content = F.when(text.rlike(_NEEDS_CARE), careful).when(text != "", _join("<t>", text))
+    return _join(' t="inlineStr"><is>', content, "</t></is></c>")
 
 
 def _number_cell(number: Column, style: int = 0) -> Column:
-    return F.concat(F.lit(f' s="{style}"><v>'), number.cast("string"), F.lit("</v></c>"))
+    return _join(f' s="{style}"><v>', number.cast("string"), "</v></c>")
 
 
 def _time_cell(time: Column, style: int) -> Column:
     """A count of days, to the whole second. Times before March 1900 have none and become text."""
     seconds = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
     days = F.datediff(time, F.lit("1899-12-30"))
-    as_text = F.concat(
-        F.lit(' t="inlineStr"><is><t>'), time.cast("string").substr(1, 19), F.lit("</t></is></c>")
-    )
+    as_text = _join(' t="inlineStr"><is><t>', time.cast("string").substr(1, 19), "</t></is></c>")
     return F.when(days > 60, _number_cell(days + seconds / 86400, style)).otherwise(as_text)
 
 
-def text_cells(texts: Column | str) -> Column:
-    """Cells for an array of texts."""
-    return F.transform(texts, _text_cell)
+def _addressed(cell: Column, column: Column, row_idx: Column) -> Column:
+    """Put an address such as ``AB12`` before a cell. Spark folds that of a fixed column."""
+    letters = []
+    for _ in range(3):
+        letters.insert(0, F.when(column >= 0, F.char(column % 26 + ord("A"))))
+        column = F.floor(column / 26) - 1
+    return _join('<c r="', F.concat_ws("", *letters), (row_idx + 1).cast("string"), '"', cell)
+
 
+def text_cells(texts: Column, row_idx: Column | None = None) -> Column:
+    """A sheet row's cells from an array of texts."""
+    row_idx = F.col("row_idx") if row_idx is None else row_idx
+    cells = F.transform(texts, lambda text, column: _addressed(_text_cell(text), column, row_idx))
+    return F.array_join(cells, "")
 
-def table_cells(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """Cells for these columns. Integers, dates and wall-clock times keep their type."""
+
+def table_cells(rows: DataFrame, columns: Iterable[str]) -> Column:
+    """A sheet row's cells from columns. Integers, dates and wall-clock times keep their type."""
     cells = []
-    for name in columns:
+    for column, name in enumerate(columns):
         value, data_type = F.col(name), rows.schema[name].dataType
         if isinstance(data_type, IntegralType):
-            cells.append(_number_cell(value))
+            cell = _number_cell(value)
         elif isinstance(data_type, DateType):
-            cells.append(_time_cell(value.cast("timestamp_ntz"), _DATE_STYLE))
+            cell = _time_cell(value.cast("timestamp_ntz"), _DATE_STYLE)
         elif isinstance(data_type, TimestampNTZType):
-            cells.append(_time_cell(value, _TIME_STYLE))
+            cell = _time_cell(value, _TIME_STYLE)
         else:
-            cells.append(_text_cell(value.cast("string")))
-    return F.array(*cells)
-
-
-def _column_letters(index: Column) -> Column:
-    """``A`` for column 0, ``AA`` for 26, and so on up to three letters."""
-    letters = []
-    for _ in range(3):
-        letters.insert(0, F.when(index >= 0, F.char(index % 26 + ord("A"))))
-        index = F.floor(index / 26) - 1
-    return F.concat_ws("", *letters)
-
-
-def _sheet_row(row_idx: Column, cells: Column) -> Column:
-    number = (row_idx + 1).cast("string")
-
-    def addressed(cell: Column, index: Column) -> Column:
-        return F.concat(F.lit('<c r="'), _column_letters(index), number, F.lit('"'), cell)
-
-    content = F.array_join(F.transform(cells, addressed), "")
-    return F.concat(F.lit('<row r="'), number, F.lit('">'), content, F.lit("</row>"))
+            cell = _text_cell(value.cast("string"))
+        cells.append(_addressed(cell, F.lit(column), F.col("row_idx")))
+    return F.concat_ws("", *cells)
 
 
 def _pack_workbook(sheet_rows: Iterable[bytes], target: BinaryIO) -> None:
@@ -174,6 +172,6 @@ def write_workbooks(rows: DataFrame, folder: str, cells: Column, header: Column)
         The ``path`` of each written workbook.
     """
     row_idx = F.col("row_idx")
-    body = F.when(row_idx > 0, _sheet_row(row_idx, cells))
-    heading = F.when(row_idx <= 1, _sheet_row(F.lit(0), text_cells(header)))
+    body = F.when(row_idx > 0, _join('<row r="', (row_idx + 1).cast("string"), '">', cells, "</row>"))
+    heading = F.when(row_idx <= 1, _join('<row r="1">', text_cells(header, F.lit(0)), "</row>"))
     return write_files(rows, folder, ["row_idx"], body, heading, _pack_workbook)

@@ -24,6 +24,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _COMPOUND_FILE_SIGNATURE = b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1"
+_CHUNK_BYTES = 16 * 1024
 
 
 def read_sheets(content: bytes) -> Iterator[tuple[str, Rows]]:
@@ -49,6 +50,8 @@ class _Workbook:
         self.archive = archive
         main = dict(self._links("").values())["officeDocument"]
         self.book, self.links = self._parse(main), self._links(main)
+        self.namespace = self.book.tag.removesuffix("workbook")
+        self.value_tag = f"{self.namespace}v"
         parts = dict(self.links.values())
         self.strings = [_joined_text(item) for item in self._parse(parts.get("sharedStrings"))]
         self.date_styles = _date_styles(self._parse(parts.get("styles")))
@@ -72,26 +75,35 @@ class _Workbook:
             links[link.get("Id")] = posixpath.basename(link.get("Type")), target.lstrip("/")
         return links
 
+    def _row_elements(self, part: str) -> Iterator[Element]:
+        """A sheet's rows, taken off the tree as it grows, so that memory use stays flat."""
+        builder = ElementTree.TreeBuilder()
+        tree, parser = builder.start("tree", {}), ElementTree.XMLParser(target=builder)
+        with self.archive.open(part) as source:
+            while chunk := source.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for rows in tree.findall("*/{*}sheetData"):
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from tree.findall("*/{*}sheetData/*")
+
     def _rows(self, part: str) -> Rows:
-        space = self.book.tag.removesuffix("workbook")
-        row_tag, cell_tag, value_tag = f"{space}row", f"{space}c", f"{space}v"
-        number = 0
-        for _, row in ElementTree.iterparse(self.archive.open(part)):
-            if row.tag != row_tag:
-                continue
+        cell_tag, columns, number = f"{self.namespace}c", _ColumnIndexes(), 0
+        for row in self._row_elements(part):
             number, column, found = int(row.get("r", number + 1)), -1, {}
-            for cell in row.iter(cell_tag):
+            for cell in row.findall(cell_tag):
                 address = cell.get("r")
-                column = _column_index(address) if address else column + 1
-                if text := self._text(cell, cell.findtext(value_tag)):
+                column = columns[address.rstrip("0123456789")] if address else column + 1
+                if text := self._text(cell):
                     found[column] = text
-            yield number - 1, [found.get(column) for column in range(max(found, default=-1) + 1)]
-            row.clear()
+            yield number - 1, list(map(found.get, range(max(found, default=-1) + 1)))
 
-    def _text(self, cell: Element, stored: str | None) -> str | None:
+    def _text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             return "".join(map(_joined_text, cell))
+        stored = cell.findtext(self.value_tag)
         if not stored or kind == "e":
             return None
         if kind == "s":
@@ -171,10 +183,12 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
-def _column_index(address: str) -> int:
-    index = 0
-    for letter in address.rstrip("0123456789"):
-        index = index * 26 + ord(letter) - ord("A") + 1
-    if not 0 < index <= 16384:
-        raise ValueError(f"{address} is not a cell address")
-    return index - 1
+class _ColumnIndexes(dict):
+    """Column letters to indexes from 0, each worked out once."""
+
+    def __missing__(self, letters: str) -> int:
+        if not re.fullmatch("[A-Z]{1,3}", letters):
+            raise ValueError(f"{letters} is not a column")
+        before = self[letters[:-1]] + 1 if len(letters) > 1 else 0
+        self[letters] = before * 26 + ord(letters[-1]) - ord("A")
+        return self[letters]

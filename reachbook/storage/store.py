@@ -70,7 +70,7 @@ class Store:
         table, commits = self.tables[name], self._commits()
         rows = self._scan(name, commits)
         if table.key and len(commits) > 1:
-            versions = Window.partitionBy(*table.partition_by, *table.key).orderBy(F.desc(LOAD))
+            versions = Window.partitionBy(*table.key, *table.partition_by).orderBy(F.desc(LOAD))
             rows = rows.withColumn("_age", F.row_number().over(versions))
             rows = rows.where("_age = 1").drop("_age")
         if table.parent and len(commits) > 1:
@@ -79,6 +79,10 @@ class Store:
             rows = rows.join(current, version, "left_semi").select(*rows.columns)
         return rows if with_load else rows.drop(LOAD)
 
+    def versions(self, name: str) -> DataFrame:
+        """A table's rows together with those they replaced, which spares :meth:`read`'s shuffle."""
+        return self._scan(name, self._commits()).drop(LOAD)
+
     @contextmanager
     def load(self, number: int | None = None) -> Iterator[Write]:
         """Start a load, which takes effect if the ``with`` block ends without an error.

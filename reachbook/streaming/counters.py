@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reachbook.functions.dates import floor_time
 from reachbook.operators.calls import called_accounts, stream_calls
 from reachbook.operators.reports import account_contacts, reach_totals
+from reachbook.schemas import BATCH_ACCOUNT
 from reachbook.sources.tables import read_table
 from reachbook.storage.folders import scratch_folder
 from reachbook.storage.store import Table, Write, touched_by
@@ -116,7 +117,7 @@ class LiveBucketSummary(StreamJob):
             due = due.union(queued.subtract(self.store.read("report").select("batch_id")))
         called = (
             arrivals.union(touched_by(self.store.read("called"), due, "batch_id"))
-            .groupBy("batch_id", "acct_num")
+            .groupBy(*BATCH_ACCOUNT)
             .agg(F.sum("calls").alias("calls"), F.sum("promises").alias("promises"))
         )
         keys = ["batch_id", "bucket", "queue_date"]

@@ -14,7 +14,7 @@ from reachbook.operators.pseudonyms import (
     new_aliases,
 )
 from reachbook.operators.skew import pair_join
-from reachbook.schemas import CALL_FIELDS, TABLES
+from reachbook.schemas import BATCH_ACCOUNT, CALL_FIELDS, TABLES
 from reachbook.sources.tables import read_table, stream_table
 from reachbook.storage.folders import scratch_folder
 from reachbook.storage.store import Table, Write, touched_by
@@ -98,31 +98,30 @@ class QueueCallMatches(StreamJob):
     TABLES = {
         "arrivals": Table(
             "queue_pos bigint, call_pos bigint, batch_id bigint, acct_num string, bucket string, "
-            "associate string, agent string, is_promise boolean, side string",
-            partition_by=("side",),
+            "associate string, agent string, is_promise boolean, side string"
         ),
         "matches": Table(
             "queue_pos bigint, call_pos bigint, batch_id bigint, acct_num string, bucket string, "
             "associate string, agent string, is_promise boolean"
         ),
     }
-    _ACCOUNT = ("batch_id", "acct_num")
 
-    @classmethod
-    def interleave(cls, queue: DataFrame, calls: DataFrame) -> DataFrame:
+    @staticmethod
+    def interleave(queue: DataFrame, calls: DataFrame) -> DataFrame:
         """One stream from those of the queue rows and the classified calls."""
         queued = queue.where("acct_num != ''").selectExpr(
-            *cls._ACCOUNT, "'queue' AS side", "src_pos AS queue_pos", "bucket", "associate"
+            *BATCH_ACCOUNT, "'queue' AS side", "src_pos AS queue_pos", "bucket", "associate"
         )
         called = account_calls(calls).selectExpr(
-            *cls._ACCOUNT, "'calls' AS side", "src_pos AS call_pos", "agent", "is_promise"
+            *BATCH_ACCOUNT, "'calls' AS side", "src_pos AS call_pos", "agent", "is_promise"
         )
         return queued.unionByName(called, allowMissingColumns=True)
 
-    def _match(self, queue_from: DataFrame, calls_from: DataFrame) -> DataFrame:
+    @staticmethod
+    def _match(queue_from: DataFrame, calls_from: DataFrame) -> DataFrame:
         queue = queue_from.where("side = 'queue'").drop("side", "call_pos", "agent", "is_promise")
         calls = calls_from.where("side = 'calls'").drop("side", "queue_pos", "bucket", "associate")
-        return pair_join(queue, calls, self._ACCOUNT, "queue_pos", "call_pos")
+        return pair_join(queue, calls, BATCH_ACCOUNT, "queue_pos", "call_pos")
 
     def apply(self, rows: DataFrame, write: Write) -> None:
         new = write("arrivals", rows)

@@ -17,6 +17,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
+        # Tasks may fail once, as they do on a cluster.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any step that treats a wall-clock time as an instant.

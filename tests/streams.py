@@ -9,8 +9,9 @@ from tests.awkward import arrow_table
 
 
 def deliver(data_dir: Path, name: str, rows: list[tuple]) -> None:
-    """Add one file of rows to a table of a data folder."""
+    """Add one file of rows to a table of a data folder. A stream sees it only when whole."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(TABLES[name], rows), folder / f"part-{number}.parquet")
+    pq.write_table(arrow_table(TABLES[name], rows), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{number}.parquet")
