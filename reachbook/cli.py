@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reachbook.catalog import find_queries
 from reachbook.plans.daily_reports import daily_reports
 from reachbook.plans.exports import load_report_archive
-from reachbook.plans.ingest import RejectedDropsError, validate_drops
-from reachbook.plans.scrub_uploads import scrub_datasets
+from reachbook.plans.ingest import RejectedDropsError, require_all_accepted, validate_drops
+from reachbook.plans.scrub_uploads import open_scrub_ledger, scrub_datasets
 from reachbook.session import get_session
 from reachbook.sources.landing import read_uploads
 from reachbook.sources.tables import conform_table, known_layouts
@@ -36,8 +36,7 @@ def _layouts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = options.calls, options.queue, options.output
     ledger = daily_reports(spark, *paths, options.header, _layouts(spark, options))
-    if refused := ledger.read("drops").where("status != 'published'").count():
-        raise RejectedDropsError(f"{refused} drops have no reports; see {ledger.path}")
+    require_all_accepted(ledger)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -48,6 +47,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _scrub(spark: SparkSession, options: argparse.Namespace) -> None:
     scrub_datasets(spark, options.calls, options.queue, options.output, _layouts(spark, options))
+    require_all_accepted(open_scrub_ledger(spark, options.output))
 
 
 def _load_reports(spark: SparkSession, options: argparse.Namespace) -> None:

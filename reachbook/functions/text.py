@@ -14,6 +14,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Letters that upper-case to several, as a sharp s does. Case-insensitive patterns overlook them.
+_EXPANDING = [letter for letter in map(chr, range(0x10000)) if len(letter.upper()) > 1]
+
 
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends."""
@@ -32,7 +35,9 @@ def null_to_blank(text: Column | str) -> Column:
 
 def starts_loosely(text: Column | str, prefix: str) -> Column:
     """Whether the text starts with ``prefix``, in any case, after any white space. Never null."""
-    return null_to_blank(text).rlike(f"^[{WHITE_SPACE}]*+(?iu)\\Q{prefix}\\E")
+    letters = [letter for letter in _EXPANDING if letter.upper().startswith(prefix.upper())]
+    spellings = "|".join([f"\\Q{prefix}\\E", *letters])
+    return null_to_blank(text).rlike(f"^[{WHITE_SPACE}]*+(?iu:{spellings})")
 
 
 def plain_form(name: Column | str) -> Column:

@@ -37,7 +37,7 @@ def number_by_position(
     *sections, position = order
     chunk, block = [*scope, *sections, "_chunk"], [*scope, *sections, "_block"]
     rows = rows.withColumn("_chunk", F.shiftright(position, _CHUNK_BITS))
-    chunks = rows.groupBy(*chunk).agg(F.count("*").alias("_size"))
+    chunks = materialize(rows.groupBy(*chunk).agg(F.count("*").alias("_size")), "chunks")
     chunks = chunks.withColumn("_block", F.shiftright("_chunk", _BLOCK_BITS))
     block_starts = (
         chunks.groupBy(*block)

@@ -34,6 +34,10 @@ def _columns(kinds: Sequence[str]) -> list[dict[str, str]]:
     return [{kind: side[kind] for kind in kinds} for side in (QUEUE_IDENTIFIERS, CALL_IDENTIFIERS)]
 
 
+def _with_labels(numbers: DataFrame) -> DataFrame:
+    return numbers.withColumn("pseudonym", pseudonym("kind", "real_value", "alias_no"))
+
+
 def identifiers(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty identifier in ``rows``: its ``kind``, ``real_value`` and ``keep``."""
     named = rows.select(*keep, *[F.col(column).alias(kind) for kind, column in columns.items()])
@@ -56,11 +60,10 @@ def label_first_seen(
     numbered: DataFrame, columns: Mapping[str, str], scope: Sequence[str] = ()
 ) -> DataFrame:
     """The dictionary that numbers each identifier by the lowest ``position`` that holds it."""
-    return (
+    return _with_labels(
         identifiers(numbered, columns, keep=[*scope, "position"])
         .groupBy(*scope, "kind", "real_value")
         .agg(F.min("position").alias("alias_no"))
-        .withColumn("pseudonym", pseudonym("kind", "real_value", "alias_no"))
     )
 
 
@@ -109,7 +112,8 @@ def pseudonymize(
     The dictionary stays in scratch space, and so is gone when the application ends.
     """
     queue_columns, call_columns = _columns(kinds)
-    dictionary = materialize(first_seen_dictionary(queue, calls, kinds, scope), "dictionary")
+    numbers = first_seen_dictionary(queue, calls, kinds, scope).drop("pseudonym")
+    dictionary = _with_labels(materialize(numbers, "dictionary"))
     return (
         apply_dictionary(queue.where("acct_num != ''"), dictionary, queue_columns, scope),
         apply_dictionary(calls, dictionary, call_columns, scope),
@@ -150,11 +154,10 @@ def new_aliases(in_use: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("kind")
         .agg(F.expr("max(alias_no) + 1 AS first_free"))
     )
-    return (
+    return _with_labels(
         number_sorted(unseen, ["real_value"], "place", scope=["kind"])
         .join(F.broadcast(starts), "kind", "left")
         .selectExpr(*key, "coalesce(first_free, 0) + place AS alias_no")
-        .withColumn("pseudonym", pseudonym("kind", "real_value", "alias_no"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.functions.text import blank_to_null
+from reachbook.operators.skew import lookup_join
 from reachbook.schemas import BATCH
 
 
@@ -73,5 +74,5 @@ def current_batches(batches: DataFrame) -> DataFrame:
 
 
 def in_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """The rows that belong to one of ``batches``."""
-    return rows.join(batches.select("batch_id"), "batch_id", "left_semi")
+    """The queue rows or calls that belong to one of ``batches``."""
+    return lookup_join(rows, batches.select(*BATCH), BATCH, "src_pos", "left_semi")

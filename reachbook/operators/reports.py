@@ -63,10 +63,9 @@ def _measures(teams: Sequence[str]) -> dict[str, str]:
     return measures
 
 
-def measure_schema(teams: Sequence[str] = STANDARD_RULES.teams) -> str:
-    """The columns that follow the queue size in the bucket and owner reports, as DDL."""
-    types = {name: "double" if name in _RATES else "bigint" for name in _measures(teams)}
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+def measure_types(teams: Sequence[str] = STANDARD_RULES.teams) -> dict[str, str]:
+    """The columns that follow the queue size in the bucket and owner reports, with their types."""
+    return {name: "double" if name in _RATES else "bigint" for name in _measures(teams)}
 
 
 def _count_calls(calls: DataFrame, keys: Sequence[str], counters: dict[str, str]) -> DataFrame:

@@ -20,7 +20,7 @@ from reachbook.operators.reports import REPORT_KEYS, all_reports, report_layouts
 from reachbook.schemas import BATCH
 from reachbook.sinks.csv_reports import write_csv_reports
 from reachbook.sources.tables import conform_table, table_path
-from reachbook.storage.folders import materialize, scratch_folder
+from reachbook.storage.folders import materialize, scratch_folder, scratch_step
 from reachbook.storage.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def reports_backfill(
             return ledger.read("manifest")
         in_group = F.expr(f"batch_id IN ({', '.join(str(batch.batch_id) for batch in group)})")
         inputs = [table.where(in_group) for table in (queue, calls, batches)]
-        with ledger.load() as write:
+        with scratch_step(ledger.spark), ledger.load() as write:
             write("manifest", _write_group(*inputs, output, rules))
         log.info("Wrote the reports of %d batches to %s", len(group), output)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reachbook.functions.calls import STANDARD_RULES, CallRules
 from reachbook.functions.paths import safe_name
 from reachbook.operators.calls import classify
-from reachbook.operators.reports import REPORT_KEYS, all_reports, measure_schema, report_layouts
+from reachbook.operators.reports import REPORT_KEYS, all_reports, measure_types, report_layouts
 from reachbook.plans.uploads import (
     FINDINGS,
     decode_uploads,
@@ -44,10 +44,11 @@ def default_header() -> str:
 
 def report_tables(rules: CallRules = STANDARD_RULES) -> dict[str, Table]:
     """The tables that :func:`publish_drops` writes. They belong to a table named ``drops``."""
-    reports = "drop_id bigint, report string, Bucket string, Person string, Date date, Queue bigint"
+    keys = "drop_id bigint, report string, Bucket string, Person string, Date date"
+    measures = ", ".join(f"`{name}` {kind}" for name, kind in measure_types(rules.teams).items())
     return {
         "findings": Table(FINDINGS, parent="drops"),
-        "reports": Table(f"{reports}, {measure_schema(rules.teams)}", parent="drops"),
+        "reports": Table(f"{keys}, Queue bigint, {measures}", parent="drops"),
     }
 
 

@@ -16,7 +16,7 @@ from reachbook.sources.landing import read_files
 from reachbook.sources.report_archive import REPORT, read_report_archive
 from reachbook.sources.tables import read_table
 from reachbook.sources.workbooks import decode_workbooks
-from reachbook.storage.folders import scratch_folder, write_table
+from reachbook.storage.folders import materialize, scratch_folder, write_table
 from reachbook.storage.store import Store, Table
 
 EXPORT_TABLES = {"workbooks": Table("batch_id bigint, files int", key=BATCH)}
@@ -63,11 +63,14 @@ def read_exported_calls(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def archive_owner_reports(report: DataFrame, folder: str) -> None:
+def archive_owner_reports(
+    report: DataFrame, folder: str, lines_per_file: int = SHEET_DATA_ROWS
+) -> None:
     """Write a per-owner report of many batches as ``<folder>/<batch_id>_Queue_Summary.csv``."""
     layout = {name: name for name in report.columns if name != "batch_id"}
     rows = report.selectExpr("*", "string(batch_id) AS stem", f"'{REPORT}' AS report")
-    write_csv_reports(rows, folder, {REPORT: layout}, ["Bucket", "Associate", "Date"])
+    order = ["Bucket", "Associate", "Date"]
+    write_csv_reports(materialize(rows, "report"), folder, {REPORT: layout}, order, lines_per_file)
 
 
 def load_report_archive(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:

@@ -42,7 +42,7 @@ class ReportHistory:
         known = self.store.read("deliveries")
         with self.store.load() as write:
             new = write("deliveries", batches.join(known, "batch_id", "left_anti"))
-            winners = write("days", in_batches(current_batches(known.union(new)), new))
+            winners = write("days", current_batches(known.union(new)).join(new, "batch_id", "semi"))
             queue, calls = in_batches(queue, winners), in_batches(calls, winners)
             report = reach_summary(queue, calls, ["bucket", "queue_date"])
             write("report", report.join(winners, "batch_id"))

@@ -48,7 +48,16 @@ QUEUE_TABLES = FINDING_TABLES | {
 
 
 class RejectedDropsError(ValueError):
-    """A strict run met fatal findings."""
+    """A run that has to accept all its input met fatal findings."""
+
+
+def require_all_accepted(store: Store) -> None:
+    """Raise ``RejectedDropsError`` if a job's store lists a rejected drop, or no drop at all."""
+    if store.read("drops").isEmpty():
+        raise RejectedDropsError("The inputs hold no file, or only empty and hidden ones")
+    fatal = store.read("findings").where("severity = 'fatal'")
+    if rejected := fatal.select("drop_id").distinct().count():
+        raise RejectedDropsError(f"Rejected drops: {rejected}; see {store.path}")
 
 
 def _load(store: Store, files: DataFrame, slot: Slot) -> Store:

@@ -85,6 +85,11 @@ def _write_drops(labelled: DataFrame, drops: Drops, output: str) -> None:
     write_workbooks(lines, output, cells, header)
 
 
+def open_scrub_ledger(spark: SparkSession, output: str) -> Store:
+    """The ledger of an output folder, with its ``drops`` and the ``findings`` that rejected some."""
+    return Store(spark, f"{output}/_ledger", FINDING_TABLES)
+
+
 def scrub_uploads(
     files: DataFrame, layouts: DataFrame, output: str, header_row: int | None = CALL_HEADER_ROW
 ) -> DataFrame:
@@ -95,7 +100,7 @@ def scrub_uploads(
     drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts, header_row)
     labelled = _label_rows(drops)
     _write_drops(labelled, drops, output)
-    with Store(files.sparkSession, f"{output}/_ledger", FINDING_TABLES).load() as write:
+    with open_scrub_ledger(files.sparkSession, output).load() as write:
         write("drops", files.select("drop_id").distinct())
         log_findings(write("findings", drops.findings.where("severity = 'fatal'")))
     return labelled.select("drop_id", "position", "slot", "account", "person", *_PASSED_THROUGH)

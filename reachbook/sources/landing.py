@@ -28,7 +28,8 @@ def read_files(spark: SparkSession, path: str, slot: str | None = None) -> DataF
     """One file, or all files below a folder, as uploads to ``slot``.
 
     Each sub-folder is a drop. One that is named by a number has that ``drop_id``; any other gets
-    a hash of its relative path. Files that lie directly at ``path`` are drop 0.
+    a hash of its relative path. Files that lie directly at ``path`` are drop 0. Spark passes over
+    empty files and names that start with ``.`` or ``_``.
     """
     require_paths(spark, path)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)

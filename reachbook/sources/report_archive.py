@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reachbook.operators.reports import measure_schema
+from reachbook.operators.reports import measure_types
 from reachbook.operators.skew import lookup_join
 from reachbook.storage.folders import literal_path, materialize, require_paths
 
 REPORT = "Queue_Summary"
-SCHEMA = f"Bucket string, Associate string, Date date, Queue bigint, {measure_schema()}"
+COLUMN_TYPES = {
+    "Bucket": "string",
+    "Associate": "string",
+    "Date": "date",
+    "Queue": "bigint",
+    **measure_types(),
+}
 
 # Quotes are doubled, quoted names may span lines, and white space belongs to the name.
 _OPTIONS = {
@@ -21,49 +26,58 @@ _OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "malformed",
-    "pathGlobFilter": f"*_{REPORT}.csv",
+    "recursiveFileLookup": True,
 }
+# A report is one file, or a folder of parts.
+_REPORT_FILE = rf"/([^/]*_{REPORT}\.csv(?:/[^/]+)?)\z"
+_NAMES = list(COLUMN_TYPES)
+_LINE = f"array_join(array({', '.join(f'string({name})' for name in _NAMES)}), ',', '')"
+
+
+def _typed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its fields typed. One that is a ``misfit`` also has its text as ``line``.
+
+    Fields are read as text and header lines as rows, so that no bad file can fail the whole read.
+    """
+    as_text = ", ".join(f"{name} string" for name in [*_NAMES, "malformed"])
+    typed = {name: f"try_cast({name} AS {data_type})" for name, data_type in COLUMN_TYPES.items()}
+    typed |= {"Bucket": "coalesce(Bucket, '')", "Date": "try_to_date(Date, 'yyyy-MM-dd')"}
+    misfit = " OR ".join(["malformed IS NOT NULL", *(f"{name} IS NULL" for name in _NAMES)])
+    return (
+        spark.read.schema(as_text)
+        .options(**_OPTIONS)
+        .csv(literal_path(folder))
+        .withColumn("file_name", F.regexp_extract("_metadata.file_path", _REPORT_FILE, 1))
+        .where("file_name != ''")
+        .withColumn("line", F.expr(f"coalesce(malformed, {_LINE})"))
+        .selectExpr("file_name", "malformed", "line", *[f"{typed[n]} AS {n}" for n in _NAMES])
+        .withColumn("is_header", F.col("line") == ",".join(_NAMES))
+        .withColumn("misfit", F.expr(misfit))
+        .withColumn("line", F.expr("if(misfit, line, NULL)"))
+        .drop("malformed")
+    )
 
 
 def read_report_archive(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read all ``<batch_id>_Queue_Summary.csv`` files; returns their rows and the rejected lines.
+    """Read all ``<batch_id>_Queue_Summary.csv`` reports; returns their rows and rejected lines.
 
     A line is rejected, with its file and a reason, if a field is missing, extra or of the wrong
     type. So are all lines of a file that has no batch in its name or lacks the exact header line,
     as its columns cannot be trusted.
     """
     require_paths(spark, folder)
-    schema = StructType.fromDDL(SCHEMA)
-    as_text = ", ".join(f"{name} string" for name in [*schema.names, "malformed"])
-    fields = ", ".join(f"string({name})" for name in schema.names)
-    line = f"array_join(array({fields}), ',', '')"
-    typed = [f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-    incomplete = " OR ".join(f"{name} IS NULL" for name in schema.names)
-    lines = (
-        spark.read.schema(as_text)
-        .options(**_OPTIONS)
-        .csv(literal_path(folder))
-        .withColumn("file_name", F.col("_metadata.file_name"))
-        .fillna("", subset=["Bucket"])
-        .selectExpr("file_name", "malformed", f"coalesce(malformed, {line}) AS line", *typed)
-        .selectExpr(
-            "* EXCEPT (malformed)",
-            f"try_cast(regexp_extract(file_name, '^(-?[0-9]+)_{REPORT}') AS bigint) AS batch_id",
-            f"line = '{','.join(schema.names)}' AS is_header",
-            f"malformed IS NOT NULL OR {incomplete} AS misfit",
-        )
-    )
-    lines = materialize(lines.withColumn("line", F.expr("if(misfit, line, NULL)")), "lines")
+    lines = materialize(_typed_lines(spark, folder), "lines")
     headed = lines.where("is_header").selectExpr("file_name", "true AS has_header").distinct()
+    batch_id = F.regexp_extract("file_name", f"^(-?[0-9]+)_{REPORT}", 1).try_cast("bigint")
     reason = (
-        F.when(F.isnull("batch_id"), "bad_file_name")
+        F.when(batch_id.isNull(), "bad_file_name")
         .when(F.isnull("has_header"), "bad_header")
         .when(F.col("misfit"), "bad_line")
     )
     data = lookup_join(lines.where("NOT is_header"), headed, ["file_name"], "Associate")
-    judged = data.withColumn("reason", reason)
+    judged = data.withColumns({"batch_id": batch_id, "reason": reason})
     rejected = judged.where("reason IS NOT NULL")
     return (
-        judged.where("reason IS NULL").selectExpr("batch_id", *schema.names),
-        rejected.selectExpr("file_name", "reason", f"coalesce(line, {line}) AS line"),
+        judged.where("reason IS NULL").selectExpr("batch_id", *_NAMES),
+        rejected.selectExpr("file_name", "reason", f"coalesce(line, {_LINE}) AS line"),
     )

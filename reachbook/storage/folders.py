@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_step: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path qualified by it."""
@@ -79,9 +84,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _made_in_step.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block as soon as it ends.
+
+    Jobs that repeat a step use this so that their scratch space doesn't grow while they run.
+    """
+    made: list[str] = []
+    token = _made_in_step.set(made)
+    try:
+        yield
+    finally:
+        _made_in_step.reset(token)
+        for folder in made:
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as written. An existing one is never overwritten."""
     rows.write.parquet(path)

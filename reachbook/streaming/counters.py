@@ -10,7 +10,7 @@ from reachbook.operators.calls import called_accounts, stream_calls
 from reachbook.operators.reports import account_contacts, reach_totals
 from reachbook.schemas import BATCH_ACCOUNT
 from reachbook.sources.tables import read_table
-from reachbook.storage.folders import scratch_folder
+from reachbook.storage.folders import materialize, scratch_folder
 from reachbook.storage.store import Table, Write, touched_by
 from reachbook.streaming.job import StreamJob
 
@@ -109,12 +109,16 @@ class LiveBucketSummary(StreamJob):
         self.queue = queue
         self._covers_queue = False
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("batch_id", "acct_id", "is_promise")
+
     def apply(self, rows: DataFrame, write: Write) -> None:
         arrivals = write("called", called_accounts(rows))
         due = arrivals.select("batch_id")
         if not self._covers_queue:
             queued = self.queue.select("batch_id").distinct()
             due = due.union(queued.subtract(self.store.read("report").select("batch_id")))
+        due = materialize(due.distinct(), "due")
         called = (
             arrivals.union(touched_by(self.store.read("called"), due, "batch_id"))
             .groupBy(*BATCH_ACCOUNT)

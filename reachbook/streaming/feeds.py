@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachbook.functions.dates import month_start
-from reachbook.operators.calls import account_calls, distinct_calls, stream_calls
+from reachbook.operators.calls import account_calls, classify, stream_calls
 from reachbook.operators.pseudonyms import (
     CALL_IDENTIFIERS,
     apply_dictionary,
@@ -22,7 +22,7 @@ from reachbook.streaming.job import StreamJob
 
 
 class DistinctCalls(StreamJob):
-    """Classified calls, each once; those without account or time go to table ``quarantine``.
+    """Each call once, classified; those without account or time go to table ``quarantine``.
 
     A copy may come any time later, so ``dropDuplicates`` would keep every call in executor state,
     and would send all copies of a call to one task. The feed is its own memory instead: new calls
@@ -42,11 +42,16 @@ class DistinctCalls(StreamJob):
     def apply(self, rows: DataFrame, write: Write) -> None:
         usable = F.expr("coalesce(acct_id, '') != '' AND call_ts IS NOT NULL")
         write("quarantine", rows.where(~usable))
-        month = month_start("call_date").alias("call_month")
-        published = touched_by(self.store.read("feed"), rows.select(month), "call_month")
-        arrivals = distinct_calls(rows.where(usable)).select("*", month)
-        same_call = [arrivals[field].eqNullSafe(published[field]) for field in CALL_FIELDS]
-        write("feed", arrivals.join(published, same_call, "left_anti"))
+        month = month_start(F.to_date("call_ts")).alias("call_month")
+        arrivals = rows.where(usable).select(*CALL_FIELDS, month)
+        published = touched_by(self.store.read("feed"), arrivals, "call_month")
+        unseen = (
+            arrivals.withColumn("is_new", F.lit(True))
+            .union(published.select(*arrivals.columns, F.lit(False)))
+            .groupBy(*arrivals.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        write("feed", classify(unseen.where("is_new")))
 
     def read(self) -> DataFrame:
         return self.store.read("feed").drop("call_month")
@@ -140,7 +145,7 @@ def run_stream_distinct_calls(
 ) -> DataFrame:
     """Catch the feed of distinct, classified calls up with the call log, and return it."""
     job = DistinctCalls(spark, output or scratch_folder(spark, "distinct"))
-    return job.catch_up(stream_calls(spark, data_dir))
+    return job.catch_up(stream_table(spark, data_dir, "call_log"))
 
 
 def run_stream_pseudonymize(

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reachbook.storage.folders import scratch_step
 from reachbook.storage.store import Store, Table, Write
 
 
@@ -27,7 +28,10 @@ class StreamJob(ABC):
         self.compact_every = compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output :meth:`apply` receives."""
+        """The streaming part of the job, whose output :meth:`apply` receives.
+
+        Spark prunes no columns across that boundary, so this is where to leave them out.
+        """
         return stream
 
     @abstractmethod
@@ -55,7 +59,7 @@ class StreamJob(ABC):
             # The rows are stored already, but stateful operators must run to save their state.
             rows.write.format("noop").mode("append").save()
             return
-        with self.store.load(batch_no) as write:
+        with scratch_step(self.store.spark), self.store.load(batch_no) as write:
             self.apply(rows, write)
         if (batch_no + 1) % self.compact_every == 0:
             self.store.compact()

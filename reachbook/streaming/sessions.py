@@ -32,10 +32,13 @@ class AgentSessions(StreamJob):
         )
     }
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        timed = stream.where("agent != '' AND call_ts IS NOT NULL")
+        return timed.select("agent", "call_ts", "is_promise")
+
     def apply(self, rows: DataFrame, write: Write) -> None:
         spans = (
-            rows.where("agent != '' AND call_ts IS NOT NULL")
-            .groupBy("agent", floor_time("call_ts", GAP_MINUTES).alias("slot"))
+            rows.groupBy("agent", floor_time("call_ts", GAP_MINUTES).alias("slot"))
             .agg(
                 F.min("call_ts").alias("session_start"),
                 F.max("call_ts").alias("session_end"),
@@ -44,22 +47,22 @@ class AgentSessions(StreamJob):
             )
             .selectExpr("* EXCEPT (slot)", "true AS is_new")
         )
-        stored = self.read().join(spans.select("agent").distinct(), "agent", "left_semi")
-        chained = _chain(spans.unionByName(stored.withColumn("is_new", F.lit(False))))
+        stored = self.read().join(rows.select("agent").distinct(), "agent", "left_semi")
+        # Each span counts towards its session. A stored one that no longer opens it also yields
+        # a row under its old start, which marks it as absorbed.
+        starts = F.expr("array_distinct(array(chain_start, if(is_new, chain_start, session_start)))")
         changed = (
-            chained.groupBy("agent", F.col("chain_start").alias("session_start"))
+            _chain(spans.unionByName(stored.withColumn("is_new", F.lit(False))))
+            .withColumn("session_start", F.explode(starts))
+            .groupBy("agent", "session_start", F.expr("session_start != chain_start AS absorbed"))
             .agg(
                 F.max("session_end").alias("session_end"),
                 F.sum("calls").alias("calls"),
                 F.sum("promises").alias("promises"),
                 F.bool_or("is_new").alias("is_new"),
             )
-            .where("is_new")
-            .withColumn("absorbed", F.lit(False))
         )
-        absorbed = chained.where("NOT is_new AND session_start != chain_start")
-        absorbed = absorbed.selectExpr("agent", "session_start", "true AS absorbed")
-        write("sessions", changed.unionByName(absorbed, allowMissingColumns=True))
+        write("sessions", changed.where("is_new OR absorbed"))
 
     def read(self) -> DataFrame:
         return self.store.read("sessions").where("NOT absorbed").drop("absorbed")

@@ -1,0 +1,12 @@
+"""No query fails on tables without rows."""
+
+import pytest
+
+from reachbook.catalog import find_queries
+
+QUERIES = find_queries()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_rows_in_give_no_rows_out(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

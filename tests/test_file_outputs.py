@@ -3,6 +3,7 @@
 import csv
 import zipfile
 from datetime import datetime
+from pathlib import Path
 from xml.dom import minidom
 
 import pytest
@@ -20,7 +21,7 @@ from reachbook.plans.exports import (
     read_exported_calls,
 )
 from reachbook.sinks.files import write_files
-from reachbook.sources.report_archive import SCHEMA
+from reachbook.sources.report_archive import COLUMN_TYPES
 from reachbook.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.workbooks import CALL_HEADER, read_workbook
@@ -28,6 +29,11 @@ from tests.workbooks import CALL_HEADER, read_workbook
 INPUTS = ("queue_entries", "call_log", "export_batches")
 
 
+def read_csv(path):
+    with path.open(encoding="utf-8", newline="") as text:
+        return list(csv.DictReader(text))
+
+
 def test_a_task_that_fails_midway_leaves_only_whole_files(frame, tmp_path):
     def fail_once(chunks, target):
         for chunk in chunks:
@@ -64,9 +70,8 @@ def test_a_stopped_backfill_resumes_and_its_files_agree_with_the_manifest(
     for entry in manifest.where("written").collect():
         (path,) = tmp_path.glob(f"{entry.batch_id}/*_{entry.report}.csv")
         assert path.name == entry.file_name or entry.file_name[:2] in ("..", "xx")
-        with path.open(encoding="utf-8", newline="") as text:
-            lines = list(csv.DictReader(text))
-        keys = [(line["Bucket"], line.get("Associate", line.get("Agent")), line["Date"]) for line in lines]
+        lines = read_csv(path)
+        keys = [list(map(line.get, ("Bucket", "Associate", "Agent", "Date"))) for line in lines]
         assert keys == sorted(keys) and len(lines) == entry.row_count
         assert sum(int(n["Outbound_RPC"]) + int(n["Inbound_RPC"]) for n in lines) == entry.contacts
 
@@ -112,9 +117,20 @@ def test_archived_reports_load_back_unchanged(spark, awkward_dir, tmp_path):
     assert_rows(loaded, report)
 
 
+def test_a_long_report_becomes_a_folder_of_ordered_parts(spark, awkward_dir, tmp_path):
+    report, archive = run_queue_summary(spark, awkward_dir), tmp_path / "archive"
+    archive_owner_reports(report, str(archive), lines_per_file=25)
+    assert {path.is_dir() for path in archive.glob("*.csv")} == {True, False}
+    for folder in filter(Path.is_dir, archive.glob("*.csv")):
+        parts = [read_csv(part) for part in sorted(folder.iterdir())]
+        keys = [list(line.values())[:3] for part in parts for line in part]
+        assert len(parts[0]) == 25 and keys == sorted(keys)
+    assert_rows(load_report_archive(spark, str(archive), str(tmp_path / "quarantine")), report)
+
+
 def test_archive_lines_that_dont_fit_are_quarantined(spark, tmp_path):
     # These reports, and the damage to them, are made up for the test.
-    header = ",".join(column.split()[0].strip("`") for column in SCHEMA.split(", "))
+    header = ",".join(COLUMN_TYPES)
     line = "Mid In,Ann,2024-02-01," + ",".join(["1"] * 29)
     misfits = [line[:-2], f"{line},1", f"{line[:-1]}x", line.replace("02-01", "02-30")]
     files = {
