@@ -30,7 +30,7 @@ def bucket_moves(queue: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def queue_changes(queue: DataFrame) -> DataFrame:
-    """A feed of the accounts that entered, left, moved bucket or changed owner on each queue day."""
+    """The accounts that entered, left, moved bucket or changed owner on each queue day."""
     days = Window.partitionBy("acct_num").orderBy("day_no")
     state = F.struct("bucket", "associate")
     was_there = F.lag("day_no").over(days) == F.col("day_no") - 1

@@ -35,7 +35,7 @@ def monthly_summary_totals(queue: DataFrame, calls: DataFrame) -> DataFrame:
     keys = ["report_month", "bucket", "associate"]
     monthly = queue.withColumn("report_month", month_start("queue_date"))
     sums = [F.sum(name).alias(name) for name in ("contacts", "promises")]
-    level = F.expr("elt(grouping(bucket) + grouping(associate) + 1, 'associate', 'bucket', 'month')")
+    level = F.get(text_array(["associate", "bucket", "month"]), F.bit_count(F.grouping_id()))
     # Days are summed first, so that the three levels multiply one row per account and month.
     accounts = (
         account_contacts(monthly, called_accounts(calls), keys)

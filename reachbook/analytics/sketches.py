@@ -80,7 +80,7 @@ def frequent_accounts(calls: DataFrame, share: float = 0.001) -> DataFrame:
 def run_approx_unique_contacts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write daily sketches to ``<output>/sketches``, and estimate each period's accounts from them."""
+    """Estimate each period's accounts from daily sketches, stored at ``<output>/sketches``."""
     path = f"{output or scratch_folder(spark, 'contacts')}/sketches"
     sketches = daily_contact_sketches(read_calls(spark, data_dir))
     return approx_unique_contacts(write_table(sketches, path))

@@ -42,7 +42,8 @@ def parse_date(text: Column | str, formats: Sequence[str] = QUEUE_DATE_FORMATS)
     for pattern in formats:
         day = F.try_to_date(stripped, pattern)
         if "yyyy" not in pattern:
-            day = F.when(F.year(day) >= 2000 + CENTURY_PIVOT, F.add_months(day, -1200)).otherwise(day)
+            last_century = F.year(day) >= 2000 + CENTURY_PIVOT
+            day = F.when(last_century, F.add_months(day, -1200)).otherwise(day)
         attempts.append(F.when(_fits(stripped, pattern), day))
     return F.coalesce(*attempts, F.lit(None).cast("date"))
 

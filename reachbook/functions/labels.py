@@ -15,7 +15,7 @@ def kept_prefix(name: Column | str) -> Column:
 
 
 def pseudonym(kind: str, real_value: str, alias_no: str) -> Column:
-    """``Acct <n>`` for an account and ``<kept prefix>-Agent <n>`` for a name, from these columns."""
+    """``Acct <n>`` for an account and ``<kept prefix>-Agent <n>`` for a name."""
     staff_stem = F.concat(kept_prefix(real_value), F.lit("-Agent "))
     stem = F.when(F.col(kind) == ACCOUNT, "Acct ").otherwise(staff_stem)
     return F.concat(stem, F.col(alias_no).cast("string"))

@@ -14,7 +14,7 @@ _MAX_NAME_BYTES = 200
 
 
 def extension(path: Column | str, case_sensitive: bool = False) -> Column:
-    """The text after the last dot of the file's name, leading dots aside; empty if there is none."""
+    """The text after the last dot of the file's name, leading dots aside; else empty."""
     name = F.ltrim(F.substring_index(path, "/", -1), F.lit("."))
     found = F.when(name.contains("."), F.substring_index(name, ".", -1)).otherwise("")
     return found if case_sensitive else F.lower(found)

@@ -106,7 +106,7 @@ def fit(cases: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     # One featureless case of each outcome keeps the fit finite, whatever the history holds.
     prior = cases.sparkSession.range(2).selectExpr("double(id) AS label", "1L AS count")
     cells = materialize(cells.unionByName(prior, allowMissingColumns=True), "cells")
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_FEATURE_SLOTS)
     regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-5)
     # The bins bound this table. Summing it in one fixed order makes the fit repeat exactly.
     ordered = cells.coalesce(1).sortWithinPartitions(*cells.columns)
@@ -139,14 +139,18 @@ def _fit_and_score(
     return scores
 
 
-def promise_propensity(queue: DataFrame, calls: DataFrame, cutoff: Column, output: str) -> DataFrame:
+def promise_propensity(
+    queue: DataFrame, calls: DataFrame, cutoff: Column, output: str
+) -> DataFrame:
     """Learn from the calls before ``cutoff``, and give each later one its chance of a promise."""
     cases, held_out = promise_features(queue, calls, cutoff), F.col("call_date") >= cutoff
     return _fit_and_score(cases, held_out, ["src_pos"], PROMISE_FEATURES, "is_promise", output)
 
 
-def contact_propensity(queue: DataFrame, calls: DataFrame, cutoff: Column, output: str) -> DataFrame:
-    """Learn from the days before ``cutoff``, and give each later account-day its chance of a call."""
+def contact_propensity(
+    queue: DataFrame, calls: DataFrame, cutoff: Column, output: str
+) -> DataFrame:
+    """Learn from the days before ``cutoff``, and give later account-days a chance of a call."""
     cases, held_out = contact_features(queue, calls), F.col("queue_date") >= cutoff
     key = ["acct_num", "queue_date"]
     return _fit_and_score(cases, held_out, key, CONTACT_FEATURES, "was_reached", output)

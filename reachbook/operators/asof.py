@@ -18,7 +18,7 @@ def as_of(probes: DataFrame, history: DataFrame, key: str, day: str) -> DataFram
     timeline = probes.withColumn("_probe", F.lit(True)).unionByName(
         history.withColumn("_probe", F.lit(False)), allowMissingColumns=True
     )
-    so_far = Window.partitionBy(key).orderBy(day, "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(key).orderBy(day, "_probe")
     latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in carried}
     return timeline.withColumns(latest).where("_probe").drop("_probe")
 

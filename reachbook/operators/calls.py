@@ -15,7 +15,7 @@ from reachbook.sources.tables import read_table, stream_table
 
 
 def classify(calls: DataFrame, rules: CallRules = STANDARD_RULES) -> DataFrame:
-    """Add ``direction``, ``team``, ``is_promise`` and ``call_date``; other columns stay as stored."""
+    """Add ``direction``, ``team``, ``is_promise`` and ``call_date``, and change nothing else."""
     return calls.withColumns(
         {
             "direction": rules.direction("action_type"),

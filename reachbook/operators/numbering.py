@@ -1,12 +1,12 @@
 """Gap-free row numbers, from 0, without sending a whole group through one task.
 
-Both functions cut the order into pieces, number each piece by itself and add the sizes of the
-pieces before it.
+The order is cut into pieces. Each piece is numbered by itself, and the sizes of the pieces before
+it are added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ def number_by_position(
         *chunk, (F.col("_start") + _rows_before(block, ["_chunk"])).alias("_start")
     )
     in_chunk = F.row_number().over(Window.partitionBy(*chunk).orderBy(position)) - 1
-    numbered = rows.withColumn(name, in_chunk).join(chunk_starts, chunk)
+    # The window leaves the rows partitioned and sorted just as a merge join needs them.
+    numbered = rows.withColumn(name, in_chunk).join(chunk_starts.hint("merge"), chunk)
     return numbered.withColumn(name, F.col("_start") + F.col(name)).drop("_chunk", "_start")
 
 
@@ -63,7 +64,8 @@ def number_sorted(
     keys = [*scope, *order]
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranged = materialize(ranged.withColumns(places), "sorted").withColumn("_scope", F.struct(*scope))
+    ranged = materialize(ranged.withColumns(places), "sorted")
+    ranged = ranged.withColumn("_scope", F.struct(*scope))
     piece = ["_scope", "_range"]
     shifts = (
         ranged.groupBy(*piece)
@@ -71,3 +73,21 @@ def number_sorted(
         .select(*piece, (_rows_before(["_scope"], ["_range"]) - F.col("_first")).alias("_shift"))
     )
     return ranged.join(shifts, piece).select(*rows.columns, F.expr("_serial + _shift").alias(name))
+
+
+def id_ranges(rows: DataFrame, column: str, size: int) -> Iterator[Column]:
+    """Filters that together keep every row once, each for ``size`` of an id column's values.
+
+    Jobs use them to work off a backlog in steps. Being ranges, they are pushed down to Parquet.
+    """
+    if size < 1:
+        raise ValueError(f"A group needs at least one {column}")
+    remaining = ids = rows.select(column).distinct()
+    while True:
+        group = remaining.orderBy(column).limit(size)
+        count, first, last = group.agg(F.count("*"), F.min(column), F.max(column)).first()
+        if count:
+            yield F.col(column).between(first, last)
+        if count < size:
+            return
+        remaining = ids.where(F.col(column) > last)

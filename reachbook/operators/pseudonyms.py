@@ -44,7 +44,9 @@ def identifiers(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str]
     return named.unpivot(list(keep), list(columns), "kind", "real_value").where("real_value != ''")
 
 
-def identifier_counts(queue: DataFrame, calls: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def identifier_counts(
+    queue: DataFrame, calls: DataFrame, kinds: Sequence[str] = KINDS
+) -> DataFrame:
     """Each identifier in either table, with the ``queue_rows`` and ``call_rows`` that hold it."""
     queue_columns, call_columns = _columns(kinds)
     in_queue = identifiers(queue, queue_columns).withColumn("queued", F.lit(True))

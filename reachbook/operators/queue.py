@@ -35,7 +35,9 @@ def roster(queue: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
 def listings(queue: DataFrame, keys: Sequence[str], scope: Sequence[str] = BATCH) -> DataFrame:
     """Dated rows reduced to one per run, account and ``keys``; ``copies`` counts the rows."""
     group = dict.fromkeys(["acct_num", *scope, *keys])
-    return dated_rows(queue).groupBy(*group).agg(F.count("*").alias("copies"))
+    # An inner join would add this filter. Having it anyway lets any two joins share the shuffle.
+    in_a_run = " AND ".join(f"`{name}` IS NOT NULL" for name in ["acct_num", *scope])
+    return dated_rows(queue).where(in_a_run).groupBy(*group).agg(F.count("*").alias("copies"))
 
 
 def daily_states(queue: DataFrame) -> DataFrame:

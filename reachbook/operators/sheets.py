@@ -157,7 +157,8 @@ def parse_queue_dates(sheets: DataFrame, rows: DataFrame, layouts: DataFrame) ->
     """Every date cell of the queue sheets, with how it was read."""
     headers = queue_headers(sheets, rows, layouts)
     dated = queue_lines(headers, rows).where("date_text IS NOT NULL")
-    return dated.selectExpr("sheet_id", "row_idx", "date_text", "queue_date", "date_status AS status")
+    status = F.col("date_status").alias("status")
+    return dated.select("sheet_id", "row_idx", "date_text", "queue_date", status)
 
 
 def read_archive(spark: SparkSession, data_dir: str, slot: str) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachbook.concurrency import together
+from reachbook.session import shuffle_tasks
+
 _SALT = "_salt"
 _MAX_HOT_KEYS = 1024
 # Salts are hashed to tasks, so it takes several per task to load all tasks evenly.
@@ -62,12 +65,15 @@ def pair_join(
     ``left_id`` and ``right_id`` are non-null columns that tell the rows of one key apart. At most
     one of the key columns may be free text. A hot key is dealt on the side where it has more rows.
     """
-    on_left, on_right = _hot_keys(left, on), _hot_keys(right, on)
+    on_left, on_right = together(
+        left.sparkSession, lambda: _hot_keys(left, on), lambda: _hot_keys(right, on)
+    )
     left_hot = {key for key, count in on_left.items() if count >= on_right.get(key, 0)}
     right_hot = on_right.keys() - left_hot
     left_copied, right_copied = _is_among(on, right_hot), _is_among(on, left_hot)
-    left = left.withColumn(_SALT, _copy(left, left_copied, _deal(left, on, left_hot, left_id)))
-    right = right.withColumn(_SALT, _copy(right, right_copied, _deal(right, on, right_hot, right_id)))
+    left_salt = _copy(left, left_copied, _deal(left, on, left_hot, left_id))
+    right_salt = _copy(right, right_copied, _deal(right, on, right_hot, right_id))
+    left, right = left.withColumn(_SALT, left_salt), right.withColumn(_SALT, right_salt)
     # A row is copied only if its key occurs on the other side, so a lone copy isn't unmatched.
     lone_copy = (left_copied & F.isnull(right_id)) | (right_copied & F.isnull(left_id))
     return left.join(right, [*on, _SALT], how).where(~lone_copy).drop(_SALT)
@@ -79,12 +85,8 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salts(rows: DataFrame) -> int:
-    return min(_SALTS_PER_TASK * _tasks(rows), _MAX_SALTS)
+    return min(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession), _MAX_SALTS)
 
 
 def _key_text(on: Sequence[str]) -> Column:
@@ -94,7 +96,7 @@ def _key_text(on: Sequence[str]) -> Column:
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[str, int]:
     """Estimated row counts of the keys that would fill over half a task; there are few."""
-    slots = min(2 * _tasks(rows), _MAX_HOT_KEYS)
+    slots = min(2 * shuffle_tasks(rows.sparkSession), _MAX_HOT_KEYS)
     keys = rows.select(_key_text(on).alias("key"))
     sketch = f"approx_top_k(key, {slots}, {max(16 * slots, 1024)})"
     top, total = keys.selectExpr(sketch, "count(*)").first()

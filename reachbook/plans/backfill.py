@@ -7,8 +7,6 @@ the manifest and writes the others again from the start.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,13 @@ from reachbook.functions.calls import STANDARD_RULES, CallRules
 from reachbook.functions.paths import safe_name
 from reachbook.functions.text import text_array
 from reachbook.operators.calls import classify
+from reachbook.operators.numbering import id_ranges
 from reachbook.operators.reports import REPORT_KEYS, all_reports, report_layouts
 from reachbook.schemas import BATCH
 from reachbook.sinks.csv_reports import write_csv_reports
 from reachbook.sources.tables import conform_table, table_path
 from reachbook.storage.folders import materialize, scratch_folder, scratch_step
-from reachbook.storage.store import Store, Table
-
-log = logging.getLogger(__name__)
+from reachbook.storage.store import Store, Table, touched_by
 
 TABLES = {
     "manifest": Table(
@@ -53,7 +50,8 @@ def _write_group(
         headers.withColumn("report", F.explode(text_array(layouts)))
         .join(figures, ["batch_id", "report"], "left")
         .fillna(0)
-        .selectExpr("*", "header || '_' || report || '.csv' AS file_name", "row_count > 0 AS written")
+        .withColumn("file_name", F.expr("header || '_' || report || '.csv'"))
+        .withColumn("written", F.col("row_count") > 0)
     )
 
 
@@ -74,24 +72,21 @@ def reports_backfill(
     Raises:
         ValueError: if an input lacks a required column. Nothing has been written then.
     """
-    if group_size < 1:
-        raise ValueError("group_size must be at least 1")
     queue, calls = conform_table(queue, "queue_entries"), conform_table(calls, "call_log")
     batches = conform_table(batches, "export_batches")
     ledger = Store(queue.sparkSession, f"{output}/_ledger", TABLES)
-    while True:
-        pending = batches.join(ledger.read("manifest"), "batch_id", "left_anti")
-        group = pending.orderBy("received_at", "batch_id").select("batch_id").take(group_size)
-        if not group:
-            return ledger.read("manifest")
-        in_group = F.expr(f"batch_id IN ({', '.join(str(batch.batch_id) for batch in group)})")
-        inputs = [table.where(in_group) for table in (queue, calls, batches)]
+    pending = batches.join(ledger.read("manifest"), "batch_id", "left_anti")
+    for in_group in id_ranges(pending, "batch_id", group_size):
+        group = pending.where(in_group)
+        tables = [touched_by(table, group, "batch_id") for table in (queue, calls)]
         with scratch_step(ledger.spark), ledger.load() as write:
-            write("manifest", _write_group(*inputs, output, rules))
-        log.info("Wrote the reports of %d batches to %s", len(group), output)
+            write("manifest", _write_group(*tables, group, output, rules))
+    return ledger.read("manifest")
 
 
-def run_reports_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_reports_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The CSV reports of every batch, re-sent ones too; returns the manifest."""
     # The files' own schemas are read, since a declared one would fill a missing column with nulls.
     names = ("queue_entries", "call_log", "export_batches")

@@ -2,7 +2,7 @@
 
 Reports go to ``<output>/<drop_id>/<header>_<report>.csv``. A ledger at ``<output>/_ledger`` holds
 each drop's outcome, findings and report rows. It is updated after the files are in place, so a
-rerun skips the drops that it lists with the same uploads and header, and redoes all others.
+rerun skips the drops published from the same uploads and header, and redoes all others.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachbook.concurrency import together
 from reachbook.functions.calls import STANDARD_RULES, CallRules
 from reachbook.functions.paths import safe_name
 from reachbook.operators.calls import classify
+from reachbook.operators.numbering import id_ranges
 from reachbook.operators.reports import REPORT_KEYS, all_reports, measure_types, report_layouts
 from reachbook.plans.uploads import (
     FINDINGS,
@@ -28,7 +30,7 @@ from reachbook.schemas import DROP
 from reachbook.sinks.csv_reports import write_csv_reports
 from reachbook.sources.landing import read_uploads
 from reachbook.sources.tables import known_layouts, read_tables
-from reachbook.storage.folders import require_paths, scratch_folder
+from reachbook.storage.folders import materialize, require_paths, scratch_folder, scratch_step
 from reachbook.storage.store import Store, Table, Write
 
 OUTCOME = (
@@ -67,20 +69,30 @@ def publish_drops(
     stem: Column,
     rules: CallRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Judge the ``chosen`` uploads, write the accepted drops' reports, and return each outcome.
+    """Check the ``chosen`` uploads, write the accepted drops' reports, and return each outcome.
 
     ``write`` belongs to a load of :func:`report_tables`, and ``stem`` is a report's path below
     ``output`` up to the end of the header. A drop is ``published``, ``rejected`` or, if a file is
     missing, ``waiting``.
     """
     drops = read_drops(decode_uploads(files, chosen), layouts)
-    findings = write("findings", review_drops(drops))
-    log_findings(findings)
-    calls = classify(drops.calls, rules)
-    reports = write("reports", all_reports(drops.queue, calls, DROP, rules.teams))
-    named = reports.withColumn("stem", stem)
-    write_csv_reports(named, output, report_layouts(rules.teams), REPORT_KEYS)
 
+    def record_findings() -> DataFrame:
+        findings = write("findings", review_drops(drops))
+        log_findings(findings)
+        return findings
+
+    def write_reports() -> DataFrame:
+        calls = classify(drops.calls, rules)
+        reports = write("reports", all_reports(drops.queue, calls, DROP, rules.teams))
+        named = reports.withColumn("stem", stem)
+        write_csv_reports(named, output, report_layouts(rules.teams), REPORT_KEYS)
+        return reports
+
+    return _outcomes(chosen, *together(files.sparkSession, record_findings, write_reports))
+
+
+def _outcomes(chosen: DataFrame, findings: DataFrame, reports: DataFrame) -> DataFrame:
     refusals = (
         findings.where("severity = 'fatal'")
         .groupBy("drop_id")
@@ -93,30 +105,39 @@ def publish_drops(
         F.expr("sum(Total_RPC) FILTER (WHERE report = 'RPC_Summary') AS contacts"),
         F.expr("sum(Total_PTP) FILTER (WHERE report = 'RPC_Summary') AS promises"),
     )
-    outcomes = chosen.select("drop_id").distinct().join(refusals, "drop_id", "left")
+    outcomes = chosen.where("slot = 'queue'").join(refusals, "drop_id", "left")
     return outcomes.join(sizes, "drop_id", "left").fillna("published").fillna(0)
 
 
+def _pending_uploads(files: DataFrame, ledger: Store, options: str) -> DataFrame:
+    """The uploads in force for each drop that isn't published yet from just these ``inputs``."""
+    uploads = F.expr("sort_array(collect_list(slot || file_id) OVER (PARTITION BY drop_id))")
+    latest = latest_uploads(files).withColumn("inputs", F.concat_ws(" ", uploads, F.lit(options)))
+    published = ledger.read("drops").where("status = 'published'")
+    return materialize(latest.join(published, ["drop_id", "inputs"], "left_anti"), "pending")
+
+
 def publish_uploads(
     files: DataFrame,
     layouts: DataFrame,
     output: str,
     header: str | None = None,
     rules: CallRules = STANDARD_RULES,
+    group_size: int = 100_000,
 ) -> Store:
-    """Bring the reports at ``output`` up to date with a table of uploads; returns the ledger."""
+    """Bring the reports at ``output`` up to date with a table of uploads; returns the ledger.
+
+    Drops are written and recorded ``group_size`` at a time, which bounds what a stop can lose.
+    """
     header = default_header() if header is None else header
     ledger = open_ledger(files.sparkSession, output, rules)
-    latest = latest_uploads(files)
-    uploads = F.expr("string(sort_array(collect_list((slot, file_id))))")
-    inputs = F.concat_ws(" ", uploads, F.lit(repr(rules)), F.lit(header)).alias("inputs")
-    pending = latest.groupBy("drop_id").agg(inputs)
-    pending = pending.join(ledger.read("drops"), ["drop_id", "inputs"], "left_anti")
+    pending = _pending_uploads(files, ledger, f"{rules} {header}")
     stem = F.concat_ws("/", "drop_id", safe_name(F.lit(header)))
-    with ledger.load() as write:
-        chosen = latest.join(pending, "drop_id", "left_semi")
-        outcomes = publish_drops(files, chosen, layouts, write, output, stem, rules)
-        write("drops", outcomes.join(pending, "drop_id"))
+    for in_group in id_ranges(pending, "drop_id", group_size):
+        uploads, chosen = files.where(in_group), pending.where(in_group)
+        with scratch_step(ledger.spark), ledger.load() as write:
+            outcomes = publish_drops(uploads, chosen, layouts, write, output, stem, rules)
+            write("drops", outcomes)
     return ledger
 
 

@@ -9,6 +9,7 @@ from reachbook.functions.cells import cell
 from reachbook.functions.dates import parse_time
 from reachbook.functions.text import text_array
 from reachbook.operators.numbering import number_by_position
+from reachbook.operators.skew import lookup_join
 from reachbook.schemas import BATCH, CALL_HEADERS
 from reachbook.sinks.csv_reports import write_csv_reports
 from reachbook.sinks.workbooks import SHEET_DATA_ROWS, paginate, table_cells, write_workbooks
@@ -52,7 +53,7 @@ def read_exported_calls(spark: SparkSession, output: str) -> DataFrame:
             "file_no": F.regexp_extract("file_path", name, 2).try_cast("int"),
         }
     )
-    current = files.join(counts, "batch_id").where("file_no < files")
+    current = lookup_join(files, counts, BATCH, "file_id", "inner").where("file_no < files")
     grid = decode_workbooks(current, keep=("batch_id", "file_no"), keep_blank_rows=True)
     damage = "raise_error(concat_ws(' ', 'Batch', batch_id, 'workbook', file_no, problem))"
     fields = [cell("cells", column).alias(field) for column, field in enumerate(CALL_HEADERS)]

@@ -78,8 +78,9 @@ class CallHistory:
         New rows meet the stored calls of their months in a single aggregation. Each stored version
         of a call includes all earlier ones, so the highest counts are the current ones.
         """
+        delivered = calls.select("batch_id").distinct()
         with self.store.load() as write:
-            batches = write("batches", calls.select("batch_id").subtract(self.store.read("batches")))
+            batches = write("batches", delivered.subtract(self.store.read("batches")))
             arrivals = in_batches(calls, batches).withColumn("call_month", month_start("call_ts"))
             stored = touched_by(self.store.versions("calls"), arrivals, "call_month")
             sightings = arrivals.selectExpr(
@@ -128,7 +129,8 @@ class CurrentQueue:
 
     def merge(self, queue: DataFrame) -> None:
         """Upsert queue rows. An older day never overwrites a newer one."""
-        days = dated_rows(queue).selectExpr("*", "queue_date AS first_date", "queue_date AS last_date")
+        day = F.col("queue_date")
+        days = dated_rows(queue).withColumns({"first_date": day, "last_date": day})
         arrivals = materialize(self._latest(days), "arrivals")
         known = self.store.versions("accounts").join(arrivals, "acct_num", "left_semi")
         with self.store.load() as write:

@@ -99,7 +99,9 @@ def validate_drops(
     return findings
 
 
-def run_ingest_call_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_ingest_call_logs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The uploaded call logs as a typed table, each read from below its title rows."""
     files = read_table(spark, data_dir, "landing_files")
     return ingest_call_logs(files, output or scratch_folder(spark, "calls")).read("rows")

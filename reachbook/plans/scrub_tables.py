@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachbook.concurrency import together
 from reachbook.functions.labels import ACCOUNT, STAFF
 from reachbook.operators.calls import classify
 from reachbook.operators.pseudonyms import (
@@ -34,12 +35,14 @@ def write_scrubbed_tables(
     kinds: Sequence[str] = KINDS,
     scope: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Write both tables, scrubbed, as a new data folder, and return them. It holds no dictionary."""
+    """Write both tables, scrubbed, as a new data folder without dictionary, and return them."""
     queue, calls = pseudonymize(queue, calls, kinds, scope)
-    return (
-        write_table(queue, table_path(output, "queue_entries")),
-        write_table(calls, table_path(output, "call_log")),
+    written_queue, written_calls = together(
+        queue.sparkSession,
+        lambda: write_table(queue, table_path(output, "queue_entries")),
+        lambda: write_table(calls, table_path(output, "call_log")),
     )
+    return written_queue, written_calls
 
 
 def write_looked_up_calls(
@@ -99,20 +102,23 @@ def run_pseudonymize_agents(
     return labels.withColumnRenamed("label", "person")
 
 
-def run_scrubbed_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_scrubbed_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a shareable copy, scrubbed batch by batch; returns the per-owner report on the copy."""
     tables = read_tables(spark, data_dir, "queue_entries", "call_log")
     output = output or scratch_folder(spark, "scrubbed")
     queue, calls = write_scrubbed_tables(*tables, output, scope=BATCH)
     keys = ["batch_id", "Bucket", "Associate", "Date"]
     totals = ["Queue", "Total_RPC", "Unique_RPC", "Total_PTP", "Unique_PTP"]
-    return queue_summary(queue, classify(calls)).select(*keys, *totals, "HD_RPC", "GC_RPC", "CR_RPC")
+    teams = ["HD_RPC", "GC_RPC", "CR_RPC"]
+    return queue_summary(queue, classify(calls)).select(*keys, *totals, *teams)
 
 
 def run_dictionary_lookup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Scrub the calls through the registry, into ``scrubbed`` and ``quarantine`` below ``output``."""
+    """Scrub the calls through the registry, into ``<output>/scrubbed`` or ``quarantine``."""
     tables = read_tables(spark, data_dir, "call_log", "alias_registry")
     output = output or scratch_folder(spark, "lookup")
     return write_looked_up_calls(*tables, f"{output}/scrubbed", f"{output}/quarantine")

@@ -86,7 +86,7 @@ def _write_drops(labelled: DataFrame, drops: Drops, output: str) -> None:
 
 
 def open_scrub_ledger(spark: SparkSession, output: str) -> Store:
-    """The ledger of an output folder, with its ``drops`` and the ``findings`` that rejected some."""
+    """The ledger of an output folder: its ``drops``, and the ``findings`` that rejected some."""
     return Store(spark, f"{output}/_ledger", FINDING_TABLES)
 
 

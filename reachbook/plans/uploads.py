@@ -1,4 +1,4 @@
-"""Read and judge uploaded workbooks: the first half of every job on the landing folder.
+"""Read and check uploaded workbooks: the first half of every job on the landing folder.
 
 A drop is one run's uploads, with a call log and a queue workbook as its two slots. Nothing here
 raises on bad input. Problems become findings, a fatal finding rejects its own drop, and all
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachbook.concurrency import together
 from reachbook.functions.cells import cell, column_of, missing_names
 from reachbook.functions.dates import parse_time
 from reachbook.functions.paths import has_extension
@@ -87,7 +88,7 @@ class Drops:
 
 
 def is_candidate() -> Column:
-    """Whether a file can fill its slot. A call log must be named as a workbook; a queue need not."""
+    """Whether a file can fill its slot. Only a call log has to be named as a workbook."""
     return (F.col("slot") == "queue") | ((F.col("slot") == "calls") & has_extension("file_path"))
 
 
@@ -107,7 +108,7 @@ def decode_uploads(files: DataFrame, chosen: DataFrame) -> DataFrame:
     spread = files.repartition(decode_tasks(files), "file_id")
     wanted = spread.join(chosen.select("file_id").dropna(), "file_id", "left_semi")
     grid = decode_workbooks(wanted, keep=_FILE)
-    empty_slots = chosen.where("file_id IS NULL")
+    empty_slots = chosen.where("file_id IS NULL").select("drop_id", "slot")
     return materialize(grid.unionByName(empty_slots, allowMissingColumns=True), "grid")
 
 
@@ -202,7 +203,11 @@ def distinct_findings(*findings: DataFrame) -> DataFrame:
 
 def read_drops(grid: DataFrame, layouts: DataFrame, call_header_row: int | None = None) -> Drops:
     """Read both slots of a grid, and keep the drops that neither rejects."""
-    calls, queue = read_call_slot(grid, call_header_row), read_queue_slot(grid, layouts)
+    calls, queue = together(
+        grid.sparkSession,
+        lambda: read_call_slot(grid, call_header_row),
+        lambda: read_queue_slot(grid, layouts),
+    )
     findings = materialize(distinct_findings(calls.findings, queue.findings), "findings")
     queue_files = queue.headers.where("sheet_idx = 0").select(*_FILE)
     return Drops(
@@ -236,5 +241,5 @@ def log_findings(findings: DataFrame) -> int:
     summary = kinds.collect()
     for severity, finding, times, example in summary:
         level = logging.ERROR if severity in ("fatal", "error") else logging.WARNING
-        log.log(level, "%s %s: %d, first in drop %d, file %s %s", severity, finding, times, *example)
+        log.log(level, "%s %s: %d, first in drop %d: %s %s", severity, finding, times, *example)
     return sum(kind.times for kind in summary if kind.severity == "fatal")

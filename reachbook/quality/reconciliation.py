@@ -23,7 +23,8 @@ def call_reconciliation(queue: DataFrame, calls: DataFrame) -> DataFrame:
     logged = calls.groupBy(F.expr("nullif(acct_id, '') AS acct_num"), "batch_id").agg(
         F.count("*").alias("calls")
     )
-    queued = account_rows(queue).groupBy(*BATCH_ACCOUNT).agg(F.count("queue_date").alias("dated_rows"))
+    dated = F.count("queue_date").alias("dated_rows")
+    queued = account_rows(queue).groupBy(*BATCH_ACCOUNT).agg(dated)
     return (
         logged.join(queued, BATCH_ACCOUNT, "left")
         .groupBy("batch_id")

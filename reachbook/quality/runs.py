@@ -17,27 +17,21 @@ from reachbook.sources.tables import read_table, read_tables
 
 def duplicate_accounts(queue: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
     """Accounts on several queue rows of one run. The reports count their calls once per row."""
-    account = ["acct_num", *scope]
-    per_bucket = (
-        account_rows(queue)
-        .groupBy(*account, "bucket")
-        .agg(F.count("*").alias("copies"), F.min("src_pos").alias("first_pos"))
-    )
-    # Duplicates are rare, so they are singled out before any list of buckets is built.
-    totalled = per_bucket.withColumn("total", F.sum("copies").over(Window.partitionBy(*account)))
     return (
-        totalled.where("total > 1")
-        .groupBy(*scope, "acct_num")
+        account_rows(queue)
+        .groupBy("acct_num", *scope)
         .agg(
-            F.expr("sum(copies) AS copies"),
-            F.expr("sort_array(collect_list(bucket)) AS buckets"),
-            F.expr("min(first_pos) AS first_pos"),
+            F.expr("count(*) AS copies"),
+            F.expr("sort_array(collect_set(bucket)) AS buckets"),
+            F.expr("min(src_pos) AS first_pos"),
         )
+        .where("copies > 1")
+        .select(*scope, "acct_num", "copies", "buckets", "first_pos")
     )
 
 
 def roster_mismatch(queue: DataFrame, calls: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
-    """Per run, its owners, its callers and the names among both. With none, no agent is reported."""
+    """Per run, its owners, callers and the names among both. With none, no agent is reported."""
     owners = queue.selectExpr(*scope, "if(acct_num != '', associate, NULL) AS name", "true AS owns")
     callers = calls.selectExpr(*scope, "agent AS name", "false AS owns")
     return (

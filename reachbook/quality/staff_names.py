@@ -73,7 +73,8 @@ def staff_name_near_matches(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """For each caller who is no queue owner, the nearest owner's name within two edits."""
     names = _staff_names(account_rows(queue), calls)
     strangers = names.where("queue_rows = 0")
-    owners = names.where("queue_rows > 0").groupBy("form").agg(F.min("staff_name").alias("associate"))
+    first_spelling = F.min("staff_name").alias("associate")
+    owners = names.where("queue_rows > 0").groupBy("form").agg(first_spelling)
     sought = strangers.select("form").distinct()
     length = F.length("form")
     index = _deletion_signatures(owners.where(length <= _SHORT_NAME)).union(

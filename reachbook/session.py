@@ -6,16 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Joins skip their sorts where every partition of one side has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A whole job, like each micro-batch, compiles more stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_UNLESS_CONFIGURED = {
+    # Joins skip their sorts where every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Per-account streaming state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,12 +23,28 @@ _SETTINGS = {
 }
 
 
-def get_session(
-    local_cores: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return a session on the configured cluster, or on ``local_cores`` threads of this machine."""
-    builder = SparkSession.builder.appName("reachbook").config(map=_SETTINGS)
-    if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the running session, or start one on the configured cluster with these settings."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("reachbook")
+    spark = builder.config(map=_AT_START | dict(settings or {})).getOrCreate()
+    defaults = dict(_UNLESS_CONFIGURED)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Opening a local file is cheap, so even small ones are worth splitting over the cores.
+        defaults["spark.sql.files.openCostInBytes"] = "512k"
+    for name, value in defaults.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

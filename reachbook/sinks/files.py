@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -20,6 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 
 from reachbook.functions.text import null_to_blank
+from reachbook.session import shuffle_tasks
 from reachbook.storage.folders import materialize, to_uri
 
 Packer = Callable[[Iterable[bytes], BinaryIO], None]
@@ -30,6 +32,22 @@ def _pack_plain(chunks: Iterable[bytes], target: BinaryIO) -> None:
         target.write(chunk)
 
 
+@contextmanager
+def _whole_file(storage: FileSystem, root: str, path: str) -> Iterator[BinaryIO]:
+    """A stream to a new draft, which becomes ``path`` if all goes well and is discarded if not."""
+    draft, final = f"{root}/_partial/{uuid.uuid4().hex}", f"{root}/{path}"
+    storage.create_dir(posixpath.dirname(draft))
+    target = storage.open_output_stream(draft)
+    try:
+        with target:
+            yield target
+        storage.create_dir(posixpath.dirname(final))
+        storage.move(draft, final)
+    except Exception:
+        storage.delete_file(draft)
+        raise
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, bytes]]:
     """The path, first preamble and joined text of each stretch of rows that share a path."""
     for batch in batches:
@@ -63,16 +81,14 @@ def write_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(root_uri)
         for path, parts in groupby(_chunks(batches), key=itemgetter(0)):
-            draft, final = f"{root}/_partial/{uuid.uuid4().hex}", f"{root}/{path}"
-            storage.create_dir(posixpath.dirname(draft))
             _, head, body = next(parts)
-            with storage.open_output_stream(draft) as target:
+            with _whole_file(storage, root, path) as target:
                 pack(chain([head, body], map(itemgetter(2), parts)), target)
-            storage.create_dir(posixpath.dirname(final))
-            storage.move(draft, final)
             yield pa.record_batch({"path": [path]})
 
-    ordered = rows.repartition("path").sortWithinPartitions("path", *order)
+    # The number is given so that Spark doesn't merge tasks by bytes when their cost is in files.
+    tasks = shuffle_tasks(rows.sparkSession)
+    ordered = rows.repartition(tasks, "path").sortWithinPartitions("path", *order)
     rendered = ordered.select(
         "path", null_to_blank(preamble).alias("preamble"), null_to_blank(text).alias("text")
     )

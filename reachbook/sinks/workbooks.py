@@ -59,7 +59,9 @@ _FIXED_PARTS = {
         '<xf numFmtId="165" xfId="0" applyNumberFormat="1"/></cellXfs></styleSheet>'
     ),
 }
-_SHEET_START = f'<worksheet xmlns="{_MAIN}"><sheetFormatPr defaultColWidth="22" defaultRowHeight="15"/>'
+_SHEET_START = (
+    f'<worksheet xmlns="{_MAIN}"><sheetFormatPr defaultColWidth="22" defaultRowHeight="15"/>'
+)
 
 # Characters that XML cannot hold. A workbook spells them as _xHHHH_.
 _FORBIDDEN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
@@ -172,6 +174,7 @@ def write_workbooks(rows: DataFrame, folder: str, cells: Column, header: Column)
         The ``path`` of each written workbook.
     """
     row_idx = F.col("row_idx")
-    body = F.when(row_idx > 0, _join('<row r="', (row_idx + 1).cast("string"), '">', cells, "</row>"))
+    number = (row_idx + 1).cast("string")
+    body = F.when(row_idx > 0, _join('<row r="', number, '">', cells, "</row>"))
     heading = F.when(row_idx <= 1, _join('<row r="1">', text_cells(header, F.lit(0)), "</row>"))
     return write_files(rows, folder, ["row_idx"], body, heading, _pack_workbook)

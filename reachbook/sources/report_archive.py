@@ -75,9 +75,9 @@ def read_report_archive(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
         .when(F.col("misfit"), "bad_line")
     )
     data = lookup_join(lines.where("NOT is_header"), headed, ["file_name"], "Associate")
-    judged = data.withColumns({"batch_id": batch_id, "reason": reason})
-    rejected = judged.where("reason IS NOT NULL")
+    checked = data.withColumns({"batch_id": batch_id, "reason": reason})
+    rejected = checked.where("reason IS NOT NULL")
     return (
-        judged.where("reason IS NULL").selectExpr("batch_id", *_NAMES),
+        checked.where("reason IS NULL").selectExpr("batch_id", *_NAMES),
         rejected.selectExpr("file_name", "reason", f"coalesce(line, {_LINE}) AS line"),
     )

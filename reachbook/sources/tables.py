@@ -33,8 +33,9 @@ def stream_table(
     if not is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    # By default, a file that arrives with a modification time over a week old would be ignored.
+    options = {"maxFilesPerTrigger": files_per_trigger, "maxFileAge": "36500d"}
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
 
 
 def known_layouts(spark: SparkSession) -> DataFrame:

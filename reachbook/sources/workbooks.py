@@ -155,7 +155,7 @@ def run_multi_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that are named as workbooks but cannot be read, so they can be asked for again."""
+    """The uploads that are named as workbooks but cannot be read, to be asked for again."""
     return unreadable_files(read_table(spark, data_dir, "landing_files"))
 
 

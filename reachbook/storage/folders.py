@@ -11,6 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachbook.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_step: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
@@ -72,7 +74,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reachbook-"))
     return context.getCheckpointDir()

@@ -75,7 +75,8 @@ class PseudonymizedCalls(StreamJob):
 
     def apply(self, rows: DataFrame, write: Write) -> None:
         earlier = self.store.read("labels")
-        unseen = new_aliases(identifiers(rows, CALL_IDENTIFIERS), self.registry.unionByName(earlier))
+        known = self.registry.unionByName(earlier)
+        unseen = new_aliases(identifiers(rows, CALL_IDENTIFIERS), known)
         own = earlier.unionByName(write("labels", unseen)).withColumn("is_new", F.lit(True))
         dictionary = self.registry.withColumn("is_new", F.lit(False)).unionByName(own)
         marked = dictionary.withColumn("pseudonym", F.struct("pseudonym", "is_new"))

@@ -45,7 +45,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"1 minute"``, or else stop once caught up."""
         writer = self.prepare(stream).writeStream.outputMode(self.OUTPUT_MODE)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
         writer = writer.option("checkpointLocation", f"{self.store.path}/_progress")
         return writer.foreachBatch(self._load).start()
 

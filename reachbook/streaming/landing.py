@@ -19,9 +19,9 @@ from reachbook.streaming.job import StreamJob
 
 
 class LandingReports(StreamJob):
-    """Judges a drop again, on all its files so far, whenever one of them arrives.
+    """Checks a drop again, on all its files so far, whenever one of them arrives.
 
-    Each judgement writes its reports to a new revision folder in ``<path>/published/<drop_id>/``,
+    Each check writes its reports to a new revision folder in ``<path>/published/<drop_id>/``,
     and then replaces the file ``CURRENT`` there. That says ``published <revision>``, or ``waiting``
     or ``rejected``, which withdraws any earlier reports. Readers who follow it always get a
     drop's reports from the same uploads, and what was once sent out stays on record.

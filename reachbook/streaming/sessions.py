@@ -50,7 +50,8 @@ class AgentSessions(StreamJob):
         stored = self.read().join(rows.select("agent").distinct(), "agent", "left_semi")
         # Each span counts towards its session. A stored one that no longer opens it also yields
         # a row under its old start, which marks it as absorbed.
-        starts = F.expr("array_distinct(array(chain_start, if(is_new, chain_start, session_start)))")
+        old_start = F.expr("if(is_new, chain_start, session_start)")
+        starts = F.array_distinct(F.array("chain_start", old_start))
         changed = (
             _chain(spans.unionByName(stored.withColumn("is_new", F.lit(False))))
             .withColumn("session_start", F.explode(starts))

@@ -19,7 +19,8 @@ LONG_NAME = "GC-Orla Vex (covers " + " / ".join(f"desk {number}" for number in r
 ACCOUNTS = [*(f"{number:04d}" for number in range(30)), None, "", " ", "7", "0007 ", "NULL", "a|b"]
 NAMES = [
     *("GC-Orla Vex", "gc-orla vex", "GC-Orla Vx", "GC-Ola Vx", "\xa0GC-Orla Vex", "\x1c cr Tam"),
-    *("Craig", "CR-Tam", "CR-Tom", "G", " ", "", None, "NULL", "007", "#1", "\N{ZERO WIDTH SPACE}gc"),
+    *("Craig", "CR-Tam", "CR-Tom", "G", " ", "", None, "NULL", "007", "#1"),
+    "\N{ZERO WIDTH SPACE}gc",
     *('Bex, "B"', '"', "back\\", 'slash\\"', "two\nlines", "cr\rlf\r\n", "<a&b>", "=1+1", " pad "),
     *("Žöe", "ŽÖE", "\N{GRINNING FACE}\N{GRINNING FACE}x", "\N{FULLWIDTH TILDE}x"),
     *(LONG_NAME, LONG_NAME.replace("desk 3", "dsk 3").replace("desk 9", "desk 99")),
@@ -30,7 +31,8 @@ ACTIONS = ["THC", "TP", " tO", "\N{IDEOGRAPHIC SPACE}T", "\x85t", "CC", "XT", ""
 RESULTS = ["PP", "PP", "PPAY", "pp", " PP", "P", "NPP", "", None, "\N{GRINNING FACE}PP", "PP\nmore"]
 DELINQUENCIES = [None, -5, 0, 1, 2, 30, 31, 59, 60, 2**31 - 1, -(2**31)]
 GOOD_DATES = [
-    *("02/01/24", "2/1/24", "12/31/68", "1/1/69", "2/29/72", "\xa02/1/24\n", "2/1/2024", "2024-2-1"),
+    *("02/01/24", "2/1/24", "12/31/68", "1/1/69", "2/29/72", "\xa02/1/24\n"),
+    *("2/1/2024", "2024-2-1"),
     *("2024-03-10 2:30:0", "1-FEB-24", "01-feb-99", "Feb 1, 2024", "1500-3-1", None, ""),
 ]
 BAD_DATES = [
@@ -38,7 +40,7 @@ BAD_DATES = [
     *("2024-2-1 1:1:60", "2024-2-1T1:1:1", "1-Sept-24", "1-Foo-24", "Feb  1, 2024", "2/29/2100"),
     *("0000-1-1", "2/1/24 x", "\N{ARABIC-INDIC DIGIT TWO}/1/24", "45323", " ", "TBD"),
 ]
-NUMBER_TEXTS = ["45", "007", "-3", "-0", "+3", " 3", "3\n", "3.0", "2147483648", "-2147483648", None]
+NUMBERS = ["45", "007", "-3", "-0", "+3", " 3", "3\n", "3.0", "2147483648", "-2147483648", None]
 CALL_TIMES = ["2024-03-10 02:30:00", "2024-2-1 7:5:3", "2024-02-30 01:00:00", "2024-02-01", None]
 # Two runs of days with a gap of over a month. The second has the night that daylight saving cuts.
 DAYS = [date(2023, 12, 27) + timedelta(day) for day in (0, 1, 2, 5, 6, 7, 8, 9, 13, 14, 15, 21)]
@@ -66,13 +68,14 @@ def _positions(rng: random.Random, count: int) -> list[int]:
 
 
 def _history(rng: random.Random) -> dict[str, list[tuple]]:
-    days = dict(zip(rng.sample(range(-3, 60), len(DAYS) + 4), DAYS + DAYS[:2] + DAYS[:1] + DAYS[-1:]))
+    delivered = DAYS + DAYS[:2] + DAYS[:1] + DAYS[-1:]
+    days = dict(zip(rng.sample(range(-3, 60), len(delivered)), delivered))
     headers = [None, None, "", "week 1", "../up", "x" * 300]
     batches = [
         (batch, day, datetime.combine(day, time(rng.choice([2, 22]), 30)), rng.choice(headers))
         for batch, day in list(days.items())[:-1]
     ]
-    homes = {account: (rng.choice(BUCKETS), rng.choice(NAMES)) for account in [*ACCOUNTS, CATCH_ALL]}
+    homes = {key: (rng.choice(BUCKETS), rng.choice(NAMES)) for key in [*ACCOUNTS, CATCH_ALL]}
     queue, calls = [], []
     for _ in range(800):
         batch = rng.choice(list(days)[1:])
@@ -128,7 +131,7 @@ def _queue_sheet(rng: random.Random, name: str, damage: float) -> list[list]:
         return rng.choice([[], [[], QUEUE_HEADER]])
     header = GC_HEADER if name == "GC-P30" else rng.choice([QUEUE_HEADER] * 3 + [QUEUE_HEADER[:3]])
     dates = GOOD_DATES + BAD_DATES if rng.random() < damage else GOOD_DATES
-    choices = (ACCOUNTS[25:], NUMBER_TEXTS, dates, NAMES[:14])[: len(header)]
+    choices = (ACCOUNTS[25:], NUMBERS, dates, NAMES[:14])[: len(header)]
     rows = [[rng.choice(values) for values in choices] for _ in range(rng.choice([0, 1, 12, 30]))]
     return _rearranged(rng, [list(header), *rows], damage / 2)
 
@@ -150,7 +153,8 @@ def _uploads(rng: random.Random) -> list[tuple]:
 
     files = []
     for drop_id in range(1, 46):
-        slots = [slot for slot in ("calls", "queue", None) for _ in range(rng.choice([1] * 9 + [0, 2]))]
+        counts = {slot: rng.choice([1] * 9 + [0, 2]) for slot in ("calls", "queue", None)}
+        slots = [slot for slot, count in counts.items() for _ in range(count)]
         for slot in slots:
             if slot == "queue":
                 names = rng.sample(["GC-P30", "Mid In", "60 Day", "Legal Hold"], rng.randint(1, 3))
@@ -159,7 +163,8 @@ def _uploads(rng: random.Random) -> list[tuple]:
                 sheets = {"Calls": storable(_call_sheet(rng, 0.08)), "Notes": [["ignore me"]]}
             content = build_workbook(sheets)
             content = content if rng.random() < 0.95 else rng.choice([None, b"", content[:200]])
-            name = rng.choice(["a.xlsx"] * 20 + ["b.XLSM", ".xlsx", "c.xlsx.bak", "d.xlsx/e", "..f.xls"])
+            odd_names = ["b.XLSM", ".xlsx", "c.xlsx.bak", "d.xlsx/e", "..f.xls"]
+            name = rng.choice(["a.xlsx"] * 20 + odd_names)
             when = datetime(2024, 2, rng.choice([1, 2]))
             files.append((drop_id, "north", slot, f"north/{drop_id}/{name}", when, content))
     return [(file_id, *file) for file_id, file in zip(rng.sample(range(999), len(files)), files)]
@@ -169,4 +174,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for all input tables."""
     rng = random.Random(seed)
     layouts = [(name, *headers) for name, headers in KNOWN_LAYOUTS.items()]
-    return _history(rng) | _archive(rng) | {"landing_files": _uploads(rng), "bucket_layouts": layouts}
+    tables = _history(rng) | _archive(rng)
+    return tables | {"landing_files": _uploads(rng), "bucket_layouts": layouts}

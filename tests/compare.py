@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reachbook.catalog import with_prepared_tables
 from reachbook.schemas import TABLES
 
 
@@ -54,6 +55,11 @@ def evaluate_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def query(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement, which may use the views of the SQL definitions."""
+    return _tuples(evaluate_sql(with_prepared_tables(sql), data_dir))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a frame has the column names, types and rows of a statement."""
     actual, expected = frame.toArrow(), evaluate_sql(sql, data_dir)

@@ -24,7 +24,7 @@ def spark() -> SparkSession:
         # A zone with daylight saving exposes any step that treats a wall-clock time as an instant.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = get_session(local_cores=4, settings=settings)
+    session = get_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -80,6 +80,14 @@ def awkward_dir(spark, awkward, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """The awkward tables, treated as too large to broadcast, and then the sample tables."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("no_broadcast")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

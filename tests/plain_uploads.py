@@ -137,7 +137,7 @@ def _read_queue(drop: Drop, layouts: dict[str, list[str]]) -> None:
 
 
 def plain_drops(data_dir: str, header_row: int | None = None) -> list[Drop]:
-    """Every drop of a data folder, read and judged."""
+    """Every drop of a data folder, read and checked."""
     files = pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist()
     known = pq.read_table(f"{data_dir}/bucket_layouts.parquet").to_pylist()
     layouts = {layout["sheet_name"]: list(layout.values())[1:] for layout in known}

@@ -72,7 +72,9 @@ def test_options_are_required():
     assert stop.value.code == BAD_ARGUMENTS
 
 
-@pytest.mark.parametrize("name, table", [("code_profile", "result"), ("assignment_history", "periods")])
+@pytest.mark.parametrize(
+    "name, table", [("code_profile", "result"), ("assignment_history", "periods")]
+)
 def test_query(spark, awkward_dir, tmp_path, name, table):
     assert main(["query", name, "--data", awkward_dir, "--output", str(tmp_path)]) == 0
     written = spark.read.parquet(str(tmp_path / table))

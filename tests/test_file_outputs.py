@@ -45,7 +45,7 @@ def test_a_task_that_fails_midway_leaves_only_whole_files(frame, tmp_path):
     written = write_files(rows, str(tmp_path), ["n"], F.expr("string(n)"), F.lit("n="), fail_once)
     contents = {path: (tmp_path / path).read_text() for (path,) in rows_of(written)}
     assert contents == {"a/x.txt": "n=12", "b.txt": "n=3"}
-    assert [path.name for path in (tmp_path / "a").iterdir()] == ["x.txt"]
+    assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == 2
 
 
 def test_a_stopped_backfill_resumes_and_its_files_agree_with_the_manifest(
@@ -85,7 +85,8 @@ def test_backfill_refuses_a_missing_column_before_writing(spark, awkward_dir, tm
 
 def test_export_fills_each_workbook_and_a_rerun_replaces_them(spark, frame, tmp_path):
     when = datetime(2024, 3, 10, 2, 30, 59)
-    calls = [(9 - n, 5, f"00{n}", when.replace(microsecond=999_999), "=A1", "", "PP") for n in range(5)]
+    just_after = when.replace(microsecond=999_999)
+    calls = [(9 - n, 5, f"00{n}", just_after, "=A1", "", "PP") for n in range(5)]
     export_calls(frame("call_log", [*calls, (10, 5, *[None] * 5)]), str(tmp_path), rows_per_file=4)
 
     first = tmp_path / "5/calls-0.xlsx"

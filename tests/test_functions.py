@@ -67,21 +67,24 @@ def test_known_dates_and_non_dates(check):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.randoms(use_true_random=True))
 def test_near_dates_read_as_python_reads_them(check, rng):
-    fields = ["0", "1", "02", "12", "13", "29", "31", "68", "69", "001", "1900", "2024", "feb", "Dec"]
+    fields = "0 1 02 12 13 29 31 68 69 001 1900 2024 feb Dec".split()
     shapes = ["{}/{}/{}", "{}-{}-{}", "{} {}, {}", "2024-{}-{} {}:{}:{}", " {}/{}/{}\t"]
     texts = [rng.choice(shapes).format(*rng.choices(fields, k=5)) for _ in range(600)]
     check(parse_date, {text: plain_date(text) for text in texts})
 
 
 def test_date_formats_are_an_option(check):
-    check(lambda text: parse_date(text, ["d.M.yyyy"]), {"1.2.2024": date(2024, 2, 1), "1x2x2024": None})
+    expected = {"1.2.2024": date(2024, 2, 1), "1x2x2024": None}
+    check(lambda text: parse_date(text, ["d.M.yyyy"]), expected)
 
 
 def test_times_ignore_daylight_saving(check):
     skipped = datetime(2024, 3, 10, 2, 45, 1)
-    invalid = dict.fromkeys(["2024-3-10", "2024-3-10 24:0:0", "2024-3-10 1:1:60", "2023-2-29 1:1:1"])
+    texts = ["2024-3-10", "2024-3-10 24:0:0", "2024-3-10 1:1:60", "2023-2-29 1:1:1"]
+    invalid = dict.fromkeys(texts)
     check(parse_time, {"2024-3-10 2:45:01": skipped} | invalid)
-    check(lambda time: floor_time(time, 30), {skipped: datetime(2024, 3, 10, 2, 30)}, "timestamp_ntz")
+    floored = {skipped: datetime(2024, 3, 10, 2, 30)}
+    check(lambda time: floor_time(time, 30), floored, "timestamp_ntz")
 
 
 def test_whole_number(check):

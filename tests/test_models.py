@@ -10,35 +10,28 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from reachbook.catalog import with_prepared_tables
 from reachbook.models import agents, forecasts, propensity
 from reachbook.operators.calls import classify, read_calls, read_queue_and_calls
 from reachbook.sources.tables import read_table
-from tests.compare import assert_rows, evaluate_sql, rows_of
+from tests.compare import assert_rows, query, rows_of
 
 CUTOFF = "(SELECT max(business_date) - 13 FROM export_batches)"
 HELD_OUT = {
     "promise_propensity": f"""
-        SELECT src_pos, is_promise FROM calls WHERE account IS NOT NULL AND call_date >= {CUTOFF}""",
+        SELECT src_pos, is_promise
+        FROM calls WHERE account IS NOT NULL AND call_date >= {CUTOFF}""",
     "contact_propensity": f"""
-        SELECT acct_num, queue_date, EXISTS (FROM calls WHERE account = acct_num AND call_date = queue_date)
+        SELECT acct_num, queue_date,
+               EXISTS (FROM calls WHERE account = acct_num AND call_date = queue_date)
         FROM states WHERE queue_date >= {CUTOFF}""",
 }
 MIDDLE = date(2024, 1, 3)
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-def query(sql, data_dir):
-    table = evaluate_sql(with_prepared_tables(sql), data_dir)
-    return [tuple(row.values()) for row in table.to_pylist()]
-
-
-@pytest.mark.parametrize("name, least_area", [("promise_propensity", 0.64), ("contact_propensity", 0.68)])
-def test_propensities_rank_held_out_days_and_are_calibrated(spark, sample_dir, tmp_path, name, least_area):
+@pytest.mark.parametrize(
+    "name, least_area", [("promise_propensity", 0.64), ("contact_propensity", 0.68)]
+)
+def test_held_out_scores_rank_and_are_calibrated(spark, sample_dir, tmp_path, name, least_area):
     scored = getattr(propensity, f"run_{name}")(spark, sample_dir, str(tmp_path))
     assert_rows(scored.drop("score"), query(HELD_OUT[name], sample_dir))
     *_, label, score = (pd.Series(column) for column in zip(*rows_of(scored)))
@@ -59,7 +52,8 @@ def test_promise_scores_repeat_and_ignore_held_out_results(spark, awkward_dir, t
     assert scores == rows_of(other, "src_pos", "score")
     assert all(0 < score < 1 for _, score in scores)
 
-    later = propensity.promise_features(queue, calls, F.lit(MIDDLE)).where(F.col("call_date") >= MIDDLE)
+    features = propensity.promise_features(queue, calls, F.lit(MIDDLE))
+    later = features.where(F.col("call_date") >= MIDDLE)
     rescored = propensity.score(PipelineModel.load(str(tmp_path / "one/model")), later)
     assert rows_of(rescored, "src_pos", "score") == scores
 
@@ -80,7 +74,7 @@ def test_features_see_nothing_of_the_future(spark, awkward_dir):
 
 
 def test_call_volume_forecast_is_close_on_held_out_days(spark, sample_dir):
-    counted = query(f"SELECT team, call_date FROM unique_calls WHERE call_date >= {CUTOFF}", sample_dir)
+    counted = query("SELECT team, call_date FROM unique_calls", sample_dir)
     volumes, rows = Counter(counted), rows_of(forecasts.run_call_volume_forecast(spark, sample_dir))
     assert len({row[:2] for row in rows}) == len(rows) == 42
     assert all(actual == volumes[team, day] and guess >= 0 for team, day, actual, guess in rows)
@@ -95,7 +89,7 @@ def test_call_volume_forecast_uses_only_the_past(spark, awkward_dir):
 
 def test_call_volume_forecast_shrugs_off_a_holiday_in_a_short_history(frame):
     mondays = {datetime(2024, 1, 1, 9): 4, datetime(2024, 1, 8, 9): 0, datetime(2024, 1, 15, 9): 5}
-    calls = [(0, 1, str(n), day, "GC", "T", "") for day, count in mondays.items() for n in range(count)]
+    calls = [(0, 1, str(n), day, "GC", "T", "") for day in mondays for n in range(mondays[day])]
     cutoff = date(2024, 1, 20)
     result = forecasts.call_volume_forecast(classify(frame("call_log", calls * 2)), F.lit(cutoff))
     expected = [("GC", cutoff + timedelta(days), 0, 4.0) for days in (2, 9)]
@@ -103,7 +97,8 @@ def test_call_volume_forecast_shrugs_off_a_holiday_in_a_short_history(frame):
 
 
 def plain_exit_forecast(data_dir, horizons):
-    states = {row[:2]: row[2] for row in query("SELECT acct_num, queue_date, bucket FROM states", data_dir)}
+    winners = query("SELECT acct_num, queue_date, bucket FROM states", data_dir)
+    states = {(account, day): bucket for account, day, bucket in winners}
     days = sorted({day for _, day in states})
     following, targets = dict(zip(days, days[1:])), {bucket: [] for bucket in states.values()}
     for (account, day), bucket in states.items():
@@ -120,7 +115,8 @@ def plain_exit_forecast(data_dir, horizons):
 
 
 def test_exit_forecast(spark, data_dir):
-    assert_rows(forecasts.run_bucket_exit_forecast(spark, data_dir), plain_exit_forecast(data_dir, 60))
+    result = forecasts.run_bucket_exit_forecast(spark, data_dir)
+    assert_rows(result, plain_exit_forecast(data_dir, 60))
 
 
 def test_exit_forecast_of_a_chain_too_large_to_collect(spark, awkward_dir):
@@ -140,7 +136,8 @@ def test_a_bucket_without_moves_is_never_left(frame, local_limit):
 def test_adjusted_rates_solve_the_full_ridge_regression(spark, data_dir):
     cases = query("SELECT person, bucket, is_promise FROM pairs WHERE person IS NOT NULL", data_dir)
     names, buckets = (sorted({case[field] for case in cases}) for field in (0, 1))
-    design = np.array([[a == n for n in names] + [b == k for k in buckets] for a, b, _ in cases], float)
+    indicators = [[a == n for n in names] + [b == k for k in buckets] for a, b, _ in cases]
+    design = np.array(indicators, float)
     outcome = np.array([case[2] for case in cases], float)
     penalised = design.T @ design + 10 * np.eye(design.shape[1])
     effects = np.linalg.solve(penalised, design.T @ (outcome - outcome.mean()))
@@ -154,7 +151,7 @@ def test_adjusted_rates_solve_the_full_ridge_regression(spark, data_dir):
 def test_segments_explain_most_of_the_variance(spark, sample_dir):
     result = agents.run_agent_segments(spark, sample_dir)
     shares = "avg((direction = 'OB')::INT), avg(is_promise::INT)"
-    sql = f"SELECT agent, count(*), {shares} FROM calls WHERE agent <> '' GROUP BY 1 HAVING count(*) >= 20"
+    sql = f"SELECT agent, count(*) n, {shares} FROM calls WHERE agent > '' GROUP BY 1 HAVING n > 19"
     assert_rows(result.drop("segment"), query(sql, sample_dir))
     points = result.toPandas().set_index("segment")[["outbound_share", "promise_share"]]
     within = ((points - points.groupby("segment").transform("mean")) ** 2).to_numpy().sum()
@@ -164,10 +161,19 @@ def test_segments_explain_most_of_the_variance(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "outbound, segments",
-    [([5, 5], [0, 0]), ([0, 0, 0, 1, 2], [0, 0, 0, 1, 2]), ([0, 1, 9, 10, 20, 20], [0, 0, 1, 1, 2, 2])],
+    [
+        ([5, 5], [0, 0]),
+        ([0, 0, 0, 1, 2], [0, 0, 0, 1, 2]),
+        ([0, 1, 9, 10, 20, 20], [0, 0, 1, 1, 2, 2]),
+    ],
 )
 def test_segments_of_a_few_agents(frame, outbound, segments):
-    calls = [(str(a), "OB" if n < count else "IB", False) for a, count in enumerate(outbound) for n in range(20)]
+    calls = [
+        (str(agent), "OB" if n < count else "IB", False)
+        for agent, count in enumerate(outbound)
+        for n in range(20)
+    ]
     ignored = [("rare", "OB", True)] * 19 + [("", "OB", True), (None, "OB", True)] * 30
-    result = agents.agent_segments(frame("agent string, direction string, is_promise boolean", calls + ignored))
+    schema = "agent string, direction string, is_promise boolean"
+    result = agents.agent_segments(frame(schema, calls + ignored))
     assert [segment for _, segment in rows_of(result, "agent", "segment")] == segments

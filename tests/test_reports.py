@@ -74,7 +74,7 @@ def test_agent_summary_credits_callers_on_the_roster(queue, calls):
 
 
 def test_other_rules_give_other_columns(queue, calls):
-    rules = CallRules(outbound_prefix="O", promise_code="CB", team_prefixes=("ZZ",), default_team="X")
+    rules = CallRules("O", promise_code="CB", team_prefixes=("ZZ",), default_team="X")
     report = bucket_summary(queue, classify(calls, rules), scope=(), teams=rules.teams)
     assert rows_of(report.where("Bucket = 'Mid In'"), "ZZ_OB_PTP", "X_RPC", "X_PTP") == [(1, 4, 0)]
 

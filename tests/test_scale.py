@@ -9,7 +9,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reachbook.catalog import find_queries
-from reachbook.operators.calls import classify
 from reachbook.operators.components import connected_components
 from reachbook.operators.numbering import number_by_position, number_sorted
 from reachbook.operators.reports import bucket_summary
@@ -17,6 +16,9 @@ from reachbook.operators.skew import lookup_join, pair_join
 from tests.compare import assert_rows, rows_of
 
 QUERIES = find_queries()
+NATIVE_QUERIES = [
+    name for name in QUERIES if re.search("operators|analytics|quality", QUERIES[name].__module__)
+]
 
 
 @pytest.fixture
@@ -57,8 +59,8 @@ def test_lookup_join_equals_the_plain_join_and_spreads_hot_keys(frame, many_task
 
 @pytest.mark.parametrize("how", ["inner", "full"])
 def test_pair_join_equals_the_plain_join_and_spreads_hot_keys(frame, many_tasks, how):
-    left = keyed(frame, "a", {"left": 400, "right": 2, "both": 40, "left only": 200, None: 99, "x": 1})
-    right = keyed(frame, "b", {"left": 3, "right": 90, "both": 9, "right only": 50, None: 40, "y": 1})
+    left = keyed(frame, "a", {"left": 400, "right": 2, "both": 40, "only a": 200, None: 99, "x": 1})
+    right = keyed(frame, "b", {"left": 3, "right": 90, "both": 9, "only b": 50, None: 40, "y": 1})
     joined = pair_join(left, right, ["key"], "a", "b", how)
     assert_rows(joined, left.join(right, "key", how))
     assert largest_share(joined) < 0.15
@@ -72,17 +74,17 @@ def test_pair_join_with_fewer_hot_rows_than_tasks_invents_no_unmatched_rows(fram
 def test_reports_count_pairs_without_forming_them(spark):
     rows = spark.range(1_000_000).selectExpr("1L AS batch_id", "string(id % 1) AS account")
     queue = rows.selectExpr(
-        "batch_id", "account AS acct_num", "'b' AS bucket", "DATE'2024-1-1' AS queue_date", "'' AS associate"
+        "*", "account AS acct_num", "'b' AS bucket", "DATE'2024' AS queue_date", "'' AS associate"
     )
     calls = rows.selectExpr(
-        "batch_id", "account AS acct_id", "NULL AS call_ts", "'' AS agent", "'T' AS action_type", "'PP' AS result_type"
+        "*", "account AS acct_id", "'HD' AS team", "'OB' AS direction", "true AS is_promise"
     )
-    assert rows_of(bucket_summary(queue, classify(calls)), "Total_PTP", "Unique_PTP") == [(10**12, 1)]
+    assert rows_of(bucket_summary(queue, calls), "Total_PTP", "Unique_PTP") == [(10**12, 1)]
 
 
 def test_number_by_position_equals_one_window(frame, many_tasks):
     rng = random.Random(3)
-    positions = {rng.getrandbits(bits) - 2 ** (bits - 1) for bits in (9, 18, 42, 64) for _ in range(300)}
+    positions = {rng.getrandbits(bits) - 2 ** (bits - 1) for bits in (9, 18, 42, 64) * 300}
     rows = frame("g int, part int, pos bigint", [(rng.randrange(2), p % 3, p) for p in positions])
     expected = F.row_number().over(Window.partitionBy("g").orderBy("part", "pos")) - 1
     numbered = number_by_position(rows, ["part", "pos"], "n", ["g"])
@@ -100,7 +102,8 @@ def test_number_sorted_equals_one_window(frame, many_tasks):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(frame):
     chain = random.Random(5).sample(range(100, 400), 300)
-    links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40)), (1, 2), (2, 3), (3, 1), (7, 7)]
+    star, cycle = [(50, leaf) for leaf in range(10, 40)], [(1, 2), (2, 3), (3, 1)]
+    links = [*zip(chain, chain[1:]), *star, *cycle, (7, 7)]
     groups = [chain, [50, *range(10, 40)], [1, 2, 3]]
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
     assert_rows(connected_components(frame("a bigint, b bigint", links)), expected)
@@ -119,9 +122,6 @@ def test_the_file_filter_reads_no_content(plan_of):
     assert "content" not in plan_of("workbook_file_filter")
 
 
-@pytest.mark.parametrize(
-    "name",
-    [name for name, query in QUERIES.items() if re.search("operators|analytics|quality", query.__module__)],
-)
+@pytest.mark.parametrize("name", NATIVE_QUERIES)
 def test_plans_have_no_python_and_no_nested_loops(plan_of, name):
     assert not re.search("EvalPython|MapIn|CartesianProduct|NestedLoopJoin", plan_of(name))

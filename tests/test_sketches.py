@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from reachbook.analytics import sketches
-from reachbook.catalog import with_prepared_tables
-from tests.compare import evaluate_sql, rows_of
+from tests.compare import query, rows_of
 
 EXACT_CONTACTS = """
 SELECT team, grain, date_trunc(grain, call_date)::DATE AS period_start,
@@ -17,19 +16,15 @@ WHERE acct_id <> '' AND call_ts IS NOT NULL GROUP BY ALL
 """
 DELINQUENCIES = """
 SELECT bucket, was_reached, list(delinq) AS days
-FROM (SELECT *, EXISTS (FROM calls c WHERE c.batch_id = q.batch_id AND account = acct_num) AS was_reached
+FROM (SELECT *, EXISTS (FROM calls c WHERE c.batch_id = q.batch_id AND account = acct_num)
+                AS was_reached
       FROM queued q WHERE delinq IS NOT NULL)
 GROUP BY ALL
 """
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def exact(sql, data_dir, keys):
-    rows = [tuple(row.values()) for row in evaluate_sql(with_prepared_tables(sql), data_dir).to_pylist()]
+    rows = query(sql, data_dir)
     return {row[:keys]: row[keys:] for row in rows}
 
 
@@ -77,10 +72,11 @@ def assert_frequent(result, accounts):
 
 
 def test_frequent_accounts(spark, data_dir):
-    accounts = evaluate_sql("SELECT acct_id FROM call_log", data_dir)["acct_id"].to_pylist()
+    accounts = [account for (account,) in query("SELECT acct_id FROM call_log", data_dir)]
     assert_frequent(sketches.run_frequent_accounts(spark, data_dir), accounts)
 
 
 def test_frequent_accounts_among_more_than_the_sketch_can_hold(spark):
-    calls = spark.range(500_000).selectExpr("string(if(id % 3 = 0, -int(sqrt(id / 3)), id)) AS acct_id")
+    account = "string(if(id % 3 = 0, -int(sqrt(id / 3)), id)) AS acct_id"
+    calls = spark.range(500_000).selectExpr(account)
     assert_frequent(sketches.frequent_accounts(calls), calls.toArrow()["acct_id"].to_pylist())

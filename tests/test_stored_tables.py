@@ -1,4 +1,4 @@
-"""Histories and registries give the same result however their loads are cut, ordered or repeated."""
+"""Histories and registries end the same however their loads are cut, ordered or repeated."""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -32,8 +32,10 @@ def stopped(monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", ["report_history_upsert", "call_history_merge", "current_queue_upsert"])
-def test_histories_survive_stops_overlaps_and_any_order(spark, awkward_dir, tmp_path, stopped, name):
+@pytest.mark.parametrize(
+    "name", ["report_history_upsert", "call_history_merge", "current_queue_upsert"]
+)
+def test_loads_may_stop_overlap_and_come_in_any_order(spark, awkward_dir, tmp_path, stopped, name):
     queue, calls = read_queue_and_calls(spark, awkward_dir)
     batches = read_table(spark, awkward_dir, "export_batches")
     history_type, whole, delivered = {
@@ -69,11 +71,13 @@ def test_a_resent_day_without_rows_empties_it_and_a_late_older_one_is_ignored(
 
 def test_loads_hold_every_row_once(frame):
     ids = [(-(2**63),), (0,), (0,), (2**63 - 1,)]
-    assert_rows([row for load in in_loads(frame("batch_id long", ids)) for row in rows_of(load)], ids)
+    loads = in_loads(frame("batch_id long", ids))
+    assert_rows([row for load in loads for row in rows_of(load)], ids)
 
 
 def test_registry_merges_never_change_a_label(spark, awkward_dir, tmp_path, stopped):
-    queue, calls, registry = read_tables(spark, awkward_dir, "queue_entries", "call_log", "alias_registry")
+    queue, calls = read_tables(spark, awkward_dir, "queue_entries", "call_log")
+    registry = read_table(spark, awkward_dir, "alias_registry")
 
     def merge(some_calls):
         return rows_of(merge_alias_registry(queue.limit(0), some_calls, registry, str(tmp_path)))
@@ -82,11 +86,12 @@ def test_registry_merges_never_change_a_label(spark, awkward_dir, tmp_path, stop
     stopped(lambda: merge(calls.where("acct_id = '0022'")))
     second = merge(calls)
     assert set(first) < set(second) and merge(calls) == second
-    assert len({row[:2] for row in second}) == len({(row[0], row[2]) for row in second}) == len(second)
+    values, numbers = {row[:2] for row in second}, {(row[0], row[2]) for row in second}
+    assert len(values) == len(numbers) == len(second)
 
 
 def test_an_empty_registry_starts_at_zero(frame, tmp_path):
-    calls = frame("call_log", [(0, 1, "b", None, "Z", None, None), (1, 1, "B", None, "", None, None)])
+    calls = frame("acct_id string, agent string", [("b", "Z"), ("B", "")])
     empty = frame("queue_entries", []), frame("alias_registry", [])
     merged = merge_alias_registry(empty[0], calls, empty[1], str(tmp_path))
     expected = [("B", "Acct 0"), ("Z", "Z-Agent 0"), ("b", "Acct 1")]

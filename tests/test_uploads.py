@@ -60,13 +60,6 @@ def plain_reports(drops, folder):
     return {name: evaluate_sql(definitions[query], data_dir) for name, query in REPORTS.items()}
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    if request.param == "awkward_dir":
-        request.getfixturevalue("no_broadcast")
-    return request.getfixturevalue(request.param)
-
-
 def test_awkward_uploads_hold_every_kind_of_finding(awkward_dir):
     found = {finding[2] for drop in plain_drops(awkward_dir) for finding in drop.findings()}
     assert len(found) == 9
@@ -119,8 +112,8 @@ def test_scrub_datasets_return_and_write_the_labelled_rows(spark, data_dir, tmp_
         ((_, calls),) = read_workbook((tmp_path / f"{drop.drop_id}/calls-0.xlsx").read_bytes())
         assert queue.pop(0) == ["Acct_Num", "Delinq", "Date", "Associate", "Bucket"]
         assert list(queue.values()) == [
-            [account, None if delinq is None else str(delinq), day and f"{day} 00:00:00", name, bucket]
-            for _, _, slot, account, name, bucket, delinq, day, *_ in drop.scrubbed()
+            [account, None if days is None else str(days), day and f"{day} 00:00:00", name, bucket]
+            for _, _, slot, account, name, bucket, days, day, *_ in drop.scrubbed()
             if slot == "queue"
         ]
         header = calls.pop(0)
@@ -157,7 +150,8 @@ def test_streamed_uploads_end_as_a_batch_run_would(spark, awkward, awkward_dir,
 def test_a_newer_bad_upload_withdraws_streamed_reports(spark, tmp_path):
     pointer = tmp_path / "out/published/7/CURRENT"
     deliver(tmp_path, "bucket_layouts", [])
-    pair = [upload(1, 7, "calls", call_workbook(CALL)), upload(2, 7, "queue", queue_workbook(QUEUED))]
+    calls, queue = call_workbook(CALL), queue_workbook(QUEUED)
+    pair = [upload(1, 7, "calls", calls), upload(2, 7, "queue", queue)]
     deliver(tmp_path, "landing_files", pair)
     run_stream_landing_reports(spark, str(tmp_path), str(tmp_path / "out"))
     assert pointer.read_text().startswith("published ")
@@ -169,7 +163,8 @@ def test_a_newer_bad_upload_withdraws_streamed_reports(spark, tmp_path):
 
 
 def test_loading_a_drop_again_replaces_its_rows_and_quarantine(frame, tmp_path):
-    first = [upload(n, n, "calls", call_workbook(CALL, CALL) if n < 4 else None) for n in (1, 2, 3, 4)]
+    first = [upload(n, n, "calls", call_workbook(CALL, CALL)) for n in (1, 2, 3)]
+    first.append(upload(4, 4, "calls", None))
     ingest_call_logs(frame("landing_files", first), str(tmp_path))
     second = [
         upload(5, 1, "calls", call_workbook(CALL)),
@@ -189,7 +184,8 @@ def test_queue_load_reports_odd_names_fallback_dates_and_missing_columns(
         upload(1, 1, "queue", queue_workbook(QUEUED, ["002", 3, "Feb 1, 2024"]), "queue.bak"),
         upload(2, 2, "queue", build_workbook({"60 Day": [QUEUE_HEADER[:2], QUEUED[:2]]})),
     ]
-    store = ingest_queue_workbooks(frame("landing_files", files), known_layouts(spark), str(tmp_path))
+    uploads = frame("landing_files", files)
+    store = ingest_queue_workbooks(uploads, known_layouts(spark), str(tmp_path))
     assert rows_of(store.read("rows"), "acct_num") == [("001",), ("002",)]
     assert rows_of(store.read("findings"), "drop_id", "finding", "subject", "detail") == [
         (1, "fallback_date", "Mid In", "first in row 3"),
@@ -208,23 +204,25 @@ def test_strict_validation_fails_only_on_fatal_findings(spark, frame, tmp_path):
         validate_drops(frame("landing_files", files[:1]), layouts, str(tmp_path), strict=True)
 
 
-def test_a_rerun_finishes_a_stopped_run_and_skips_finished_drops(spark, frame, tmp_path, monkeypatch):
-    def publish(*drop_ids):
-        files = [upload(2 * n, n, "calls", call_workbook(CALL)) for n in drop_ids]
-        files += [upload(2 * n + 1, n, "queue", queue_workbook(QUEUED)) for n in drop_ids]
-        uploads = frame("landing_files", files)
-        return daily.publish_uploads(uploads, known_layouts(spark), str(tmp_path), header="")
+def test_a_rerun_finishes_only_the_remaining_drops(spark, frame, tmp_path, monkeypatch):
+    files = [upload(2 * n, n, "calls", call_workbook(CALL)) for n in (1, 2)]
+    files += [upload(2 * n + 1, n, "queue", queue_workbook(QUEUED)) for n in (1, 2)]
+
+    def publish():
+        tables = frame("landing_files", files), known_layouts(spark)
+        return daily.publish_uploads(*tables, str(tmp_path), header="", group_size=1)
 
-    def write_and_stop(*arguments, write=daily.write_csv_reports):
+    def stop_in_second_drop(*arguments, write=daily.write_csv_reports):
         write(*arguments)
-        raise InterruptedError
+        for path in tmp_path.glob("2/*"):
+            path.write_text("half a rep")
+            raise InterruptedError
 
-    publish(1)
-    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("1/*")}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(daily, "write_csv_reports", write_and_stop)
-        publish(1, 2)
-    ledger = publish(1, 2)
+        patch.setattr(daily, "write_csv_reports", stop_in_second_drop)
+        publish()
+    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("1/*")}
+    ledger = publish()
 
     assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("1/*")} == finished
     assert {path.name for path in tmp_path.glob("2/*")} == {f"_{name}.csv" for name in REPORTS}

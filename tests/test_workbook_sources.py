@@ -29,7 +29,8 @@ def one_row(cells, **options):
 
 
 def test_cell_kinds():
-    shared = "<si><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>guide</t></rPh></si><si><t/></si>"
+    shared = "<si><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>guide</t></rPh></si>"
+    shared += "<si><t/></si>"
     cells = {
         '<c t="s"><v>0</v></c>': "rich",
         '<c t="s"><v>1</v></c>': None,
@@ -111,9 +112,7 @@ def test_a_damaged_file_gives_no_rows_and_stops_no_other(frame):
     assert_rows(legacy, [(file_id, file_id == 0) for file_id, _ in contents])
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
-def test_scans_agree_with_a_plain_reader(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_scans_agree_with_a_plain_reader(spark, data_dir):
     every_sheet, first_sheet, unreadable = [], [], []
     for file in pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist():
         sheets, named = read_workbook(file["content"]), is_workbook_name(file["file_path"])
@@ -160,4 +159,5 @@ def test_workbooks_are_read_from_folders(spark, tmp_path):
 
 def test_uploads_are_read_from_a_table(spark, awkward, awkward_dir):
     table = f"{awkward_dir}/landing_files.parquet"
-    assert_rows(read_uploads(spark, table, table), [row for row in awkward["landing_files"] if row[3]])
+    in_a_slot = [row for row in awkward["landing_files"] if row[3]]
+    assert_rows(read_uploads(spark, table, table), in_a_slot)

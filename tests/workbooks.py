@@ -72,7 +72,7 @@ def build_workbook(
     others = [("styles", "/xl/styles.xml"), ("sharedStrings", "sharedStrings.xml")]
     parts = {
         "_rels/.rels": _links_xml([("officeDocument", "xl/workbook.xml")]),
-        "xl/_rels/workbook.xml.rels": _links_xml([("worksheet", name) for name in members] + others),
+        "xl/_rels/workbook.xml.rels": _links_xml([("worksheet", m) for m in members] + others),
         "xl/workbook.xml": (
             f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><workbookPr date1904="{int(from_1904)}"/>'
             f"<sheets>{tabs}</sheets></workbook>"
