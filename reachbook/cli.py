@@ -26,6 +26,10 @@ BAD_ARGUMENTS = 2
 REJECTED_INPUT = 42
 
 
+def _uploads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_uploads(spark, options.calls, options.queue)
+
+
 def _layouts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.layouts is None:
         return known_layouts(spark)
@@ -36,18 +40,18 @@ def _layouts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = options.calls, options.queue, options.output
     ledger = daily_reports(spark, *paths, options.header, _layouts(spark, options))
-    require_all_accepted(ledger)
+    require_all_accepted(_uploads(spark, options), ledger)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     require_paths(spark, options.output)
-    files = read_uploads(spark, options.calls, options.queue)
+    files = _uploads(spark, options)
     validate_drops(files, _layouts(spark, options), options.output, options.strict)
 
 
 def _scrub(spark: SparkSession, options: argparse.Namespace) -> None:
     scrub_datasets(spark, options.calls, options.queue, options.output, _layouts(spark, options))
-    require_all_accepted(open_scrub_ledger(spark, options.output))
+    require_all_accepted(_uploads(spark, options), open_scrub_ledger(spark, options.output))
 
 
 def _load_reports(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
 
-
-def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run steps at the same time and return their results, or raise once all have ended.
 
     Executors then work on one step while another is being planned or waits for its last task.

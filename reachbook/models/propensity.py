@@ -20,13 +20,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reachbook.concurrency import together
 from reachbook.models.holdout import holdout_start, score_quality
 from reachbook.operators.asof import as_of, with_queue_state
 from reachbook.operators.calls import account_calls, call_days, read_queue_and_calls
 from reachbook.operators.queue import daily_states
 from reachbook.operators.skew import lookup_join
 from reachbook.sources.tables import read_table
-from reachbook.storage.folders import materialize, scratch_folder, write_table
+from reachbook.storage.folders import materialize, scratch_folder, scratch_step, write_table
 
 log = logging.getLogger(__name__)
 
@@ -61,15 +62,18 @@ def promise_features(queue: DataFrame, calls: DataFrame, cutoff: Column) -> Data
     timed = account_calls(calls.where("call_ts IS NOT NULL")).fillna("", subset=["agent"])
     known = F.col("call_date") < cutoff
 
-    def records(key: str, name: str, prior: float) -> DataFrame:
-        days = timed.groupBy(key, "call_date").agg(
-            F.count_if(known).alias("calls"), F.count_if(known & F.col("is_promise")).alias("won")
+    def days(key: str) -> DataFrame:
+        return timed.groupBy(key, "call_date").agg(
+            F.count_if(known).alias("tried"), F.count_if(known & F.col("is_promise")).alias("won")
         )
-        record = _record(F.col("won"), F.col("calls"), key, "call_date", prior)
-        return days.select(key, "call_date", record.alias(name))
 
-    accounts = with_queue_state(records("acct_num", "account_record", 12), queue, max_age_days=7)
-    agents = records("agent", "agent_record", 40)
+    def with_record(rows: DataFrame, key: str, name: str, prior: float) -> DataFrame:
+        record = _record(F.col("won"), F.col("tried"), key, "call_date", prior)
+        return rows.withColumn(name, record).drop("won", "tried")
+
+    states = with_queue_state(days("acct_num"), queue, max_age_days=7)
+    accounts = with_record(states, "acct_num", "account_record", prior=12)
+    agents = with_record(days("agent"), "agent", "agent_record", prior=40)
     placed = lookup_join(timed, accounts, ["acct_num", "call_date"], "src_pos")
     return lookup_join(placed, agents, ["agent", "call_date"], "src_pos", keys_from=timed).select(
         "src_pos",
@@ -127,15 +131,20 @@ def _fit_and_score(
     label: str,
     output: str,
 ) -> DataFrame:
-    cases = materialize(cases, "cases")
-    model = fit(cases.where(~held_out), features, label)
-    model.save(f"{output}/model")
-    scores = score(model, cases.where(held_out)).select(*key, label, "score")
-    scores = write_table(scores, f"{output}/scores")
+    spark = cases.sparkSession
+    with scratch_step(spark):
+        cases = materialize(cases, "cases")
+        model = fit(cases.where(~held_out), features, label)
+        scores = score(model, cases.where(held_out)).select(*key, label, "score")
+        scores, _ = together(
+            spark,
+            lambda: write_table(scores, f"{output}/scores"),
+            lambda: model.save(f"{output}/model"),
+        )
     quality = score_quality(scores, label)
     log.info("Held-out quality of the %s model: %s", label, quality)
     report = [F.lit(value).alias(name) for name, value in quality.items() if value is not None]
-    cases.sparkSession.range(1, numPartitions=1).select(*report).write.json(f"{output}/quality")
+    spark.range(1, numPartitions=1).select(*report).write.json(f"{output}/quality")
     return scores
 
 

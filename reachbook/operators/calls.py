@@ -13,6 +13,8 @@ from reachbook.operators.queue import current_batches, in_batches
 from reachbook.schemas import BATCH, CALL_FIELDS
 from reachbook.sources.tables import read_table, stream_table
 
+_MAX_BROADCAST_HASHES = 1_000_000
+
 
 def classify(calls: DataFrame, rules: CallRules = STANDARD_RULES) -> DataFrame:
     """Add ``direction``, ``team``, ``is_promise`` and ``call_date``, and change nothing else."""
@@ -52,6 +54,22 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
     return calls.select(*CALL_FIELDS, "direction", "team", "is_promise", "call_date").distinct()
 
 
+def possible_repeats(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Narrow ``stored`` calls to those that may recur among ``arrivals``, without a shuffle.
+
+    Only the arrivals' ``call_month`` partitions are read. If the arrivals are few enough for their
+    hashes to be broadcast, these sift the rest. No true repeat is ever left out.
+    """
+    months = dict(arrivals.groupBy("call_month").count().collect())
+    in_months = F.col("call_month").isin([month for month in months if month])
+    nearby = stored.where(in_months | F.isnull("call_month"))
+    if sum(months.values()) > _MAX_BROADCAST_HASHES:
+        return nearby
+    call_hash = F.xxhash64(*CALL_FIELDS)
+    hashes = F.broadcast(arrivals.select(call_hash.alias("_hash")))
+    return nearby.withColumn("_hash", call_hash).join(hashes, "_hash", "left_semi").drop("_hash")
+
+
 def account_calls(calls: DataFrame) -> DataFrame:
     """The calls that name an account, under the queue's name for that column."""
     return calls.where("acct_id != ''").withColumnRenamed("acct_id", "acct_num")

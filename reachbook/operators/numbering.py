@@ -23,12 +23,17 @@ def _rows_before(group: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def number_by_position(
-    rows: DataFrame, order: Sequence[str], name: str, scope: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    scope: Sequence[str] = (),
+    takes: Column | int = 1,
 ) -> DataFrame:
     """Add column ``name``, numbering the rows of each scope by a unique integer position.
 
     The position is the last of the ``order`` columns, and may have gaps. Any before it name
-    sections that follow each other, such as the sheets of a workbook. None may be null.
+    sections that follow each other, such as the sheets of a workbook. None may be null. Each row
+    ``takes`` that many numbers, and gets the first of them.
 
     The position's bits give the pieces: chunks of at most 2^16 rows, in blocks of at most 2^24
     chunks, of which a section has at most 2^24. No window is larger than that, nothing is
@@ -37,7 +42,8 @@ def number_by_position(
     *sections, position = order
     chunk, block = [*scope, *sections, "_chunk"], [*scope, *sections, "_block"]
     rows = rows.withColumn("_chunk", F.shiftright(position, _CHUNK_BITS))
-    chunks = materialize(rows.groupBy(*chunk).agg(F.count("*").alias("_size")), "chunks")
+    taken = F.sum(F.lit(takes))
+    chunks = materialize(rows.groupBy(*chunk).agg(taken.alias("_size")), "chunks")
     chunks = chunks.withColumn("_block", F.shiftright("_chunk", _BLOCK_BITS))
     block_starts = (
         chunks.groupBy(*block)
@@ -47,12 +53,32 @@ def number_by_position(
     chunk_starts = chunks.join(block_starts, block).select(
         *chunk, (F.col("_start") + _rows_before(block, ["_chunk"])).alias("_start")
     )
-    in_chunk = F.row_number().over(Window.partitionBy(*chunk).orderBy(position)) - 1
+    so_far = Window.partitionBy(*chunk).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    in_chunk = taken.over(so_far) - takes
     # The window leaves the rows partitioned and sorted just as a merge join needs them.
     numbered = rows.withColumn(name, in_chunk).join(chunk_starts.hint("merge"), chunk)
     return numbered.withColumn(name, F.col("_start") + F.col(name)).drop("_chunk", "_start")
 
 
+def number_among(
+    some: DataFrame, rows: DataFrame, order: Sequence[str], name: str, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Give ``some`` of the ``rows`` the numbers that :func:`number_by_position` would give them.
+
+    The other rows only have to be counted, so they are neither shuffled nor sorted. Each task
+    packs its positions into 64-bit words, and a number is that of its word plus the bits below it.
+    """
+    *sections, position = order
+    word = [*scope, *sections, "_word"]
+    word_no, bit = F.shiftright(position, 6), f"int({position} & 63)"
+    bits = F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")
+    words = materialize(rows.withColumn("_word", word_no).groupBy(*word).agg(bits), "words")
+    starts = number_by_position(words, [*sections, "_word"], name, scope, F.bit_count("_bits"))
+    number = F.expr(f"{name} + bit_count(_bits & ~shiftleft(-1L, {bit})) AS {name}")
+    placed = some.withColumn("_word", word_no).join(starts, word[::-1], "left")
+    return placed.select(*some.columns, number)
+
+
 def number_sorted(
     rows: DataFrame, order: Sequence[Column | str], name: str, scope: Sequence[str]
 ) -> DataFrame:

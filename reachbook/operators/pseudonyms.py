@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reachbook.functions.calls import STANDARD_RULES, CallRules
 from reachbook.functions.labels import ACCOUNT, STAFF, kept_prefix, pseudonym
-from reachbook.operators.numbering import number_by_position, number_sorted
+from reachbook.operators.numbering import number_among, number_sorted
 from reachbook.operators.queue import account_rows
 from reachbook.operators.skew import lookup_join
 from reachbook.sources.tables import read_tables
@@ -77,13 +77,23 @@ def first_seen_dictionary(
     Rows are counted from 0 in each scope: the queue rows that have an account, then the calls, both
     in source order. Repeats and blanks use up numbers, so these are no dense ranks.
     """
-    queue_part, call_part = (
-        rows.select(*scope, F.lit(side), "src_pos", *columns.values())
-        for side, (rows, columns) in enumerate(zip((account_rows(queue), calls), _columns(kinds)))
+    queue_columns, call_columns = _columns(kinds)
+    rows = (
+        account_rows(queue)
+        .select(*scope, F.lit(0), "src_pos", *queue_columns.values())
+        .union(calls.select(*scope, F.lit(1), "src_pos", *call_columns.values()))
+        .toDF(*scope, "side", "src_pos", *kinds)
+    )
+    order = ["side", "src_pos"]
+    first_rows = (
+        identifiers(rows, {kind: kind for kind in kinds}, keep=[*scope, *order])
+        .groupBy(*scope, "kind", "real_value")
+        .agg(
+            F.expr("min(side) AS side"),
+            F.expr("coalesce(min(if(side = 0, src_pos, NULL)), min(src_pos)) AS src_pos"),
+        )
     )
-    rows = queue_part.union(call_part).toDF(*scope, "side", "src_pos", *kinds)
-    numbered = number_by_position(rows, ["side", "src_pos"], "position", scope)
-    return label_first_seen(numbered, {kind: kind for kind in kinds}, scope)
+    return _with_labels(number_among(first_rows, rows, order, "alias_no", scope).drop(*order))
 
 
 def apply_dictionary(
@@ -111,7 +121,7 @@ def pseudonymize(
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with first-seen labels for these kinds. Queue rows without account are dropped.
 
-    The dictionary stays in scratch space, and so is gone when the application ends.
+    The dictionary never leaves scratch space.
     """
     queue_columns, call_columns = _columns(kinds)
     numbers = first_seen_dictionary(queue, calls, kinds, scope).drop("pseudonym")

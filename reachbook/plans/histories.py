@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachbook.functions.dates import month_start
-from reachbook.operators.calls import read_queue_and_calls
+from reachbook.operators.calls import possible_repeats, read_queue_and_calls
 from reachbook.operators.queue import current_batches, dated_rows, in_batches
 from reachbook.operators.reports import reach_summary
 from reachbook.schemas import CALL_FIELDS
 from reachbook.sources.tables import read_table
-from reachbook.storage.folders import materialize, scratch_folder
-from reachbook.storage.store import Store, Table, touched_by
+from reachbook.storage.folders import materialize, scratch_folder, scratch_step
+from reachbook.storage.store import Store, Table
 
 
 class ReportHistory:
@@ -75,14 +75,14 @@ class CallHistory:
     def merge(self, calls: DataFrame) -> None:
         """Insert the new calls of whole batches and update the known; skip batches seen before.
 
-        New rows meet the stored calls of their months in a single aggregation. Each stored version
-        of a call includes all earlier ones, so the highest counts are the current ones.
+        New rows meet the stored calls that they may repeat in a single aggregation. Each stored
+        version of a call includes all earlier ones, so the highest counts are the current ones.
         """
         delivered = calls.select("batch_id").distinct()
         with self.store.load() as write:
             batches = write("batches", delivered.subtract(self.store.read("batches")))
             arrivals = in_batches(calls, batches).withColumn("call_month", month_start("call_ts"))
-            stored = touched_by(self.store.versions("calls"), arrivals, "call_month")
+            stored = possible_repeats(self.store.versions("calls"), arrivals)
             sightings = arrivals.selectExpr(
                 "*",
                 "src_pos AS first_pos",
@@ -131,9 +131,9 @@ class CurrentQueue:
         """Upsert queue rows. An older day never overwrites a newer one."""
         day = F.col("queue_date")
         days = dated_rows(queue).withColumns({"first_date": day, "last_date": day})
-        arrivals = materialize(self._latest(days), "arrivals")
-        known = self.store.versions("accounts").join(arrivals, "acct_num", "left_semi")
-        with self.store.load() as write:
+        with scratch_step(self.store.spark), self.store.load() as write:
+            arrivals = materialize(self._latest(days), "arrivals")
+            known = self.store.versions("accounts").join(arrivals, "acct_num", "left_semi")
             write("accounts", self._latest(arrivals.unionByName(known)))
             write("days", arrivals.agg(F.max("last_date").alias("last_date")))
 

@@ -7,6 +7,8 @@ of its rows and findings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachbook.plans.uploads import (
@@ -24,7 +26,7 @@ from reachbook.plans.uploads import (
 )
 from reachbook.schemas import DROP
 from reachbook.sources.tables import read_table, read_tables
-from reachbook.storage.folders import scratch_folder
+from reachbook.storage.folders import scratch_folder, scratch_step
 from reachbook.storage.store import Store, Table
 
 FINDING_TABLES = {
@@ -51,34 +53,35 @@ class RejectedDropsError(ValueError):
     """A run that has to accept all its input met fatal findings."""
 
 
-def require_all_accepted(store: Store) -> None:
-    """Raise ``RejectedDropsError`` if a job's store lists a rejected drop, or no drop at all."""
-    if store.read("drops").isEmpty():
+def require_all_accepted(files: DataFrame, store: Store) -> None:
+    """Raise ``RejectedDropsError`` if a job rejected a drop of these files, or there are none."""
+    drops = files.select("drop_id").distinct()
+    if drops.isEmpty():
         raise RejectedDropsError("The inputs hold no file, or only empty and hidden ones")
     fatal = store.read("findings").where("severity = 'fatal'")
-    if rejected := fatal.select("drop_id").distinct().count():
+    if rejected := drops.join(fatal, "drop_id", "left_semi").count():
         raise RejectedDropsError(f"Rejected drops: {rejected}; see {store.path}")
 
 
-def _load(store: Store, files: DataFrame, slot: Slot) -> Store:
-    with store.load() as write:
+def _load(store: Store, files: DataFrame, slot: str, read: Callable[[DataFrame], Slot]) -> Store:
+    with scratch_step(store.spark), store.load() as write:
+        uploads = read(decode_uploads(files, latest_uploads(files, [slot])))
         write("drops", files.select("drop_id").distinct())
-        findings = write("findings", distinct_findings(slot.findings))
-        write("rows", accepted(slot.rows, findings))
+        findings = write("findings", distinct_findings(uploads.findings))
+        write("rows", accepted(uploads.rows, findings))
     log_findings(findings)
     return store
 
 
 def ingest_call_logs(files: DataFrame, output: str) -> Store:
     """Load each drop's latest call log into table ``rows`` of the store at ``output``."""
-    calls = read_call_slot(decode_uploads(files, latest_uploads(files, ["calls"])))
-    return _load(Store(files.sparkSession, output, CALL_TABLES), files, calls)
+    return _load(Store(files.sparkSession, output, CALL_TABLES), files, "calls", read_call_slot)
 
 
 def ingest_queue_workbooks(files: DataFrame, layouts: DataFrame, output: str) -> Store:
     """Load each drop's latest queue workbook into table ``rows`` of the store at ``output``."""
-    queue = read_queue_slot(decode_uploads(files, latest_uploads(files, ["queue"])), layouts)
-    return _load(Store(files.sparkSession, output, QUEUE_TABLES), files, queue)
+    store = Store(files.sparkSession, output, QUEUE_TABLES)
+    return _load(store, files, "queue", lambda grid: read_queue_slot(grid, layouts))
 
 
 def validate_drops(
@@ -89,8 +92,9 @@ def validate_drops(
     Raises:
         RejectedDropsError: if ``strict`` and any finding is fatal. The findings are stored first.
     """
-    drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts)
-    with Store(files.sparkSession, output, FINDING_TABLES).load() as write:
+    store = Store(files.sparkSession, output, FINDING_TABLES)
+    with scratch_step(store.spark), store.load() as write:
+        drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts)
         write("drops", files.select("drop_id").distinct())
         findings = write("findings", review_drops(drops))
     fatal = log_findings(findings)

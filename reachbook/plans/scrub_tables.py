@@ -22,7 +22,7 @@ from reachbook.operators.pseudonyms import (
 from reachbook.operators.reports import queue_summary
 from reachbook.schemas import BATCH, TABLES
 from reachbook.sources.tables import read_tables, table_path
-from reachbook.storage.folders import scratch_folder, write_table
+from reachbook.storage.folders import scratch_folder, scratch_step, write_table
 from reachbook.storage.store import Store, Table
 
 REGISTRY_TABLES = {"aliases": Table(f"{TABLES['alias_registry']}, is_new boolean")}
@@ -36,12 +36,13 @@ def write_scrubbed_tables(
     scope: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Write both tables, scrubbed, as a new data folder without dictionary, and return them."""
-    queue, calls = pseudonymize(queue, calls, kinds, scope)
-    written_queue, written_calls = together(
-        queue.sparkSession,
-        lambda: write_table(queue, table_path(output, "queue_entries")),
-        lambda: write_table(calls, table_path(output, "call_log")),
-    )
+    with scratch_step(queue.sparkSession):
+        queue, calls = pseudonymize(queue, calls, kinds, scope)
+        written_queue, written_calls = together(
+            queue.sparkSession,
+            lambda: write_table(queue, table_path(output, "queue_entries")),
+            lambda: write_table(calls, table_path(output, "call_log")),
+        )
     return written_queue, written_calls
 
 
@@ -71,7 +72,7 @@ def merge_alias_registry(
     if store.last_load() < 0:
         with store.load() as write:
             write("aliases", registry.distinct().withColumn("is_new", F.lit(False)))
-    with store.load() as write:
+    with scratch_step(store.spark), store.load() as write:
         added = new_aliases(identifier_counts(queue, calls), store.read("aliases"))
         write("aliases", added.withColumn("is_new", F.lit(True)))
     return store.read("aliases").select("kind", "real_value", "alias_no", "pseudonym", "is_new")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachbook.concurrency import together
 from reachbook.functions.labels import ACCOUNT, STAFF
 from reachbook.functions.text import text_array
 from reachbook.operators.numbering import number_by_position
@@ -98,11 +99,19 @@ def scrub_uploads(
     With ``header_row=None``, each call log's header is searched for as in the daily run.
     """
     drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts, header_row)
-    labelled = _label_rows(drops)
-    _write_drops(labelled, drops, output)
+
+    def write_scrubbed() -> DataFrame:
+        labelled = _label_rows(drops)
+        _write_drops(labelled, drops, output)
+        return labelled
+
     with open_scrub_ledger(files.sparkSession, output).load() as write:
-        write("drops", files.select("drop_id").distinct())
-        log_findings(write("findings", drops.findings.where("severity = 'fatal'")))
+        labelled, *_ = together(
+            files.sparkSession,
+            write_scrubbed,
+            lambda: write("drops", files.select("drop_id").distinct()),
+            lambda: log_findings(write("findings", drops.findings.where("severity = 'fatal'"))),
+        )
     return labelled.select("drop_id", "position", "slot", "account", "person", *_PASSED_THROUGH)
 
 

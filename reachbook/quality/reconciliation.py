@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.functions.calls import STANDARD_RULES, CallRules
-from reachbook.functions.text import starts_loosely
+from reachbook.functions.dates import month_start
+from reachbook.functions.text import starts_loosely, strip
 from reachbook.operators.calls import call_days, called_accounts, read_queue_and_calls
 from reachbook.operators.queue import account_rows, dated_rows, listings
-from reachbook.schemas import BATCH_ACCOUNT, CALL_FIELDS
-from reachbook.sources.tables import read_table
+from reachbook.operators.skew import lookup_join
+from reachbook.schemas import BATCH, BATCH_ACCOUNT, CALL_FIELDS
+from reachbook.sources.tables import read_table, read_tables
+from reachbook.storage.folders import materialize
 
 _BUCKET_DAY = ["bucket", "queue_date"]
 
@@ -39,6 +42,29 @@ def call_reconciliation(queue: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def damaged_account_matches(queue: DataFrame, calls: DataFrame) -> DataFrame:
+    """Called accounts that miss their queue row only by padding or lost leading zeros.
+
+    Spreadsheets do such damage on either side, and the reports then drop the calls. Each row has
+    the call log's ``acct_id``, the first fitting ``acct_num`` of the batch, the number of
+    ``spellings`` that fit, and the ``calls`` and ``promises`` at stake.
+    """
+    repaired = F.regexp_replace(strip("acct_num"), r"(?s)^0+(?=.)", "").alias("repaired")
+    lost = (
+        called_accounts(calls)
+        .join(account_rows(queue).select(*BATCH_ACCOUNT).distinct(), BATCH_ACCOUNT, "left_anti")
+        .select("batch_id", repaired, F.col("acct_num").alias("acct_id"), "calls", "promises")
+    )
+    lost = materialize(lost, "lost").where("repaired != ''")
+    queued = account_rows(queue).select("src_pos", *BATCH_ACCOUNT, repaired)
+    return (
+        lookup_join(queued, lost, ["repaired", "batch_id"], "src_pos", "inner")
+        .groupBy("batch_id", "acct_id", "calls", "promises")
+        .agg(F.min("acct_num").alias("acct_num"), F.count_distinct("acct_num").alias("spellings"))
+        .select("batch_id", "acct_id", "acct_num", "spellings", "calls", "promises")
+    )
+
+
 def owner_coverage(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """Per batch, bucket and day, the accounts with no owner or several.
 
@@ -110,6 +136,24 @@ def late_call_restatement(queue: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def call_arrival_lag(calls: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per month, the calls by the days they took to arrive, and the share in by then.
+
+    It tells how long a day's figures can still change. A call that was sent again counts once.
+    """
+    deliveries = batches.select("batch_id", F.to_date("received_at").alias("received_on"))
+    timed = lookup_join(calls.where("call_ts IS NOT NULL"), deliveries, BATCH, "src_pos", "inner")
+    lags = (
+        timed.groupBy(*CALL_FIELDS)
+        .agg(F.datediff(F.min("received_on"), "call_ts").alias("lag_days"))
+        .groupBy(month_start(F.to_date("call_ts")).alias("call_month"), "lag_days")
+        .agg(F.count("*").alias("calls"))
+    )
+    month = Window.partitionBy("call_month")
+    arrived = F.sum("calls").over(month.orderBy("lag_days")) / F.sum("calls").over(month)
+    return lags.withColumn("arrived_share", arrived)
+
+
 def code_profile(calls: DataFrame, rules: CallRules = STANDARD_RULES) -> DataFrame:
     """Every action and result code in use, how the rules read it, and who used it when.
 
@@ -143,6 +187,11 @@ def run_call_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_reconciliation(*read_queue_and_calls(spark, data_dir))
 
 
+def run_damaged_account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unqueued calls that repairing an account number would bring back into the reports."""
+    return damaged_account_matches(*read_queue_and_calls(spark, data_dir))
+
+
 def run_owner_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownerless and shared accounts of every bucket and day."""
     return owner_coverage(*read_queue_and_calls(spark, data_dir))
@@ -158,6 +207,11 @@ def run_late_call_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_call_restatement(*read_queue_and_calls(spark, data_dir))
 
 
+def run_call_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month's calls, how many days they took to be delivered."""
+    return call_arrival_lag(*read_tables(spark, data_dir, "call_log", "export_batches"))
+
+
 def run_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call log's codes, exposing new ones and promises lost to case or padding."""
     return code_profile(read_table(spark, data_dir, "call_log"))

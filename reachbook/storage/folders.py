@@ -95,7 +95,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def scratch_step(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block as soon as it ends.
 
-    Jobs that repeat a step use this so that their scratch space doesn't grow while they run.
+    Jobs use this around work whose results they write elsewhere, so that scratch space doesn't
+    pile up in a long-running application.
     """
     made: list[str] = []
     token = _made_in_step.set(made)

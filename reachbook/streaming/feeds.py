@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachbook.functions.dates import month_start
-from reachbook.operators.calls import account_calls, classify, stream_calls
+from reachbook.operators.calls import account_calls, classify, possible_repeats, stream_calls
 from reachbook.operators.pseudonyms import (
     CALL_IDENTIFIERS,
     apply_dictionary,
@@ -44,7 +44,7 @@ class DistinctCalls(StreamJob):
         write("quarantine", rows.where(~usable))
         month = month_start(F.to_date("call_ts")).alias("call_month")
         arrivals = rows.where(usable).select(*CALL_FIELDS, month)
-        published = touched_by(self.store.read("feed"), arrivals, "call_month")
+        published = possible_repeats(self.store.read("feed"), arrivals)
         unseen = (
             arrivals.withColumn("is_new", F.lit(True))
             .union(published.select(*arrivals.columns, F.lit(False)))

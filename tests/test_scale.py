@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reachbook.catalog import find_queries
 from reachbook.operators.components import connected_components
-from reachbook.operators.numbering import number_by_position, number_sorted
+from reachbook.operators.numbering import id_ranges, number_among, number_by_position, number_sorted
 from reachbook.operators.reports import bucket_summary
 from reachbook.operators.skew import lookup_join, pair_join
 from tests.compare import assert_rows, rows_of
@@ -89,6 +89,16 @@ def test_number_by_position_equals_one_window(frame, many_tasks):
     expected = F.row_number().over(Window.partitionBy("g").orderBy("part", "pos")) - 1
     numbered = number_by_position(rows, ["part", "pos"], "n", ["g"])
     assert_rows(numbered.select("pos", "n"), rows.select("pos", expected))
+    some = number_among(rows.where("pos % 5 != 0"), rows, ["part", "pos"], "n", ["g"])
+    assert_rows(some, rows.select("*", expected).where("pos % 5 != 0"))
+
+
+@pytest.mark.parametrize("size, groups", [(1, 4), (2, 2), (3, 2), (9, 1)])
+def test_id_ranges_hold_every_row_once(frame, size, groups):
+    rows = frame("id long", [(-(2**63),), (0,), (0,), (7,), (2**63 - 1,)])
+    parts = [rows_of(rows.where(in_range)) for in_range in id_ranges(rows, "id", size)]
+    assert len(parts) == groups
+    assert_rows(rows, [row for part in parts for row in part])
 
 
 def test_number_sorted_equals_one_window(frame, many_tasks):

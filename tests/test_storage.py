@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from reachbook.storage.folders import CHECKPOINT_SETTING, materialize, scratch_folder
+from reachbook.concurrency import together
+from reachbook.storage.folders import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_step
 from reachbook.storage.store import Store, Table, touched_by
 from tests.compare import assert_rows, rows_of
 
@@ -76,6 +77,17 @@ def test_materialized_rows_lie_in_the_sessions_shared_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_a_step_removes_its_own_scratch_folders_and_no_others(spark):
+    def make():
+        return Path(scratch_folder(spark, "test").removeprefix("file:"))
+
+    outside = make()
+    with scratch_step(spark):
+        inside = [make(), *together(spark, make, make)]
+        assert all(folder.is_dir() for folder in inside)
+    assert outside.is_dir() and not any(folder.exists() for folder in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

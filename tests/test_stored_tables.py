@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from reachbook.catalog import sql_definitions
 from reachbook.functions.labels import ACCOUNT
 from reachbook.operators.calls import read_queue_and_calls
-from reachbook.plans.histories import CallHistory, CurrentQueue, ReportHistory, in_loads
+from reachbook.plans.histories import (
+    CallHistory,
+    CurrentQueue,
+    ReportHistory,
+    in_loads,
+    run_call_history_merge,
+)
 from reachbook.plans.scrub_tables import (
     merge_alias_registry,
     write_looked_up_calls,
@@ -56,6 +62,12 @@ def test_loads_may_stop_overlap_and_come_in_any_order(spark, awkward_dir, tmp_pa
     assert_matches_sql(history.read(), sql_definitions()[name], awkward_dir)
 
 
+def test_call_history_with_loads_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("reachbook.operators.calls._MAX_BROADCAST_HASHES", 0)
+    history = run_call_history_merge(spark, awkward_dir)
+    assert_matches_sql(history, sql_definitions()["call_history_merge"], awkward_dir)
+
+
 def test_a_resent_day_without_rows_empties_it_and_a_late_older_one_is_ignored(
     spark, awkward_dir, tmp_path
 ):
