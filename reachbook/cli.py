@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from reachbook.catalog import find_queries
 from reachbook.plans.daily_reports import daily_reports
 from reachbook.plans.exports import load_report_archive
-from reachbook.plans.ingest import RejectedDropsError, require_all_accepted, validate_drops
+from reachbook.plans.ingest import (
+    FINDING_TABLES,
+    RejectedDropsError,
+    require_all_accepted,
+    validate_drops,
+)
 from reachbook.plans.scrub_uploads import open_scrub_ledger, scrub_datasets
 from reachbook.session import get_session
 from reachbook.sources.landing import read_uploads
 from reachbook.sources.tables import conform_table, known_layouts
 from reachbook.storage.folders import require_paths, write_table
+from reachbook.storage.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +60,14 @@ def _scrub(spark: SparkSession, options: argparse.Namespace) -> None:
     require_all_accepted(_uploads(spark, options), open_scrub_ledger(spark, options.output))
 
 
+def _findings(spark: SparkSession, options: argparse.Namespace) -> None:
+    require_paths(spark, options.store)
+    findings = Store(spark, options.store, FINDING_TABLES).read("findings")
+    if options.drop is not None:
+        findings = findings.where(findings.drop_id == options.drop)
+    findings.orderBy("drop_id", "finding", "subject").show(options.rows, truncate=False)
+
+
 def _load_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = load_report_archive(spark, options.archive, f"{options.output}/quarantine")
     write_table(rows, f"{options.output}/result")
@@ -99,6 +113,12 @@ def build_parser() -> argparse.ArgumentParser:
     scrub = commands.add_parser("scrub", parents=[uploads], help="write pseudonymised workbooks")
     scrub.set_defaults(command=_scrub)
 
+    findings = commands.add_parser("findings", help="show what a run found wrong in its uploads")
+    findings.add_argument("store", help="a run's _ledger folder, or the output of validate")
+    findings.add_argument("--drop", type=int, help="show only this drop")
+    findings.add_argument("--rows", type=int, default=100, help="how many to show (default: 100)")
+    findings.set_defaults(command=_findings)
+
     load = commands.add_parser("load-reports", help="load per-owner CSV reports into a table")
     load.add_argument("--archive", required=True, help="folder of <batch_id>_Queue_Summary.csv")
     load.add_argument("--output", required=True, help="folder for the result and the quarantine")

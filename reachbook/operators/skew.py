@@ -12,8 +12,9 @@ always that of the plain join.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reachbook.concurrency import together
@@ -46,7 +47,7 @@ def lookup_join(
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    hot = _hot_keys(rows if keys_from is None else keys_from, on)
+    (hot,) = _hot_keys(on, rows if keys_from is None else keys_from)
     dealt = rows.withColumn(_SALT, _deal(rows, on, hot, row_id))
     copied = table.withColumn(_SALT, _copy(table, _is_among(on, hot), F.lit(0)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
@@ -65,9 +66,7 @@ def pair_join(
     ``left_id`` and ``right_id`` are non-null columns that tell the rows of one key apart. At most
     one of the key columns may be free text. A hot key is dealt on the side where it has more rows.
     """
-    on_left, on_right = together(
-        left.sparkSession, lambda: _hot_keys(left, on), lambda: _hot_keys(right, on)
-    )
+    on_left, on_right = _hot_keys(on, left, right)
     left_hot = {key for key, count in on_left.items() if count >= on_right.get(key, 0)}
     right_hot = on_right.keys() - left_hot
     left_copied, right_copied = _is_among(on, right_hot), _is_among(on, left_hot)
@@ -94,13 +93,25 @@ def _key_text(on: Sequence[str]) -> Column:
     return F.expr(" || '|' || ".join(f"CAST(`{name}` AS STRING)" for name in on))
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[str, int]:
-    """Estimated row counts of the keys that would fill over half a task; there are few."""
-    slots = min(2 * shuffle_tasks(rows.sparkSession), _MAX_HOT_KEYS)
-    keys = rows.select(_key_text(on).alias("key"))
-    sketch = f"approx_top_k(key, {slots}, {max(16 * slots, 1024)})"
-    top, total = keys.selectExpr(sketch, "count(*)").first()
-    return {key: count for key, count in top if key is not None and count * slots > total}
+def _hot_keys(on: Sequence[str], *sides: DataFrame) -> list[dict[str, int]]:
+    """Per side, the estimated row counts of the few keys that would fill over half a task.
+
+    The measure is the rows of all sides. Every key of a tiny side would otherwise count as hot,
+    and have its partners copied however many they are.
+    """
+    spark = sides[0].sparkSession
+    slots = min(2 * shuffle_tasks(spark), _MAX_HOT_KEYS)
+
+    def sketch(rows: DataFrame) -> Row:
+        top = f"approx_top_k(key, {slots}, {max(16 * slots, 1024)}) AS top"
+        return rows.select(_key_text(on).alias("key")).selectExpr(top, "count(*) AS total").first()
+
+    sketches = together(spark, *[partial(sketch, rows) for rows in sides])
+    total = sum(side.total for side in sketches)
+    return [
+        {key: count for key, count in side.top if key is not None and count * slots > total}
+        for side in sketches
+    ]
 
 
 def _is_among(on: Sequence[str], keys: Collection[str]) -> Column:

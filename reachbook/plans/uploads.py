@@ -235,11 +235,10 @@ def review_drops(drops: Drops) -> DataFrame:
 
 def log_findings(findings: DataFrame) -> int:
     """Log one line per kind of finding, with an example, and return how many findings are fatal."""
-    kinds = findings.groupBy("severity", "finding").agg(
-        F.expr("count(*) AS times"), F.expr("min((drop_id, file_path, subject)) AS example")
-    )
-    summary = kinds.collect()
-    for severity, finding, times, example in summary:
+    example = F.expr("concat_ws(', ', drop_id, file_path, nullif(subject, ''), detail)")
+    kinds = findings.groupBy("severity", "finding").agg(F.count("*").alias("times"), F.min(example))
+    summary = sorted(kinds.collect())
+    for severity, finding, times, first in summary:
         level = logging.ERROR if severity in ("fatal", "error") else logging.WARNING
-        log.log(level, "%s %s: %d, first in drop %d: %s %s", severity, finding, times, *example)
+        log.log(level, "%d x %s (%s), as in drop %s", times, finding, severity, first)
     return sum(kind.times for kind in summary if kind.severity == "fatal")

@@ -5,7 +5,8 @@ marker file. Readers see only folders that have a marker. A job that stops midwa
 leaves the tables as they were, on any file system, and nothing is ever overwritten or deleted::
 
     <path>/<table>/commit=<load number>-<id>/*.parquet
-    <path>/_commits/<load number>-<id>
+    <path>/_loads/<number of snapshots so far>/<load number>-<id>
+    <path>/_snapshots/<last load number>-snapshot-<id>
 
 A store has one writer at a time.
 """
@@ -27,8 +28,6 @@ LOAD = "load_no"
 
 Write = Callable[[str, DataFrame], DataFrame]
 
-# Sorts after any hexadecimal id, so that a snapshot follows the last load that it includes.
-_SNAPSHOT = "snapshot"
 _MAX_FILTER_VALUES = 200
 
 
@@ -38,8 +37,7 @@ class Table:
 
     Attributes:
         schema: the columns, as DDL.
-        key: a row replaces any row of an earlier load with the same key. Without a key, rows
-            are only ever added.
+        key: a row replaces any row of an earlier load with the same key.
         parent: a keyed table whose key this one has too. Writing a row of the parent replaces all
             rows here with that key by those of the same load, even if there are none.
         partition_by: columns that readers filter on. In a keyed table they must follow from
@@ -51,6 +49,11 @@ class Table:
     parent: str | None = None
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def append_only(self) -> bool:
+        """Whether no row is ever replaced."""
+        return not self.key and not self.parent
+
 
 class Store:
     """The tables that one job keeps under ``path``."""
@@ -62,12 +65,12 @@ class Store:
 
     def last_load(self) -> int:
         """The number of the newest finished load; -1 if there is none."""
-        commits = self._commits()
-        return int(commits[-1].split("-")[0]) if commits else -1
+        snapshots, loads = self._markers()
+        return max((int(commit.split("-")[0]) for commit in snapshots + loads), default=-1)
 
     def read(self, name: str, with_load: bool = False) -> DataFrame:
         """A table as it is now, optionally with the number of the load that wrote each row."""
-        table, commits = self.tables[name], self._commits()
+        table, commits = self.tables[name], self._commits(name)
         rows = self._scan(name, commits)
         if table.key and len(commits) > 1:
             versions = Window.partitionBy(*table.key, *table.partition_by).orderBy(F.desc(LOAD))
@@ -81,7 +84,7 @@ class Store:
 
     def versions(self, name: str) -> DataFrame:
         """A table's rows together with those they replaced, which spares :meth:`read`'s shuffle."""
-        return self._scan(name, self._commits()).drop(LOAD)
+        return self._scan(name, self._commits(name)).drop(LOAD)
 
     @contextmanager
     def load(self, number: int | None = None) -> Iterator[Write]:
@@ -102,23 +105,33 @@ class Store:
         yield write
         if unwritten:
             raise ValueError(f"The load left out tables: {sorted(unwritten)}")
-        touch(self.spark, f"{self.path}/_commits/{commit}")
+        snapshots, _ = self._markers()
+        touch(self.spark, f"{self.path}/_loads/{len(snapshots)}/{commit}")
 
     def compact(self) -> None:
-        """Write the current rows as one snapshot, so that readers can skip all earlier loads."""
-        if len(self._commits()) < 2:
+        """Merge the loads since the last snapshot into a new one, which readers use instead.
+
+        A table whose rows get replaced is written whole. Any other adds only its recent rows, so
+        that a long history is not copied again and again.
+        """
+        _, loads = self._markers()
+        if not loads:
             return
-        commit = f"{self.last_load():012d}-{_SNAPSHOT}-{uuid.uuid4().hex}"
+        commit = f"{self.last_load():012d}-snapshot-{uuid.uuid4().hex}"
         for name, table in self.tables.items():
-            current = self.read(name, with_load=True)
-            self._write(name, current.hint("rebalance", *table.partition_by), commit)
-        touch(self.spark, f"{self.path}/_commits/{commit}")
-
-    def _commits(self) -> list[str]:
-        """The commits that make up the current tables: the newest snapshot and all after it."""
-        names = list_names(self.spark, f"{self.path}/_commits")
-        snapshots = [place for place, name in enumerate(names) if _SNAPSHOT in name]
-        return names[max(snapshots, default=0) :]
+            rows = self._scan(name, loads) if table.append_only else self.read(name, with_load=True)
+            self._write(name, rows.hint("rebalance", *table.partition_by), commit)
+        touch(self.spark, f"{self.path}/_snapshots/{commit}")
+
+    def _markers(self) -> tuple[list[str], list[str]]:
+        """All snapshots, and the loads since the last of them."""
+        snapshots = list_names(self.spark, f"{self.path}/_snapshots")
+        return snapshots, list_names(self.spark, f"{self.path}/_loads/{len(snapshots)}")
+
+    def _commits(self, name: str) -> list[str]:
+        """The snapshots and loads that make up a table."""
+        snapshots, loads = self._markers()
+        return (snapshots if self.tables[name].append_only else snapshots[-1:]) + loads
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromDDL(f"{self.tables[name].schema}, {LOAD} bigint")

@@ -46,12 +46,15 @@ def test_reports_and_loading_them_back(spark, paths, tmp_path):
     assert rows_of(loaded, "batch_id", "Associate", "U_RPC_Q") == [(12, "GC-Bo", 1 / 3)]
 
 
-def test_a_refused_input_gives_no_report_and_its_own_status(paths, tmp_path, caplog):
+def test_a_refused_input_gives_no_report_and_its_own_status(paths, tmp_path, caplog, capsys):
     (tmp_path / "calls.xlsx").write_bytes(build_workbook({"Calls": [CALL_HEADER[:4]]}))
     assert main(["reports", *paths]) == REJECTED_INPUT
     assert "Call Result Type Qcc" in caplog.text
     assert not list(tmp_path.rglob("*.csv"))
 
+    assert main(["findings", str(tmp_path / "out/_ledger"), "--drop=0"]) == 0
+    assert "Call Result Type Qcc" in capsys.readouterr().out
+
 
 def test_scrub(paths, tmp_path):
     assert main(["scrub", *paths]) == 0

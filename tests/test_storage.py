@@ -51,8 +51,14 @@ def test_loads_append_replace_by_key_and_replace_by_parent(store, frame):
     assert files < set(Path(store.path).rglob("*"))
 
     load([(3, "c")], [])
-    assert contents(store)["state"] == [(1, "b"), (2, "b"), (3, "c")]
-    assert contents(store)["details"] == [(1, "z")]
+    expected = {
+        "log": [*expected["log"], (3, "c")],
+        "state": [(1, "b"), (2, "b"), (3, "c")],
+        "details": [(1, "z")],
+    }
+    assert contents(store) == expected
+    store.compact()
+    assert contents(store) == expected and store.last_load() == 2
 
 
 def test_an_unfinished_load_changes_nothing(store, frame):
