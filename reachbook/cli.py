@@ -18,7 +18,8 @@ from reachbook.plans.ingest import (
     require_all_accepted,
     validate_drops,
 )
-from reachbook.plans.scrub_uploads import open_scrub_ledger, scrub_datasets
+from reachbook.plans.scrub_uploads import SCRUB_READING, open_scrub_ledger, scrub_datasets
+from reachbook.plans.uploads import STANDARD_READING, ReadOptions
 from reachbook.session import get_session
 from reachbook.sources.landing import read_uploads
 from reachbook.sources.tables import conform_table, known_layouts
@@ -43,20 +44,30 @@ def _layouts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return conform_table(spark.read.parquet(options.layouts), "bucket_layouts")
 
 
+def _reading(options: argparse.Namespace, usual: ReadOptions = STANDARD_READING) -> ReadOptions:
+    return ReadOptions(
+        date_formats=(*options.date_format, *usual.date_formats),
+        null_values=tuple(options.null_value),
+        call_header_row=usual.call_header_row if options.title_rows is None else options.title_rows,
+    )
+
+
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = options.calls, options.queue, options.output
-    ledger = daily_reports(spark, *paths, options.header, _layouts(spark, options))
+    layouts = _layouts(spark, options)
+    ledger = daily_reports(spark, *paths, options.header, layouts, reading=_reading(options))
     require_all_accepted(_uploads(spark, options), ledger)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     require_paths(spark, options.output)
-    files = _uploads(spark, options)
-    validate_drops(files, _layouts(spark, options), options.output, options.strict)
+    files, layouts = _uploads(spark, options), _layouts(spark, options)
+    validate_drops(files, layouts, options.output, options.strict, _reading(options))
 
 
 def _scrub(spark: SparkSession, options: argparse.Namespace) -> None:
-    scrub_datasets(spark, options.calls, options.queue, options.output, _layouts(spark, options))
+    paths = options.calls, options.queue, options.output
+    scrub_datasets(spark, *paths, _layouts(spark, options), _reading(options, SCRUB_READING))
     require_all_accepted(_uploads(spark, options), open_scrub_ledger(spark, options.output))
 
 
@@ -98,6 +109,10 @@ def build_parser() -> argparse.ArgumentParser:
     uploads.add_argument("--queue", required=True, help="queue workbooks, likewise")
     uploads.add_argument("--output", required=True, help="existing folder to write to")
     uploads.add_argument("--layouts", help="Parquet table of sheet layouts (default: built in)")
+    uploads.add_argument("--title-rows", type=int, help="fixed number of rows above a call header")
+    repeatable = {"action": "append", "default": []}
+    uploads.add_argument("--date-format", help="date pattern to try first", **repeatable)
+    uploads.add_argument("--null-value", help="text that means a blank, such as N/A", **repeatable)
 
     parser = argparse.ArgumentParser("reachbook", description="Call-centre reporting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")

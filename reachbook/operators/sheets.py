@@ -36,6 +36,14 @@ def select_range(rows: DataFrame, skip_rows: int, last_column: int) -> DataFrame
     return rows.where(F.col("row_idx") >= skip_rows).withColumn("cells", kept)
 
 
+def blank_out(rows: DataFrame, null_values: Sequence[str]) -> DataFrame:
+    """Make blank the cells that hold one of these texts, and drop the rows left without value."""
+    if not null_values:
+        return rows
+    cells = F.transform("cells", lambda text: F.when(~text.isin(*null_values), text))
+    return rows.withColumn("cells", cells).where(has_value("cells"))
+
+
 def drop_empty_columns(rows: DataFrame, key: Sequence[str] = SHEET) -> DataFrame:
     """Remove the columns that are blank throughout a sheet; ``kept_columns`` lists the others."""
     used = (

@@ -2,7 +2,7 @@
 
 Reports go to ``<output>/<drop_id>/<header>_<report>.csv``. A ledger at ``<output>/_ledger`` holds
 each drop's outcome, findings and report rows. It is updated after the files are in place, so a
-rerun skips the drops published from the same uploads and header, and redoes all others.
+rerun skips the drops published from the same uploads and options, and redoes all others.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from reachbook.operators.numbering import id_ranges
 from reachbook.operators.reports import REPORT_KEYS, all_reports, measure_types, report_layouts
 from reachbook.plans.uploads import (
     FINDINGS,
+    STANDARD_READING,
+    Drops,
+    ReadOptions,
     decode_uploads,
     latest_uploads,
     log_findings,
@@ -61,21 +64,19 @@ def open_ledger(spark: SparkSession, output: str, rules: CallRules = STANDARD_RU
 
 
 def publish_drops(
-    files: DataFrame,
+    drops: Drops,
     chosen: DataFrame,
-    layouts: DataFrame,
     write: Write,
     output: str,
     stem: Column,
     rules: CallRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Check the ``chosen`` uploads, write the accepted drops' reports, and return each outcome.
+    """Write the findings and reports of drops read from ``chosen``, and return their outcomes.
 
     ``write`` belongs to a load of :func:`report_tables`, and ``stem`` is a report's path below
     ``output`` up to the end of the header. A drop is ``published``, ``rejected`` or, if a file is
     missing, ``waiting``.
     """
-    drops = read_drops(decode_uploads(files, chosen), layouts)
 
     def record_findings() -> DataFrame:
         findings = write("findings", review_drops(drops))
@@ -89,7 +90,7 @@ def publish_drops(
         write_csv_reports(named, output, report_layouts(rules.teams), REPORT_KEYS)
         return reports
 
-    return _outcomes(chosen, *together(files.sparkSession, record_findings, write_reports))
+    return _outcomes(chosen, *together(chosen.sparkSession, record_findings, write_reports))
 
 
 def _outcomes(chosen: DataFrame, findings: DataFrame, reports: DataFrame) -> DataFrame:
@@ -112,7 +113,8 @@ def _outcomes(chosen: DataFrame, findings: DataFrame, reports: DataFrame) -> Dat
 def _pending_uploads(files: DataFrame, ledger: Store, options: str) -> DataFrame:
     """The uploads in force for each drop that isn't published yet from just these ``inputs``."""
     uploads = F.expr("sort_array(collect_list(slot || file_id) OVER (PARTITION BY drop_id))")
-    latest = latest_uploads(files).withColumn("inputs", F.concat_ws(" ", uploads, F.lit(options)))
+    inputs = F.concat_ws(" ", uploads, F.sha2(F.lit(options), 256))
+    latest = latest_uploads(files).withColumn("inputs", inputs)
     published = ledger.read("drops").where("status = 'published'")
     return materialize(latest.join(published, ["drop_id", "inputs"], "left_anti"), "pending")
 
@@ -123,6 +125,7 @@ def publish_uploads(
     output: str,
     header: str | None = None,
     rules: CallRules = STANDARD_RULES,
+    reading: ReadOptions = STANDARD_READING,
     group_size: int = 100_000,
 ) -> Store:
     """Bring the reports at ``output`` up to date with a table of uploads; returns the ledger.
@@ -131,13 +134,13 @@ def publish_uploads(
     """
     header = default_header() if header is None else header
     ledger = open_ledger(files.sparkSession, output, rules)
-    pending = _pending_uploads(files, ledger, f"{rules} {header}")
+    pending = _pending_uploads(files, ledger, f"{rules} {reading} {header}")
     stem = F.concat_ws("/", "drop_id", safe_name(F.lit(header)))
     for in_group in id_ranges(pending, "drop_id", group_size):
-        uploads, chosen = files.where(in_group), pending.where(in_group)
+        chosen = pending.where(in_group)
         with scratch_step(ledger.spark), ledger.load() as write:
-            outcomes = publish_drops(uploads, chosen, layouts, write, output, stem, rules)
-            write("drops", outcomes)
+            drops = read_drops(decode_uploads(files.where(in_group), chosen), layouts, reading)
+            write("drops", publish_drops(drops, chosen, write, output, stem, rules))
     return ledger
 
 
@@ -149,6 +152,7 @@ def daily_reports(
     header: str | None = None,
     layouts: DataFrame | None = None,
     rules: CallRules = STANDARD_RULES,
+    reading: ReadOptions = STANDARD_READING,
 ) -> Store:
     """Write the three reports for a pair of workbooks, or for folders of them; returns the ledger.
 
@@ -165,7 +169,7 @@ def daily_reports(
     require_paths(spark, output)
     files = read_uploads(spark, call_input, queue_input)
     layouts = known_layouts(spark) if layouts is None else layouts
-    return publish_uploads(files, layouts, output, header, rules)
+    return publish_uploads(files, layouts, output, header, rules, reading)
 
 
 def run_daily_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

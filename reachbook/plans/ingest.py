@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachbook.plans.uploads import (
     FINDINGS,
+    STANDARD_READING,
+    ReadOptions,
     Slot,
     accepted,
     decode_uploads,
@@ -73,19 +75,28 @@ def _load(store: Store, files: DataFrame, slot: str, read: Callable[[DataFrame],
     return store
 
 
-def ingest_call_logs(files: DataFrame, output: str) -> Store:
+def ingest_call_logs(
+    files: DataFrame, output: str, reading: ReadOptions = STANDARD_READING
+) -> Store:
     """Load each drop's latest call log into table ``rows`` of the store at ``output``."""
-    return _load(Store(files.sparkSession, output, CALL_TABLES), files, "calls", read_call_slot)
+    store = Store(files.sparkSession, output, CALL_TABLES)
+    return _load(store, files, "calls", lambda grid: read_call_slot(grid, reading))
 
 
-def ingest_queue_workbooks(files: DataFrame, layouts: DataFrame, output: str) -> Store:
+def ingest_queue_workbooks(
+    files: DataFrame, layouts: DataFrame, output: str, reading: ReadOptions = STANDARD_READING
+) -> Store:
     """Load each drop's latest queue workbook into table ``rows`` of the store at ``output``."""
     store = Store(files.sparkSession, output, QUEUE_TABLES)
-    return _load(store, files, "queue", lambda grid: read_queue_slot(grid, layouts))
+    return _load(store, files, "queue", lambda grid: read_queue_slot(grid, layouts, reading))
 
 
 def validate_drops(
-    files: DataFrame, layouts: DataFrame, output: str, strict: bool = False
+    files: DataFrame,
+    layouts: DataFrame,
+    output: str,
+    strict: bool = False,
+    reading: ReadOptions = STANDARD_READING,
 ) -> DataFrame:
     """Check every drop, store the findings at ``output`` and return them.
 
@@ -94,7 +105,7 @@ def validate_drops(
     """
     store = Store(files.sparkSession, output, FINDING_TABLES)
     with scratch_step(store.spark), store.load() as write:
-        drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts)
+        drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts, reading)
         write("drops", files.select("drop_id").distinct())
         findings = write("findings", review_drops(drops))
     fatal = log_findings(findings)

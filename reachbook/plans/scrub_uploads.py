@@ -17,7 +17,14 @@ from reachbook.operators.numbering import number_by_position
 from reachbook.operators.pseudonyms import apply_dictionary, label_first_seen
 from reachbook.operators.skew import lookup_join
 from reachbook.plans.ingest import FINDING_TABLES
-from reachbook.plans.uploads import Drops, decode_uploads, latest_uploads, log_findings, read_drops
+from reachbook.plans.uploads import (
+    Drops,
+    ReadOptions,
+    decode_uploads,
+    latest_uploads,
+    log_findings,
+    read_drops,
+)
 from reachbook.schemas import CALL_HEADERS, DROP
 from reachbook.sinks.workbooks import paginate, table_cells, text_cells, write_workbooks
 from reachbook.sources.landing import read_uploads
@@ -26,7 +33,7 @@ from reachbook.storage.folders import materialize, require_paths, scratch_folder
 from reachbook.storage.store import Store
 
 # A call log has three title rows above its header.
-CALL_HEADER_ROW = 3
+SCRUB_READING = ReadOptions(call_header_row=3)
 
 # The headings of a scrubbed queue workbook, with the columns that they show.
 _QUEUE_HEADINGS = {
@@ -92,13 +99,10 @@ def open_scrub_ledger(spark: SparkSession, output: str) -> Store:
 
 
 def scrub_uploads(
-    files: DataFrame, layouts: DataFrame, output: str, header_row: int | None = CALL_HEADER_ROW
+    files: DataFrame, layouts: DataFrame, output: str, reading: ReadOptions = SCRUB_READING
 ) -> DataFrame:
-    """Write the scrubbed workbooks for a table of uploads, and return the written rows.
-
-    With ``header_row=None``, each call log's header is searched for as in the daily run.
-    """
-    drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts, header_row)
+    """Write the scrubbed workbooks for a table of uploads, and return the written rows."""
+    drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts, reading)
 
     def write_scrubbed() -> DataFrame:
         labelled = _label_rows(drops)
@@ -121,6 +125,7 @@ def scrub_datasets(
     queue_input: str,
     output: str,
     layouts: DataFrame | None = None,
+    reading: ReadOptions = SCRUB_READING,
 ) -> DataFrame:
     """Scrub a pair of workbooks, or folders of them, into the existing folder ``output``.
 
@@ -128,7 +133,8 @@ def scrub_datasets(
     """
     require_paths(spark, output)
     files = read_uploads(spark, call_input, queue_input)
-    return scrub_uploads(files, known_layouts(spark) if layouts is None else layouts, output)
+    layouts = known_layouts(spark) if layouts is None else layouts
+    return scrub_uploads(files, layouts, output, reading)
 
 
 def run_scrub_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

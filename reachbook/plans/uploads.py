@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 
 from reachbook.concurrency import together
 from reachbook.functions.cells import cell, column_of, missing_names
-from reachbook.functions.dates import parse_time
+from reachbook.functions.dates import QUEUE_DATE_FORMATS, parse_time
 from reachbook.functions.paths import has_extension
 from reachbook.functions.text import text_array
-from reachbook.operators.sheets import find_headers, headers_at, queue_headers, queue_lines
+from reachbook.operators.sheets import (
+    blank_out,
+    find_headers,
+    headers_at,
+    queue_headers,
+    queue_lines,
+)
 from reachbook.operators.skew import lookup_join
 from reachbook.quality.runs import roster_mismatch
 from reachbook.schemas import CALL_HEADERS, DROP, QUEUE_FIELDS, REQUIRED_CALL_HEADERS
@@ -67,6 +73,24 @@ _FILE_CHECKS = {
 }
 
 
+@dataclass(frozen=True)
+class ReadOptions:
+    """How the cells of uploads are read.
+
+    Attributes:
+        date_formats: the standard format of queue dates, followed by the fallbacks.
+        null_values: texts that stand for a blank cell, such as ``N/A``.
+        call_header_row: the index of a call log's header row, if it is not to be searched for.
+    """
+
+    date_formats: Sequence[str] = QUEUE_DATE_FORMATS
+    null_values: Sequence[str] = ()
+    call_header_row: int | None = None
+
+
+STANDARD_READING = ReadOptions()
+
+
 @dataclass(frozen=True)
 class Slot:
     """One slot of many drops: the rows read, the ``headers`` they were read by, and findings."""
@@ -126,14 +150,12 @@ def _union(*findings: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), findings)
 
 
-def read_call_slot(grid: DataFrame, header_row: int | None = None) -> Slot:
-    """The calls on each call log's first sheet, with their raw ``cells``.
-
-    The header is searched for, unless ``header_row`` says where it is.
-    """
+def read_call_slot(grid: DataFrame, reading: ReadOptions) -> Slot:
+    """The calls below the header of each call log's first sheet, with their raw ``cells``."""
     grid = grid.where("slot = 'calls' AND coalesce(sheet_idx, 0) = 0")
     sheets = grid.where("row_idx IS NULL").select(*_FILE, "sheet_idx", "problem")
     rows = grid.where("row_idx IS NOT NULL").select("drop_id", "row_idx", "cells")
+    rows, header_row = blank_out(rows, reading.null_values), reading.call_header_row
     found = find_headers(rows, DROP) if header_row is None else headers_at(rows, header_row, DROP)
     headers = sheets.join(found, "drop_id", "left").select(
         "*",
@@ -158,16 +180,17 @@ def read_call_slot(grid: DataFrame, header_row: int | None = None) -> Slot:
     return Slot(calls, complete, findings)
 
 
-def read_queue_slot(grid: DataFrame, layouts: DataFrame) -> Slot:
+def read_queue_slot(grid: DataFrame, layouts: DataFrame, reading: ReadOptions) -> Slot:
     """The account rows of all complete queue sheets, even where another sheet rejects the drop."""
     grid = grid.where("slot = 'queue'")
     sheets = grid.where("row_idx IS NULL").select(*_FILE, "sheet_idx", "sheet_name", "problem")
     rows = grid.where("row_idx IS NOT NULL").select(*_QUEUE_SHEET, "row_idx", "cells")
+    rows = blank_out(rows, reading.null_values)
     headers = materialize(queue_headers(sheets, rows, layouts, _QUEUE_SHEET), "queue-headers")
     complete = headers.where("size(missing) = 0")
     columns = ["drop_id", "file_id", "sheet_idx", "row_idx", *QUEUE_FIELDS]
-    lines = queue_lines(complete, rows, _QUEUE_SHEET).select(*columns, "date_status")
-    lines = materialize(lines, "queue-lines")
+    lines = queue_lines(complete, rows, _QUEUE_SHEET, reading.date_formats)
+    lines = materialize(lines.select(*columns, "date_status"), "queue-lines")
     contents = lines.groupBy(*_QUEUE_SHEET).agg(
         F.expr("count(acct_num) AS accounts"),
         F.expr("min(if(date_status = 'failed', row_idx + 1, NULL)) AS failed_row"),
@@ -201,12 +224,12 @@ def distinct_findings(*findings: DataFrame) -> DataFrame:
     return _union(*findings).groupBy(*key).agg(F.min("detail").alias("detail"))
 
 
-def read_drops(grid: DataFrame, layouts: DataFrame, call_header_row: int | None = None) -> Drops:
+def read_drops(grid: DataFrame, layouts: DataFrame, reading: ReadOptions) -> Drops:
     """Read both slots of a grid, and keep the drops that neither rejects."""
     calls, queue = together(
         grid.sparkSession,
-        lambda: read_call_slot(grid, call_header_row),
-        lambda: read_queue_slot(grid, layouts),
+        lambda: read_call_slot(grid, reading),
+        lambda: read_queue_slot(grid, layouts, reading),
     )
     findings = materialize(distinct_findings(calls.findings, queue.findings), "findings")
     queue_files = queue.headers.where("sheet_idx = 0").select(*_FILE)

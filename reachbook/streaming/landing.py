@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from reachbook.functions.paths import safe_name
 from reachbook.plans.daily_reports import OUTCOME, default_header, publish_drops, report_tables
-from reachbook.plans.uploads import is_candidate, latest_uploads
+from reachbook.plans.uploads import (
+    STANDARD_READING,
+    ReadOptions,
+    decode_uploads,
+    is_candidate,
+    latest_uploads,
+    read_drops,
+)
 from reachbook.schemas import DROP, TABLES
 from reachbook.sinks.files import write_files
 from reachbook.sources.tables import read_table, stream_table
-from reachbook.storage.folders import scratch_folder
+from reachbook.storage.folders import materialize, scratch_folder
 from reachbook.storage.store import Table, Write, touched_by
 from reachbook.streaming.job import StreamJob
 
@@ -39,11 +46,13 @@ class LandingReports(StreamJob):
         path: str,
         layouts: DataFrame,
         header: str | None = None,
+        reading: ReadOptions = STANDARD_READING,
         **options: int,
     ) -> None:
         super().__init__(spark, path, **options)
         self.layouts = layouts
         self.header = header
+        self.reading = reading
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("content", F.when(is_candidate(), F.col("content")))
@@ -55,7 +64,9 @@ class LandingReports(StreamJob):
         revision = f"{self.store.last_load() + 1:06d}-{uuid.uuid4().hex[:8]}"
         header = default_header() if self.header is None else self.header
         stem = F.concat_ws("/", "drop_id", F.lit(revision), safe_name(F.lit(header)))
-        outcomes = publish_drops(files, latest_uploads(files), self.layouts, write, published, stem)
+        chosen = materialize(latest_uploads(files), "chosen")
+        uploads = read_drops(decode_uploads(files, chosen), self.layouts, self.reading)
+        outcomes = publish_drops(uploads, chosen, write, published, stem)
         counts = files.groupBy("drop_id").agg(F.count("*").alias("files"))
         drops = write("drops", outcomes.join(counts, "drop_id"))
         pointers = drops.withColumn("path", F.expr("drop_id || '/CURRENT'"))

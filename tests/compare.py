@@ -60,9 +60,10 @@ def query(sql: str, data_dir: str) -> list[tuple]:
     return _tuples(evaluate_sql(with_prepared_tables(sql), data_dir))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that a frame has the column names, types and rows of a statement."""
-    actual, expected = frame.toArrow(), evaluate_sql(sql, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """Assert that a result has the column names, types and rows of a statement."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = evaluate_sql(sql, data_dir)
     assert actual.column_names == expected.column_names, actual.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got.name} is {got.type}, expected {wanted.type}"

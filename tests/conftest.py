@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachbook.schemas import TABLES
 from reachbook.session import get_session
 from tests.awkward import arrow_table, awkward_tables, write_tables
+from tests.settings import NO_BROADCAST, configured
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -20,8 +21,7 @@ def spark() -> SparkSession:
         # Tasks may fail once, as they do on a cluster.
         "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any step that treats a wall-clock time as an instant.
         "spark.sql.session.timeZone": "America/New_York",
@@ -32,23 +32,9 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def configure(spark) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def no_broadcast(configure) -> None:
-    """Take the paths that tables too large to broadcast take."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def no_broadcast(spark) -> Iterator[None]:
+    with configured(spark, NO_BROADCAST):
+        yield
 
 
 @pytest.fixture(scope="session")

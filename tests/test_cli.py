@@ -11,6 +11,7 @@ from tests.workbooks import (
     QUEUE_HEADER,
     build_workbook,
     call_workbook,
+    queue_workbook,
     read_workbook,
 )
 
@@ -56,6 +57,18 @@ def test_a_refused_input_gives_no_report_and_its_own_status(paths, tmp_path, cap
     assert "Call Result Type Qcc" in capsys.readouterr().out
 
 
+def test_reading_options(paths, tmp_path, caplog):
+    rows = [["1", 5, "1.2.2024", "Bo"], ["N/A", 5, "N/A", "Bo"], ["N/A", 5, "02/01/24", "Bo"]]
+    (tmp_path / "queue.xlsx").write_bytes(queue_workbook(*rows))
+    stray_title = [[None] * 7 + ["page 1"], CALL_HEADER, ["1", None, "Bo"]]
+    (tmp_path / "calls.xlsx").write_bytes(build_workbook({"Calls": stray_title}))
+    options = ["--date-format=d.M.yyyy", "--null-value=N/A", "--title-rows=1"]
+    assert main(["validate", *paths, "--strict", *options]) == 0
+    assert "duplicate_account" not in caplog.text and "roster_mismatch" not in caplog.text
+    assert main(["validate", *paths, "--strict"]) == REJECTED_INPUT
+    assert "bad_date" in caplog.text and "no_header" in caplog.text
+
+
 def test_scrub(paths, tmp_path):
     assert main(["scrub", *paths]) == 0
     ((_, rows),) = read_workbook((tmp_path / "out/0/calls-0.xlsx").read_bytes())

@@ -14,6 +14,7 @@ from reachbook.operators.numbering import id_ranges, number_among, number_by_pos
 from reachbook.operators.reports import bucket_summary
 from reachbook.operators.skew import lookup_join, pair_join
 from tests.compare import assert_rows, rows_of
+from tests.settings import configured
 
 QUERIES = find_queries()
 NATIVE_QUERIES = [
@@ -22,9 +23,13 @@ NATIVE_QUERIES = [
 
 
 @pytest.fixture
-def many_tasks(configure, no_broadcast):
-    configure("spark.sql.shuffle.partitions", "16")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def many_tasks(spark, no_broadcast):
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, settings):
+        yield
 
 
 @pytest.fixture
