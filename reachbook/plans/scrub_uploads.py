@@ -103,6 +103,8 @@ def scrub_uploads(
 ) -> DataFrame:
     """Write the scrubbed workbooks for a table of uploads, and return the written rows."""
     drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts, reading)
+    # A finding's detail can quote the file, and the ledger lies in the folder that is shared.
+    refusals = drops.findings.where("severity = 'fatal'").drop("detail")
 
     def write_scrubbed() -> DataFrame:
         labelled = _label_rows(drops)
@@ -114,7 +116,7 @@ def scrub_uploads(
             files.sparkSession,
             write_scrubbed,
             lambda: write("drops", files.select("drop_id").distinct()),
-            lambda: log_findings(write("findings", drops.findings.where("severity = 'fatal'"))),
+            lambda: log_findings(write("findings", refusals)),
         )
     return labelled.select("drop_id", "position", "slot", "account", "person", *_PASSED_THROUGH)
 

@@ -55,6 +55,8 @@ def conform_table(rows: DataFrame, name: str) -> DataFrame:
 
 def _convert(given: StructField, wanted: StructField) -> Column:
     column = F.col(given.name)
+    if given.dataType == wanted.dataType:
+        return column
     if isinstance(given.dataType, FractionalType) and wanted.dataType == StringType():
         # An account that a spreadsheet stored as a number must read 12345678, not 1.2345678E7.
         whole = column.try_cast("bigint")

@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reachbook.catalog import find_queries
+from reachbook.operators.calls import read_queue_and_calls
 from reachbook.operators.components import connected_components
 from reachbook.operators.numbering import id_ranges, number_among, number_by_position, number_sorted
-from reachbook.operators.reports import bucket_summary
+from reachbook.operators.reports import all_reports, bucket_summary
 from reachbook.operators.skew import lookup_join, pair_join
 from tests.compare import assert_rows, rows_of
 from tests.settings import configured
@@ -133,6 +134,12 @@ def test_reports_read_only_what_they_need(plan_of, name):
     assert "Expand" not in plan and "SinglePartition" not in plan
 
 
+def test_the_three_reports_share_their_shuffles(spark, small_dir, no_broadcast, capsys):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        all_reports(*read_queue_and_calls(spark, small_dir)).explain()
+    assert capsys.readouterr().out.count("ReusedExchange") == 2
+
+
 def test_the_file_filter_reads_no_content(plan_of):
     assert "content" not in plan_of("workbook_file_filter")
 
