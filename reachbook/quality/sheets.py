@@ -19,6 +19,7 @@ from reachbook.operators.sheets import (
 from reachbook.operators.skew import lookup_join
 from reachbook.schemas import REQUIRED_CALL_HEADERS
 from reachbook.sources.tables import read_tables
+from reachbook.storage.folders import materialize
 
 
 def missing_columns(sheets: DataFrame, rows: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -74,11 +75,12 @@ def header_variants(sheets: DataFrame, rows: DataFrame) -> DataFrame:
         .groupBy("sheet_name", F.coalesce(values("header"), F.array()).alias("header"))
         .agg(F.count("*").alias("sheets"), F.min("sheet_id").alias("example_sheet_id"))
     )
+    variants = materialize(variants, "variants")
     names = variants.groupBy("sheet_name").agg(
         F.expr("sum(sheets) AS named_sheets"),
         F.expr("min(struct(-sheets, example_sheet_id)).example_sheet_id AS usual_id"),
     )
-    return variants.join(names, "sheet_name").selectExpr(
+    return lookup_join(variants, names, ["sheet_name"], "example_sheet_id", "inner").selectExpr(
         "sheet_name",
         "header",
         "sheets",

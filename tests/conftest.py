@@ -21,7 +21,7 @@ def spark() -> SparkSession:
         # Tasks may fail once, as they do on a cluster.
         "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any step that treats a wall-clock time as an instant.
         "spark.sql.session.timeZone": "America/New_York",
