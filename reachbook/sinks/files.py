@@ -33,11 +33,11 @@ def _pack_plain(chunks: Iterable[bytes], target: BinaryIO) -> None:
 
 
 @contextmanager
-def _whole_file(storage: FileSystem, root: str, path: str) -> Iterator[BinaryIO]:
+def whole_file(storage: FileSystem, root: str, path: str) -> Iterator[BinaryIO]:
     """A stream to a new draft, which becomes ``path`` if all goes well and is discarded if not."""
     draft, final = f"{root}/_partial/{uuid.uuid4().hex}", f"{root}/{path}"
     storage.create_dir(posixpath.dirname(draft))
-    target = storage.open_output_stream(draft)
+    target = storage.open_output_stream(draft, compression=None, buffer_size=1 << 16)
     try:
         with target:
             yield target
@@ -76,13 +76,13 @@ def write_files(
     Returns:
         The ``path`` of each written file.
     """
-    root_uri = to_uri(rows.sparkSession, folder).replace("s3a://", "s3://", 1)
+    root_uri = to_uri(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(root_uri)
         for path, parts in groupby(_chunks(batches), key=itemgetter(0)):
             _, head, body = next(parts)
-            with _whole_file(storage, root, path) as target:
+            with whole_file(storage, root, path) as target:
                 pack(chain([head, body], map(itemgetter(2), parts)), target)
             yield pa.record_batch({"path": [path]})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from reachbook.schemas import KNOWN_LAYOUTS, TABLES
-from reachbook.storage.folders import is_folder
+from reachbook.storage.folders import is_folder, literal_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,17 +25,27 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1000
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_trigger: int = 1000
 ) -> DataFrame:
-    """An input table as a stream of the files that it has and that are added to it."""
-    path = table_path(data_dir, name)
+    """A Parquet file or folder as a stream of the files that it has and that are added to it."""
+    if literal_path(path) != path:
+        # Escaping wouldn't help: a file stream then delivers each such file several times.
+        raise ValueError(f"A streamed path must not contain pattern characters: {path}")
     if not is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
-        path = table_path(data_dir, f"{{{name}}}")
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     # By default, a file that arrives with a modification time over a week old would be ignored.
     options = {"maxFilesPerTrigger": files_per_trigger, "maxFileAge": "36500d"}
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1000
+) -> DataFrame:
+    """An input table as a stream."""
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], files_per_trigger)
 
 
 def known_layouts(spark: SparkSession) -> DataFrame:

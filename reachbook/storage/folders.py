@@ -36,8 +36,8 @@ def literal_path(path: str) -> str:
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
-    """The absolute URI under which every executor finds ``path``."""
-    return _resolve(spark, path)[1].toUri().toASCIIString()
+    """The absolute URI under which Arrow finds ``path`` on every executor."""
+    return re.sub("^s3a:", "s3:", _resolve(spark, path)[1].toUri().toASCIIString())
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
