@@ -70,10 +70,14 @@ def _mask_array(masks: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{mask}L' for mask in signed)})")
 
 
-def _variants(fingerprints: DataFrame, masks: Column) -> DataFrame:
-    """Each ``variant`` with the ``mask`` that leads back, which compresses well in a shuffle."""
+def _variants(fingerprints: DataFrame, masks: Column, tasks: int) -> DataFrame:
+    """Each fingerprint with each of its variants, shuffled on the ``variant``.
+
+    What travels is the mask, which is nearly all zeros and compresses far better than the variant.
+    """
+    variant = F.expr("fingerprint ^ mask")
     flipped = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    return flipped.selectExpr("fingerprint ^ mask AS variant", "mask")
+    return flipped.repartition(tasks, variant).select("fingerprint", variant.alias("variant"))
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
@@ -95,17 +99,12 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     tasks = max(shuffle_tasks(fingerprints.sparkSession), needed)
     senders = max(fingerprints.sparkSession.sparkContext.defaultParallelism, needed // 4)
     spread = fingerprints.select("fingerprint").repartition(senders)
-    hubs = (
-        _variants(spread, _mask_array(ball))
-        .repartition(tasks, "variant")
-        .groupBy("variant")
-        .agg(F.expr("min(variant ^ mask) AS hub"))
-    )
+    inner = _variants(spread, _mask_array(ball), tasks)
+    hubs = inner.groupBy("variant").agg(F.min("fingerprint").alias("hub"))
     masks = F.when(F.bit_count("fingerprint") % 2 == 0, even).otherwise(odd)
-    arrivals = _variants(spread, masks).repartition(tasks, "variant")
-    met = arrivals.join(hubs.hint("shuffle_hash"), "variant").where("hub != variant ^ mask")
-    pairs = met.selectExpr(
-        "least(hub, variant ^ mask) AS low", "greatest(hub, variant ^ mask) AS high"
+    met = _variants(spread, masks, tasks).join(hubs.hint("shuffle_hash"), "variant")
+    pairs = met.where("hub != fingerprint").selectExpr(
+        "least(hub, fingerprint) AS low", "greatest(hub, fingerprint) AS high"
     )
     return pairs.distinct().where(f"bit_count(low ^ high) <= {radius}")
 
