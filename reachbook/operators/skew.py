@@ -4,15 +4,17 @@ Most jobs avoid skew by aggregating both sides before they join. These joins are
 keep every row. Adaptive execution cannot be relied on for them: it splits neither a full outer
 join nor a join whose other side ends in an aggregation.
 
-One pass with a fixed-size sketch finds the hot keys. Their rows are dealt over many tasks, and
-their partners are copied to each of those tasks. All other keys join as usual, and the result is
-always that of the plain join.
+A key is hot if it would fill over half a task. Its rows are dealt over as many tasks as their
+number calls for, and its partners are copied to each of those tasks. All other keys join as usual,
+and the result is always that of the plain join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,10 +23,10 @@ from reachbook.concurrency import together
 from reachbook.session import shuffle_tasks
 
 _SALT = "_salt"
-_MAX_HOT_KEYS = 1024
+_SKETCH_SLOTS = 1024
+_SAMPLES_PER_SLOT = 100
 # Salts are hashed to tasks, so it takes several per task to load all tasks evenly.
-_SALTS_PER_TASK = 16
-_MAX_SALTS = 4096
+_SALTS_PER_TASK = 32
 
 
 def lookup_join(
@@ -49,7 +51,7 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(on), how)
     (hot,) = _hot_keys(on, rows if keys_from is None else keys_from)
     dealt = rows.withColumn(_SALT, _deal(rows, on, hot, row_id))
-    copied = table.withColumn(_SALT, _copy(table, _is_among(on, hot), F.lit(0)))
+    copied = table.withColumn(_SALT, _copy(on, hot, F.lit(0)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
@@ -67,11 +69,11 @@ def pair_join(
     one of the key columns may be free text. A hot key is dealt on the side where it has more rows.
     """
     on_left, on_right = _hot_keys(on, left, right)
-    left_hot = {key for key, count in on_left.items() if count >= on_right.get(key, 0)}
-    right_hot = on_right.keys() - left_hot
+    left_hot = {key: load for key, load in on_left.items() if load >= on_right.get(key, 0)}
+    right_hot = {key: load for key, load in on_right.items() if key not in left_hot}
     left_copied, right_copied = _is_among(on, right_hot), _is_among(on, left_hot)
-    left_salt = _copy(left, left_copied, _deal(left, on, left_hot, left_id))
-    right_salt = _copy(right, right_copied, _deal(right, on, right_hot, right_id))
+    left_salt = _copy(on, right_hot, _deal(left, on, left_hot, left_id))
+    right_salt = _copy(on, left_hot, _deal(right, on, right_hot, right_id))
     left, right = left.withColumn(_SALT, left_salt), right.withColumn(_SALT, right_salt)
     # A row is copied only if its key occurs on the other side, so a lone copy isn't unmatched.
     lone_copy = (left_copied & F.isnull(right_id)) | (right_copied & F.isnull(left_id))
@@ -84,33 +86,38 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
-def _salts(rows: DataFrame) -> int:
-    return min(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession), _MAX_SALTS)
-
-
 def _key_text(on: Sequence[str]) -> Column:
     """The join key as one text; null if any part of it is."""
     return F.expr(" || '|' || ".join(f"CAST(`{name}` AS STRING)" for name in on))
 
 
-def _hot_keys(on: Sequence[str], *sides: DataFrame) -> list[dict[str, int]]:
-    """Per side, the estimated row counts of the few keys that would fill over half a task.
+def _hot_keys(on: Sequence[str], *sides: DataFrame) -> list[dict[str, float]]:
+    """Per side, the hot keys, about two per task at most, with how many tasks each would fill.
 
     The measure is the rows of all sides. Every key of a tiny side would otherwise count as hot,
-    and have its partners copied however many they are.
+    and have its partners copied however many they are. One pass with a sketch finds the keys. A
+    cluster with more tasks than a sketch resolves counts them in a sample that grows with it.
     """
     spark = sides[0].sparkSession
-    slots = min(2 * shuffle_tasks(spark), _MAX_HOT_KEYS)
-
-    def sketch(rows: DataFrame) -> Row:
-        top = f"approx_top_k(key, {slots}, {max(16 * slots, 1024)}) AS top"
-        return rows.select(_key_text(on).alias("key")).selectExpr(top, "count(*) AS total").first()
-
-    sketches = together(spark, *[partial(sketch, rows) for rows in sides])
-    total = sum(side.total for side in sketches)
+    tasks, keys = shuffle_tasks(spark), [rows.select(_key_text(on).alias("key")) for rows in sides]
+    slots = 2 * tasks
+
+    def sketch(rows: DataFrame) -> tuple[list[Row], int]:
+        top = f"approx_top_k(key, {slots}, {max(16 * slots, 1024)})"
+        return rows.selectExpr(top, "count(*)").first()
+
+    def sample(rows: DataFrame) -> tuple[list[Row], int]:
+        size = rows.count()
+        share = min(_SAMPLES_PER_SLOT * slots / max(size, 1), 1.0)
+        counts = rows.sample(share, seed=0).groupBy("key").agg((F.count("*") / share).alias("n"))
+        return counts.where(F.col("n") * slots > size).collect(), size
+
+    estimate = sketch if slots <= _SKETCH_SLOTS else sample
+    found = together(spark, *[partial(estimate, rows) for rows in keys])
+    per_task = sum(size for _, size in found) / tasks
     return [
-        {key: count for key, count in side.top if key is not None and count * slots > total}
-        for side in sketches
+        {key: count / per_task for key, count in top if key is not None and 2 * count > per_task}
+        for top, _ in found
     ]
 
 
@@ -118,13 +125,24 @@ def _is_among(on: Sequence[str], keys: Collection[str]) -> Column:
     return F.coalesce(_key_text(on).isin(sorted(keys)), F.lit(False))
 
 
-def _deal(rows: DataFrame, on: Sequence[str], hot: Collection[str], row_id: str) -> Column:
+def _salts(on: Sequence[str], hot: Mapping[str, float]) -> Column:
+    """How many salts a row's key has. Powers of two keep the branches few."""
+
+    def salts(key: str) -> int:
+        return 1 << math.ceil(math.log2(_SALTS_PER_TASK * hot[key]))
+
+    sizes = groupby(sorted(hot, key=salts), key=salts)
+    return F.coalesce(*[F.when(_is_among(on, list(keys)), n) for n, keys in sizes], F.lit(1))
+
+
+def _deal(rows: DataFrame, on: Sequence[str], hot: Mapping[str, float], row_id: str) -> Column:
     """Salts that spread hot keys, and null keys, which match nothing wherever they go."""
-    spread = _key_text(on).isNull() | _is_among(on, hot)
-    return F.when(spread, F.pmod(F.xxhash64(row_id), F.lit(_salts(rows))).cast("int")).otherwise(0)
+    everywhere = _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    salts = F.when(_key_text(on).isNull(), everywhere).otherwise(_salts(on, hot))
+    return F.pmod(F.xxhash64(row_id), salts).cast("int")
 
 
-def _copy(rows: DataFrame, copied: Column, own_salt: Column) -> Column:
-    """Every salt for the rows that are ``copied``, and their own salt for the others."""
-    every_salt = F.sequence(F.lit(0), F.lit(_salts(rows) - 1))
-    return F.explode(F.when(copied, every_salt).otherwise(F.array(own_salt)))
+def _copy(on: Sequence[str], hot: Mapping[str, float], own_salt: Column) -> Column:
+    """Every salt of its key for the partner of a hot key, and its own salt for any other row."""
+    every_salt = F.sequence(F.lit(0), _salts(on, hot) - 1)
+    return F.explode(F.when(_is_among(on, hot), every_salt).otherwise(F.array(own_salt)))

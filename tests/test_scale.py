@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reachbook.catalog import find_queries
+from reachbook.operators import skew
 from reachbook.operators.calls import read_queue_and_calls
 from reachbook.operators.components import connected_components
 from reachbook.operators.numbering import id_ranges, number_among, number_by_position, number_sorted
@@ -77,6 +78,15 @@ def test_pair_join_with_fewer_hot_rows_than_tasks_invents_no_unmatched_rows(fram
     assert_rows(pair_join(left, right, ["key"], "a", "b", "full"), left.join(right, "key", "full"))
 
 
+def test_a_large_cluster_splits_keys_of_under_a_thousandth_of_the_rows(spark):
+    rows = spark.range(3_000_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 3000 = 1 THEN 'few' ELSE string(id) END AS key"
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": "6000"}):
+        (loads,) = skew._hot_keys(["key"], rows)
+    assert loads == pytest.approx({"third": 2000, "few": 2}, rel=0.2)
+
+
 def test_reports_count_pairs_without_forming_them(spark):
     rows = spark.range(1_000_000).selectExpr("1L AS batch_id", "string(id % 1) AS account")
     queue = rows.selectExpr(
