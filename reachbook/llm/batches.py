@@ -11,6 +11,7 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 
 Item = TypeVar("Item")
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
@@ -34,8 +35,8 @@ def blocks(
         yield block
 
 
-def slices(values: pa.Array, sizes: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of an array that end as soon as their ``sizes`` add up to ``limit``."""
+def slices(values: Rows, sizes: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Rows]:
+    """Consecutive slices that end as soon as their ``sizes`` add up to ``limit``."""
     start = 0
     for block in blocks(sizes.fill_null(0).to_pylist(), int, limit):
         yield values.slice(start, len(block))

@@ -81,6 +81,8 @@ class Vocabulary:
 
     def weights(self, alpha: float) -> np.ndarray:
         """Each piece's log weight in the lattice."""
+        if not 0 <= alpha < np.inf:
+            raise ValueError(f"alpha must be finite and not negative, not {alpha}")
         scaled = alpha * self.log_probs
         return np.nan_to_num(scaled, nan=np.nanmin(scaled) - _BYTE_PENALTY)
 
@@ -175,8 +177,10 @@ def _stretches(texts: pa.Array, adjoin: np.ndarray) -> Iterator[tuple[int, int,
             start = stop
 
 
-def _sample(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, alpha: float) -> pa.Array:
-    weights = vocabulary.weights(alpha)
+def _sample(
+    texts: pa.Array, keys: pa.Array, vocabulary: Vocabulary, weights: np.ndarray
+) -> pa.Array:
+    seeds = keys.to_numpy().view(np.uint64)
     ids, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
     for block in blocks(_stretches(texts, vocabulary.adjoin), lambda stretch: len(stretch[2])):
         rows, starts, parts = map(list, zip(*block))
@@ -198,6 +202,15 @@ def _sample(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, alpha: f
     return pa.ListArray.from_arrays(bounds, np.concatenate(ids), mask=texts.is_null())
 
 
+def _spell(lists: pa.Array, spellings: pa.Array, unknown_id: int) -> pa.Array:
+    """The bytes of each list of ids, without the space that encoding put first."""
+    flat = lists.flatten().fill_null(unknown_id).to_numpy()
+    flat = np.where((flat >= 0) & (flat < len(spellings)), flat, unknown_id)
+    bounds = pa.array(offsets_of(pc.list_value_length(lists).fill_null(0)), pa.int32())
+    spelt = pa.ListArray.from_arrays(bounds, spellings.take(flat), mask=lists.is_null())
+    return pc.replace_substring_regex(pc.binary_join(spelt, b""), "^ ", "")
+
+
 def encode_pieces(
     text: Column | str, key: Column | str, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 0
 ) -> Column:
@@ -210,12 +223,11 @@ def encode_pieces(
         alpha: 0 makes all segmentations equally likely; high values approach the likeliest.
         seed: gives another draw for every row, as for another epoch.
     """
-    if not 0 <= alpha < np.inf:
-        raise ValueError(f"alpha must be finite and not negative, not {alpha}")
+    weights = vocabulary.weights(alpha)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        return _sample(texts, seeds.to_numpy().view(np.uint64), vocabulary, alpha)
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        return _sample(texts, keys, vocabulary, weights)
 
     return encode(text, F.xxhash64(F.lit(seed), key))
 
@@ -229,14 +241,8 @@ def decode_pieces(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        texts = [pa.array([], pa.binary())]
-        for part in slices(lists, pc.list_value_length(lists)):
-            flat = part.flatten().fill_null(unknown_id).to_numpy()
-            flat = np.where((flat >= 0) & (flat < len(spellings)), flat, unknown_id)
-            bounds = pa.array(offsets_of(pc.list_value_length(part).fill_null(0)), pa.int32())
-            spelt = pa.ListArray.from_arrays(bounds, spellings.take(flat), mask=part.is_null())
-            texts.append(pc.binary_join(spelt, b""))
-        return pc.replace_substring_regex(pa.concat_arrays(texts), "^ ", "")
+        parts = slices(lists, pc.list_value_length(lists))
+        return pa.concat_arrays([_spell(part, spellings, unknown_id) for part in parts])
 
     return F.make_valid_utf8(decode(ids).cast("string"))
 
@@ -246,15 +252,29 @@ def tokenize_documents(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``piece_ids`` and ``n_pieces``, and whether decoding is ``lossless``.
 
-    Every row gives one row, repeats too; a null text has null ids, 0 pieces and is lossless.
+    The ids are those of :func:`encode_pieces` with the id as key. Each block is decoded again while
+    it is still in the task. Every row gives one row, repeats too, and other columns are ignored. A
+    null text has null ids and 0 pieces, and is lossless.
     """
-    ids = encode_pieces("text", "doc_id", vocabulary, alpha, seed).alias("piece_ids")
-    return docs.select("doc_id", "text", ids).select(
-        "doc_id",
-        "piece_ids",
-        F.zeroifnull(F.array_size("piece_ids")).cast("bigint").alias("n_pieces"),
-        decode_pieces("piece_ids", vocabulary).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    weights = vocabulary.weights(alpha)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in slices(batch, pc.binary_length(batch["text"])):
+                ids = _sample(block["text"], block["key"], vocabulary, weights)
+                decoded = _spell(ids, vocabulary.spellings, vocabulary.unknown_id)
+                columns = {
+                    "doc_id": block["doc_id"],
+                    "piece_ids": ids,
+                    "n_pieces": pc.list_value_length(ids).fill_null(0).cast(pa.int64()),
+                    "lossless": pc.equal(decoded, block["text"].cast(pa.binary())).fill_null(True),
+                }
+                yield pa.record_batch(columns)
+
+    keyed = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
+    id_column = keyed.select("doc_id").schema.toDDL()
+    schema = f"{id_column}, piece_ids array<int>, n_pieces bigint, lossless boolean"
+    return keyed.mapInArrow(tokenize, schema)
 
 
 def run_sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

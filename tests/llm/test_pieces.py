@@ -67,6 +67,9 @@ def test_draws_depend_on_the_key_and_seed_alone(frame, vocabulary, monkeypatch):
     monkeypatch.setattr(pieces, "BLOCK_BYTES", 50)
     again = tokenize_documents(docs.repartition(7), vocabulary)
     assert dict(rows_of(again, "doc_id", "piece_ids")) == first
+    assert dict(
+        rows_of(docs.select("doc_id", encode_pieces("text", "doc_id", vocabulary)))
+    ) == first
     other = rows_of(tokenize_documents(docs, vocabulary, seed=1), "doc_id", "piece_ids")
     assert first[0] != first[1] and all(ids != first[doc_id] for doc_id, ids in other)
 
