@@ -7,11 +7,12 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.operators.calls import called_accounts, read_calls, read_queue_and_calls
 from reachbook.operators.reports import account_contacts
+from reachbook.operators.skew import lookup_join
 from reachbook.storage.folders import materialize
 
 _STYLE = ("outbound_share", "promise_share")
@@ -73,67 +74,76 @@ def agent_adjusted_promise_rate(
     This is a ridge regression of a contact's outcome on one effect per agent and one per bucket,
     with penalty ``shrinkage``. Given the bucket effects, an agent's effect has a closed form. That
     leaves a linear system in the bucket effects alone, which is solved by conjugate gradients.
-    Each step is one pass over the agents, and only vectors with one entry per bucket leave Spark.
+    Its vectors are tables with a row per bucket, and only a few sums per step leave Spark.
     """
     called = called_accounts(calls.where("agent != ''"), scope=("batch_id", "agent"))
     sums = [F.sum(name).alias(name) for name in ("contacts", "promises")]
     contacts = account_contacts(queue, called, ["bucket"]).where("agent IS NOT NULL")
     cells = materialize(contacts.groupBy("agent", "bucket").agg(*sums), "cells")
-    buckets = cells.groupBy("bucket").agg(*sums).toArrow().sort_by("bucket")
-    size, promised = buckets["contacts"].to_numpy(), buckets["promises"].to_numpy()
-    mean = float(promised.sum() / max(size.sum(), 1))
-    slots = buckets.select(["bucket"]).append_column("slot", [np.arange(len(size), dtype=np.int32)])
-    agents = (
-        cells.join(cells.sparkSession.createDataFrame(slots), "bucket")
-        .groupBy("agent")
-        .agg(F.expr("collect_list((slot, contacts)) AS worked"), *sums)
-        .withColumn("surplus", F.col("promises") - mean * F.col("contacts"))
-        .withColumn("weight", F.col("contacts") + shrinkage)
-    )
-    agents = materialize(agents, "agents")
-
-    def explained(effects: np.ndarray) -> Column:
-        """How many of an agent's promises these bucket effects account for."""
-        lookup = F.lit(effects)
-        return F.aggregate(
-            "worked", F.lit(0.0), lambda total, cell: total + cell.contacts * lookup[cell.slot]
-        )
-
-    def per_bucket(promises: Column) -> np.ndarray:
-        """The promises in each bucket that go to agents whose effects absorb these ``promises``."""
-        shares = agents.select((promises / F.col("weight")).alias("effect"), F.inline("worked"))
-        totals = shares.groupBy("slot").agg(F.expr("sum(effect * contacts)")).collect()
-        return np.array([total for _, total in sorted(totals)])
-
-    diagonal = size + shrinkage
-    bucket_effects = _conjugate_gradients(
-        lambda effects: diagonal * effects - per_bucket(explained(effects)),
-        target=promised - mean * size - per_bucket(F.col("surplus")),
-        scale=diagonal,
-    )
-    own_effect = (F.col("surplus") - explained(bucket_effects)) / F.col("weight")
-    return agents.select(
-        "agent",
-        "contacts",
-        F.expr("promises / contacts AS raw_rate"),
-        (mean + own_effect).alias("adjusted_rate"),
+    mean = cells.agg(F.sum("promises") / F.sum("contacts")).first()[0] or 0.0
+    surplus, weight = F.col("promises") - mean * F.col("contacts"), F.sum("contacts") + shrinkage
+
+    def with_effects(buckets: DataFrame, effect: str) -> DataFrame:
+        """The cells, with the promises that the buckets' ``effect`` has ``explained`` in each."""
+        joined = lookup_join(cells, buckets.select("bucket", effect), ["bucket"], "agent", "inner")
+        return joined.withColumn("explained", F.col("contacts") * F.col(effect))
+
+    def unabsorbed(rows: DataFrame, promises: Column) -> DataFrame:
+        """Per bucket, the ``rest`` of these promises once the agents' effects have taken theirs."""
+        rows = rows.withColumn("promises", promises)
+        own = Window.partitionBy("agent")
+        effect = F.sum("promises").over(own) / (F.sum("contacts").over(own) + shrinkage)
+        rests = rows.withColumn("rest", F.col("promises") - F.col("contacts") * effect)
+        return rests.groupBy("bucket").agg(F.sum("rest").alias("rest"), weight.alias("scale"))
+
+    def multiply(buckets: DataFrame) -> DataFrame:
+        rests = unabsorbed(with_effects(buckets, "direction"), F.col("explained")).drop("scale")
+        image = F.col("rest") + shrinkage * F.col("direction")
+        return buckets.join(rests, "bucket").withColumn("image", image).drop("rest")
+
+    target = unabsorbed(cells, surplus).withColumnRenamed("rest", "residual")
+    solved = with_effects(_conjugate_gradients(multiply, target), "solution")
+    return solved.groupBy("agent").agg(
+        F.sum("contacts").alias("contacts"),
+        F.expr("sum(promises) / sum(contacts) AS raw_rate"),
+        (mean + F.sum(surplus - F.col("explained")) / weight).alias("adjusted_rate"),
     )
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
-) -> np.ndarray:
-    """Solve a positive definite system, preconditioned by ``scale``, its approximate diagonal."""
-    solution, residual, direction = np.zeros(len(target)), target, target / scale
-    error = initial_error = residual @ direction
-    for _ in range(10 * len(target) + 100):
-        if error <= 1e-24 * initial_error:
-            return solution
-        image = multiply(direction)
-        step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        error, previous_error = residual @ (residual / scale), error
-        direction = residual / scale + error / previous_error * direction
+    multiply: Callable[[DataFrame], DataFrame], target: DataFrame
+) -> DataFrame:
+    """Add the ``solution`` of a positive definite system whose right side is ``residual``.
+
+    ``scale`` is the system's approximate diagonal, and ``multiply`` adds the ``image`` of the
+    column ``direction``. A step is one job, which gathers its inner products while it stores the
+    vectors.
+    """
+    state = target.selectExpr("*", "0D AS solution", "residual / scale AS direction")
+    state, first_error = materialize(state, "vectors"), None
+    products = {
+        "error": "residual * residual / scale",
+        "curvature": "direction * image",
+        "overlap": "residual * image / scale",
+        "length": "image * image / scale",
+    }
+    for _ in range(10 * state.count() + 100):
+        observed = Observation()
+        totals = [F.expr(f"coalesce(sum({term}), 0D) AS {name}") for name, term in products.items()]
+        state = materialize(multiply(state).observe(observed, *totals), "vectors")
+        error, curvature, overlap, length = (observed.get[name] for name in products)
+        first_error = first_error or error
+        if error <= 1e-24 * first_error:
+            return state
+        step = error / curvature
+        shrunk = max(1 - (2 * step * overlap - step**2 * length) / error, 0.0)
+        residual = F.col("residual") - step * F.col("image")
+        moved = {
+            "solution": F.col("solution") + step * F.col("direction"),
+            "residual": residual,
+            "direction": residual / F.col("scale") + shrunk * F.col("direction"),
+        }
+        state = state.withColumns(moved)
     raise ArithmeticError("The bucket effects did not converge")
 
 

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +16,8 @@ from reachbook.operators.queue import queue_calendar
 from reachbook.sources.tables import read_table
 from reachbook.storage.folders import materialize
 
+_STEPS_PER_PLAN = 6
+
 
 def call_volume_forecast(
     calls: DataFrame, cutoff: Column, weeks: int = 5, teams: Sequence[str] = STANDARD_RULES.teams
@@ -53,63 +52,36 @@ def call_volume_forecast(
     )
 
 
-def bucket_exit_forecast(
-    queue: DataFrame, horizons: int = 60, local_limit: int = 20_000
-) -> DataFrame:
+def bucket_exit_forecast(queue: DataFrame, horizons: int = 60) -> DataFrame:
     """The chance that an account leaves the queues within 1 to ``horizons`` queue days.
 
-    The buckets are the states of a Markov chain whose steps are the observed daily moves. Spark
-    counts those. A chain of up to ``local_limit`` transitions, as any ordinary set of buckets
-    gives, is then stepped with NumPy; a larger one with joins.
+    The buckets are the states of a Markov chain whose steps are the observed daily moves. Each step
+    of the recurrence joins the transitions to their targets' chances so far. A bucket's exits are a
+    transition to itself, which also brings its earlier chances along. Every few steps the chances
+    are stored, which keeps plans short.
     """
-    counts = (
-        bucket_moves(queue, queue_calendar(queue))
-        .groupBy("bucket", "next_bucket")
-        .agg(F.count("next_date").alias("seen"))
-        .selectExpr("*", "sum(seen) OVER (PARTITION BY bucket) AS moves")
+    counts = bucket_moves(queue, queue_calendar(queue)).groupBy("bucket", "next_bucket")
+    counts = materialize(counts.agg(F.count("next_date").alias("seen")), "moves")
+    exits = counts.groupBy("bucket", F.col("bucket").alias("target")).agg(
+        F.expr("sum(if(next_bucket IS NULL, seen, 0)) AS seen"), F.sum("seen").alias("moves")
     )
-    chain = counts.withColumn("share", F.expr("coalesce(try_divide(seen, moves), 0)"))
-    chain = materialize(chain, "chain")
-    transitions = chain.take(local_limit + 1)
-    if len(transitions) > local_limit:
-        return _step_with_joins(chain, horizons)
-    return chain.sparkSession.createDataFrame(_step_locally(transitions, horizons))
-
-
-def _step_locally(transitions: list, horizons: int) -> pa.Table:
-    transitions = sorted(transitions, key=lambda row: (row.bucket, str(row.next_bucket)))
-    moves = {row.bucket: row.moves for row in transitions}
-    # The state after the buckets is that of having left.
-    state = {bucket: index for index, bucket in enumerate([*moves, None])}
-    source = np.array([state[row.bucket] for row in transitions], dtype=int)
-    target = np.array([state[row.next_bucket] for row in transitions], dtype=int)
-    share = np.array([row.share for row in transitions])
-    chances = [np.zeros(len(moves))]
-    for _ in range(horizons):
-        chances.append(np.bincount(source, share * np.append(chances[-1], 1.0)[target], len(moves)))
-    return pa.table(
-        {
-            "bucket": pa.array(list(moves) * horizons, pa.string()),
-            "horizon": np.repeat(np.arange(1, horizons + 1, dtype=np.int32), len(moves)),
-            "moves": pa.array(list(moves.values()) * horizons, pa.int64()),
-            "exit_probability": pa.array(np.concatenate(chances[1:]), pa.float64()),
-        }
+    onward = counts.where("next_bucket IS NOT NULL").withColumnRenamed("next_bucket", "target")
+    chain = materialize(exits.unionByName(onward, allowMissingColumns=True), "chain")
+    state = chain.where("moves IS NOT NULL").selectExpr("bucket", "moves", "array(0D) AS chances")
+    leaving = "sum(seen * if(moves IS NULL, element_at(known, -1), 1)) / greatest(max(moves), 1)"
+    extended = f"array_append(max(if(moves IS NULL, NULL, known)), {leaving}) AS chances"
+    for step in range(1, horizons + 1):
+        known = state.selectExpr("bucket AS target", "chances AS known").hint("shuffle_hash")
+        state = chain.join(known, "target").groupBy("bucket")
+        state = state.agg(F.max("moves").alias("moves"), F.expr(extended))
+        if step % _STEPS_PER_PLAN == 0:
+            state = materialize(state, "chances")
+    # Taking the highest so far keeps rounding from ever letting a chance fall.
+    return state.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons)))).selectExpr(
+        "bucket", "horizon", "moves", "array_max(slice(chances, 2, horizon)) AS exit_probability"
     )
 
 
-def _step_with_joins(chain: DataFrame, horizons: int) -> DataFrame:
-    steps = [chain.selectExpr("bucket", "0D AS exit_probability").distinct()]
-    for horizon in range(1, horizons + 1):
-        onward = steps[-1].selectExpr("bucket AS next_bucket", "exit_probability AS onward")
-        step = (
-            chain.join(onward, "next_bucket", "left")
-            .groupBy("bucket", F.lit(horizon).alias("horizon"), "moves")
-            .agg(F.expr("sum(share * coalesce(onward, 1)) AS exit_probability"))
-        )
-        steps.append(materialize(step, "step"))
-    return reduce(lambda earlier, step: earlier.union(step), steps[1:])
-
-
 def run_call_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's daily calls, forecast for the latest two weeks beside what really came."""
     cutoff = holdout_start(read_table(spark, data_dir, "export_batches"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reachbook.models import agents, forecasts, propensity
 from reachbook.operators.calls import classify, read_calls, read_queue_and_calls
-from reachbook.sources.tables import read_table
 from tests.compare import assert_rows, query, rows_of
 
 CUTOFF = "(SELECT max(business_date) - 13 FROM export_batches)"
@@ -119,17 +118,10 @@ def test_exit_forecast(spark, data_dir):
     assert_rows(result, plain_exit_forecast(data_dir, 60))
 
 
-def test_exit_forecast_of_a_chain_too_large_to_collect(spark, awkward_dir):
-    queue = read_table(spark, awkward_dir, "queue_entries")
-    result = forecasts.bucket_exit_forecast(queue, horizons=4, local_limit=0)
-    assert_rows(result, plain_exit_forecast(awkward_dir, 4))
-
-
-@pytest.mark.parametrize("local_limit", [0, 100])
-def test_a_bucket_without_moves_is_never_left(frame, local_limit):
+def test_a_bucket_without_moves_is_never_left(frame):
     states = [("old", "a", 1), ("old", "b", 1), ("new", "a", 2)]
     rows = [(n, 1, *state[:2], 0, date(2024, 1, state[2]), None) for n, state in enumerate(states)]
-    result = forecasts.bucket_exit_forecast(frame("queue_entries", rows), 2, local_limit)
+    result = forecasts.bucket_exit_forecast(frame("queue_entries", rows), 2)
     assert_rows(result.where("horizon = 2"), [("new", 2, 0, 0.0), ("old", 2, 2, 0.5)])
 
 
