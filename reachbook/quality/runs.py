@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reachbook.operators.calls import read_queue_and_calls
 from reachbook.operators.queue import account_rows, in_batches
 from reachbook.operators.reports import reach_summary
+from reachbook.operators.sieve import mark_possible
 from reachbook.operators.skew import lookup_join
 from reachbook.schemas import BATCH, CALL_FIELDS, QUEUE_FIELDS
 from reachbook.sources.tables import read_table, read_tables
@@ -17,8 +18,12 @@ from reachbook.sources.tables import read_table, read_tables
 
 def duplicate_accounts(queue: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
     """Accounts on several queue rows of one run. The reports count their calls once per row."""
+    # Few accounts repeat, so hashes are counted first and buckets gathered for the suspects only.
+    rows, key = account_rows(queue), F.xxhash64("acct_num", *scope)
+    repeats = rows.groupBy(key.alias("key")).count().where("count > 1").select("key")
     return (
-        account_rows(queue)
+        mark_possible(rows, key, repeats, "suspect")
+        .where("suspect")
         .groupBy("acct_num", *scope)
         .agg(
             F.expr("count(*) AS copies"),

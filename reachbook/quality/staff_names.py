@@ -1,12 +1,14 @@
 """Find misspelt staff names, which drop out of the agent report because names match exactly.
 
 Names are compared in their plain form, lower-cased and without white space. They meet only
-through signatures that any two close names must share, so no match is missed and the work grows
-with the number of names, not with its square.
+through signatures that any two close names must share, so no match is missed. Names that
+crowd under one signature are told apart by what it leaves out, so they are never all compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ _MAX_EDITS = 2
 # A name has about length^2 / 2 deletion signatures, so longer ones are cut into segments instead.
 _SHORT_NAME = 40
 _SEGMENTS = 12
+# A segment signature with more owners than this is split again.
+_CROWD = 2
 
 
 def _staff_names(queue: DataFrame, calls: DataFrame) -> DataFrame:
@@ -32,62 +36,85 @@ def _staff_names(queue: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def _deletion_signatures(forms: DataFrame) -> DataFrame:
-    """What remains after deleting up to two characters. Forms two edits apart share a remainder.
+    """What remains of ``part`` after up to two deletions. Texts two edits apart share a remainder.
 
     Deleting at the place after the end deletes nothing.
     """
     return (
-        forms.withColumn("one", F.expr("explode(sequence(1, length(form) + 1))"))
-        .withColumn("rest", F.expr("overlay(form, '', one, 1)"))
+        forms.withColumn("one", F.expr("explode(sequence(1, length(part) + 1))"))
+        .withColumn("rest", F.expr("overlay(part, '', one, 1)"))
         .withColumn("two", F.expr("explode(sequence(one, length(rest) + 1))"))
-        .selectExpr(*forms.columns, "xxhash64(overlay(rest, '', two, 1)) AS signature")
+        .selectExpr("form", "xxhash64(signature, overlay(rest, '', two, 1)) AS signature")
     )
 
 
 def _segment_signatures(forms: DataFrame, edited: bool) -> DataFrame:
-    """A form with any two of its segments left out. Two edits spoil at most two segments.
+    """``part`` with any two of its segments left out. Two edits spoil at most two segments.
 
-    For an ``edited`` form, the original's length and the shift of the part between the two
-    segments are unknown, so every possible one is tried.
+    For an ``edited`` text, the original's length and the shift of what lies between the two
+    segments are unknown, so every possible one is tried. The two segments are the new ``part``.
     """
     stretch, shift = (_MAX_EDITS, 1) if edited else (0, 0)
 
     def start(segment: str) -> str:
         return f"int(({segment}) * full_length div {_SEGMENTS})"
 
-    before = f"left(form, {start('one')})"
-    between = f"substr(form, {start('one + 1')} + shift + 1, {start('two')} - {start('one + 1')})"
-    after = f"right(form, full_length - {start('two + 1')})"
-    lengths = f"sequence(length(form) - {stretch}, length(form) + {stretch})"
-    signature = f"xxhash64(full_length, one, two, {before}, {between}, {after})"
+    cuts = [start("one"), f"{start('one + 1')} + shift", f"{start('two')} + shift"]
+    cuts = ["0", *cuts, f"{start('two + 1')} + length(part) - full_length", "length(part)"]
+    before, first, between, second, after = (
+        f"substr(part, {low} + 1, {high} - ({low}))" for low, high in zip(cuts, cuts[1:])
+    )
+    lengths = f"sequence(length(part) - {stretch}, length(part) + {stretch})"
+    signature = f"xxhash64(signature, full_length, one, two, {before}, {between}, {after})"
     return (
         forms.withColumn("full_length", F.expr(f"explode({lengths})"))
         .withColumn("shift", F.expr(f"explode(sequence(-{shift}, {shift}))"))
         .withColumn("two", F.expr(f"explode(sequence(1, {_SEGMENTS - 1}))"))
         .withColumn("one", F.expr("explode(sequence(0, two - 1))"))
-        .selectExpr(*forms.columns, f"{signature} AS signature")
+        .selectExpr("form", f"{signature} AS signature", f"{first} || {second} AS part")
     )
 
 
+def candidate_pairs(sought: DataFrame, owners: DataFrame) -> DataFrame:
+    """Distinct pairs of ``form`` and ``owner_form`` that include all those within two edits.
+
+    Two forms that meet in a segment signature are that close if the left-out parts are. A crowded
+    signature is therefore the same problem again, on texts a sixth as long.
+    """
+    sought, owners = (it.selectExpr("form", "0L signature", "form part") for it in (sought, owners))
+    length, probes, index = F.length("part"), [], []
+    while True:
+        probes.append(_deletion_signatures(sought.where(length <= _SHORT_NAME + _MAX_EDITS)))
+        index.append(_deletion_signatures(owners.where(length <= _SHORT_NAME)))
+        sought = _segment_signatures(sought.where(length > _SHORT_NAME - _MAX_EDITS), edited=True)
+        owners = _segment_signatures(owners.where(length > _SHORT_NAME), edited=False)
+        crowded = owners.groupBy("signature").count().where(F.col("count") > _CROWD)
+        crowded = materialize(crowded.select("signature"), "crowded")
+        probes.append(lookup_join(sought, crowded, ["signature"], "form", "left_anti").drop("part"))
+        index.append(lookup_join(owners, crowded, ["signature"], "form", "left_anti").drop("part"))
+        if crowded.isEmpty():
+            break
+        crowds = [
+            lookup_join(it, crowded, ["signature"], "form", "inner") for it in (sought, owners)
+        ]
+        sought, owners = (materialize(crowd.distinct(), "crowd") for crowd in crowds)
+    probed, indexed = (reduce(lambda a, b: a.unionByName(b), parts) for parts in (probes, index))
+    # Size estimates don't see how far signatures multiply rows, so a broadcast must be ruled out.
+    met = probed.join(indexed.withColumnRenamed("form", "owner_form").hint("merge"), "signature")
+    return met.select("form", "owner_form").distinct()
+
+
 def staff_name_near_matches(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """For each caller who is no queue owner, the nearest owner's name within two edits."""
     names = _staff_names(account_rows(queue), calls)
     strangers = names.where("queue_rows = 0")
     first_spelling = F.min("staff_name").alias("associate")
     owners = names.where("queue_rows > 0").groupBy("form").agg(first_spelling)
-    sought = strangers.select("form").distinct()
-    length = F.length("form")
-    index = _deletion_signatures(owners.where(length <= _SHORT_NAME)).union(
-        _segment_signatures(owners.where(length > _SHORT_NAME), edited=False)
-    )
-    probes = _deletion_signatures(sought.where(length <= _SHORT_NAME + _MAX_EDITS)).union(
-        _segment_signatures(sought.where(length > _SHORT_NAME - _MAX_EDITS), edited=True)
-    )
-    # Size estimates don't see how far signatures multiply rows, so a broadcast must be ruled out.
     nearest = (
-        probes.join(index.withColumnRenamed("form", "owner_form").hint("merge"), "signature")
+        candidate_pairs(strangers.select("form").distinct(), owners)
         .withColumn("distance", F.levenshtein("form", "owner_form", _MAX_EDITS))
         .where("distance >= 0")
+        .join(owners.withColumnRenamed("form", "owner_form"), "owner_form")
         .groupBy("form")
         .agg(F.expr("min(struct(distance, associate)) AS best"))
     )

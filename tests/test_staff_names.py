@@ -6,9 +6,13 @@ from itertools import combinations
 
 import pytest
 
-from reachbook.quality.staff_names import staff_identity_clusters, staff_name_near_matches
+from reachbook.quality.staff_names import (
+    candidate_pairs,
+    staff_identity_clusters,
+    staff_name_near_matches,
+)
 from tests.awkward import NAMES
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 LETTERS = "abé\N{GRINNING FACE}"
 
@@ -58,6 +62,29 @@ def test_near_matches(names, tables):
     assert_rows(staff_name_near_matches(*tables), expected)
 
 
+def desk_names(count):
+    """Long names that differ only in their last few letters, and a misspelling of each."""
+    rng = random.Random(count)
+    owners = [
+        "collectionsdesk" * 4 + "".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(count)
+    ]
+    places = [(rng.randrange(60), rng.randrange(60, 68)) for _ in owners]
+    return owners, [
+        f"{name[:a]}{name[a + 1 : b]}z{name[b:]}" for name, (a, b) in zip(owners, places)
+    ]
+
+
+def test_long_names_with_a_shared_prefix_are_not_all_compared(frame):
+    sizes = []
+    for count in (400, 800):
+        owners, callers = desk_names(count)
+        sides = [frame("form string", [(name,) for name in side]) for side in (callers, owners)]
+        pairs = set(rows_of(candidate_pairs(*sides)))
+        assert pairs >= set(zip(callers, owners))
+        sizes.append(len(pairs))
+    assert sizes[1] < 2.5 * sizes[0] and sizes[1] < 3 * 800
+
+
 def test_an_owner_without_accounts_is_not_on_the_roster(frame):
     queue = frame("acct_num string, associate string", [("", "Ann"), ("1", "Anna")])
     matches = staff_name_near_matches(queue, frame("agent string", [("Ann",)]))
