@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reachbook.catalog import find_queries
+from reachbook.plans.comparison import compare_written_reports
 from reachbook.plans.daily_reports import daily_reports
 from reachbook.plans.exports import load_report_archive
 from reachbook.plans.ingest import (
@@ -18,6 +19,7 @@ from reachbook.plans.ingest import (
     require_all_accepted,
     validate_drops,
 )
+from reachbook.plans.rejections import recover_reports
 from reachbook.plans.scrub_uploads import SCRUB_READING, open_scrub_ledger, scrub_datasets
 from reachbook.plans.uploads import STANDARD_READING, ReadOptions
 from reachbook.session import get_session
@@ -49,6 +51,8 @@ def _reading(options: argparse.Namespace, usual: ReadOptions = STANDARD_READING)
         date_formats=(*options.date_format, *usual.date_formats),
         null_values=tuple(options.null_value),
         call_header_row=usual.call_header_row if options.title_rows is None else options.title_rows,
+        call_format=options.call_format,
+        call_last_column=options.last_column,
     )
 
 
@@ -59,6 +63,20 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     require_all_accepted(_uploads(spark, options), ledger)
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    paths = options.calls, options.queue, options.output
+    layouts = _layouts(spark, options)
+    ledger = recover_reports(spark, *paths, options.header, layouts, _reading(options))
+    require_all_accepted(_uploads(spark, options), ledger)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    differences = compare_written_reports(spark, *options.old, *options.new)
+    if options.output:
+        differences = write_table(differences, f"{options.output}/result")
+    differences.orderBy(*differences.columns).show(options.rows, truncate=False)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     require_paths(spark, options.output)
     files, layouts = _uploads(spark, options), _layouts(spark, options)
@@ -110,6 +128,8 @@ def build_parser() -> argparse.ArgumentParser:
     uploads.add_argument("--output", required=True, help="existing folder to write to")
     uploads.add_argument("--layouts", help="Parquet table of sheet layouts (default: built in)")
     uploads.add_argument("--title-rows", type=int, help="fixed number of rows above a call header")
+    uploads.add_argument("--call-format", choices=["excel"], help="read call logs under any name")
+    uploads.add_argument("--last-column", type=int, help="last call-log column to read, from 0")
     repeatable = {"action": "append", "default": []}
     uploads.add_argument("--date-format", help="date pattern to try first", **repeatable)
     uploads.add_argument("--null-value", help="text that means a blank, such as N/A", **repeatable)
@@ -121,6 +141,17 @@ def build_parser() -> argparse.ArgumentParser:
     reports.add_argument("--header", help="start of the file names (default: today's YYYY_MM_DD)")
     reports.set_defaults(command=_reports)
 
+    recover = commands.add_parser("recover", parents=[uploads], help="rescue rejected uploads")
+    recover.add_argument("--header", help="start of the file names (default: today's YYYY_MM_DD)")
+    recover.set_defaults(command=_recover)
+
+    compare = commands.add_parser("compare", help="list how two sets of CSV reports differ")
+    for side in ("--old", "--new"):
+        compare.add_argument(side, nargs=2, required=True, metavar=("FOLDER", "HEADER"))
+    compare.add_argument("--output", help="folder for all differences, as Parquet")
+    compare.add_argument("--rows", type=int, default=100, help="how many to show (default: 100)")
+    compare.set_defaults(command=_compare)
+
     validate = commands.add_parser("validate", parents=[uploads], help="check the uploads only")
     validate.add_argument("--strict", action="store_true", help="fail if any drop is rejected")
     validate.set_defaults(command=_validate)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # File extensions that mark a workbook.
 WORKBOOK_EXTENSIONS = ("xls", "xlsx", "xlsb", "xlsm")
 
-_MAX_NAME_BYTES = 200
+# A file name has at most 255 bytes, and the longest ending is that of a report.
+_MAX_NAME_BYTES = 255 - len("_Queue_Summary.csv")
 
 
 def extension(path: Column | str, case_sensitive: bool = False) -> Column:
@@ -34,7 +35,8 @@ def has_extension(
 def safe_name(text: Column | str) -> Column:
     """Free text as part of a file name that stays in its folder and fits common file systems.
 
-    Separators and control characters become ``_``; an over-long text is replaced by its digest.
+    Any text that a name can hold is unchanged. A slash or a NUL becomes ``_``, and a text too long
+    for a name is replaced by its digest.
     """
-    name = F.regexp_replace(text, r"[/\\:\p{Cntrl}]", "_")
+    name = F.regexp_replace(text, r"[/\x00]", "_")
     return F.when(F.octet_length(name) > _MAX_NAME_BYTES, F.sha2(name, 256)).otherwise(name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachbook.functions.cells import (
@@ -44,6 +44,19 @@ def blank_out(rows: DataFrame, null_values: Sequence[str]) -> DataFrame:
     return rows.withColumn("cells", cells).where(has_value("cells"))
 
 
+def cut_after(rows: DataFrame, last_column: Column) -> DataFrame:
+    """Leave out the cells to the right of ``last_column``, and the rows left without value."""
+    cut = rows.withColumn("cells", F.slice("cells", 1, last_column + 1))
+    return cut.where(has_value("cells"))
+
+
+def cut_after_names(rows: DataFrame, names: Sequence[str], key: Sequence[str] = SHEET) -> DataFrame:
+    """Cut each sheet after the last column with one of the names. Without any, no row is left."""
+    cells = rows.select(*key, F.posexplode("cells").alias("column", "text"))
+    ends = cells.where(F.col("text").isin(*names)).groupBy(*key).agg(F.max("column").alias("end"))
+    return cut_after(lookup_join(rows, ends, key, "row_idx", "inner"), F.col("end")).drop("end")
+
+
 def drop_empty_columns(rows: DataFrame, key: Sequence[str] = SHEET) -> DataFrame:
     """Remove the columns that are blank throughout a sheet; ``kept_columns`` lists the others."""
     used = (
@@ -107,9 +120,9 @@ def queue_headers(
 ) -> DataFrame:
     """Match each queue sheet's first row with the layout for its name.
 
-    Adds ``known`` (the name has a layout of its own), ``missing`` (the required headers it lacks)
-    and the columns that hold the fields: ``account_col``, ``delinq_col``, ``date_col`` and
-    ``owner_col``.
+    Adds that row as ``header``, the layout's ``date_header``, ``known`` (the name has a layout of
+    its own), ``missing`` (the required headers it lacks) and the columns that hold the fields:
+    ``account_col``, ``delinq_col``, ``date_col`` and ``owner_col``.
     """
     required = {
         field: F.coalesce(f"{field}_header", F.lit(default))
@@ -118,6 +131,8 @@ def queue_headers(
     named = lookup_join(sheets, layouts, ["sheet_name"], key[0])
     return named.join(headers_at(rows, 0, key), list(key), "left").select(
         *sheets.columns,
+        "header",
+        required["date"].alias("date_header"),
         F.isnotnull("account_header").alias("known"),
         missing_names("header", F.array(*required.values())).alias("missing"),
         *[column_of("header", name).alias(f"{field}_col") for field, name in required.items()],

@@ -25,7 +25,7 @@ from reachbook.storage.store import Store, Table, touched_by
 TABLES = {
     "manifest": Table(
         "batch_id bigint, report string, file_name string, row_count bigint, contacts bigint, "
-        "promises bigint, written boolean"
+        "promises bigint, written boolean, path string"
     )
 }
 
@@ -52,6 +52,7 @@ def _write_group(
         .fillna(0)
         .withColumn("file_name", F.expr("header || '_' || report || '.csv'"))
         .withColumn("written", F.col("row_count") > 0)
+        .withColumn("path", F.when(F.col("written"), F.format_string("%s_%s.csv", stem, "report")))
     )
 
 
@@ -65,6 +66,9 @@ def reports_backfill(
 ) -> DataFrame:
     """Write the reports of all listed batches that lack them, and return the whole manifest.
 
+    Its ``path`` leads from ``output`` to each written file. That ends in ``file_name``, unless no
+    file can be so named.
+
     Args:
         group_size: how many batches are written and recorded together. It bounds the work that a
             stop can lose, and the only table that is broadcast.
@@ -91,4 +95,4 @@ def run_reports_backfill(
     # The files' own schemas are read, since a declared one would fill a missing column with nulls.
     names = ("queue_entries", "call_log", "export_batches")
     tables = [spark.read.parquet(table_path(data_dir, name)) for name in names]
-    return reports_backfill(*tables, output or scratch_folder(spark, "backfill"))
+    return reports_backfill(*tables, output or scratch_folder(spark, "backfill")).drop("path")

@@ -1,8 +1,9 @@
 """The daily run, for one drop or any number: two workbooks in, three CSV reports out.
 
-Reports go to ``<output>/<drop_id>/<header>_<report>.csv``. A ledger at ``<output>/_ledger`` holds
-each drop's outcome, findings and report rows. It is updated after the files are in place, so a
-rerun skips the drops published from the same uploads and options, and redoes all others.
+Reports go to ``<output>/<drop_id>/<header>_<report>.csv``, and those of a single pair of files
+straight into ``<output>``. A ledger at ``<output>/_ledger`` holds each drop's outcome, findings and
+report rows. It is updated after the files are in place, so a rerun skips the drops that it has
+judged from the same uploads, layouts and options, and redoes all others.
 """
 
 from __future__ import annotations
@@ -24,22 +25,21 @@ from reachbook.plans.uploads import (
     Drops,
     ReadOptions,
     decode_uploads,
-    latest_uploads,
     log_findings,
+    pending_uploads,
     read_drops,
     review_drops,
 )
 from reachbook.schemas import DROP
 from reachbook.sinks.csv_reports import write_csv_reports
-from reachbook.sources.landing import read_uploads
+from reachbook.sinks.files import supersede_others, was_written_to
+from reachbook.sources.landing import is_single_pair, read_uploads
 from reachbook.sources.tables import known_layouts, read_tables
-from reachbook.storage.folders import materialize, require_paths, scratch_folder, scratch_step
+from reachbook.storage.folders import list_names, require_paths, scratch_folder, scratch_step, touch
 from reachbook.storage.store import Store, Table, Write
 
-OUTCOME = (
-    "drop_id bigint, status string, bucket_rows bigint, queue_rows bigint, agent_rows bigint, "
-    "contacts bigint, promises bigint"
-)
+SIZES = "bucket_rows bigint, queue_rows bigint, agent_rows bigint, contacts bigint, promises bigint"
+OUTCOME = f"drop_id bigint, status string, {SIZES}"
 
 
 def default_header() -> str:
@@ -47,6 +47,55 @@ def default_header() -> str:
     return date.today().strftime("%Y_%m_%d")
 
 
+class ReportFolder:
+    """Where the reports of drops go.
+
+    Args:
+        header: the start of the file names. It may be empty, and defaults to today's date.
+        flat: the reports of the only drop lie directly at ``path``, not in a folder of its own.
+        revision: a further sub-folder for each drop.
+    """
+
+    def __init__(
+        self, path: str, header: str | None = None, flat: bool = False, revision: str | None = None
+    ) -> None:
+        self.path, self.flat, self.revision = path, flat, revision
+        self.header = default_header() if header is None else header
+
+    def replace(self, drops: DataFrame, reports: DataFrame, rules: CallRules) -> None:
+        """Make ``reports`` the only ones that the folders of these ``drops`` show.
+
+        The header is put on record before any file is written, so that a later run recognises even
+        the files of one that was stopped. A flat folder collects the reports of many days, and
+        there only those with the same header are replaced.
+        """
+        spark, layouts = reports.sparkSession, report_layouts(rules.teams)
+        is_rerun = was_written_to(spark, self.path) and not self.revision
+        own = F.lit(None) if self.flat else F.concat_ws("/", "drop_id", F.lit(self.revision))
+        name = safe_name(F.lit(self.header))
+        digests = self._record(spark, name)
+        named = reports.withColumn("stem", F.concat_ws("/", own, name))
+        written = write_csv_reports(named, self.path, layouts, REPORT_KEYS)
+        ending = rf"_({'|'.join(layouts)})\.csv\z"
+
+        def is_report(file: Column) -> Column:
+            return file.rlike(ending) & F.sha2(
+                F.regexp_replace(file, ending, ""), 256
+            ).isin(digests)
+
+        if is_rerun:
+            folders = drops.select(own.cast("string").alias("path")).distinct()
+            supersede_others(folders, self.path, written, is_report)
+
+    def _record(self, spark: SparkSession, name: Column) -> list[str]:
+        """Record the digest of this header, and return those of the headers that it replaces."""
+        (digest,) = spark.sql("VALUES (1)").select(F.sha2(name, 256)).first()
+        recorded = list_names(spark, f"{self.path}/_ledger/_headers")
+        if digest not in recorded:
+            touch(spark, f"{self.path}/_ledger/_headers/{digest}")
+        return [digest] if self.flat else [digest, *recorded]
+
+
 def report_tables(rules: CallRules = STANDARD_RULES) -> dict[str, Table]:
     """The tables that :func:`publish_drops` writes. They belong to a table named ``drops``."""
     keys = "drop_id bigint, report string, Bucket string, Person string, Date date"
@@ -67,15 +116,13 @@ def publish_drops(
     drops: Drops,
     chosen: DataFrame,
     write: Write,
-    output: str,
-    stem: Column,
+    folder: ReportFolder,
     rules: CallRules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the findings and reports of drops read from ``chosen``, and return their outcomes.
 
-    ``write`` belongs to a load of :func:`report_tables`, and ``stem`` is a report's path below
-    ``output`` up to the end of the header. A drop is ``published``, ``rejected`` or, if a file is
-    missing, ``waiting``.
+    ``write`` belongs to a load of :func:`report_tables`. A drop is ``published``, ``rejected`` or,
+    if a file is missing, ``waiting``.
     """
 
     def record_findings() -> DataFrame:
@@ -86,8 +133,7 @@ def publish_drops(
     def write_reports() -> DataFrame:
         calls = classify(drops.calls, rules)
         reports = write("reports", all_reports(drops.queue, calls, DROP, rules.teams))
-        named = reports.withColumn("stem", stem)
-        write_csv_reports(named, output, report_layouts(rules.teams), REPORT_KEYS)
+        folder.replace(chosen, reports, rules)
         return reports
 
     return _outcomes(chosen, *together(chosen.sparkSession, record_findings, write_reports))
@@ -110,15 +156,6 @@ def _outcomes(chosen: DataFrame, findings: DataFrame, reports: DataFrame) -> Dat
     return outcomes.join(sizes, "drop_id", "left").fillna("published").fillna(0)
 
 
-def _pending_uploads(files: DataFrame, ledger: Store, options: str) -> DataFrame:
-    """The uploads in force for each drop that isn't published yet from just these ``inputs``."""
-    uploads = F.expr("sort_array(collect_list(slot || file_id) OVER (PARTITION BY drop_id))")
-    inputs = F.concat_ws(" ", uploads, F.sha2(F.lit(options), 256))
-    latest = latest_uploads(files).withColumn("inputs", inputs)
-    published = ledger.read("drops").where("status = 'published'")
-    return materialize(latest.join(published, ["drop_id", "inputs"], "left_anti"), "pending")
-
-
 def publish_uploads(
     files: DataFrame,
     layouts: DataFrame,
@@ -127,20 +164,21 @@ def publish_uploads(
     rules: CallRules = STANDARD_RULES,
     reading: ReadOptions = STANDARD_READING,
     group_size: int = 100_000,
+    flat: bool = False,
 ) -> Store:
     """Bring the reports at ``output`` up to date with a table of uploads; returns the ledger.
 
     Drops are written and recorded ``group_size`` at a time, which bounds what a stop can lose.
     """
-    header = default_header() if header is None else header
-    ledger = open_ledger(files.sparkSession, output, rules)
-    pending = _pending_uploads(files, ledger, f"{rules} {reading} {header}")
-    stem = F.concat_ws("/", "drop_id", safe_name(F.lit(header)))
+    ledger, folder = open_ledger(
+        files.sparkSession, output, rules
+    ), ReportFolder(output, header, flat)
+    pending = pending_uploads(files, layouts, reading, ledger.read("drops"), rules, header, flat)
     for in_group in id_ranges(pending, "drop_id", group_size):
         chosen = pending.where(in_group)
         with scratch_step(ledger.spark), ledger.load() as write:
             drops = read_drops(decode_uploads(files.where(in_group), chosen), layouts, reading)
-            write("drops", publish_drops(drops, chosen, write, output, stem, rules))
+            write("drops", publish_drops(drops, chosen, write, folder, rules))
     return ledger
 
 
@@ -169,7 +207,8 @@ def daily_reports(
     require_paths(spark, output)
     files = read_uploads(spark, call_input, queue_input)
     layouts = known_layouts(spark) if layouts is None else layouts
-    return publish_uploads(files, layouts, output, header, rules, reading)
+    flat = is_single_pair(spark, call_input, queue_input)
+    return publish_uploads(files, layouts, output, header, rules, reading, flat=flat)
 
 
 def run_daily_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,35 +9,35 @@ from reachbook.functions.cells import cell
 from reachbook.functions.dates import parse_time
 from reachbook.functions.text import text_array
 from reachbook.operators.numbering import number_by_position
-from reachbook.operators.skew import lookup_join
 from reachbook.schemas import BATCH, CALL_HEADERS
+from reachbook.session import shuffle_tasks
 from reachbook.sinks.csv_reports import write_csv_reports
+from reachbook.sinks.files import supersede_others, was_written_to
 from reachbook.sinks.workbooks import SHEET_DATA_ROWS, paginate, table_cells, write_workbooks
-from reachbook.sources.landing import read_files
+from reachbook.sources.listing import list_files
 from reachbook.sources.report_archive import REPORT, read_report_archive
 from reachbook.sources.tables import read_table
 from reachbook.sources.workbooks import decode_workbooks
 from reachbook.storage.folders import materialize, scratch_folder, write_table
-from reachbook.storage.store import Store, Table
 
-EXPORT_TABLES = {"workbooks": Table("batch_id bigint, files int", key=BATCH)}
+_WORKBOOK_NAME = r"calls-([0-9]+)\.xlsx\z"
 
 
 def export_calls(calls: DataFrame, output: str, rows_per_file: int = SHEET_DATA_ROWS) -> None:
     """Write each batch's calls, in source order, to ``<output>/<batch_id>/calls-<n>.xlsx``.
 
     A workbook is filled before the next is started, and each is a task of its own. A rerun
-    replaces the files. The ledger at ``<output>/_ledger`` says how many each batch has: should a
-    batch shrink, its higher numbers are no longer part of the export, but are not deleted.
+    replaces the files of its batches, and supersedes the higher numbers of one that has shrunk.
     """
     numbered = number_by_position(calls, ["src_pos"], "position", BATCH)
     path = F.expr("batch_id || '/calls-' || file_no || '.xlsx'")
     placed = paginate(numbered, "position", rows_per_file).withColumn("path", path)
     cells, header = table_cells(calls, CALL_HEADERS), text_array(CALL_HEADERS.values())
+    is_rerun = was_written_to(calls.sparkSession, output)
     written = write_workbooks(placed, output, cells, header)
-    batches = written.groupBy(F.expr("bigint(substring_index(path, '/', 1)) AS batch_id"))
-    with Store(calls.sparkSession, f"{output}/_ledger", EXPORT_TABLES).load() as write:
-        write("workbooks", batches.agg(F.count("*").alias("files")))
+    if is_rerun:
+        folders = written.selectExpr("substring_index(path, '/', 1) AS path").distinct()
+        supersede_others(folders, output, written, lambda name: name.rlike(f"^{_WORKBOOK_NAME}"))
 
 
 def read_exported_calls(spark: SparkSession, output: str) -> DataFrame:
@@ -45,16 +45,17 @@ def read_exported_calls(spark: SparkSession, output: str) -> DataFrame:
 
     Computing them fails if one of the workbooks is damaged.
     """
-    counts = Store(spark, f"{output}/_ledger", EXPORT_TABLES).read("workbooks")
-    name = r"/(-?[0-9]+)/calls-([0-9]+)\.xlsx\z"
-    files = read_files(spark, output).withColumns(
-        {
-            "batch_id": F.regexp_extract("file_path", name, 1).try_cast("bigint"),
-            "file_no": F.regexp_extract("file_path", name, 2).try_cast("int"),
-        }
+    name = f"^(-?[0-9]+)/{_WORKBOOK_NAME}"
+    workbooks = list_files(spark, output).where(F.col("path").rlike(name))
+    files = workbooks.select(
+        F.regexp_extract("path", name, 1).cast("bigint").alias("batch_id"),
+        F.regexp_extract("path", name, 2).cast("int").alias("file_no"),
+        F.col("path").alias("file_path"),
+        F.lit(None).cast("binary").alias("content"),
+        "uri",
     )
-    current = lookup_join(files, counts, BATCH, "file_id", "inner").where("file_no < files")
-    grid = decode_workbooks(current, keep=("batch_id", "file_no"), keep_blank_rows=True)
+    spread = files.repartition(shuffle_tasks(spark), "uri")
+    grid = decode_workbooks(spread, keep=("batch_id", "file_no"), keep_blank_rows=True)
     damage = "raise_error(concat_ws(' ', 'Batch', batch_id, 'workbook', file_no, problem))"
     fields = [cell("cells", column).alias(field) for column, field in enumerate(CALL_HEADERS)]
     return (
@@ -65,13 +66,13 @@ def read_exported_calls(spark: SparkSession, output: str) -> DataFrame:
 
 
 def archive_owner_reports(
-    report: DataFrame, folder: str, lines_per_file: int = SHEET_DATA_ROWS
+    report: DataFrame, folder: str, lines_per_part: int | None = None
 ) -> None:
     """Write a per-owner report of many batches as ``<folder>/<batch_id>_Queue_Summary.csv``."""
     layout = {name: name for name in report.columns if name != "batch_id"}
     rows = report.selectExpr("*", "string(batch_id) AS stem", f"'{REPORT}' AS report")
     order = ["Bucket", "Associate", "Date"]
-    write_csv_reports(materialize(rows, "report"), folder, {REPORT: layout}, order, lines_per_file)
+    write_csv_reports(materialize(rows, "report"), folder, {REPORT: layout}, order, lines_per_part)
 
 
 def load_report_archive(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:

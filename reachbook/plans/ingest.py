@@ -8,6 +8,7 @@ of its rows and findings.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,15 +60,18 @@ def require_all_accepted(files: DataFrame, store: Store) -> None:
     """Raise ``RejectedDropsError`` if a job rejected a drop of these files, or there are none."""
     drops = files.select("drop_id").distinct()
     if drops.isEmpty():
-        raise RejectedDropsError("The inputs hold no file, or only empty and hidden ones")
+        raise RejectedDropsError("The inputs hold no file")
     fatal = store.read("findings").where("severity = 'fatal'")
     if rejected := drops.join(fatal, "drop_id", "left_semi").count():
         raise RejectedDropsError(f"Rejected drops: {rejected}; see {store.path}")
 
 
-def _load(store: Store, files: DataFrame, slot: str, read: Callable[[DataFrame], Slot]) -> Store:
+def _load(
+    store: Store, files: DataFrame, slot: str, reading: ReadOptions, read: Callable[..., Slot]
+) -> Store:
     with scratch_step(store.spark), store.load() as write:
-        uploads = read(decode_uploads(files, latest_uploads(files, [slot])))
+        grid = decode_uploads(files, latest_uploads(files, reading, [slot]), [slot])
+        uploads = read(grid, reading=reading)
         write("drops", files.select("drop_id").distinct())
         findings = write("findings", distinct_findings(uploads.findings))
         write("rows", accepted(uploads.rows, findings))
@@ -80,7 +84,7 @@ def ingest_call_logs(
 ) -> Store:
     """Load each drop's latest call log into table ``rows`` of the store at ``output``."""
     store = Store(files.sparkSession, output, CALL_TABLES)
-    return _load(store, files, "calls", lambda grid: read_call_slot(grid, reading))
+    return _load(store, files, "calls", reading, read_call_slot)
 
 
 def ingest_queue_workbooks(
@@ -88,7 +92,7 @@ def ingest_queue_workbooks(
 ) -> Store:
     """Load each drop's latest queue workbook into table ``rows`` of the store at ``output``."""
     store = Store(files.sparkSession, output, QUEUE_TABLES)
-    return _load(store, files, "queue", lambda grid: read_queue_slot(grid, layouts, reading))
+    return _load(store, files, "queue", reading, partial(read_queue_slot, layouts=layouts))
 
 
 def validate_drops(
@@ -105,7 +109,7 @@ def validate_drops(
     """
     store = Store(files.sparkSession, output, FINDING_TABLES)
     with scratch_step(store.spark), store.load() as write:
-        drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts, reading)
+        drops = read_drops(decode_uploads(files, latest_uploads(files, reading)), layouts, reading)
         write("drops", files.select("drop_id").distinct())
         findings = write("findings", review_drops(drops))
     fatal = log_findings(findings)

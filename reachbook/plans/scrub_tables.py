@@ -22,7 +22,7 @@ from reachbook.operators.pseudonyms import (
 from reachbook.operators.reports import queue_summary
 from reachbook.schemas import BATCH, TABLES
 from reachbook.sources.tables import read_tables, table_path
-from reachbook.storage.folders import scratch_folder, scratch_step, write_table
+from reachbook.storage.folders import private_folder, scratch_folder, scratch_step, write_table
 from reachbook.storage.store import Store, Table
 
 REGISTRY_TABLES = {"aliases": Table(f"{TABLES['alias_registry']}, is_new boolean")}
@@ -35,7 +35,7 @@ def write_scrubbed_tables(
     kinds: Sequence[str] = KINDS,
     scope: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Write both tables, scrubbed, as a new data folder without dictionary, and return them."""
+    """Write both tables, scrubbed, as a data folder without dictionary, and return them."""
     with scratch_step(queue.sparkSession):
         queue, calls = pseudonymize(queue, calls, kinds, scope)
         written_queue, written_calls = together(
@@ -117,12 +117,13 @@ def run_scrubbed_reports(
 
 
 def run_dictionary_lookup(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, private: str | None = None
 ) -> DataFrame:
-    """Scrub the calls through the registry, into ``<output>/scrubbed`` or ``quarantine``."""
+    """Scrub calls through the registry, to ``<output>/scrubbed`` or ``<private>/quarantine``."""
     tables = read_tables(spark, data_dir, "call_log", "alias_registry")
+    private = private or private_folder(spark, output)
     output = output or scratch_folder(spark, "lookup")
-    return write_looked_up_calls(*tables, f"{output}/scrubbed", f"{output}/quarantine")
+    return write_looked_up_calls(*tables, f"{output}/scrubbed", f"{private}/quarantine")
 
 
 def run_alias_registry_merge(

@@ -1,8 +1,9 @@
 """Turn each drop's two workbooks into two that can be shared.
 
 ``<output>/<drop_id>/calls-0.xlsx`` has the call log's own columns without its title rows, and
-``queue-0.xlsx`` all queue sheets as one. Rejected drops are recorded at ``<output>/_ledger``.
-Each drop has its own dictionary, which never leaves scratch space.
+``queue-0.xlsx`` all queue sheets as one. ``<output>/_ledger`` records the finished drops, their
+labelled rows, and why any were rejected. Each drop has its own dictionary, which lives in scratch
+space only while its group of drops is worked on.
 """
 
 from __future__ import annotations
@@ -13,24 +14,25 @@ from pyspark.sql import functions as F
 from reachbook.concurrency import together
 from reachbook.functions.labels import ACCOUNT, STAFF
 from reachbook.functions.text import text_array
-from reachbook.operators.numbering import number_by_position
+from reachbook.operators.numbering import id_ranges, number_by_position
 from reachbook.operators.pseudonyms import apply_dictionary, label_first_seen
 from reachbook.operators.skew import lookup_join
-from reachbook.plans.ingest import FINDING_TABLES
 from reachbook.plans.uploads import (
+    FINDINGS,
     Drops,
     ReadOptions,
     decode_uploads,
-    latest_uploads,
     log_findings,
+    pending_uploads,
     read_drops,
 )
 from reachbook.schemas import CALL_HEADERS, DROP
-from reachbook.sinks.workbooks import paginate, table_cells, text_cells, write_workbooks
+from reachbook.sinks.files import supersede_others, was_written_to
+from reachbook.sinks.workbooks import paginate, table_cells, typed_cells, write_workbooks
 from reachbook.sources.landing import read_uploads
 from reachbook.sources.tables import known_layouts, read_tables
-from reachbook.storage.folders import materialize, require_paths, scratch_folder
-from reachbook.storage.store import Store
+from reachbook.storage.folders import materialize, require_paths, scratch_folder, scratch_step
+from reachbook.storage.store import Store, Table, Write
 
 # A call log has three title rows above its header.
 SCRUB_READING = ReadOptions(call_header_row=3)
@@ -44,7 +46,17 @@ _QUEUE_HEADINGS = {
     "Bucket": "bucket",
 }
 _IDENTIFIERS = {ACCOUNT: "account", STAFF: "person"}
-_PASSED_THROUGH = ("bucket", "delinq", "queue_date", "call_ts", "action_type", "result_type")
+_WORKBOOK_NAME = r"^(calls|queue)-[0-9]+\.xlsx\z"
+_LEDGER = {
+    "drops": Table("drop_id bigint, inputs string", key=DROP),
+    "findings": Table(FINDINGS, parent="drops"),
+    "rows": Table(
+        "drop_id bigint, position bigint, slot string, account string, person string, "
+        "bucket string, delinq int, queue_date date, call_ts timestamp_ntz, action_type string, "
+        "result_type string, header array<string>, cells array<string>, kinds array<string>",
+        parent="drops",
+    ),
+}
 
 
 def _label_rows(drops: Drops) -> DataFrame:
@@ -58,28 +70,32 @@ def _label_rows(drops: Drops) -> DataFrame:
     numbered = number_by_position(rows, ["side", "sheet_idx", "row_idx"], "position", DROP)
     numbered = materialize(numbered, "numbered")
     dictionary = materialize(label_first_seen(numbered, _IDENTIFIERS, DROP), "dictionary")
-    labelled = apply_dictionary(numbered, dictionary, _IDENTIFIERS, DROP, row_id="position")
-    return materialize(labelled, "labelled")
+    return apply_dictionary(numbered, dictionary, _IDENTIFIERS, DROP, row_id="position")
+
+
+def _label_cells(rows: DataFrame) -> DataFrame:
+    """Put the labels into a call's ``cells``, as text. A repeat of such a column gets them too."""
+    account, agent = CALL_HEADERS["acct_id"], CALL_HEADERS["agent"]
+
+    def shared(text: Column, column: Column) -> Column:
+        heading = F.get("header", column)
+        labelled = F.when(heading == account, F.col("account"))
+        return labelled.when(heading == agent, F.col("person")).otherwise(text)
 
+    def kind_of(kind: Column, column: Column) -> Column:
+        return F.when(F.get("header", column).isin(account, agent), None).otherwise(kind)
 
-def _scrubbed_cell(text: Column, column: Column) -> Column:
-    """A call's cell as it is shared. A repeat of an identifier's column gets the label as well."""
-    heading = F.get("header", column)
-    return (
-        F.when(heading == CALL_HEADERS["acct_id"], F.col("account"))
-        .when(heading == CALL_HEADERS["agent"], F.col("person"))
-        .otherwise(text)
+    return rows.withColumns(
+        {"cells": F.transform("cells", shared), "kinds": F.transform("kinds", kind_of)}
     )
 
 
-def _write_drops(labelled: DataFrame, drops: Drops, output: str) -> None:
-    headers = drops.call_headers.select("drop_id", "header")
+def _write_drops(labelled: DataFrame, drops: Drops, output: str) -> DataFrame:
     sizes = labelled.groupBy("drop_id").agg(F.expr("count_if(slot = 'queue') AS queue_rows"))
-    rows = lookup_join(labelled, headers, DROP, "position")
-    rows = lookup_join(rows, sizes, DROP, "position", keys_from=labelled)
+    rows = lookup_join(labelled, sizes, DROP, "position")
     rows = rows.withColumn("line", F.expr("position - if(slot = 'calls', queue_rows, 0)"))
-    header_rows = headers.selectExpr(
-        "*", "explode(array('queue', 'calls')) AS slot", "0 AS file_no", "0 AS row_idx"
+    header_rows = drops.call_headers.selectExpr(
+        "drop_id", "header", "explode(array('queue', 'calls')) AS slot", "0 file_no", "0 row_idx"
     )
     lines = (
         paginate(rows, "line")
@@ -87,38 +103,57 @@ def _write_drops(labelled: DataFrame, drops: Drops, output: str) -> None:
         .withColumn("path", F.expr("drop_id || '/' || slot || '-' || file_no || '.xlsx'"))
     )
     is_queue = F.col("slot") == "queue"
-    call_cells = text_cells(F.transform("cells", _scrubbed_cell))
+    call_cells = typed_cells(F.col("cells"), F.col("kinds"))
     cells = F.when(is_queue, table_cells(lines, _QUEUE_HEADINGS.values())).otherwise(call_cells)
     header = F.when(is_queue, text_array(_QUEUE_HEADINGS)).otherwise(F.col("header"))
-    write_workbooks(lines, output, cells, header)
+    return write_workbooks(lines, output, cells, header)
 
 
 def open_scrub_ledger(spark: SparkSession, output: str) -> Store:
-    """The ledger of an output folder: its ``drops``, and the ``findings`` that rejected some."""
-    return Store(spark, f"{output}/_ledger", FINDING_TABLES)
+    """The ledger of an output folder: ``drops``, their ``rows``, and the rejecting ``findings``."""
+    return Store(spark, f"{output}/_ledger", _LEDGER)
 
 
-def scrub_uploads(
-    files: DataFrame, layouts: DataFrame, output: str, reading: ReadOptions = SCRUB_READING
-) -> DataFrame:
-    """Write the scrubbed workbooks for a table of uploads, and return the written rows."""
-    drops = read_drops(decode_uploads(files, latest_uploads(files)), layouts, reading)
+def _scrub_group(drops: Drops, chosen: DataFrame, write: Write, output: str) -> None:
+    spark = chosen.sparkSession
+    finished = chosen.where("slot = 'queue'")
     # A finding's detail can quote the file, and the ledger lies in the folder that is shared.
     refusals = drops.findings.where("severity = 'fatal'").drop("detail")
 
-    def write_scrubbed() -> DataFrame:
-        labelled = _label_rows(drops)
-        _write_drops(labelled, drops, output)
-        return labelled
-
-    with open_scrub_ledger(files.sparkSession, output).load() as write:
-        labelled, *_ = together(
-            files.sparkSession,
-            write_scrubbed,
-            lambda: write("drops", files.select("drop_id").distinct()),
-            lambda: log_findings(write("findings", refusals)),
-        )
-    return labelled.select("drop_id", "position", "slot", "account", "person", *_PASSED_THROUGH)
+    def write_scrubbed() -> None:
+        is_rerun = was_written_to(spark, output)
+        written = _write_drops(write("rows", _label_cells(_label_rows(drops))), drops, output)
+        if is_rerun:
+            folders = finished.selectExpr("string(drop_id) AS path")
+            supersede_others(folders, output, written, lambda name: name.rlike(_WORKBOOK_NAME))
+
+    together(
+        spark,
+        write_scrubbed,
+        lambda: write("drops", finished),
+        lambda: log_findings(write("findings", refusals)),
+    )
+
+
+def scrub_uploads(
+    files: DataFrame,
+    layouts: DataFrame,
+    output: str,
+    reading: ReadOptions = SCRUB_READING,
+    group_size: int = 100_000,
+) -> DataFrame:
+    """Bring the workbooks at ``output`` up to date with a table of uploads; returns their rows.
+
+    Drops are written and recorded ``group_size`` at a time, and a rerun skips the finished ones.
+    """
+    ledger = open_scrub_ledger(files.sparkSession, output)
+    pending = pending_uploads(files, layouts, reading, ledger.read("drops"))
+    for in_group in id_ranges(pending, "drop_id", group_size):
+        chosen = pending.where(in_group)
+        with scratch_step(ledger.spark), ledger.load() as write:
+            grid = decode_uploads(files.where(in_group), chosen, typed=True)
+            _scrub_group(read_drops(grid, layouts, reading), chosen, write, output)
+    return ledger.read("rows").drop("header", "cells", "kinds")
 
 
 def scrub_datasets(

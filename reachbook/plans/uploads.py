@@ -23,15 +23,18 @@ from reachbook.functions.paths import has_extension
 from reachbook.functions.text import text_array
 from reachbook.operators.sheets import (
     blank_out,
+    cut_after,
+    cut_after_names,
     find_headers,
     headers_at,
     queue_headers,
     queue_lines,
 )
+from reachbook.operators.sieve import sift
 from reachbook.operators.skew import lookup_join
 from reachbook.quality.runs import roster_mismatch
 from reachbook.schemas import CALL_HEADERS, DROP, QUEUE_FIELDS, REQUIRED_CALL_HEADERS
-from reachbook.sources.workbooks import decode_tasks, decode_workbooks
+from reachbook.sources.workbooks import decode_tasks, decode_workbooks, is_forced
 from reachbook.storage.folders import materialize
 
 log = logging.getLogger(__name__)
@@ -67,9 +70,11 @@ class _Check(NamedTuple):
     detail: str = "NULL"
 
 
+_HEADERS_FOUND = "'found ' || to_json(filter(coalesce(header, array()), text -> text != ''))"
 _FILE_CHECKS = {
     "missing_file": _Check("file_id IS NULL"),
     "unreadable": _Check("problem IS NOT NULL", detail="problem"),
+    "odd_extension": _Check("misnamed"),
 }
 
 
@@ -81,11 +86,22 @@ class ReadOptions:
         date_formats: the standard format of queue dates, followed by the fallbacks.
         null_values: texts that stand for a blank cell, such as ``N/A``.
         call_header_row: the index of a call log's header row, if it is not to be searched for.
+        call_format: ``"excel"`` reads a call log whatever its name. Any other format is refused.
+        call_last_column: the last column of a call log that is read, counted from 0.
+        trim_call_sheet: ignore what stands to the right of a call log's last known header.
     """
 
     date_formats: Sequence[str] = QUEUE_DATE_FORMATS
     null_values: Sequence[str] = ()
     call_header_row: int | None = None
+    call_format: str | None = None
+    call_last_column: int | None = None
+    trim_call_sheet: bool = False
+
+    def __post_init__(self) -> None:
+        is_forced(self.call_format)
+        if (self.call_last_column or 0) < 0:
+            raise ValueError("Columns are counted from 0")
 
 
 STANDARD_READING = ReadOptions()
@@ -93,11 +109,16 @@ STANDARD_READING = ReadOptions()
 
 @dataclass(frozen=True)
 class Slot:
-    """One slot of many drops: the rows read, the ``headers`` they were read by, and findings."""
+    """One slot of many drops: the rows read, the ``headers`` they were read by, and findings.
+
+    ``lines`` also has the rows that aren't loaded, and ``sheets`` the sheets and files at fault.
+    """
 
     rows: DataFrame
     headers: DataFrame
     findings: DataFrame
+    lines: DataFrame
+    sheets: DataFrame
 
 
 @dataclass(frozen=True)
@@ -111,14 +132,17 @@ class Drops:
     findings: DataFrame
 
 
-def is_candidate() -> Column:
-    """Whether a file can fill its slot. Only a call log has to be named as a workbook."""
-    return (F.col("slot") == "queue") | ((F.col("slot") == "calls") & has_extension("file_path"))
+def is_candidate(reading: ReadOptions) -> Column:
+    """Whether a file can fill its slot. Only an unforced call log must be named as a workbook."""
+    named = has_extension("file_path") | F.lit(is_forced(reading.call_format))
+    return (F.col("slot") == "queue") | ((F.col("slot") == "calls") & named)
 
 
-def latest_uploads(files: DataFrame, slots: Sequence[str] = SLOTS) -> DataFrame:
+def latest_uploads(
+    files: DataFrame, reading: ReadOptions, slots: Sequence[str] = SLOTS
+) -> DataFrame:
     """The ``file_id`` in force for each drop and slot, null if there is none. Reads no content."""
-    offered = F.when(is_candidate(), F.col("slot")).alias("offered")
+    offered = F.when(is_candidate(reading), F.col("slot")).alias("offered")
     return (
         files.select("drop_id", "modified_at", "file_id", offered)
         .withColumn("slot", F.explode(text_array(slots)))
@@ -127,11 +151,32 @@ def latest_uploads(files: DataFrame, slots: Sequence[str] = SLOTS) -> DataFrame:
     )
 
 
-def decode_uploads(files: DataFrame, chosen: DataFrame) -> DataFrame:
+def pending_uploads(
+    files: DataFrame, layouts: DataFrame, reading: ReadOptions, done: DataFrame, *options: object
+) -> DataFrame:
+    """The uploads in force for each drop that isn't ``done`` with just these ``inputs``.
+
+    That text names the drop's files, the layouts, the reading and any other ``options``.
+    """
+    uploads = F.expr("sort_array(collect_list(slot || file_id) OVER (PARTITION BY drop_id))")
+    layout_digest = layouts.agg(F.bit_xor(F.xxhash64(*layouts.columns)).cast("string")).scalar()
+    inputs = F.concat_ws(" ", uploads, layout_digest, F.sha2(F.lit(repr((reading, options))), 256))
+    latest = latest_uploads(files, reading).withColumn("inputs", inputs)
+    return materialize(latest.join(done, ["drop_id", "inputs"], "left_anti"), "pending")
+
+
+def chosen_files(files: DataFrame, chosen: DataFrame, slots: Sequence[str] = SLOTS) -> DataFrame:
+    """The ``chosen`` files, dealt over the tasks. The bytes of the others stay in the scan."""
+    ids = chosen.select("file_id").dropna()
+    likely = sift(files.where(F.col("slot").isin(*slots)), ids, "file_id")
+    return likely.repartition(decode_tasks(files), "file_id").join(ids, "file_id", "left_semi")
+
+
+def decode_uploads(
+    files: DataFrame, chosen: DataFrame, slots: Sequence[str] = SLOTS, typed: bool = False
+) -> DataFrame:
     """Decode the ``chosen`` uploads, once, into a stored grid. An empty slot has one row in it."""
-    spread = files.repartition(decode_tasks(files), "file_id")
-    wanted = spread.join(chosen.select("file_id").dropna(), "file_id", "left_semi")
-    grid = decode_workbooks(wanted, keep=_FILE)
+    grid = decode_workbooks(chosen_files(files, chosen, slots), keep=_FILE, typed=typed)
     empty_slots = chosen.where("file_id IS NULL").select("drop_id", "slot")
     return materialize(grid.unionByName(empty_slots, allowMissingColumns=True), "grid")
 
@@ -143,6 +188,7 @@ def _findings(rows: DataFrame, **checks: _Check) -> DataFrame:
         for name, (when, subject, detail) in checks.items()
     )
     stacked = f"stack({len(checks)}, {results}) AS (found, finding, subject, severity, detail)"
+    rows = rows.withColumn("misnamed", ~has_extension("file_path") & F.isnotnull("file_id"))
     return rows.selectExpr(*_FILE, stacked).where("found").drop("found")
 
 
@@ -153,9 +199,13 @@ def _union(*findings: DataFrame) -> DataFrame:
 def read_call_slot(grid: DataFrame, reading: ReadOptions) -> Slot:
     """The calls below the header of each call log's first sheet, with their raw ``cells``."""
     grid = grid.where("slot = 'calls' AND coalesce(sheet_idx, 0) = 0")
-    sheets = grid.where("row_idx IS NULL").select(*_FILE, "sheet_idx", "problem")
-    rows = grid.where("row_idx IS NOT NULL").select("drop_id", "row_idx", "cells")
+    sheets = grid.where("row_idx IS NULL").select(*_FILE, "sheet_idx", "sheet_name", "problem")
+    rows = grid.where("row_idx IS NOT NULL").select("drop_id", "row_idx", "cells", "kinds")
     rows, header_row = blank_out(rows, reading.null_values), reading.call_header_row
+    if reading.call_last_column is not None:
+        rows = cut_after(rows, F.lit(reading.call_last_column))
+    if reading.trim_call_sheet:
+        rows = cut_after_names(rows, list(CALL_HEADERS.values()), DROP)
     found = find_headers(rows, DROP) if header_row is None else headers_at(rows, header_row, DROP)
     headers = sheets.join(found, "drop_id", "left").select(
         "*",
@@ -164,20 +214,20 @@ def read_call_slot(grid: DataFrame, reading: ReadOptions) -> Slot:
     )
     headers = materialize(headers, "call-headers")
     findings = _findings(
-        headers.withColumn("name", F.explode("missing")),
+        headers.withColumn("name", F.explode_outer("missing")),
         **_FILE_CHECKS,
         no_header=_Check("sheet_idx IS NOT NULL AND header IS NULL"),
-        missing_column=_Check("header IS NOT NULL", "name"),
+        missing_column=_Check("header IS NOT NULL AND name IS NOT NULL", "name", _HEADERS_FOUND),
     )
     complete = headers.where("size(missing) = 0")
     fields = [cell("cells", f"{field}_col").alias(field) for field in CALL_HEADERS]
     calls = (
         lookup_join(rows, complete, DROP, "row_idx", "inner")
         .where("row_idx > header_idx")
-        .select("drop_id", "file_id", "row_idx", *fields, "cells")
+        .select("drop_id", "file_id", "row_idx", *fields, "header", "cells", "kinds")
         .withColumn("call_ts", parse_time(F.col("call_ts")))
     )
-    return Slot(calls, complete, findings)
+    return Slot(calls, complete, findings, calls, headers)
 
 
 def read_queue_slot(grid: DataFrame, layouts: DataFrame, reading: ReadOptions) -> Slot:
@@ -190,32 +240,44 @@ def read_queue_slot(grid: DataFrame, layouts: DataFrame, reading: ReadOptions) -
     complete = headers.where("size(missing) = 0")
     columns = ["drop_id", "file_id", "sheet_idx", "row_idx", *QUEUE_FIELDS]
     lines = queue_lines(complete, rows, _QUEUE_SHEET, reading.date_formats)
-    lines = materialize(lines.select(*columns, "date_status"), "queue-lines")
-    contents = lines.groupBy(*_QUEUE_SHEET).agg(
-        F.expr("count(acct_num) AS accounts"),
-        F.expr("min(if(date_status = 'failed', row_idx + 1, NULL)) AS failed_row"),
-        F.expr("min(if(date_status = 'fallback', row_idx + 1, NULL)) AS fallback_row"),
+    odd_date = F.expr("if(date_status = 'standard', NULL, date_text) AS odd_date")
+    lines = materialize(lines.select(*columns, "date_status", odd_date), "queue-lines")
+    first = "min(if(date_status = '{0}', (row_idx, odd_date), NULL)) AS {0}"
+    contents = (
+        lines.groupBy(*_QUEUE_SHEET, "date_status", "odd_date")
+        .agg(F.count("acct_num").alias("accounts"), F.min("row_idx").alias("row_idx"))
+        .groupBy(*_QUEUE_SHEET)
+        .agg(
+            F.sum("accounts").alias("accounts"),
+            *[F.expr(first.format(status)) for status in ("failed", "fallback")],
+        )
     )
-    checked = headers.join(contents, list(_QUEUE_SHEET), "left")
+    example = "'first in row ' || ({0}.row_idx + 1) || ': ' || {0}.odd_date"
     findings = _findings(
-        checked.withColumn("misnamed", ~has_extension("file_path")),
+        headers.join(contents, list(_QUEUE_SHEET), "left"),
         **_FILE_CHECKS,
-        odd_extension=_Check("misnamed"),
         missing_column=_Check(
-            "sheet_idx IS NOT NULL AND size(missing) > 0", "sheet_name", "array_join(missing, ', ')"
+            "sheet_idx IS NOT NULL AND size(missing) > 0",
+            "sheet_name",
+            f"array_join(missing, ', ') || '; ' || {_HEADERS_FOUND}",
         ),
-        bad_date=_Check("failed_row > 0", "sheet_name", "'first in row ' || failed_row"),
-        fallback_date=_Check("fallback_row > 0", "sheet_name", "'first in row ' || fallback_row"),
+        bad_date=_Check("failed IS NOT NULL", "sheet_name", example.format("failed")),
+        fallback_date=_Check("fallback IS NOT NULL", "sheet_name", example.format("fallback")),
         unknown_bucket=_Check("sheet_idx IS NOT NULL AND NOT known", "sheet_name"),
         empty_bucket=_Check("size(missing) = 0 AND coalesce(accounts, 0) = 0", "sheet_name"),
     )
-    return Slot(lines.where("acct_num IS NOT NULL").select(*columns), complete, findings)
+    accounts = lines.where("acct_num IS NOT NULL").select(*columns)
+    return Slot(accounts, complete, findings, lines, headers)
+
+
+def rejected_drops(findings: DataFrame) -> DataFrame:
+    """The ``drop_id`` of each drop that has a fatal finding."""
+    return findings.where("severity = 'fatal'").select("drop_id").distinct()
 
 
 def accepted(rows: DataFrame, findings: DataFrame, row_id: str = "row_idx") -> DataFrame:
     """The rows of the drops that have no fatal finding."""
-    rejected = findings.where("severity = 'fatal'").select("drop_id").distinct()
-    return lookup_join(rows, rejected, DROP, row_id, "left_anti")
+    return lookup_join(rows, rejected_drops(findings), DROP, row_id, "left_anti")
 
 
 def distinct_findings(*findings: DataFrame) -> DataFrame:

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.operators.numbering import number_sorted
-from reachbook.operators.skew import lookup_join
-from reachbook.sinks.files import write_files
-from reachbook.sinks.workbooks import SHEET_DATA_ROWS
-from reachbook.storage.folders import materialize
+from reachbook.sinks.files import supersede, write_files
+from reachbook.sources.listing import entries_of
 
 
 def _field(column: str, data_type: str) -> str:
@@ -28,37 +26,23 @@ def _field(column: str, data_type: str) -> str:
     return text
 
 
-def _split_large(rows: DataFrame, order: Sequence[str], lines_per_file: int) -> DataFrame:
-    """Turn the path of each over-long report into a folder of numbered parts."""
-    sizes = rows.groupBy("path").count()
-    large = sizes.where(F.col("count") > lines_per_file).select("path")
-    if rows.count() <= lines_per_file or large.isEmpty():
-        return rows
-    large = materialize(large, "large-reports")
-    rows = rows.withColumn("line_id", F.xxhash64(*order))
-    to_split = lookup_join(rows, large, ["path"], "line_id", "left_semi")
-    part = F.format_string("%s/part-%05d.csv", "path", F.expr(f"line_no div {lines_per_file}"))
-    parts = number_sorted(to_split, order, "line_no", ["path"]).withColumn("path", part)
-    whole = lookup_join(rows, large, ["path"], "line_id", "left_anti")
-    return whole.unionByName(parts.drop("line_no"))
-
-
 def write_csv_reports(
     rows: DataFrame,
     folder: str,
     layouts: Mapping[str, Mapping[str, str]],
     order: Sequence[str],
-    lines_per_file: int = SHEET_DATA_ROWS,
+    lines_per_part: int | None = None,
 ) -> DataFrame:
     """Write each report to ``<folder>/<stem>_<report>.csv``, and return the files' paths.
 
-    A report without rows gets no file. One too long for a spreadsheet becomes a folder of that
-    name, whose parts each have the header line and are written in parallel.
+    A report without rows gets no file. Any other replaces the one of its name as a whole.
 
     Args:
         rows: stored report rows, each with its file's ``stem`` and the name of its ``report``.
         layouts: for each report, its headings with the columns that they show.
         order: the columns by which the lines of a report ascend.
+        lines_per_part: makes every report, however short, a folder of numbered parts. Each has
+            the header line, and they are written in parallel.
     """
     types = dict(rows.dtypes)
     headers, lines = [], []
@@ -68,5 +52,8 @@ def write_csv_reports(
         headers.append(F.when(chosen, ",".join(layout) + "\n"))
         lines.append(F.when(chosen, F.expr(f"concat_ws(',', {fields}) || '\n'")))
     named = rows.withColumn("path", F.expr("stem || '_' || report || '.csv'"))
-    placed = _split_large(named, order, lines_per_file)
-    return write_files(placed, folder, order, F.coalesce(*lines), F.coalesce(*headers))
+    if lines_per_part:
+        supersede(entries_of(named.select("path").distinct(), folder), folder)
+        part = F.format_string("%s/part-%05d.csv", "path", F.expr(f"line_no div {lines_per_part}"))
+        named = number_sorted(named, order, "line_no", ["path"]).withColumn("path", part)
+    return write_files(named, folder, order, F.coalesce(*lines), F.coalesce(*headers))

@@ -2,7 +2,8 @@
 
 Spark renders, groups and sorts the text; a task only streams it to storage. Each file is built
 under ``_partial`` and moved into place when it is complete. A lost executor, a retried task or a
-rerun therefore leaves each name with one whole file.
+rerun therefore leaves each name with one whole file. Files that a rerun no longer produces are
+kept under ``_superseded``, so that a folder shows only current ones and nothing is ever lost.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachbook.functions.text import null_to_blank
 from reachbook.session import shuffle_tasks
-from reachbook.storage.folders import materialize, to_uri
+from reachbook.sources.listing import entries_of
+from reachbook.storage.folders import is_folder, materialize, new_attic, to_uri
 
 Packer = Callable[[Iterable[bytes], BinaryIO], None]
 
@@ -32,6 +35,11 @@ def _pack_plain(chunks: Iterable[bytes], target: BinaryIO) -> None:
         target.write(chunk)
 
 
+def _move(storage: FileSystem, source: str, target: str) -> None:
+    storage.create_dir(posixpath.dirname(target))
+    storage.move(source, target)
+
+
 @contextmanager
 def whole_file(storage: FileSystem, root: str, path: str) -> Iterator[BinaryIO]:
     """A stream to a new draft, which becomes ``path`` if all goes well and is discarded if not."""
@@ -41,8 +49,9 @@ def whole_file(storage: FileSystem, root: str, path: str) -> Iterator[BinaryIO]:
     try:
         with target:
             yield target
-        storage.create_dir(posixpath.dirname(final))
-        storage.move(draft, final)
+        if storage.get_file_info(final).type == FileType.Directory:
+            _move(storage, final, f"{root}/{new_attic()}/{path}")
+        _move(storage, draft, final)
     except Exception:
         storage.delete_file(draft)
         raise
@@ -93,3 +102,34 @@ def write_files(
         "path", null_to_blank(preamble).alias("preamble"), null_to_blank(text).alias("text")
     )
     return materialize(rendered.mapInArrow(write, "path string"), "written")
+
+
+def was_written_to(spark: SparkSession, folder: str) -> bool:
+    """Whether any run, finished or not, has written files below ``folder``."""
+    return is_folder(spark, f"{folder}/_partial")
+
+
+def supersede(files: DataFrame, folder: str) -> None:
+    """Keep each file whose ``path`` below ``folder`` is given under ``_superseded`` from now on."""
+    root_uri, attic = to_uri(files.sparkSession, folder), new_attic()
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                if storage.get_file_info(f"{root}/{path}").is_file:
+                    _move(storage, f"{root}/{path}", f"{root}/{attic}/{path}")
+            yield batch
+
+    files.select("path").mapInArrow(move, "path string").write.format("noop").mode("append").save()
+
+
+def supersede_others(
+    places: DataFrame, folder: str, written: DataFrame, is_own: Callable[[Column], Column]
+) -> None:
+    """Supersede a job's files in the sub-folders at each ``path``, except those just ``written``.
+
+    ``is_own`` says which file names are the job's. All others are left alone.
+    """
+    found = entries_of(places, folder).where(is_own(F.substring_index("path", "/", -1)))
+    supersede(found.join(written, "path", "left_anti"), folder)

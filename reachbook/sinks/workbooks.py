@@ -114,13 +114,28 @@ def _addressed(cell: Column, column: Column, row_idx: Column) -> Column:
     return _join('<c r="', F.concat_ws("", *letters), (row_idx + 1).cast("string"), '"', cell)
 
 
-def text_cells(texts: Column, row_idx: Column | None = None) -> Column:
-    """A sheet row's cells from an array of texts."""
-    row_idx = F.col("row_idx") if row_idx is None else row_idx
+def _text_cells(texts: Column, row_idx: Column) -> Column:
     cells = F.transform(texts, lambda text, column: _addressed(_text_cell(text), column, row_idx))
     return F.array_join(cells, "")
 
 
+def typed_cells(texts: Column, kinds: Column) -> Column:
+    """A sheet row's cells from a grid's ``cells`` and ``kinds``, each as the type that it was."""
+
+    def typed(text: Column, column: Column) -> Column:
+        kind = F.when(text != "", F.get(kinds, column))
+        truth = _join(' t="b"><v>', (text == "TRUE").cast("int").cast("string"), "</v></c>")
+        cell = (
+            F.when(kind == "number", _number_cell(text))
+            .when(kind == "time", _time_cell(text.cast("timestamp_ntz"), _TIME_STYLE))
+            .when(kind == "truth", truth)
+            .otherwise(_text_cell(text))
+        )
+        return _addressed(cell, column, F.col("row_idx"))
+
+    return F.array_join(F.transform(texts, typed), "")
+
+
 def table_cells(rows: DataFrame, columns: Iterable[str]) -> Column:
     """A sheet row's cells from columns. Integers, dates and wall-clock times keep their type."""
     cells = []
@@ -142,7 +157,7 @@ def _pack_workbook(sheet_rows: Iterable[bytes], target: BinaryIO) -> None:
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for name, content in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + content)
-        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
             sheet.write(f"{_DECLARATION}{_SHEET_START}<sheetData>".encode())
             for chunk in sheet_rows:
                 sheet.write(chunk)
@@ -167,7 +182,7 @@ def write_workbooks(rows: DataFrame, folder: str, cells: Column, header: Column)
     A row with ``row_idx`` 0 adds no data; it makes sure that its workbook exists.
 
     Args:
-        cells: from :func:`table_cells` or :func:`text_cells`.
+        cells: from :func:`table_cells` or :func:`typed_cells`.
         header: the texts of sheet row 0, as they are on a workbook's first row.
 
     Returns:
@@ -176,5 +191,5 @@ def write_workbooks(rows: DataFrame, folder: str, cells: Column, header: Column)
     row_idx = F.col("row_idx")
     number = (row_idx + 1).cast("string")
     body = F.when(row_idx > 0, _join('<row r="', number, '">', cells, "</row>"))
-    heading = F.when(row_idx <= 1, _join('<row r="1">', text_cells(header, F.lit(0)), "</row>"))
+    heading = F.when(row_idx <= 1, _join('<row r="1">', _text_cells(header, F.lit(0)), "</row>"))
     return write_files(rows, folder, ["row_idx"], body, heading, _pack_workbook)

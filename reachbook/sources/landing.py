@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachbook.functions.paths import WORKBOOK_EXTENSIONS, extension, has_extension
+from reachbook.functions.text import blank_to_null
+from reachbook.sources.listing import list_files
 from reachbook.sources.tables import conform_table, read_table
-from reachbook.storage.folders import is_folder, literal_path, qualify, require_paths
+from reachbook.storage.folders import is_folder, qualify, require_paths
 
 
 def filter_workbooks(
@@ -28,29 +30,33 @@ def read_files(spark: SparkSession, path: str, slot: str | None = None) -> DataF
     """One file, or all files below a folder, as uploads to ``slot``.
 
     Each sub-folder is a drop. One that is named by a number has that ``drop_id``; any other gets
-    a hash of its relative path. Files that lie directly at ``path`` are drop 0. Spark passes over
-    empty files and names that start with ``.`` or ``_``.
+    a hash of its relative path. Files that lie directly at ``path`` are drop 0. Every file is
+    listed, even an empty one. It has a ``uri`` in place of content, and is opened only if decoded.
     """
-    require_paths(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if is_folder(spark, path):
-        relative = F.substr("path", F.lit(len(qualify(spark, path).rstrip("/")) + 2))
-        folder = F.regexp_replace(relative, r"/?[^/]*\z", "")
-    else:
-        folder = F.lit("")
+    folder = F.regexp_replace("path", r"/?[^/]*\z", "")
     numbered = folder.rlike(r"^[1-9][0-9]{0,17}\z")
     drop_id = F.when(folder == "", 0).when(numbered, folder.cast("bigint"))
-    return files.load(literal_path(path)).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+    return list_files(spark, path).select(
+        F.xxhash64("uri", "modified_us", "size").alias("file_id"),
         drop_id.otherwise(F.xxhash64(folder)).alias("drop_id"),
         F.substring_index(folder, "/", 1).alias("branch"),
         F.lit(slot).cast("string").alias("slot"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
+        F.concat_ws("/", F.lit(qualify(spark, path)), blank_to_null("path")).alias("file_path"),
+        F.timestamp_micros("modified_us").cast("timestamp_ntz").alias("modified_at"),
+        F.lit(None).cast("binary").alias("content"),
+        "uri",
     )
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def is_single_pair(spark: SparkSession, call_input: str, queue_input: str) -> bool:
+    """Whether both inputs name one workbook each, not folders or tables of them."""
+    return not any(_is_table(path) or is_folder(spark, path) for path in (call_input, queue_input))
+
+
 def read_uploads(spark: SparkSession, call_input: str, queue_input: str) -> DataFrame:
     """The call and queue uploads of one run or many.
 
@@ -60,7 +66,7 @@ def read_uploads(spark: SparkSession, call_input: str, queue_input: str) -> Data
     require_paths(spark, call_input, queue_input)
 
     def read_slot(path: str, slot: str) -> DataFrame:
-        if not path.rstrip("/").endswith(".parquet"):
+        if not _is_table(path):
             return read_files(spark, path, slot)
         return conform_table(spark.read.parquet(path), "landing_files").where(F.col("slot") == slot)
 

@@ -2,7 +2,8 @@
 
 A grid has three kinds of rows:
 
-* a sheet row has ``sheet_idx``, ``sheet_name``, ``row_idx`` and ``cells``;
+* a sheet row has ``sheet_idx``, ``sheet_name``, ``row_idx`` and ``cells``, and on request the
+  ``kinds`` of those cells that weren't text;
 * a sheet marker, one per sheet even if it is blank, has no ``row_idx``;
 * an unreadable file has one row, with only a ``problem``.
 """
@@ -15,14 +16,16 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from reachbook.functions.paths import has_extension
+from reachbook.session import shuffle_tasks
 from reachbook.sources.tables import read_table
-from reachbook.sources.xlsx import read_sheets
+from reachbook.sources.xlsx import cell_kind, read_sheets
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +35,21 @@ _GRID = pa.schema(
         "sheet_name": pa.string(),
         "row_idx": pa.int32(),
         "cells": pa.list_(pa.string()),
+        "kinds": pa.list_(pa.string()),
         "problem": pa.string(),
     }
 )
 _BATCH_ROWS = 10_000
 
 
-def _grid_rows(content: bytes, keep_blank_rows: bool) -> Iterator[tuple]:
+def _grid_rows(content: bytes, keep_blank_rows: bool, typed: bool) -> Iterator[tuple]:
     sheet_idx = None
     for sheet_idx, (name, rows) in enumerate(read_sheets(content)):
-        yield sheet_idx, name, None, None, None
+        yield sheet_idx, name, None, None, None, None
         for row_idx, cells in rows:
             if cells or keep_blank_rows:
-                yield sheet_idx, name, row_idx, cells, None
+                kinds = list(map(cell_kind, cells)) if typed else None
+                yield sheet_idx, name, row_idx, cells, kinds, None
     if sheet_idx is None:
         raise ValueError("The workbook has no sheet")
 
@@ -53,9 +58,9 @@ def _to_arrays(rows: Sequence[tuple]) -> list[pa.Array]:
     return [pa.array(column, field.type) for column, field in zip(zip(*rows), _GRID)]
 
 
-def _decode_file(content: bytes, keep_blank_rows: bool) -> list[list[pa.Array]]:
+def _decode_file(rows: Iterator[tuple]) -> list[list[pa.Array]]:
     """A file's grid in pieces. It is held back until the end, as a damaged file gives no rows."""
-    rows, pieces = _grid_rows(content, keep_blank_rows), []
+    pieces = []
     try:
         while piece := list(islice(rows, _BATCH_ROWS)):
             pieces.append(_to_arrays(piece))
@@ -63,13 +68,16 @@ def _decode_file(content: bytes, keep_blank_rows: bool) -> list[list[pa.Array]]:
         raise
     except Exception as error:
         # Damage surfaces as almost any error of the zip, XML, number or date libraries.
-        return [_to_arrays([(None, None, None, None, f"{type(error).__name__}: {error}")])]
+        return [_to_arrays([(None, None, None, None, None, f"{type(error).__name__}: {error}")])]
     return pieces
 
 
 def decode_tasks(files: DataFrame) -> int:
     """How many tasks should decode these files: one per input split, but no core left idle."""
-    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    spark = files.sparkSession
+    # A listing is tiny however large its files are, so its splits say nothing.
+    listed = shuffle_tasks(spark) if "uri" in files.columns else 0
+    return max(files.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism, listed)
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -78,38 +86,50 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files if tasks == files.rdd.getNumPartitions() else files.repartition(tasks, "file_id")
 
 
+def _fetch(uri: str) -> bytes:
+    storage, path = FileSystem.from_uri(uri)
+    with storage.open_input_file(path) as source:
+        return source.read()
+
+
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], keep_blank_rows: bool = False
+    batches: Iterator[pa.RecordBatch], keep_blank_rows: bool = False, typed: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """The work of one task. The batches end in the columns ``warning`` and ``content``."""
+    """The work of one task. The batches end in the columns ``warning``, ``uri`` and ``content``."""
     for batch in batches:
-        names = [*batch.column_names[:-2], *_GRID.names]
-        for *labels, warning, content in zip(*batch.columns):
+        names = [*batch.column_names[:-3], *_GRID.names]
+        for *labels, warning, uri, stored in zip(*batch.columns):
             if warning.is_valid:
                 log.warning("%s", warning)
-            for arrays in _decode_file(content.as_py() or b"", keep_blank_rows):
+            content = _fetch(uri.as_py()) if uri.is_valid else stored.as_py() or b""
+            for arrays in _decode_file(_grid_rows(content, keep_blank_rows, typed)):
                 repeated = [pa.repeat(label, len(arrays[0])) for label in labels]
                 yield pa.record_batch(repeated + arrays, names=names)
 
 
 def decode_workbooks(
-    files: DataFrame, keep: Sequence[str] = ("file_id",), keep_blank_rows: bool = False
+    files: DataFrame,
+    keep: Sequence[str] = ("file_id",),
+    keep_blank_rows: bool = False,
+    typed: bool = False,
 ) -> DataFrame:
-    """The grid of the workbooks in column ``content``, each row with its file's ``keep`` columns.
+    """The grid of some workbooks, each row with its file's ``keep`` columns.
 
-    Executors log a warning for each file whose ``file_path`` is not that of a workbook.
+    A file's bytes are its ``content``, or are fetched only now if it has a ``uri``. Executors log a
+    warning for each file whose ``file_path`` is not that of a workbook.
     """
     forced = F.concat("file_path", F.lit(" is not named as a workbook; reading it as one"))
     warning = F.when(~has_extension("file_path"), forced).alias("warning")
+    uri = F.expr("uri" if "uri" in files.columns else "string(NULL) AS uri")
     schema = StructType([*files.select(*keep).schema, *from_arrow_schema(_GRID)])
-    decode = partial(decode_batches, keep_blank_rows=keep_blank_rows)
-    return files.select(*keep, warning, "content").mapInArrow(decode, schema)
+    decode = partial(decode_batches, keep_blank_rows=keep_blank_rows, typed=typed)
+    return files.select(*keep, warning, uri, "content").mapInArrow(decode, schema)
 
 
 def scan_all_sheets(files: DataFrame) -> DataFrame:
     """The non-blank rows of every sheet of every readable file that is named as a workbook."""
     grid = decode_workbooks(spread_files(files.where(has_extension("file_path"))))
-    return grid.where("row_idx IS NOT NULL").drop("problem")
+    return grid.where("row_idx IS NOT NULL").drop("kinds", "problem")
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
@@ -119,6 +139,13 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return grid.where("problem IS NOT NULL").select("file_id", "file_path", "problem")
 
 
+def is_forced(file_format: str | None) -> bool:
+    """Whether a format option is set. Any but ``excel`` raises ``NotImplementedError``."""
+    if file_format and file_format.strip().lower() != "excel":
+        raise NotImplementedError(f"File format {file_format!r} is not supported")
+    return bool(file_format)
+
+
 def scan_first_sheet(files: DataFrame, file_format: str | None = None) -> DataFrame:
     """The non-blank rows of each file's first tab; ``forced`` marks files not named as workbooks.
 
@@ -129,26 +156,15 @@ def scan_first_sheet(files: DataFrame, file_format: str | None = None) -> DataFr
         ValueError: no format is given and some file is not named as a workbook.
         NotImplementedError: any other format is given.
     """
-    if not file_format:
+    if not is_forced(file_format):
         if misnamed := files.where(~has_extension("file_path")).select("file_path").first():
             raise ValueError(f"{misnamed.file_path} is not a workbook; set file_format to force it")
-    elif file_format.strip().lower() != "excel":
-        raise NotImplementedError(f"File format {file_format!r} is not supported")
     marked = spread_files(files).withColumn("forced", ~has_extension("file_path"))
     grid = decode_workbooks(marked, keep=("file_id", "forced"))
     first_tab = grid.where("sheet_idx = 0 AND row_idx IS NOT NULL")
     return first_tab.select("file_id", "sheet_name", "row_idx", "cells", "forced")
 
 
-def scan_legacy_workbooks(files: DataFrame) -> DataFrame:
-    """The sheet rows of ``.xls`` and ``.xlsb`` files, and a ``problem`` for each unreadable one.
-
-    These formats need the ``legacy`` extra on the executors. Without it, the problem says so.
-    """
-    legacy = spread_files(files.where(has_extension("file_path", ("xls", "xlsb"))))
-    return decode_workbooks(legacy).where("row_idx IS NOT NULL OR problem IS NOT NULL")
-
-
 def run_multi_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet of every uploaded workbook as rows of text cells."""
     return scan_all_sheets(read_table(spark, data_dir, "landing_files"))
@@ -163,9 +179,3 @@ def run_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sheet of every call-log upload, misnamed ones included."""
     files = read_table(spark, data_dir, "landing_files")
     return scan_first_sheet(files.where("slot = 'calls'"), file_format="excel")
-
-
-def run_legacy_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queue uploads in the older binary formats, as text cells or with their problem."""
-    files = read_table(spark, data_dir, "landing_files")
-    return scan_legacy_workbooks(files.where("slot = 'queue'"))

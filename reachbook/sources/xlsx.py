@@ -27,6 +27,23 @@ _COMPOUND_FILE_SIGNATURE = b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1"
 _CHUNK_BYTES = 16 * 1024
 
 
+class _Number(str):
+    kind = "number"
+
+
+class _Time(str):
+    kind = "time"
+
+
+class _Truth(str):
+    kind = "truth"
+
+
+def cell_kind(text: str | None) -> str | None:
+    """Whether a cell from :func:`read_sheets` was a ``number``, ``time`` or ``truth``, not text."""
+    return getattr(text, "kind", None)
+
+
 def read_sheets(content: bytes) -> Iterator[tuple[str, Rows]]:
     """Yield each sheet's name and its ``(row index, cells)``, in tab order.
 
@@ -53,7 +70,8 @@ class _Workbook:
         self.namespace = self.book.tag.removesuffix("workbook")
         self.value_tag = f"{self.namespace}v"
         parts = dict(self.links.values())
-        self.strings = [_joined_text(item) for item in self._parse(parts.get("sharedStrings"))]
+        shared = self._children(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
+        self.strings = [_joined_text(item) for item in shared]
         self.date_styles = _date_styles(self._parse(parts.get("styles")))
         settings = self.book.findall("{*}workbookPr")
         self.from_1904 = any(entry.get("date1904") in ("1", "true") for entry in settings)
@@ -75,22 +93,22 @@ class _Workbook:
             links[link.get("Id")] = posixpath.basename(link.get("Type")), target.lstrip("/")
         return links
 
-    def _row_elements(self, part: str) -> Iterator[Element]:
-        """A sheet's rows, taken off the tree as it grows, so that memory use stays flat."""
+    def _children(self, part: str, parent: str) -> Iterator[Element]:
+        """An element's children, taken off the tree as it grows, so that memory use stays flat."""
         builder = ElementTree.TreeBuilder()
         tree, parser = builder.start("tree", {}), ElementTree.XMLParser(target=builder)
         with self.archive.open(part) as source:
             while chunk := source.read(_CHUNK_BYTES):
                 parser.feed(chunk)
-                for rows in tree.findall("*/{*}sheetData"):
-                    yield from rows[:-1]
-                    del rows[:-1]
+                for children in tree.findall(parent):
+                    yield from children[:-1]
+                    del children[:-1]
         parser.close()
-        yield from tree.findall("*/{*}sheetData/*")
+        yield from tree.findall(f"{parent}/*")
 
     def _rows(self, part: str) -> Rows:
         cell_tag, columns, number = f"{self.namespace}c", _ColumnIndexes(), 0
-        for row in self._row_elements(part):
+        for row in self._children(part, "*/{*}sheetData"):
             number, column, found = int(row.get("r", number + 1)), -1, {}
             for cell in row.findall(cell_tag):
                 address = cell.get("r")
@@ -116,7 +134,7 @@ class _Workbook:
             return _value_text(datetime.fromisoformat(stored.removesuffix("Z")))
         if cell.get("s", "0") in self.date_styles and (time := self._time(float(stored))):
             return _value_text(time)
-        return str(int(stored)) if stored.isdigit() else _value_text(float(stored))
+        return _Number(int(stored)) if stored.isdigit() else _value_text(float(stored))
 
     def _time(self, serial: float) -> datetime | None:
         """The time that a day count stands for; ``None`` if it lies outside the calendar."""
@@ -150,10 +168,12 @@ def _read_binary_sheets(content: bytes) -> Iterator[tuple[str, Rows]]:
 
 def _value_text(value: object) -> str:
     if isinstance(value, datetime):
-        return value.isoformat(" ", "seconds")
+        return _Time(value.isoformat(" ", "seconds"))
     if isinstance(value, float):
-        return format(Decimal(repr(value + 0.0)).normalize(), "f")
-    return str(value).upper() if isinstance(value, bool) else str(value)
+        return _Number(format(Decimal(repr(value + 0.0)).normalize(), "f"))
+    if isinstance(value, bool):
+        return _Truth(str(value).upper())
+    return _Number(value) if isinstance(value, int) else str(value)
 
 
 def _joined_text(item: Element) -> str:

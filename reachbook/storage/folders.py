@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import datetime
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachbook.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Where a rerun keeps the output that it has made obsolete. Jobs never delete what they find.
+SUPERSEDED = "_superseded"
 
 _made_in_step: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
@@ -110,16 +115,46 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as written. An existing one is never overwritten."""
+def private_folder(spark: SparkSession, output: str | None) -> str:
+    """The default place for real values: beside a shareable output folder, never inside it."""
+    return f"{qualify(spark, output)}-private" if output else scratch_folder(spark, "private")
+
+
+def new_attic() -> str:
+    """A new, relative folder for what one run supersedes."""
+    return f"{SUPERSEDED}/{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_new(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table and return it as written.
+
+    What an earlier run left at ``path``, finished or not, is kept in ``_superseded`` beside it.
+
+    Raises:
+        ValueError: if the rows are themselves read from ``path``.
+    """
+    spark = rows.sparkSession
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        inside = f"{location.toUri().getPath()}/"
+        if any(f"{unquote(urlparse(file).path)}/".startswith(inside) for file in rows.inputFiles()):
+            raise ValueError(f"{path} is an input, so it cannot be the output")
+        parent, name = posixpath.split(location.toString())
+        _, kept = _resolve(spark, f"{parent}/{new_attic()}/{name}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+            raise OSError(f"Cannot set aside the earlier {path}")
+    return _write_new(rows, path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them as a table without lineage.
 
     The result survives the loss of executors. Being Parquet, it also lets later steps read only
     the columns they need, and tells the optimiser its true size.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    return _write_new(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")

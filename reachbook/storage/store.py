@@ -42,12 +42,14 @@ class Table:
             rows here with that key by those of the same load, even if there are none.
         partition_by: columns that readers filter on. In a keyed table they must follow from
             the key.
+        private: whether it holds real values, and so must not lie where the others are shared.
     """
 
     schema: str
     key: tuple[str, ...] = ()
     parent: str | None = None
     partition_by: tuple[str, ...] = ()
+    private: bool = False
 
     @property
     def append_only(self) -> bool:
@@ -56,12 +58,21 @@ class Table:
 
 
 class Store:
-    """The tables that one job keeps under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]) -> None:
+    """The tables that one job keeps under ``path``; those that are private, under ``private``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: Mapping[str, Table],
+        private: str | None = None,
+    ) -> None:
+        if not private and any(table.private for table in tables.values()):
+            raise ValueError("A store with private tables needs a private path")
         self.spark = spark
         self.path = path.rstrip("/")
         self.tables = tables
+        self.private = private
 
     def last_load(self) -> int:
         """The number of the newest finished load; -1 if there is none."""
@@ -133,15 +144,18 @@ class Store:
         snapshots, loads = self._markers()
         return (snapshots if self.tables[name].append_only else snapshots[-1:]) + loads
 
+    def _root(self, name: str) -> str:
+        return f"{self.private if self.tables[name].private else self.path}/{name}"
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromDDL(f"{self.tables[name].schema}, {LOAD} bigint")
 
     def _write(self, name: str, rows: DataFrame, commit: str) -> None:
         writer = rows.to(self._schema(name)).write.partitionBy(*self.tables[name].partition_by)
-        writer.parquet(f"{self.path}/{name}/commit={commit}")
+        writer.parquet(f"{self._root(name)}/commit={commit}")
 
     def _scan(self, name: str, commits: list[str]) -> DataFrame:
-        schema, root = self._schema(name), f"{self.path}/{name}"
+        schema, root = self._schema(name), self._root(name)
         if not commits:
             return self.spark.range(0).select().to(schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", root)

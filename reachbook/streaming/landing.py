@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachbook.functions.paths import safe_name
-from reachbook.plans.daily_reports import OUTCOME, default_header, publish_drops, report_tables
+from reachbook.operators.sieve import sift
+from reachbook.plans.daily_reports import OUTCOME, ReportFolder, publish_drops, report_tables
 from reachbook.plans.uploads import (
     STANDARD_READING,
     ReadOptions,
@@ -32,10 +32,18 @@ class LandingReports(StreamJob):
     and then replaces the file ``CURRENT`` there. That says ``published <revision>``, or ``waiting``
     or ``rejected``, which withdraws any earlier reports. Readers who follow it always get a
     drop's reports from the same uploads, and what was once sent out stays on record.
+
+    Uploads are chosen from the small table ``files``. Their bytes lie apart, by ``delivery``.
     """
 
     TABLES = {
-        "files": Table(TABLES["landing_files"]),
+        "files": Table(
+            "file_id bigint, drop_id bigint, slot string, file_path string, "
+            "modified_at timestamp_ntz, delivery bigint"
+        ),
+        "contents": Table(
+            f"{TABLES['landing_files']}, delivery bigint", partition_by=("delivery",)
+        ),
         "drops": Table(f"{OUTCOME}, files bigint", key=DROP),
         **report_tables(),
     }
@@ -55,18 +63,27 @@ class LandingReports(StreamJob):
         self.reading = reading
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("content", F.when(is_candidate(), F.col("content")))
+        return stream.withColumn("content", F.when(is_candidate(self.reading), F.col("content")))
+
+    def earlier_contents(self, wanted: DataFrame) -> DataFrame:
+        """The stored files with the ``wanted`` ids. Only their deliveries' folders are read."""
+        stored = touched_by(self.store.read("contents"), wanted, "delivery")
+        return sift(stored, wanted, "file_id")
 
     def apply(self, rows: DataFrame, write: Write) -> None:
-        arrivals = write("files", rows)
-        files = arrivals.union(touched_by(self.store.read("files"), arrivals, "drop_id"))
+        delivery = self.store.last_load() + 1
+        arrivals = write("contents", rows.withColumn("delivery", F.lit(delivery)))
+        listed = write("files", arrivals)
+        files = listed.union(touched_by(self.store.read("files"), listed, "drop_id"))
+        chosen = latest_uploads(files, self.reading)
+        chosen = chosen.join(files.select("file_id", "delivery"), "file_id", "left")
+        chosen = materialize(chosen, "chosen")
+        contents = arrivals.union(self.earlier_contents(chosen.where(f"delivery < {delivery}")))
+        uploads = read_drops(decode_uploads(contents, chosen), self.layouts, self.reading)
         published = f"{self.store.path}/published"
-        revision = f"{self.store.last_load() + 1:06d}-{uuid.uuid4().hex[:8]}"
-        header = default_header() if self.header is None else self.header
-        stem = F.concat_ws("/", "drop_id", F.lit(revision), safe_name(F.lit(header)))
-        chosen = materialize(latest_uploads(files), "chosen")
-        uploads = read_drops(decode_uploads(files, chosen), self.layouts, self.reading)
-        outcomes = publish_drops(uploads, chosen, write, published, stem)
+        revision = f"{delivery:06d}-{uuid.uuid4().hex[:8]}"
+        folder = ReportFolder(published, self.header, revision=revision)
+        outcomes = publish_drops(uploads, chosen, write, folder)
         counts = files.groupBy("drop_id").agg(F.count("*").alias("files"))
         drops = write("drops", outcomes.join(counts, "drop_id"))
         pointers = drops.withColumn("path", F.expr("drop_id || '/CURRENT'"))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 
@@ -31,6 +32,12 @@ class Drop:
     queue: list[tuple] = field(default_factory=list)
     fatal: set[tuple] = field(default_factory=set)
     suspicious: set[tuple] = field(default_factory=set)
+    faults: list[tuple] = field(default_factory=list)
+
+    def reject(self, slot: str, finding: str, subject: str, *place) -> None:
+        """Note a fatal finding, with as much of its file, sheet, row and texts as applies."""
+        self.fatal.add((slot, finding, subject))
+        self.faults.append((self.drop_id, slot, finding, *place, *[None] * (6 - len(place))))
 
     def findings(self) -> list[tuple]:
         if self.fatal:
@@ -82,28 +89,29 @@ def _open(drop: Drop, slot: str) -> tuple[int | None, list]:
     offered = [file for file in drop.files if file["slot"] == slot]
     offered = [file for file in offered if slot == "queue" or is_workbook_name(file["file_path"])]
     if not offered:
-        drop.fatal.add((slot, "missing_file", ""))
+        drop.reject(slot, "missing_file", "")
         return None, []
     latest = max(offered, key=lambda file: (file["modified_at"], file["file_id"]))
     sheets = read_workbook(latest["content"])
     if sheets is None:
-        drop.fatal.add((slot, "unreadable", ""))
+        drop.reject(slot, "unreadable", "", latest["file_id"])
     return latest["file_id"], sheets or []
 
 
-def _read_calls(drop: Drop, header_row: int | None) -> None:
-    file_id, sheets = _open(drop, "calls")
+def _read_calls(drop: Drop, file_id: int, sheets: list, header_row: int | None = None) -> None:
     if not sheets:
         return
-    rows = sheets[0][1]
+    rows, sheet = sheets[0][1], (file_id, 0, sheets[0][0])
     filled = {index: {i for i, text in enumerate(row) if text} for index, row in rows.items()}
     complete = [index for index in rows if filled[index] == set().union(*filled.values())]
     header_idx = min(complete, default=None) if header_row is None else header_row
     if header_idx not in rows:
-        drop.fatal.add(("calls", "no_header", ""))
+        drop.reject("calls", "no_header", "", *sheet)
         return
     missing = set(CALL_HEADER) - set(rows[header_idx]) - {"Call Time"}
-    drop.fatal |= {("calls", "missing_column", name) for name in missing}
+    for name in missing:
+        found = list(filter(None, rows[header_idx]))
+        drop.reject("calls", "missing_column", name, *sheet, header_idx, name, found)
     with_time = {shape: pattern for shape, pattern in DATE_FORMATS.items() if "%H" in pattern}
     for index, row in rows.items():
         if index > header_idx and not missing:
@@ -112,18 +120,19 @@ def _read_calls(drop: Drop, header_row: int | None) -> None:
             drop.calls.append((drop.drop_id, file_id, index, account, when, *rest))
 
 
-def _read_queue(drop: Drop, layouts: dict[str, list[str]]) -> None:
-    file_id, sheets = _open(drop, "queue")
+def _read_queue(drop: Drop, file_id: int, sheets: list, layouts: dict[str, list[str]]) -> None:
     for sheet_idx, (name, rows) in enumerate(sheets):
         required, header = layouts.get(name, QUEUE_HEADER[:3]), rows.pop(0, [])
-        if not set(required) <= set(header):
-            drop.fatal.add(("queue", "missing_column", name))
+        sheet, found = (file_id, sheet_idx, name), list(filter(None, header))
+        if missing := set(required) - set(header):
+            for wanted in missing:
+                drop.reject("queue", "missing_column", name, *sheet, 0, wanted, found)
             continue
         before = len(drop.queue)
         for index, row in rows.items():
             account, days, day, owner = _fields(header, row, [*required, "Associate"])
             if day and not plain_date(day):
-                drop.fatal.add(("queue", "bad_date", name))
+                drop.reject("queue", "bad_date", name, *sheet, index, required[2], [day])
             whole = re.fullmatch("-?[0-9]+", days or "") and -(2**31) <= int(days) < 2**31
             if account:
                 fields = name, account, int(days) if whole else None, plain_date(day), owner
@@ -136,16 +145,44 @@ def _read_queue(drop: Drop, layouts: dict[str, list[str]]) -> None:
         drop.queue.clear()
 
 
+def _layouts(data_dir: str) -> dict[str, list[str]]:
+    known = pq.read_table(f"{data_dir}/bucket_layouts.parquet").to_pylist()
+    return {layout["sheet_name"]: list(layout.values())[1:] for layout in known}
+
+
+def plain_rescue(rejected: Drop, data_dir: str) -> tuple[str, int | None, int | None, Drop]:
+    """A rejected drop's outcome, its call and queue file, and what they hold."""
+    usable = [
+        it
+        for it in rejected.files
+        if is_workbook_name(it["file_path"]) or read_workbook(it["content"])
+    ]
+    latest = {it["slot"]: it for it in sorted(usable, key=itemgetter("modified_at", "file_id"))}
+    pair = [latest.get("calls"), latest.get("queue")]
+    if not all(file and read_workbook(file["content"]) for file in pair):
+        return "rejected", None, None, rejected
+    for outcome, (calls, queue) in [("recovered", pair), ("swapped", pair[::-1])]:
+        drop, (name, rows) = Drop(rejected.drop_id, []), read_workbook(calls["content"])[0]
+        ends = [n + 1 for row in rows.values() for n, text in enumerate(row) if text in CALL_HEADER]
+        cut = {index: row[: max(ends, default=0)] for index, row in rows.items()}
+        _read_calls(
+            drop, calls["file_id"], [(name, {n: row for n, row in cut.items() if any(row)})]
+        )
+        _read_queue(drop, queue["file_id"], read_workbook(queue["content"]), _layouts(data_dir))
+        if not drop.fatal:
+            return outcome, calls["file_id"], queue["file_id"], drop
+    return "rejected", None, None, rejected
+
+
 def plain_drops(data_dir: str, header_row: int | None = None) -> list[Drop]:
     """Every drop of a data folder, read and checked."""
     files = pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist()
-    known = pq.read_table(f"{data_dir}/bucket_layouts.parquet").to_pylist()
-    layouts = {layout["sheet_name"]: list(layout.values())[1:] for layout in known}
+    layouts = _layouts(data_dir)
     drops = [
         Drop(drop_id, [file for file in files if file["drop_id"] == drop_id])
         for drop_id in {file["drop_id"] for file in files}
     ]
     for drop in drops:
-        _read_calls(drop, header_row)
-        _read_queue(drop, layouts)
+        _read_calls(drop, *_open(drop, "calls"), header_row)
+        _read_queue(drop, *_open(drop, "queue"), layouts)
     return drops

@@ -32,7 +32,7 @@ def paths(spark, tmp_path):
 
 def test_reports_and_loading_them_back(spark, paths, tmp_path):
     assert main(["reports", *paths, "--header", "12"]) == 0
-    folder = tmp_path / "out/0"
+    folder = tmp_path / "out"
     assert (folder / "12_Agent_Summary.csv").read_text().splitlines() == [
         "Bucket,Agent,Date,Unique_RPC,Unique_PTP,Outbound_RPC,Outbound_PTP,Inbound_RPC,Inbound_PTP",
         "GC-P30,GC-Bo,2024-02-01,1,1,1,1,0,0",
@@ -69,6 +69,22 @@ def test_reading_options(paths, tmp_path, caplog):
     assert "bad_date" in caplog.text and "no_header" in caplog.text
 
 
+def test_a_misnamed_call_log_with_stray_cells_can_be_forced_or_recovered(paths, tmp_path, capsys):
+    sheet = [[None] * 6 + ["page 1"], CALL_HEADER, ["3", None, "GC-Bo", "THC", "PP"]]
+    (tmp_path / "calls.bak").write_bytes(build_workbook({"Calls": sheet}))
+    paths[0] = f"--calls={tmp_path / 'calls.bak'}"
+    assert main(["reports", *paths, "--header=", "--call-format=excel", "--last-column=4"]) == 0
+    exchanged = [paths[1].replace("--queue", "--calls"), paths[0].replace("--calls", "--queue")]
+    assert main(["recover", *exchanged, paths[2], "--header=at 9:30"]) == 0
+    assert len(list(tmp_path.glob("out/*.csv"))) == 6
+
+    folder = str(tmp_path / "out")
+    assert main(["compare", "--old", folder, "", "--new", folder, "at 9:30"]) == 0
+    assert "Summary" not in capsys.readouterr().out
+    assert main(["compare", "--old", folder, "never", "--new", folder, "", "--rows=999"]) == 0
+    assert capsys.readouterr().out.count("added") == 3 * 29 + 2 * 6
+
+
 def test_scrub(paths, tmp_path):
     assert main(["scrub", *paths]) == 0
     ((_, rows),) = read_workbook((tmp_path / "out/0/calls-0.xlsx").read_bytes())

@@ -2,8 +2,7 @@
 
 import csv
 import zipfile
-from datetime import datetime
-from pathlib import Path
+from datetime import date, datetime
 from xml.dom import minidom
 
 import pytest
@@ -65,17 +64,28 @@ def test_a_stopped_backfill_resumes_and_its_files_agree_with_the_manifest(
     manifest = backfill.reports_backfill(*tables, str(tmp_path), group_size=12)
 
     assert len(groups) == 3 and groups[2] == groups[1]
-    assert_matches_sql(manifest, sql_definitions()["reports_backfill"], awkward_dir)
+    assert_matches_sql(manifest.drop("path"), sql_definitions()["reports_backfill"], awkward_dir)
     assert len(list(tmp_path.rglob("*.csv"))) == manifest.where("written").count()
     for entry in manifest.where("written").collect():
-        (path,) = tmp_path.glob(f"{entry.batch_id}/*_{entry.report}.csv")
-        assert path.name == entry.file_name or entry.file_name[:2] in ("..", "xx")
+        path = tmp_path / entry.path
+        assert path.parent == tmp_path / str(entry.batch_id)
         lines = read_csv(path)
         keys = [list(map(line.get, ("Bucket", "Associate", "Agent", "Date"))) for line in lines]
         assert keys == sorted(keys) and len(lines) == entry.row_count
         assert sum(int(n["Outbound_RPC"]) + int(n["Inbound_RPC"]) for n in lines) == entry.contacts
 
 
+def test_backfill_keeps_every_header_that_a_file_name_can_hold(frame, tmp_path):
+    headers, day = ["run 09:30", "x" * 237, "back\\slash", "", "_", "é [1]*"], date(2024, 2, 1)
+    queue = frame("queue_entries", [(n, n, "b", "1", 0, day, None) for n in range(len(headers))])
+    batches = [(n, day, datetime(2024, 2, 1), header) for n, header in enumerate(headers)]
+    tables = queue, frame("call_log", []), frame("export_batches", batches)
+    manifest = backfill.reports_backfill(*tables, str(tmp_path)).where("written")
+    files = [(int(path.parent.name), path.name) for path in tmp_path.glob("[0-9]/*")]
+    assert_rows(manifest.select("batch_id", "file_name"), files)
+    assert_rows(files, [(n, f"{header}_RPC_Summary.csv") for n, header in enumerate(headers)])
+
+
 def test_backfill_refuses_a_missing_column_before_writing(spark, awkward_dir, tmp_path):
     queue, calls, batches = read_tables(spark, awkward_dir, *INPUTS)
     with pytest.raises(ValueError, match="agent"):
@@ -100,6 +110,8 @@ def test_export_fills_each_workbook_and_a_rerun_replaces_them(spark, frame, tmp_
     assert rows_of(last, "row_idx", "acct_id") == [(1, "000"), (2, None)]
 
     export_calls(frame("call_log", calls[:1]), str(tmp_path), rows_per_file=4)
+    assert [path.name for path in (tmp_path / "5").iterdir()] == ["calls-0.xlsx"]
+    assert len(list(tmp_path.glob("_superseded/*/5/calls-1.xlsx"))) == 1
     expected = [(5, 0, 1, "000", when, "=A1", None, "PP")]
     assert rows_of(read_exported_calls(spark, str(tmp_path))) == expected
 
@@ -118,17 +130,27 @@ def test_archived_reports_load_back_unchanged(spark, awkward_dir, tmp_path):
     assert_rows(loaded, report)
 
 
-def test_a_long_report_becomes_a_folder_of_ordered_parts(spark, awkward_dir, tmp_path):
+def test_reports_in_parts_are_always_folders_of_ordered_parts(spark, awkward_dir, tmp_path):
     report, archive = run_queue_summary(spark, awkward_dir), tmp_path / "archive"
-    archive_owner_reports(report, str(archive), lines_per_file=25)
-    assert {path.is_dir() for path in archive.glob("*.csv")} == {True, False}
-    for folder in filter(Path.is_dir, archive.glob("*.csv")):
+    archive_owner_reports(report, str(archive), lines_per_part=25)
+    for folder in archive.glob("*.csv"):
         parts = [read_csv(part) for part in sorted(folder.iterdir())]
         keys = [list(line.values())[:3] for part in parts for line in part]
-        assert len(parts[0]) == 25 and keys == sorted(keys)
+        assert all(len(part) == 25 for part in parts[:-1]) and keys == sorted(keys)
     assert_rows(load_report_archive(spark, str(archive), str(tmp_path / "quarantine")), report)
 
 
+def test_a_rewritten_report_replaces_the_old_one_whatever_its_size_and_layout(
+    spark, frame, tmp_path
+):
+    schema = ", ".join(["batch_id bigint", *map(" ".join, COLUMN_TYPES.items())])
+    for lines, lines_per_part in [(6, 2), (3, 2), (1, None), (6, 2)]:
+        rows = [(7, "b", f"{n} of {lines}", date(2024, 2, 1), *[1] * 29) for n in range(lines)]
+        archive_owner_reports(frame(schema, rows), str(tmp_path / "in"), lines_per_part)
+        loaded = load_report_archive(spark, str(tmp_path / "in"), str(tmp_path / "quarantine"))
+        assert_rows(loaded, frame(schema, rows))
+
+
 def test_archive_lines_that_dont_fit_are_quarantined(spark, tmp_path):
     # These reports, and the damage to them, are made up for the test.
     header = ",".join(COLUMN_TYPES)

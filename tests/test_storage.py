@@ -6,7 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from reachbook.concurrency import together
-from reachbook.storage.folders import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_step
+from reachbook.storage.folders import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_step,
+    write_table,
+)
 from reachbook.storage.store import Store, Table, touched_by
 from tests.compare import assert_rows, rows_of
 
@@ -94,6 +100,16 @@ def test_a_step_removes_its_own_scratch_folders_and_no_others(spark):
     assert outside.is_dir() and not any(folder.exists() for folder in inside)
 
 
+def test_a_rewritten_table_is_kept_and_an_input_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "a table")
+    write_table(spark.range(3), path)
+    written = write_table(spark.range(1), path)
+    (kept,) = tmp_path.glob("_superseded/*/a table")
+    assert (written.count(), spark.read.parquet(str(kept)).count()) == (1, 3)
+    with pytest.raises(ValueError, match="is an input"):
+        write_table(written, path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -188,9 +188,9 @@ def test_queue_load_reports_odd_names_fallback_dates_and_missing_columns(
     store = ingest_queue_workbooks(uploads, known_layouts(spark), str(tmp_path))
     assert rows_of(store.read("rows"), "acct_num") == [("001",), ("002",)]
     assert rows_of(store.read("findings"), "drop_id", "finding", "subject", "detail") == [
-        (1, "fallback_date", "Mid In", "first in row 3"),
+        (1, "fallback_date", "Mid In", "first in row 3: Feb 1, 2024"),
         (1, "odd_extension", "", None),
-        (2, "missing_column", "60 Day", "Current Date"),
+        (2, "missing_column", "60 Day", 'Current Date; found ["Acct Number","Days Delinquent"]'),
     ]
     assert "odd_extension" in caplog.text and "queue.bak" in caplog.text
 

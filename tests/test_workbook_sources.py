@@ -108,8 +108,6 @@ def test_a_damaged_file_gives_no_rows_and_stops_no_other(frame):
     files = frame("file_id long, content binary", contents).selectExpr("*", "'a.xls' AS file_path")
     assert rows_of(workbooks.scan_all_sheets(files)) == [(0, 0, "s", 0, ["kept"])]
     assert rows_of(workbooks.unreadable_files(files), "file_id") == [(n,) for n, _ in contents[1:]]
-    legacy = workbooks.scan_legacy_workbooks(files).selectExpr("file_id", "problem IS NULL")
-    assert_rows(legacy, [(file_id, file_id == 0) for file_id, _ in contents])
 
 
 def test_scans_agree_with_a_plain_reader(spark, data_dir):
@@ -139,7 +137,9 @@ def test_a_misnamed_file_needs_the_format_option(frame):
 
 
 def test_tasks_log_each_files_warning(caplog):
-    batch = pa.record_batch({"file_id": [1, 2], "warning": [None, "a.bak"], "content": [b"", b""]})
+    batch = pa.record_batch(
+        {"warning": [None, "a.bak"], "uri": [None, None], "content": [b"", b""]}
+    )
     assert len(list(workbooks.decode_batches(iter([batch])))) == 2
     assert caplog.messages == ["a.bak"]
 
@@ -157,6 +157,17 @@ def test_workbooks_are_read_from_folders(spark, tmp_path):
     assert rows_of(files.where("branch = 'north'"), "drop_id") == [tuple(drops.values())] * 2
 
 
+def test_no_file_of_a_folder_is_passed_over(spark, tmp_path):
+    for name in ("old.xlsx", "_new.xlsx", ".at 09:30.xlsx"):
+        (tmp_path / name).write_bytes(build_workbook({"s": [[name]]}))
+    (tmp_path / "empty.xlsx").touch()
+    files = read_files(spark, str(tmp_path))
+    cells = workbooks.scan_all_sheets(files).selectExpr("cells[0]")
+    assert_rows(cells, [("old.xlsx",), ("_new.xlsx",), (".at 09:30.xlsx",)])
+    ((path,),) = rows_of(workbooks.unreadable_files(files), "file_path")
+    assert path.endswith(f"{tmp_path}/empty.xlsx")
+
+
 def test_uploads_are_read_from_a_table(spark, awkward, awkward_dir):
     table = f"{awkward_dir}/landing_files.parquet"
     in_a_slot = [row for row in awkward["landing_files"] if row[3]]
