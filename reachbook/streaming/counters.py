@@ -90,8 +90,8 @@ class LiveBucketSummary(StreamJob):
     """The bucket report's headline measures, as calls stream in against queues at rest.
 
     Calls are kept as counts per batch and account. A micro-batch recomputes from them the batches
-    that it has calls for, which keeps distinct accounts exact. The first one after each start also
-    adds the queue's batches that the report lacks, so that uncalled groups show zeros.
+    that it has calls for, which keeps distinct accounts exact. Reading adds the queue's batches
+    that no micro-batch has covered, so that they show even before the first call has come.
     """
 
     TABLES = {
@@ -107,31 +107,30 @@ class LiveBucketSummary(StreamJob):
     def __init__(self, spark: SparkSession, path: str, queue: DataFrame, **options: int) -> None:
         super().__init__(spark, path, **options)
         self.queue = queue
-        self._covers_queue = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self._covers_queue = False
         return stream.select("batch_id", "acct_id", "is_promise")
 
     def apply(self, rows: DataFrame, write: Write) -> None:
         arrivals = write("called", called_accounts(rows))
-        due = arrivals.select("batch_id")
-        if not self._covers_queue:
-            queued = self.queue.select("batch_id").distinct()
-            due = due.union(queued.subtract(self.store.read("report").select("batch_id")))
-        due = materialize(due.distinct(), "due")
+        write("report", self._summary(arrivals, arrivals.union(self.store.read("called"))))
+
+    def read(self) -> DataFrame:
+        report = self.store.read("report")
+        uncovered = self.queue.select("batch_id").distinct().subtract(report.select("batch_id"))
+        rest = self._summary(uncovered, self.store.read("called"))
+        return report.union(rest.select(*report.columns))
+
+    def _summary(self, batches: DataFrame, counts: DataFrame) -> DataFrame:
+        due = materialize(batches.select("batch_id").distinct(), "due")
         called = (
-            arrivals.union(touched_by(self.store.read("called"), due, "batch_id"))
+            touched_by(counts, due, "batch_id")
             .groupBy(*BATCH_ACCOUNT)
             .agg(F.sum("calls").alias("calls"), F.sum("promises").alias("promises"))
         )
         keys = ["batch_id", "bucket", "queue_date"]
         accounts = account_contacts(touched_by(self.queue, due, "batch_id"), called, keys)
-        write("report", reach_totals(accounts, keys))
-        self._covers_queue = True
-
-    def read(self) -> DataFrame:
-        return self.store.read("report")
+        return reach_totals(accounts, keys)
 
 
 def run_stream_hourly_team_counts(

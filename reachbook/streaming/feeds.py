@@ -13,10 +13,11 @@ from reachbook.operators.pseudonyms import (
     identifiers,
     new_aliases,
 )
+from reachbook.operators.sieve import sift
 from reachbook.operators.skew import pair_join
 from reachbook.schemas import BATCH_ACCOUNT, CALL_FIELDS, TABLES
 from reachbook.sources.tables import read_table, stream_table
-from reachbook.storage.folders import scratch_folder
+from reachbook.storage.folders import materialize, private_folder, scratch_folder
 from reachbook.storage.store import Table, Write, touched_by
 from reachbook.streaming.job import StreamJob
 
@@ -57,28 +58,42 @@ class DistinctCalls(StreamJob):
         return self.store.read("feed").drop("call_month")
 
 
+def _highest_numbers(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("kind").agg(F.max("alias_no").alias("alias_no"))
+
+
 class PseudonymizedCalls(StreamJob):
     """Calls scrubbed through a registry, with lasting labels for the values that it lacks.
 
-    New labels are kept in table ``labels``, which holds real values and must not be shared. They
-    are committed together with the ``scrubbed`` calls that use them, and so survive any restart.
+    New labels are kept in table ``labels``. It holds real values, so it lies under ``private``, and
+    ``path`` can be shared. Labels are committed together with the ``scrubbed`` calls that use them,
+    and so survive any restart. A micro-batch shuffles only the entries for its own values.
     """
 
     TABLES = {
-        "labels": Table(TABLES["alias_registry"]),
+        "labels": Table(TABLES["alias_registry"], private=True),
         "scrubbed": Table(f"{TABLES['call_log']}, new_account boolean, new_agent boolean"),
     }
 
-    def __init__(self, spark: SparkSession, path: str, registry: DataFrame, **options: int) -> None:
-        super().__init__(spark, path, **options)
-        self.registry = registry.withColumn("alias_no", F.expr("greatest(alias_no, -1)")).distinct()
+    def __init__(
+        self, spark: SparkSession, path: str, private: str, registry: DataFrame, **options: int
+    ) -> None:
+        super().__init__(spark, path, private=private, **options)
+        self.registry = registry.withColumn("alias_no", F.expr("greatest(alias_no, -1)"))
+        self.highest = materialize(_highest_numbers(self.registry), "highest")
+
+    def entries_for(self, in_use: DataFrame) -> DataFrame:
+        """The identifiers' entries so far, and few others, each marked if it ``is_new``."""
+        given = self.registry.withColumn("is_new", F.lit(False))
+        own = self.store.read("labels").withColumn("is_new", F.lit(True))
+        return sift(given.unionByName(own), in_use, "kind", "real_value").distinct()
 
     def apply(self, rows: DataFrame, write: Write) -> None:
-        earlier = self.store.read("labels")
-        known = self.registry.unionByName(earlier)
-        unseen = new_aliases(identifiers(rows, CALL_IDENTIFIERS), known)
-        own = earlier.unionByName(write("labels", unseen)).withColumn("is_new", F.lit(True))
-        dictionary = self.registry.withColumn("is_new", F.lit(False)).unionByName(own)
+        in_use = identifiers(rows, CALL_IDENTIFIERS)
+        known = materialize(self.entries_for(in_use), "entries")
+        taken = self.highest.union(_highest_numbers(self.store.read("labels")))
+        unseen = new_aliases(in_use, known.unionByName(taken, allowMissingColumns=True))
+        dictionary = known.unionByName(write("labels", unseen).withColumn("is_new", F.lit(True)))
         marked = dictionary.withColumn("pseudonym", F.struct("pseudonym", "is_new"))
         scrubbed = apply_dictionary(rows, marked, CALL_IDENTIFIERS).selectExpr(
             "* EXCEPT (acct_id, agent)",
@@ -150,11 +165,12 @@ def run_stream_distinct_calls(
 
 
 def run_stream_pseudonymize(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, private: str | None = None
 ) -> DataFrame:
     """Catch the feed of scrubbed calls up with the call log, and return it."""
     registry = read_table(spark, data_dir, "alias_registry")
-    job = PseudonymizedCalls(spark, output or scratch_folder(spark, "pseudonyms"), registry)
+    paths = output or scratch_folder(spark, "pseudonyms"), private or private_folder(spark, output)
+    job = PseudonymizedCalls(spark, *paths, registry)
     return job.catch_up(stream_table(spark, data_dir, "call_log"))
 
 

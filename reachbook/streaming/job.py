@@ -23,8 +23,10 @@ class StreamJob(ABC):
     TABLES: Mapping[str, Table]
     OUTPUT_MODE = "append"
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 100) -> None:
-        self.store = Store(spark, path, self.TABLES)
+    def __init__(
+        self, spark: SparkSession, path: str, compact_every: int = 100, private: str | None = None
+    ) -> None:
+        self.store = Store(spark, path, self.TABLES, private)
         self.compact_every = compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:

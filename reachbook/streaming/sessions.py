@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachbook.functions.dates import floor_time
+from reachbook.functions.dates import floor_time, month_start
 from reachbook.operators.calls import stream_calls
-from reachbook.storage.folders import scratch_folder
-from reachbook.storage.store import Table, Write
+from reachbook.storage.folders import materialize, scratch_folder
+from reachbook.storage.store import Table, Write, touched_by
 from reachbook.streaming.job import StreamJob
 
 GAP_MINUTES = 30
@@ -21,14 +21,16 @@ class AgentSessions(StreamJob):
     while open, and a call of any age can extend one or join two.
 
     Calls within one half hour of the clock always share a session, so they are first reduced to
-    one span. However busy a login is, it has at most 48 spans a day to merge.
+    one span. However busy a login is, it has at most 48 spans a day to merge. Sessions are stored
+    cut at midnight and joined up on reading, so a micro-batch needs only the days it has calls on.
     """
 
     TABLES = {
         "sessions": Table(
             "agent string, session_start timestamp_ntz, session_end timestamp_ntz, calls bigint, "
-            "promises bigint, absorbed boolean",
-            key=("agent", "session_start"),
+            "promises bigint, absorbed boolean, day date, month date",
+            key=("agent", "day", "session_start"),
+            partition_by=("month",),
         )
     }
 
@@ -45,33 +47,45 @@ class AgentSessions(StreamJob):
                 F.count("*").alias("calls"),
                 F.count_if("is_promise").alias("promises"),
             )
-            .selectExpr("* EXCEPT (slot)", "true AS is_new")
+            .selectExpr("* EXCEPT (slot)", "true AS is_new", "date(session_start) AS day")
+            .withColumn("month", month_start(F.col("day")))
         )
-        stored = self.read().join(rows.select("agent").distinct(), "agent", "left_semi")
+        spans = materialize(spans, "spans")
+        stored = self.stored_near(spans)
         # Each span counts towards its session. A stored one that no longer opens it also yields
         # a row under its old start, which marks it as absorbed.
         old_start = F.expr("if(is_new, chain_start, session_start)")
         starts = F.array_distinct(F.array("chain_start", old_start))
         changed = (
-            _chain(spans.unionByName(stored.withColumn("is_new", F.lit(False))))
+            _chain(spans.unionByName(stored.withColumn("is_new", F.lit(False))), "agent", "day")
             .withColumn("session_start", F.explode(starts))
-            .groupBy("agent", "session_start", F.expr("session_start != chain_start AS absorbed"))
-            .agg(
-                F.max("session_end").alias("session_end"),
-                F.sum("calls").alias("calls"),
-                F.sum("promises").alias("promises"),
-                F.bool_or("is_new").alias("is_new"),
-            )
+            .withColumn("absorbed", F.col("session_start") != F.col("chain_start"))
+            .groupBy("agent", "day", "month", "session_start", "absorbed")
+            .agg(*_totals(), F.bool_or("is_new").alias("is_new"))
         )
         write("sessions", changed.where("is_new OR absorbed"))
 
+    def stored_near(self, spans: DataFrame) -> DataFrame:
+        """The stored pieces of sessions that have the agent and the day of one of the spans."""
+        pieces = touched_by(touched_by(self._pieces(), spans, "month"), spans, "day")
+        return pieces.join(spans, ["agent", "day"], "left_semi")
+
     def read(self) -> DataFrame:
+        sessions = _chain(self._pieces(), "agent").groupBy("agent", "chain_start").agg(*_totals())
+        return sessions.withColumnRenamed("chain_start", "session_start")
+
+    def _pieces(self) -> DataFrame:
         return self.store.read("sessions").where("NOT absorbed").drop("absorbed")
 
 
-def _chain(spans: DataFrame) -> DataFrame:
+def _totals() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("calls", "promises")]
+    return [F.max("session_end").alias("session_end"), *sums]
+
+
+def _chain(spans: DataFrame, *scope: str) -> DataFrame:
     """Add ``chain_start``: when the session begins that each of these overlapping spans is in."""
-    timeline = Window.partitionBy("agent").orderBy("session_start")
+    timeline = Window.partitionBy(*scope).orderBy("session_start")
     busy_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.expr(f"session_start < busy_until + INTERVAL {GAP_MINUTES} MINUTES")
     opening = F.when(continues, None).otherwise(F.col("session_start"))

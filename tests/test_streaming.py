@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from reachbook.catalog import find_queries, sql_definitions
 from reachbook.operators.calls import classify
 from reachbook.sources.tables import stream_table
 from reachbook.storage import store
+from reachbook.streaming.feeds import PseudonymizedCalls
 from reachbook.streaming.sessions import AgentSessions
 from tests.compare import assert_matches_sql, rows_of
 from tests.streams import deliver
@@ -109,3 +111,37 @@ def test_a_running_stream_follows_new_files_and_compacts(spark, awkward, awkward
     assert job.store.last_load() == 3
     assert any("snapshot" in file for file in job.read().inputFiles())
     assert_matches_sql(job.read(), DEFINITIONS["stream_agent_sessions"], awkward_dir)
+
+
+def test_uncalled_batches_show_zeros_before_any_call_has_come(spark, tmp_path):
+    (tmp_path / "call_log.parquet").mkdir()
+    for batch_id in (1, 2):
+        deliver(
+            tmp_path, "queue_entries", [(batch_id, batch_id, "b", "7", 0, date(2024, 2, 1), "")]
+        )
+        report = QUERIES["stream_bucket_summary"](spark, str(tmp_path), str(tmp_path / "out"))
+        assert rows_of(report, "accounts", "contacts") == [(1, 0)] * batch_id
+
+
+def test_a_micro_batch_reads_only_the_sessions_of_its_own_days(spark, frame, tmp_path, capsys):
+    times = [datetime(2024, 1, 1) + timedelta(minutes=20 * n) for n in range(9000)]
+    deliver(tmp_path, "call_log", [(n, 1, "7", time, "Bo", "", "") for n, time in enumerate(times)])
+    job = AgentSessions(spark, str(tmp_path / "out"))
+    sessions = job.catch_up(classify(stream_table(spark, str(tmp_path), "call_log")))
+    assert rows_of(sessions) == [("Bo", times[0], times[-1], 9000, 0)]
+    span = frame("agent string, day date, month date", [("Bo", date(2024, 2, 9), date(2024, 2, 1))])
+    near = job.stored_near(span)
+    near.explain("formatted")
+    assert rows_of(near, "calls") == [(72,)]
+    assert re.search(r"PartitionFilters: .*month#\d+ = 2024-02-01", capsys.readouterr().out)
+
+
+def test_real_values_lie_outside_the_shared_folder_and_few_are_fetched(spark, frame, tmp_path):
+    deliver(tmp_path, "call_log", [(1, 1, "unlisted", None, None, None, None)])
+    registry = frame("alias_registry", [(str(n), "account", n, f"Acct {n}") for n in range(5000)])
+    job = PseudonymizedCalls(spark, str(tmp_path / "out"), str(tmp_path / "vault"), registry)
+    scrubbed = job.catch_up(stream_table(spark, str(tmp_path), "call_log"))
+    assert rows_of(scrubbed, "acct_id") == [("Acct 5000",)]
+    assert (tmp_path / "vault/labels").is_dir() and not (tmp_path / "out/labels").exists()
+    in_use = frame("kind string, real_value string", [("account", "12"), ("account", "unlisted")])
+    assert rows_of(job.entries_for(in_use), "alias_no", "is_new") == [(12, False), (5000, True)]
