@@ -7,13 +7,24 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Item = TypeVar("Item")
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few blocks at a time, unless the session has a size of its own.
+
+    Spark's default batch is held several times over in each task, outside the heap.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(8 * BLOCK_BYTES)))
+
+
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of each text. Null gives none."""
     for text in texts:

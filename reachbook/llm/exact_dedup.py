@@ -46,7 +46,7 @@ _STATE_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     # All stores of an executor share one budget, and none reserves disk ahead of need.
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STATE}.rocksdb.maxMemoryUsageMB": "128",
     f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 _LOCATOR = ("file", "row")
@@ -104,7 +104,9 @@ class ExactDedup(StreamJob):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start with the state on disk. The query keeps its own copy of the session's settings."""
         spark = stream.sparkSession
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        # A run that only catches up has no use for open stores once it has committed.
+        defaults = _STATE_DEFAULTS | {f"{_STATE}.unloadOnCommit": str(every is None).lower()}
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         with _configured(spark, settings | {f"{_STATE}.providerClass": _ROCKSDB}):
             return super().start(stream, every)
 

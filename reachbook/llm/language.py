@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachbook.llm.batches import BLOCK_BYTES, blocks, offsets_of, utf8_texts
+from reachbook.llm.batches import BLOCK_BYTES, blocks, offsets_of, prefer_small_batches, utf8_texts
 from reachbook.llm.corpus import is_held_out, read_corpus, with_fields
 from reachbook.storage.folders import materialize, scratch_step
 
@@ -119,7 +119,7 @@ def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[list[int], np.nd
             for start in range(0, len(text), BLOCK_BYTES):
                 yield row, padded[start : start + order + BLOCK_BYTES]
 
-    for block in blocks(stretches(), lambda stretch: len(stretch[1]), 2 * BLOCK_BYTES):
+    for block in blocks(stretches(), lambda stretch: len(stretch[1])):
         rows, parts = zip(*block)
         offsets = offsets_of([len(part) for part in parts])
         # Overlapping big-endian words: the one at each byte ends with that byte.
@@ -185,6 +185,7 @@ def fit_language_model(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}")
+    prefer_small_batches(docs.sparkSession)
     with scratch_step(docs.sparkSession):
         contexts = materialize(_count_grams(docs, order), "contexts")
         n_languages = contexts.where("depth = 0").count()
@@ -211,6 +212,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that learned nothing, gets ``und``, 0 and null. All rows and columns are kept, except columns
     that have one of these three names.
     """
+    prefer_small_batches(docs.sparkSession)
     names = np.array([*model.trees, UNDETERMINED], object)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")

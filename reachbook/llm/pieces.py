@@ -30,6 +30,7 @@ from reachbook.llm.batches import (
     cut_bytes,
     joined_bytes,
     offsets_of,
+    prefer_small_batches,
     slices,
     utf8_texts,
 )
@@ -271,6 +272,7 @@ def tokenize_documents(
                 }
                 yield pa.record_batch(columns)
 
+    prefer_small_batches(docs.sparkSession)
     keyed = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
     id_column = keyed.select("doc_id").schema.toDDL()
     schema = f"{id_column}, piece_ids array<int>, n_pieces bigint, lossless boolean"

@@ -49,7 +49,7 @@ def plain_words(texts: pa.Array) -> pa.Array:
 
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Slices of a few megabytes, each with the row at which it starts."""
-    for block in slices(texts, pc.binary_length(texts), 4 * BLOCK_BYTES):
+    for block in slices(texts, pc.binary_length(texts), 8 * BLOCK_BYTES):
         yield block.offset - texts.offset, block
 
 

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachbook.llm.batches import prefer_small_batches
 from reachbook.llm.corpus import is_held_out, lowest_hashes, read_corpus
 from reachbook.llm.label_model import LabelModel, fit_label_model
 from reachbook.llm.logistic import fit_sparse, sigmoid
@@ -93,6 +94,7 @@ def fit_toxicity_model(
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     labels = docs.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
+    prefer_small_batches(spark)
     with scratch_step(spark):
         given = labels.selectExpr("doc_id", "double(double(toxic) > 0) AS target").dropna()
         known = materialize(given.groupBy("doc_id").agg(F.max("target").alias("target")), "labels")
