@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reachbook.catalog import with_prepared_tables
-from reachbook.schemas import TABLES
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
@@ -48,10 +47,9 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 def evaluate_sql(sql: str, data_dir: str) -> pa.Table:
     """Evaluate a statement with DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
