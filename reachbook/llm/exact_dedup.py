@@ -130,8 +130,8 @@ class ExactDedup(StreamJob):
         hit = F.expr("file != first.file OR row != first.row")
         arrivals = materialize(arrivals.withColumn("hit", hit), "looked-up")
         checked = arrivals.join(_false_hits(arrivals.where("hit")), list(_LOCATOR), "left")
-        verdict = {"first_id": F.col("first.doc_id"), "is_copy": F.expr("hit AND variant IS NULL")}
-        write("rows", checked.withColumns(verdict))
+        outcome = {"first_id": F.col("first.doc_id"), "is_copy": F.expr("hit AND variant IS NULL")}
+        write("rows", checked.withColumns(outcome))
 
     def read(self) -> DataFrame:
         """Every row so far, with its group of equal texts.

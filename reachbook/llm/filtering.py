@@ -1,6 +1,6 @@
-"""Apply an operator's verdicts to the documents, shuffling only the texts that are in question.
+"""Apply an operator's decisions to the documents, shuffling only the texts that are in question.
 
-Verdicts name a row by its ``doc_id`` and ``text_hash``, so they also find rows whose id is null or
+Decisions name a row by its ``doc_id`` and ``text_hash``, so they also find rows whose id is null or
 is shared with a different text.
 """
 
@@ -31,12 +31,12 @@ def drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return clear.union(_join_suspects(docs, listed, "left_anti"))
 
 
-def keep_one_per_group(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that a deduplication has ``kept``; of repeats of such a row, only the lowest.
 
-    ``verdicts`` has a row for each row of ``docs``.
+    ``decisions`` has a row for each row of ``docs``.
     """
-    names = verdicts.groupBy("doc_id", "text_hash").agg(
+    names = decisions.groupBy("doc_id", "text_hash").agg(
         F.bool_or("kept").alias("kept"), F.count("*").alias("rows")
     )
     listed = materialize(names.where("NOT kept OR rows > 1"), "surplus")
