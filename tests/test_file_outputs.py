@@ -20,6 +20,7 @@ from reachbook.plans.exports import (
     read_exported_calls,
 )
 from reachbook.sinks.files import write_files
+from reachbook.sinks.workbooks import _pack_workbook
 from reachbook.sources.report_archive import COLUMN_TYPES
 from reachbook.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -93,6 +94,15 @@ def test_backfill_refuses_a_missing_column_before_writing(spark, awkward_dir, tm
     assert not list(tmp_path.iterdir())
 
 
+def test_a_sheet_may_outgrow_a_plain_zip_member(tmp_path, monkeypatch):
+    # A lower limit stands in for the format's 2 GiB.
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10_000)
+    with open(tmp_path / "large.xlsx", "wb") as target:
+        _pack_workbook([b"<row/>" * 1000] * 5, target)
+    with zipfile.ZipFile(tmp_path / "large.xlsx") as archive:
+        assert archive.read("xl/worksheets/sheet1.xml").count(b"<row/>") == 5000
+
+
 def test_export_fills_each_workbook_and_a_rerun_replaces_them(spark, frame, tmp_path):
     when = datetime(2024, 3, 10, 2, 30, 59)
     just_after = when.replace(microsecond=999_999)

@@ -2,6 +2,7 @@
 
 import sys
 from datetime import date, datetime
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -105,7 +106,12 @@ def test_accepted_extensions_and_case_are_options(check):
 
 
 def test_safe_name_cannot_leave_its_folder(check):
-    check(safe_name, {"../up": ".._up", "a\\b\n": "a_b_", "redo 01.02": "redo 01.02", "": ""})
+    check(safe_name, {"../up": ".._up", "/a/b/": "_a_b_", "cut\x00short": "cut_short"})
+
+
+def test_safe_name_changes_only_what_no_file_name_can_hold(check):
+    check(safe_name, {name: name for name in ("a\\b\n", "redo 01.02", "09:30", "", "x" * 237)})
+    check(safe_name, {name: sha256(name.encode()).hexdigest() for name in ("x" * 238, "é" * 119)})
 
 
 def test_numeric_accounts_become_plain_text(frame):
