@@ -7,13 +7,14 @@ its text, so a row gets the same pieces in any partitioning and after any retry.
 
 Both directions are maps without a shuffle. A text falls apart wherever two bytes stand together in
 no piece. Within a block of texts, the forward pass runs once for each distinct such unit, and the
-backward pass advances all their occurrences at once.
+backward pass advances all their occurrences at once. A very long unit is worked through in
+segments, with the same result, so that no lattice grows with the text.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -39,6 +40,7 @@ from reachbook.llm.corpus import read_corpus
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # So heavy that a raw byte is drawn only where no piece can stand.
 _BYTE_PENALTY = 1000.0
+_SEGMENT_BYTES = 1 << 15
 # The increment and multipliers of the SplitMix64 generator.
 _STEP, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -109,10 +111,17 @@ class _Lattice:
     """The filtered lattices of many units. Each byte's end is a node, and -1 is every start.
 
     Nodes are numbered by their depth in the unit and edges by the node they reach, so one step of
-    the forward pass takes one slice of each array.
+    the forward pass takes one slice of each array. A single unit may continue an earlier lattice,
+    from which the log weight ``reaching`` each of its first nodes is ``carried`` over.
     """
 
-    def __init__(self, units: pa.Array, vocabulary: Vocabulary, weights: np.ndarray) -> None:
+    def __init__(
+        self,
+        units: pa.Array,
+        vocabulary: Vocabulary,
+        weights: np.ndarray,
+        carried: Sequence[float] = (),
+    ) -> None:
         data, offsets = joined_bytes(units)
         depth = np.arange(1, len(data) + 1) - np.repeat(offsets[:-1], np.diff(offsets))
         byte_of = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
@@ -133,11 +142,16 @@ class _Lattice:
         self.source, self.piece, self.length = (column[by_target] for column in columns)
         self.first_edge = offsets_of(np.bincount(target))
         self.last_node = node_of[offsets[1:] - 1]
-        self.share = self._filter(weights[self.piece], np.cumsum(np.bincount(depth)))
+        steps = np.cumsum(np.bincount(depth))[len(carried) :]
+        self.reaching, self.share = self._filter(weights[self.piece], steps, carried)
 
-    def _filter(self, score: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        """Each edge's share of the weight that reaches its node; the last takes the rest."""
+    def _filter(
+        self, score: np.ndarray, steps: np.ndarray, carried: Sequence[float]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The log weight that reaches each node, and each edge's share; the last takes the rest."""
         reaching = np.zeros(len(self.first_edge))
+        reaching[: len(carried)] = carried
+        score[: self.first_edge[len(carried)]] = -np.inf
         for start, stop in zip(steps, steps[1:]):
             edges = slice(self.first_edge[start], self.first_edge[stop])
             score[edges] += reaching[self.source[edges]]
@@ -145,25 +159,68 @@ class _Lattice:
             reaching[start:stop] = np.logaddexp.reduceat(score[edges], groups)
         share = np.exp(score - np.repeat(reaching[:-1], np.diff(self.first_edge)))
         share[self.first_edge[1:] - 1] = np.inf
-        return share
-
-    def sample(self, units: np.ndarray, ends: np.ndarray, streams: np.ndarray) -> np.ndarray:
-        """Draw a path for each use of a unit. Returns the piece ending at each byte, or -1."""
-        ending_at = np.full(ends[-1], -1, np.int32)
-        node = self.last_node[units]
+        return reaching[:-1], share
+
+    def draw(self, node: np.ndarray, ends: np.ndarray, streams: np.ndarray) -> np.ndarray:
+        """The edge by which a path arrives at each node, which stands at ``ends`` in its stream."""
+        edge = self.first_edge[node]
+        rest = _uniform(streams + ends.view(np.uint64) * _STEP) - self.share[edge]
+        undecided = np.flatnonzero(rest >= 0)
+        while len(undecided):
+            edge[undecided] += 1
+            rest[undecided] -= self.share[edge[undecided]]
+            undecided = undecided[rest[undecided] >= 0]
+        return edge
+
+
+class _Paths:
+    """The paths drawn through a block of ``data``: the piece ``ending_at`` each byte, or -1."""
+
+    def __init__(self, data: np.ndarray, vocabulary: Vocabulary, weights: np.ndarray) -> None:
+        self.data, self.vocabulary, self.weights = data, vocabulary, weights
+        self.ending_at = np.full(len(data), -1, np.int32)
+
+    def sample(self, cuts: np.ndarray, streams: np.ndarray) -> np.ndarray:
+        """Draw a path through the unit between each two ``cuts``, and return ``ending_at``."""
+        units, ends = cut_bytes(self.data, cuts), cuts[1:]
+        short = np.diff(cuts) <= _SEGMENT_BYTES
+        if not short.all():
+            for unit in np.flatnonzero(~short):
+                self._in_segments(cuts[unit], ends[unit], streams[unit])
+            units, ends, streams = units.filter(short), ends[short], streams[short]
+        if len(units):
+            self._side_by_side(units.dictionary_encode(), ends, streams)
+        return self.ending_at
+
+    def _side_by_side(self, units: pa.Array, ends: np.ndarray, streams: np.ndarray) -> None:
+        lattice = _Lattice(units.dictionary, self.vocabulary, self.weights)
+        node = lattice.last_node[units.indices.to_numpy()]
         while len(node):
-            edge = self.first_edge[node]
-            rest = _uniform(streams + ends.view(np.uint64) * _STEP) - self.share[edge]
-            undecided = np.flatnonzero(rest >= 0)
-            while len(undecided):
-                edge[undecided] += 1
-                rest[undecided] -= self.share[edge[undecided]]
-                undecided = undecided[rest[undecided] >= 0]
-            ending_at[ends - 1] = self.piece[edge]
-            node, ends = self.source[edge], ends - self.length[edge]
+            edge = lattice.draw(node, ends, streams)
+            self.ending_at[ends - 1] = lattice.piece[edge]
+            node, ends = lattice.source[edge], ends - lattice.length[edge]
             going = np.flatnonzero(node >= 0)
             node, ends, streams = node[going], ends[going], streams[going]
-        return ending_at
+
+    def _in_segments(self, start: int, end: int, stream: np.uint64) -> None:
+        """Keep only the weights that cross into each segment, and filter it again going back."""
+
+        def segment(first: int, stop: int, carried: list[float]) -> _Lattice:
+            unit = cut_bytes(self.data, np.array([first - len(carried), stop]))
+            return _Lattice(unit, self.vocabulary, self.weights, carried)
+
+        longest_piece, entering = len(self.vocabulary.suffix_levels), [(start, [])]
+        for stop in range(start + _SEGMENT_BYTES, end, _SEGMENT_BYTES):
+            first, carried = entering[-1]
+            reaching = segment(first, stop, carried).reaching
+            entering.append((stop, reaching[-longest_piece:].tolist()))
+        for first, carried in reversed(entering):
+            lattice, places = segment(first, end, carried), np.arange(end - first)
+            edge = lattice.draw(len(carried) + places, first + 1 + places, stream)
+            piece, length = lattice.piece[edge].tolist(), lattice.length[edge].tolist()
+            while end > first:
+                self.ending_at[end - 1] = piece[end - 1 - first]
+                end -= length[end - 1 - first]
 
 
 def _stretches(texts: pa.Array, adjoin: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
@@ -190,12 +247,10 @@ def _sample(
         is_cut = np.pad(~vocabulary.adjoin[data[:-1].astype(np.intp) << 8 | data[1:]], 1)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        units = cut_bytes(data, cuts).dictionary_encode()
         # With this shift, a position in the block counts as the position in the row's own text.
         streams = seeds[rows] + (starts - offsets[:-1]).view(np.uint64) * _STEP
         streams = np.repeat(streams, np.diff(np.searchsorted(cuts, offsets)))
-        lattice = _Lattice(units.dictionary, vocabulary, weights)
-        ending_at = lattice.sample(units.indices.to_numpy(), cuts[1:], streams)
+        ending_at = _Paths(data, vocabulary, weights).sample(cuts, streams)
         places = np.flatnonzero(ending_at >= 0)
         ids.append(ending_at[places])
         np.add.at(counts, rows, np.diff(np.searchsorted(places, offsets)))

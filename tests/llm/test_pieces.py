@@ -1,7 +1,9 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -36,12 +38,18 @@ def segmentations(text, ids):
             yield from ((ids[text[:cut]], *rest) for rest in segmentations(text[cut:], ids))
 
 
+def drawn_here(texts, vocabulary):
+    """Encode in this process, which unlike Spark's workers sees patched sizes."""
+    keys = pa.array(range(len(texts)), pa.int64())
+    return pieces._sample(pa.array(texts), keys, vocabulary, vocabulary.weights(0.5))
+
+
 def test_every_text_comes_back_exactly(frame, vocabulary, library):
     rng = random.Random(1)
     points = [*range(0x300), *range(0x2570, 0x2590), *range(0x4E00, 0x4E80), 0x1F600, 0x10FFFF]
     texts = ["".join(map(chr, rng.choices(points, k=rng.randint(1, 200)))) for _ in range(200)]
     texts += ["  lead", "trail  ", "▁ ▁▁a", "<s></s><unk><0x41>", " " * 999, "a" * 5000, "=" * 3000]
-    docs = [*ODD_ROWS, *enumerate([*texts, prose(rng, 450_000)])]
+    docs = [*ODD_ROWS, *enumerate([*texts, prose(rng, 450_000), "x" * 70_000])]
     found = tokenize_documents(with_clashes(frame(DOCS, docs), "piece_ids lossless"), vocabulary)
     rows = rows_of(found)
     assert all(lossless and n == len(ids or []) for _, ids, n, lossless in rows)
@@ -61,10 +69,9 @@ def test_draws_follow_the_lattice_distribution(spark, vocabulary, library, alpha
     assert all(abs(counts[path] - n) < 5 * np.sqrt(n) + 2 for path, n in zip(paths, expected))
 
 
-def test_draws_depend_on_the_key_and_seed_alone(frame, vocabulary, monkeypatch):
+def test_draws_depend_on_the_key_and_seed_alone(frame, vocabulary):
     docs = frame(DOCS, [(n, prose(random.Random(n // 2), 300)) for n in range(40)])
     first = dict(rows_of(tokenize_documents(docs.coalesce(1), vocabulary), "doc_id", "piece_ids"))
-    monkeypatch.setattr(pieces, "BLOCK_BYTES", 50)
     again = tokenize_documents(docs.repartition(7), vocabulary)
     assert dict(rows_of(again, "doc_id", "piece_ids")) == first
     assert dict(
@@ -74,6 +81,28 @@ def test_draws_depend_on_the_key_and_seed_alone(frame, vocabulary, monkeypatch):
     assert first[0] != first[1] and all(ids != first[doc_id] for doc_id, ids in other)
 
 
+@pytest.mark.parametrize("size", ["BLOCK_BYTES", "_SEGMENT_BYTES"])
+def test_draws_dont_depend_on_how_the_work_is_cut(vocabulary, monkeypatch, size):
+    rng = random.Random(2)
+    texts = [mark * n for mark in "= a─" for n in (49, 50, 51, 100, 101, 777)]
+    texts += [prose(rng, 200), prose(rng, 400).replace(" ", ""), f"one {'-' * 500} two", "", None]
+    whole = drawn_here(texts, vocabulary)
+    monkeypatch.setattr(pieces, size, 50)
+    assert drawn_here(texts, vocabulary) == whole
+
+
+def test_an_unbroken_run_needs_no_lattice_of_its_length(vocabulary, monkeypatch):
+    monkeypatch.setattr(pieces, "_SEGMENT_BYTES", 500)
+    drawn_here([" " * 100], vocabulary)
+    tracemalloc.start()
+    try:
+        drawn_here([" " * 20_000], vocabulary)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * 20_000
+
+
 def test_raw_bytes_are_only_a_last_resort(spark, vocabulary, library):
     drawn = spark.range(200).select(encode_pieces(F.lit("é中 ß"), "id", vocabulary, alpha=0))
     assert not any(library.is_byte(n) for (ids,) in rows_of(drawn) for n in ids)
