@@ -16,7 +16,14 @@ from reachbook.llm.filtering import drop_listed, keep_one_per_group
 from reachbook.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from reachbook.llm.pieces import Vocabulary, tokenize_documents
 from reachbook.llm.simhash import group_near_copies
-from reachbook.storage.folders import materialize, scratch_folder, scratch_step, write_table
+from reachbook.storage.folders import (
+    literal_path,
+    materialize,
+    require_paths,
+    scratch_folder,
+    scratch_step,
+    write_table,
+)
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -70,11 +77,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, writing each one's result to ``<output>/<stage>``."""
-    output = output or scratch_folder(spark, "corpus")
-    docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, after: str | None = None
+) -> DataFrame:
+    """Apply all stages to ``documents``, writing each one's result to ``<output>/<stage>``.
+
+    Args:
+        after: a stage that an earlier run finished in ``output``. Only the later stages run, on its
+            result; use it to go on after a stop, or to apply a new benchmark.
+
+    Raises:
+        ValueError: if no stage has that name.
+        FileNotFoundError: if that stage's result is missing or was left unfinished.
+    """
+    output, names = output or scratch_folder(spark, "corpus"), [name for name, _ in STAGES]
+    if after is None:
+        docs, remaining = read_corpus(spark, sf_dir), STAGES
+    elif after in names:
+        require_paths(spark, f"{output}/{after}/_SUCCESS")
+        docs = spark.read.parquet(literal_path(f"{output}/{after}"))
+        remaining = STAGES[names.index(after) + 1 :]
+    else:
+        raise ValueError(f"The stages are {', '.join(names)}, not {after}")
+    for name, stage in remaining:
         with scratch_step(spark):
             docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs

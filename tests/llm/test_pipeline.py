@@ -59,6 +59,21 @@ def test_the_tokens_spell_exactly_the_clean_documents(spark, folder):
     assert_rows(texts, [row[:2] for row in KEPT])
 
 
+def test_a_run_goes_on_after_a_finished_stage(spark, frame, folder, tmp_path):
+    kept = [*CLEAN[:3], REPEATED, REPEATED, DIGITS]
+    frame(DOCUMENTS, [*kept, LEAK]).write.parquet(str(tmp_path / "simhash_dedup"))
+    tokens = corpus_pipeline.run(spark, folder, str(tmp_path), after="simhash_dedup")
+    assert_rows(tokens.select("doc_id"), [row[:1] for row in kept])
+
+
+def test_a_run_doesnt_go_on_after_an_unfinished_or_unknown_stage(spark, folder, tmp_path):
+    (tmp_path / "exact_dedup").mkdir()
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, folder, str(tmp_path), after="exact_dedup")
+    with pytest.raises(ValueError, match="The stages are"):
+        corpus_pipeline.run(spark, folder, str(tmp_path), after="dedup")
+
+
 def test_empty_tables(spark, frame, tmp_path):
     tables = {
         "documents": frame(DOCUMENTS, []),
