@@ -19,10 +19,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def fit_sparse(
     columns: Sequence[SparseColumn], targets: np.ndarray, penalty: float, sweeps: int = 40
-) -> tuple[float, np.ndarray]:
+) -> tuple[float, np.ndarray, np.ndarray]:
     """A bias, and non-negative weights that minimise log loss plus ``penalty`` times their sum.
 
-    Targets may be probabilities. Each sweep takes one damped Newton step per weight.
+    Targets may be probabilities, and the fitted ones are returned too. Each sweep takes one damped
+    Newton step per weight. Most weights are zero and stay so; those are tried in every fifth only.
     """
 
     def step(logits: np.ndarray, wanted: np.ndarray, values: np.ndarray, cost: float) -> float:
@@ -33,15 +34,16 @@ def fit_sparse(
 
     bias, weights = 0.0, np.zeros(len(columns))
     logits, ones = np.zeros(len(targets)), np.ones(len(targets))
-    for _ in range(sweeps):
+    for sweep in range(sweeps):
         change = step(logits, targets, ones, 0)
         bias += change
         logits += change
-        for n, (rows, values) in enumerate(columns):
+        for n in np.flatnonzero(weights) if sweep % 5 else range(len(columns)):
+            rows, values = columns[n]
             change = max(step(logits[rows], targets[rows], values, penalty), -weights[n])
             weights[n] += change
             logits[rows] += change * values
-    return bias, weights
+    return bias, weights, sigmoid(logits)
 
 
 def fit_scaling(scores: np.ndarray, positive: np.ndarray, times: np.ndarray) -> tuple[float, float]:

@@ -5,7 +5,8 @@ A stem is a lower-case word, or the first 3 to 10 characters of a longer word fo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from reachbook.llm.batches import BLOCK_BYTES, cut_bytes, joined_bytes, offsets_of, slices
 from reachbook.llm.corpus import ASCII_SEPARATORS
 from reachbook.llm.logistic import SparseColumn
+from reachbook.storage.folders import materialize
 
 _LENGTHS = range(3, 11)
+_COLUMNS = "stem string, rows array<int>, counts array<int>"
+_PAGE_STEMS = 1_000
+_SHELVES = 256
 _TO_SPACES = np.array([32 if chr(n) in ASCII_SEPARATORS else n for n in range(256)], np.uint8)
 
 
@@ -31,14 +36,62 @@ class StemCounts(NamedTuple):
     found: np.ndarray
     counts: np.ndarray
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per stem, the sum of the ``values`` that go with its counts."""
+        return np.bincount(self.found, values, len(self.stems))
+
+    def by_stem(self) -> dict[str, SparseColumn]:
+        """Each stem's rows and counts."""
+        ends = np.cumsum(np.bincount(self.found, minlength=len(self.stems)))
+        owned = zip(self.stems.to_pylist(), np.split(np.argsort(self.found, kind="stable"), ends))
+        return {stem: (self.rows[own], self.counts[own]) for stem, own in owned}
+
 
 @dataclass(frozen=True)
 class StemMatrix:
-    """Each example's target and size in bytes, and for each stem where and how often it occurs."""
+    """Each example's target and size in bytes, and for each stem where and how often it occurs.
+
+    ``columns`` is a stored table of ``stem``, ``rows`` and ``counts``, and is searched in Spark.
+    """
 
     targets: np.ndarray
     sizes: np.ndarray
-    columns: dict[str, SparseColumn]
+    columns: DataFrame
+
+    def gaining(
+        self, gains: Callable[[StemCounts], np.ndarray], known: Collection[str] = ()
+    ) -> StemCounts:
+        """The next page of the stems with positive ``gains``, best first, without the ``known``.
+
+        Every stem is weighed each time, so none gains once a page is empty. Of stems with equal
+        counts in every text, the most specific stands for all.
+        """
+        skipped = pa.array(list(known), pa.string())
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in slices(batch, pc.list_value_length(batch["rows"])):
+                    gain, seen = gains(_unnest(block)), pc.is_in(block["stem"], skipped)
+                    fields = [block["stem"], block["digest"], pa.array(gain), seen]
+                    weighed = pa.record_batch(fields, ["stem", "digest", "gain", "known"])
+                    yield weighed.filter(gain > 0)
+
+        digested = self.columns.withColumn("digest", F.xxhash64("rows", "counts"))
+        distinct = (
+            digested.mapInArrow(weigh, "stem string, digest bigint, gain double, known boolean")
+            .groupBy("digest")
+            .agg(F.expr("max(struct(round(gain, 6) AS gain, length(stem), stem, known)) AS rank"))
+        )
+        best = distinct.where("NOT rank.known").orderBy(F.desc("rank")).limit(_PAGE_STEMS)
+        named = best.selectExpr("rank.gain", "length(rank.stem) AS length", "rank.stem")
+        page = self.columns.join(F.broadcast(named), "stem").toArrow()
+        return _unnest(page.sort_by([(name, "descending") for name in named.columns]))
+
+
+def _unnest(columns: pa.Table | pa.RecordBatch) -> StemCounts:
+    rows, counts = (pc.list_flatten(columns[name]).to_numpy() for name in ("rows", "counts"))
+    found = np.repeat(np.arange(len(columns)), pc.list_value_length(columns["rows"]).to_numpy())
+    return StemCounts(columns["stem"], rows, found, counts)
 
 
 def plain_words(texts: pa.Array) -> pa.Array:
@@ -76,53 +129,47 @@ def count_stems(texts: pa.Array, stems: pa.Array | None = None) -> StemCounts:
     return StemCounts(stems, keys >> 32, keys & 0xFFFFFFFF, counts)
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        targets = batch["target"].to_numpy()
-        for start, texts in text_blocks(batch["text"]):
-            stems, rows, found, _ = count_stems(texts)
-            mass = np.bincount(found, targets[start + rows], len(stems)).astype(float)
-            yield pa.record_batch({"stem": stems, "texts": np.bincount(found), "mass": mass})
+def _shelve_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal each text's words onto shelves by their first letters, so that no stem is on two.
 
-
-def telling_stems(examples: DataFrame, limit: int) -> StemMatrix:
-    """The matrix of the ``limit`` stems that most clearly raise the ``target`` of a ``text``.
-
-    ``examples`` is a stored table of bounded length. Spark counts and ranks all its stems, and only
-    the counts of the chosen ones are collected. Of stems with equal counts, the most specific
-    stays.
+    The words take far less room in a shuffle than their stems would.
     """
-    (rate,) = examples.selectExpr("(coalesce(sum(target), 0) + 0.5) / (count(*) + 1)").first()
-    tallies = examples.mapInArrow(_tally, "stem string, texts bigint, mass double")
-    totals = tallies.groupBy("stem").agg(F.sum("texts").alias("texts"), F.sum("mass").alias("mass"))
-    share = (F.col("mass") + rate) / (F.col("texts") + 1)
-    divergence = share * F.log(share / rate) + (1 - share) * F.log((1 - share) / (1 - rate))
-    ranked = totals.where((F.col("texts") > 1) & (share > rate)).orderBy(
-        F.round(F.col("texts") * divergence, 6).desc(), F.length("stem").desc(), F.desc("stem")
-    )
-    stems = pa.array([row.stem for row in ranked.take(limit)], pa.string())
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in text_blocks(batch["text"]):
-                _, rows, found, counts = count_stems(texts, stems)
-                offsets = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
-                block = batch.drop_columns("text").slice(start, len(texts))
-                for name, values in (("found", found), ("counts", counts)):
-                    lists = pa.ListArray.from_arrays(offsets, values.astype(np.int32))
-                    block = block.append_column(name, lists)
-                yield block
-
-    keyed = examples.selectExpr(
-        "xxhash64(text) AS key", "target", "zeroifnull(octet_length(text)) AS size", "text"
+    for batch in batches:
+        for start, texts in text_blocks(batch["text"]):
+            split = pc.ascii_split_whitespace(plain_words(texts))
+            words, owners = split.flatten().cast(pa.string()), split.value_parent_indices()
+            heads = pc.utf8_slice_codeunits(words, 0, _LENGTHS[0]).dictionary_encode()
+            hashes = map(zlib.crc32, heads.dictionary.cast(pa.binary()).to_pylist())
+            places = (np.fromiter(hashes, np.int64) % _SHELVES)[heads.indices.to_numpy()]
+            order = np.argsort(places, kind="stable")
+            cells, parts = _runs((places << 32 | owners.to_numpy())[order], words.take(order))
+            shelves, rows = _runs(cells >> 32, batch["row"].take(start + (cells & 0xFFFFFFFF)))
+            _, parts = _runs(cells >> 32, pc.binary_join(parts, " "))
+            yield pa.record_batch({"shelf": shelves, "rows": rows, "parts": parts})
+
+
+def _runs(keys: np.ndarray, values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The distinct ones of some sorted ``keys``, and the list of each one's ``values``."""
+    distinct, lengths = np.unique(keys, return_counts=True)
+    return distinct, pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def _shelf_columns(shelf: pa.Table) -> pa.Table:
+    parts = pa.table({name: pc.list_flatten(shelf[name]) for name in ("rows", "parts")})
+    parts = parts.sort_by("rows")
+    stems, rows, found, counts = count_stems(parts["parts"].combine_chunks())
+    order = np.argsort(found, kind="stable")
+    _, rows = _runs(found[order], pa.array(parts["rows"].to_numpy()[rows[order]]))
+    _, counts = _runs(found[order], pa.array(counts[order], pa.int32()))
+    return pa.table({"stem": stems, "rows": rows, "counts": counts})
+
+
+def stem_matrix(examples: DataFrame) -> StemMatrix:
+    """The matrix of all stems in a stored sample of ``text`` and ``target``, by its ``row``."""
+    listed = examples.selectExpr("row", "target", "zeroifnull(octet_length(text)) AS size")
+    listed = listed.toArrow().sort_by("row")
+    shelved = examples.select("row", "text").mapInArrow(
+        _shelve_words, "shelf bigint, rows array<int>, parts array<string>"
     )
-    schema = "key bigint, target double, size int, found array<int>, counts array<int>"
-    table = keyed.mapInArrow(occurrences, schema).toArrow()
-    table = table.sort_by([("key", "ascending"), ("target", "ascending")])
-    rows = pc.list_parent_indices(table["found"]).to_numpy()
-    found, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("found", "counts"))
-    ends, columns = np.cumsum(np.bincount(found, minlength=len(stems))), {}
-    for stem, own in zip(stems.to_pylist(), np.split(np.argsort(found, kind="stable"), ends)):
-        column = rows[own], counts[own]
-        columns.setdefault(np.concatenate(column).tobytes(), (stem, column))
-    return StemMatrix(table["target"].to_numpy(), table["size"].to_numpy(), dict(columns.values()))
+    columns = materialize(shelved.groupBy("shelf").applyInArrow(_shelf_columns, _COLUMNS), "stems")
+    return StemMatrix(listed["target"].to_numpy(), listed["size"].to_numpy(), columns)

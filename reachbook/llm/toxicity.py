@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachbook.llm.batches import prefer_small_batches
-from reachbook.llm.corpus import is_held_out, lowest_hashes, read_corpus
+from reachbook.llm.corpus import is_held_out, read_corpus
 from reachbook.llm.label_model import LabelModel, fit_label_model
 from reachbook.llm.logistic import fit_sparse, sigmoid
-from reachbook.llm.stems import count_stems, telling_stems, text_blocks
+from reachbook.llm.originals import sample_originals
+from reachbook.llm.stems import StemCounts, StemMatrix, count_stems, stem_matrix, text_blocks
 from reachbook.llm.voters import STANDARD_VOTERS, Voter, cast_votes, mine_lexicons
+from reachbook.operators.sieve import mark_possible
 from reachbook.storage.folders import materialize, scratch_step
 
 THRESHOLD = 0.3
@@ -58,11 +60,12 @@ def _unexplained_examples(
     docs: DataFrame, known: DataFrame, voters: Sequence[Voter], limit: int
 ) -> DataFrame:
     """A sample of the labelled texts, without those that a trusted voter fires on."""
-    chosen = F.broadcast(lowest_hashes(known, F.xxhash64("doc_id"), limit))
-    by_id = docs.join(chosen, "doc_id").groupBy("doc_id", "target").agg(F.min("text").alias("text"))
     trusted = sum(1 << bit for bit, voter in enumerate(voters) if voter.hunch > 0.5)
-    silent = by_id.where(cast_votes("text", voters).bitwiseAND(trusted) == 0)
-    return materialize(silent.drop("doc_id").distinct(), "labelled")
+    wanted = known.select(F.xxhash64(F.col("doc_id").cast("string")).alias("key"))
+    marked = mark_possible(docs, F.xxhash64(F.col("doc_id").cast("string")), wanted, "labelled")
+    labelled = marked.where("labelled").join(known, "doc_id").select("text", "target")
+    silent = labelled.where(cast_votes("text", voters).bitwiseAND(trusted) == 0)
+    return materialize(sample_originals(materialize(silent, "silent"), limit), "labelled")
 
 
 def _fit_voters(docs: DataFrame, known: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -75,12 +78,39 @@ def _fit_voters(docs: DataFrame, known: DataFrame, voters: Sequence[Voter]) -> L
     return fit_label_model(votes, times, np.where(is_known, labels, hunches), is_known)
 
 
+def _fit_classifier(matrix: StemMatrix) -> tuple[float, dict[str, np.ndarray]]:
+    """The bias and the weights of the stems that have any.
+
+    A stem can lower the loss only if its slope on the residuals exceeds the penalty. Such stems
+    join the fit a page at a time, until none is left.
+    """
+    # One harmless example without stems keeps the bias defined where there are no others.
+    targets, sizes, stems, columns = np.append(matrix.targets, 0), matrix.sizes, [], []
+
+    def gains(page: StemCounts) -> np.ndarray:
+        residuals, spread = (targets - fitted)[page.rows], (fitted * (1 - fitted))[page.rows]
+        best = np.zeros(len(page.stems))
+        for values in _features(page.counts, sizes[page.rows]).T:
+            slope = np.maximum(page.sums(values * residuals) - _PENALTY, 0)
+            best = np.maximum(best, slope**2 / (page.sums(values**2 * spread) + 1))
+        return best
+
+    while True:
+        bias, weights, fitted = fit_sparse(columns, targets, _PENALTY)
+        joining = matrix.gaining(gains, stems).by_stem()
+        if not joining:
+            pairs = zip(stems, weights.reshape(-1, 2))
+            return bias, {stem: pair for stem, pair in pairs if pair.any()}
+        stems += joining
+        for rows, counts in joining.values():
+            columns += [(rows, values) for values in _features(counts, sizes[rows]).T]
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = STANDARD_VOTERS,
     max_examples: int = 20_000,
-    max_stems: int = 1_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of ``docs``, and from what ``labels`` say of their ``doc_id``.
 
@@ -89,8 +119,8 @@ def fit_toxicity_model(
 
     Args:
         max_examples: lexicons are mined from at most this many labelled documents, and the
-            classifier is fitted to at most this many distinct texts, both chosen by hash.
-        max_stems: bounds the stems that are considered for either.
+            classifier is fitted to at most this many texts. Both are chosen by hash, a group of
+            near copies counts once, and all their stems are considered.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     labels = docs.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
@@ -99,25 +129,17 @@ def fit_toxicity_model(
         given = labels.selectExpr("doc_id", "double(double(toxic) > 0) AS target").dropna()
         known = materialize(given.groupBy("doc_id").agg(F.max("target").alias("target")), "labels")
         unexplained = _unexplained_examples(docs, known, voters, max_examples)
-        voters = (*voters, *mine_lexicons(telling_stems(unexplained, max_stems)))
+        voters = (*voters, *mine_lexicons(stem_matrix(unexplained)))
         label_model = _fit_voters(docs, known, voters)
 
         @F.arrow_udf("double")
         def posterior(votes: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(_unpack(votes.to_numpy(), voters)))
 
-        sample = lowest_hashes(docs.select("text"), F.xxhash64("text"), max_examples)
-        examples = sample.withColumn("target", posterior(cast_votes("text", voters)))
-        matrix = telling_stems(materialize(examples, "examples"), max_stems)
-    columns = [
-        (rows, values)
-        for rows, counts in matrix.columns.values()
-        for values in _features(counts, matrix.sizes[rows]).T
-    ]
-    # One harmless example without stems keeps the bias defined where there are no others.
-    bias, weights = fit_sparse(columns, np.append(matrix.targets, 0), _PENALTY)
-    used = {stem: pair for stem, pair in zip(matrix.columns, weights.reshape(-1, 2)) if pair.any()}
-    return ToxicityModel(bias, used, voters, label_model)
+        judged = docs.withColumn("target", posterior(cast_votes("text", voters)))
+        examples = materialize(sample_originals(judged, max_examples), "examples")
+        bias, weights = _fit_classifier(stem_matrix(examples))
+    return ToxicityModel(bias, weights, voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reachbook.llm.stems import StemMatrix, plain_words, text_blocks
+from reachbook.llm.stems import StemCounts, StemMatrix, plain_words, text_blocks
 
 # The votes of a text are the bits of one number, and the label model sees each number once.
 MAX_VOTERS = 20
@@ -100,29 +100,34 @@ def mine_lexicons(matrix: StemMatrix, least_gain: float = 9.0) -> list[Voter]:
     Each step takes the stem, and the number of its occurrences, that best separates the examples
     not covered yet, while it is right more often than not and gains ``least_gain`` in log
     likelihood. Words that only happen to stand in toxic texts drop out once the cause is found.
+    The search ends only when no stem of the matrix gains that much.
     """
 
     def log_likelihood(toxic: np.ndarray, texts: np.ndarray) -> np.ndarray:
         parts = np.maximum([toxic, texts - toxic], 1e-9)
         return (parts * np.log(parts / parts.sum(axis=0))).sum(axis=0)
 
-    rules = [
-        (stem, times, rows[counts >= times])
-        for stem, (rows, counts) in matrix.columns.items()
-        for times in _MINED_TIMES
-    ]
-    uncovered, entries = np.ones(len(matrix.targets)), {}
-    while rules:
-        open_targets = uncovered * matrix.targets
-        texts = np.array([uncovered[rows].sum() for _, _, rows in rules])
-        toxic = np.array([open_targets[rows].sum() for _, _, rows in rules])
+    targets, uncovered, entries = matrix.targets, np.ones(len(matrix.targets)), {}
+
+    def gains(page: StemCounts) -> np.ndarray:
+        """Per stem (rows) and number of occurrences (columns), the gain, or 0 if it is no use."""
+        open_targets = uncovered * targets
+        texts, toxic = (
+            np.column_stack([page.sums(each[page.rows] * (page.counts >= n)) for n in _MINED_TIMES])
+            for each in (uncovered, open_targets)
+        )
         all_toxic, all_texts = open_targets.sum(), uncovered.sum()
         split = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
-        gain = np.where(2 * toxic > texts, split - log_likelihood(all_toxic, all_texts), -np.inf)
-        if gain.max() < least_gain:
-            break
-        stem, times, rows = rules[gain.argmax()]
-        entries[stem], uncovered[rows] = times, 0
+        gain = split - log_likelihood(all_toxic, all_texts)
+        return np.where((2 * toxic > texts) & (gain >= least_gain), gain, 0)
+
+    while len((page := matrix.gaining(lambda it: gains(it).max(axis=1))).stems):
+        # Below the gain of the page's last stem, one outside the page may be the better choice.
+        lowest = gains(page).max(axis=1).min()
+        while (gain := gains(page)).max() >= lowest:
+            best, column = np.unravel_index(gain.argmax(), gain.shape)
+            times = entries[page.stems[best].as_py()] = _MINED_TIMES[column]
+            uncovered[page.rows[(page.found == best) & (page.counts >= times)]] = 0
     decisive = [stem for stem, times in entries.items() if times == 1]
     voters = [lexicon(f"mined_{times}", entries, 0.5, times) for times in _MINED_TIMES if entries]
     return voters + [lexicon("mined_decisive", decisive)] if decisive else voters

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reachbook.llm.corpus import is_held_out, read_corpus
 from reachbook.llm.label_model import fit_label_model
+from reachbook.llm.originals import sample_originals
 from reachbook.llm.stems import count_stems
 from reachbook.llm.toxicity import THRESHOLD, fit_toxicity_model, run_toxicity, score_toxicity
 from reachbook.llm.voters import STANDARD_VOTERS, cast_votes, lexicon
@@ -70,6 +71,46 @@ def test_a_few_labels_reveal_abuse_that_no_list_has(frame, no_broadcast):
     assert "zorg+" in fitted.weights and accuracy(frame, fitted, NEW_ABUSE) > 0.98
 
 
+def near_copies(rng, text, count):
+    for _ in range(count):
+        words = text.split()
+        words[rng.randrange(len(words))] = prose(rng, 2)
+        yield " ".join(words)
+
+
+def test_toxic_near_copies_in_a_third_of_the_rows_dont_hide_other_abuse(frame):
+    rng = random.Random(3)
+    rant = f"{prose(rng, 1500, 'ba ku mi po sy vu ga le fo wi')} vermin vile trash"
+    copies = list(enumerate(near_copies(rng, rant, 300), 1000))
+    labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(300)]
+    labels += [(doc_id, 1) for doc_id, _ in copies]
+    docs = frame(DOCS, [*corpus(2, NEW_ABUSE), *copies])
+    fitted = fit_toxicity_model(docs, frame(LABELS, labels))
+    assert accuracy(frame, fitted, NEW_ABUSE) > 0.98
+    scores = rows_of(score_toxicity(frame(DOCS, copies), fitted), "score")
+    assert np.mean([score >= THRESHOLD for (score,) in scores]) > 0.98
+
+
+def test_over_a_thousand_terms_of_abuse_all_get_a_weight(frame):
+    rng = random.Random(4)
+    terms = [chr(0x4E00 + n) for n in range(1100)]
+    texts = [f"{term} {prose(rng, 3)} {term}" for term in terms for _ in range(2)]
+    texts += [prose(rng, 5) for _ in range(12_000)]
+    labels = frame(LABELS, [(n, int(n < 2 * len(terms))) for n in range(len(texts))])
+    docs = frame(DOCS, list(enumerate(texts)))
+    assert set(terms) <= set(fit_toxicity_model(docs, labels, [lexicon("terms", terms)]).weights)
+
+
+def test_near_copies_take_one_place_in_a_sample_for_each_verdict(frame):
+    rng = random.Random(5)
+    copies = list(near_copies(rng, prose(rng, 100), 2000))
+    others = [prose(rng, 50) for _ in range(60)]
+    rows = [(text, float(n % 2)) for n, text in enumerate([*copies, *others])]
+    sample = sample_originals(frame("text string, target double", rows), 40).collect()
+    assert sorted(it.row for it in sample) == list(range(40))
+    assert sorted(it.target for it in sample if it.text in copies) == [0, 1]
+
+
 def test_odd_rows_are_scored_by_their_whole_text(frame, model):
     long = "qq " * 500_000
     rows = [*ODD_ROWS, (1, long), (2, long + "moron loser scum " * 2000)]
