@@ -155,6 +155,16 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     )
 
 
+def _fair_share(needs: list[int], entries: int) -> int:
+    """The entries that a language may have, once those that need fewer have passed the rest on."""
+    for served, need in enumerate(sorted(needs)):
+        share = entries // (len(needs) - served)
+        if need > share:
+            return share
+        entries -= need
+    return max(needs, default=0)
+
+
 def _prune(contexts: DataFrame, entries_each: int) -> DataFrame:
     """Each language's most frequent contexts, as many as fit.
 
@@ -162,9 +172,9 @@ def _prune(contexts: DataFrame, entries_each: int) -> DataFrame:
     escapes to. The empty context always stays.
     """
     contexts = contexts.withColumn("band", F.floor(8 * F.log2("total")))
-    bands = contexts.where("depth > 0").groupBy("lang", "band").agg(F.expr("sum(size(next)) AS n"))
+    bands = contexts.groupBy("lang", "band").agg(F.expr("sum(size(next)) AS n"))
     filled = F.sum("n").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    too_rare = bands.withColumn("filled", filled).where(F.col("filled") > entries_each - _ALPHABET)
+    too_rare = bands.withColumn("filled", filled).where(F.col("filled") > entries_each)
     cuts = too_rare.groupBy("lang").agg(F.max("band").alias("cut"))
     marked = contexts.join(F.broadcast(cuts), "lang", "left")
     return marked.where("depth = 0 OR cut IS NULL OR band > cut")
@@ -177,8 +187,9 @@ def fit_language_model(
 
     Args:
         order: the bytes in the longest context.
-        max_entries: bounds the counts that the model holds, in equal shares per language. Where a
-            language has more, its rarest contexts give way to shorter ones.
+        max_entries: bounds the counts that the model holds. All stay if they fit. Otherwise the
+            languages get equal shares and pass on what they don't need, and where one still has
+            more, its rarest contexts give way to shorter ones.
 
     Raises:
         ValueError: if there are so many languages that a share is less than one full context.
@@ -191,7 +202,8 @@ def fit_language_model(
         n_languages = contexts.where("depth = 0").count()
         if n_languages * _ALPHABET > max_entries:
             raise ValueError(f"{n_languages} languages don't fit into {max_entries} entries")
-        kept = _prune(contexts, max_entries // max(n_languages, 1))
+        needs = contexts.groupBy("lang").agg(F.sum(F.size("next"))).collect()
+        kept = _prune(contexts, _fair_share([need for _, need in needs], max_entries))
         table = kept.select("lang", "depth", F.inline("next")).toArrow()
     entries = table.to_pandas(strings_to_categorical=True).sort_values("gram")
     trees = {}

@@ -81,6 +81,19 @@ def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(frame, lesso
         fit_language_model(frame(LABELLED, lessons), max_entries=300)
 
 
+def test_small_languages_pass_their_unused_shares_on(frame, lessons):
+    def entries(fitted, langs):
+        return sum(len(level.grams) for lang in langs for level in fitted.trees[lang].levels)
+
+    strays = [(f"stray{n}", "x") for n in range(10)]
+    docs = frame(LABELLED, [*lessons, *strays])
+    full = fit_language_model(docs, order=6)
+    needed = entries(full, full.trees)
+    assert entries(fit_language_model(docs, 6, max_entries=needed), full.trees) == needed
+    pruned = fit_language_model(docs, 6, max_entries=needed // 2)
+    assert needed // 4 < entries(pruned, SYLLABLES) < entries(pruned, full.trees) <= needed // 2
+
+
 def test_odd_rows(frame, model):
     docs = with_clashes(frame(DOCS, ODD_ROWS), "score lang_pred lang")
     found = rows_of(identify_languages(docs, model), "text", "lang_pred", "score", "bits_per_byte")
