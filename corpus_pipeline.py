@@ -8,12 +8,18 @@ empty tables are allowed everywhere; each stage says what becomes of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachbook.llm.corpus import DOCUMENT_COLUMNS, is_held_out, read_corpus
 from reachbook.llm.decontamination import find_contamination
 from reachbook.llm.exact_dedup import group_exact_copies
 from reachbook.llm.filtering import drop_listed, keep_one_per_group
-from reachbook.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from reachbook.llm.language import (
+    UNDETERMINED,
+    fit_language_model,
+    fits_language,
+    identify_languages,
+)
 from reachbook.llm.pieces import Vocabulary, tokenize_documents
 from reachbook.llm.simhash import group_near_copies
 from reachbook.storage.folders import (
@@ -29,15 +35,17 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language is likely.
+    """Drop texts that are null or have no letter, fit no language, or nearly tie among several.
 
     The languages are learned from the ``lang`` of these documents, so none stays if none has one.
-    A document's own ``lang`` may be null or wrong, and repeated rows all stay.
+    A document's own ``lang`` may be null or wrong, and repeated rows all stay. Gibberish can stay
+    if it is very short, or if it has a ``lang`` and is thus learned as part of that language.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    identified = identify_languages(docs, fit_language_model(docs.where(~is_held_out())))
+    model = fit_language_model(docs.where(~is_held_out()))
+    identified = identify_languages(docs, model)
     accepted = f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE}"
-    return identified.where(accepted).select(*DOCUMENT_COLUMNS)
+    return identified.where(F.expr(accepted) & fits_language(model)).select(*DOCUMENT_COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

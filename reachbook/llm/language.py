@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.llm.batches import BLOCK_BYTES, blocks, offsets_of, prefer_small_batches, utf8_texts
@@ -31,6 +31,8 @@ UNDETERMINED = "und"
 MAX_ORDER = 6
 
 _ALPHABET = 256
+# What 32 arbitrary bytes take: a name, a number or a key must not condemn a short text.
+_SPARE_BITS = 256
 
 
 class _Level(NamedTuple):
@@ -58,10 +60,15 @@ class ContextTree:
 
     A byte seen after a context was also seen after every shorter one. What an escape excludes
     therefore depends only on the context that it leaves, and the gain is part of its cost.
+
+    Attributes:
+        entropy: the bits per byte that the training texts take by the bytes' frequencies alone.
     """
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
         self.levels: list[_Level] = []
+        frequencies = counts[0][1] / counts[0][1].sum()
+        self.entropy = float(-frequencies @ np.log2(frequencies))
         shorter = np.full(_ALPHABET, 1 / _ALPHABET)
         for order, (grams, times) in enumerate(counts):
             contexts, owner, escapes = np.unique(
@@ -244,6 +251,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, identify("text"))
 
 
+def fits_language(model: LanguageModel) -> Column:
+    """Whether an identified ``text`` fits its ``lang_pred`` at all, whatever the other languages.
+
+    A language's contexts shorten its own texts to well below its entropy, and lengthen others. So
+    a text fits if its code exceeds that entropy by no more than a few spare bits.
+    """
+    if not model.trees:
+        return F.lit(False)
+    entropies = [tree.entropy for tree in model.trees.values()]
+    by_name = F.map_from_arrays(F.lit(list(model.trees)), F.lit(entropies))
+    excess = F.col("bits_per_byte") - F.try_element_at(by_name, F.col("lang_pred"))
+    return F.coalesce(excess * F.octet_length("text") <= _SPARE_BITS, F.lit(False))
+
+
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model of all documents that are not held out."""
     docs = read_corpus(spark, data_dir)

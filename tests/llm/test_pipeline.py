@@ -53,6 +53,16 @@ def test_a_stage_drops_its_own_cases_and_nothing_else(spark, frame, folder, no_b
     assert_rows(kept, expected)
 
 
+def test_gibberish_and_unlearned_languages_are_dropped(spark, frame, folder):
+    rng = random.Random(2)
+    # The gibberish and the foreign texts are made up for the test.
+    alphabets = "q x z j k w v", "ci ón la os an ñ", "да не по ко"
+    strange = [(40 + n, prose(rng, 80, it), None, "web", 0) for n, it in enumerate(alphabets)]
+    unseen = [(50 + n, prose(rng, n), None, "web", 0) for n in (1, 2, 5, 500)]
+    docs = frame(DOCUMENTS, [*CLEAN, *strange, *unseen])
+    assert_rows(STAGES["language_id"](spark, docs, folder), [*CLEAN, *unseen])
+
+
 def test_the_tokens_spell_exactly_the_clean_documents(spark, folder):
     tokens = corpus_pipeline.run(spark, folder)
     texts = tokens.select("doc_id", decode_pieces("piece_ids", Vocabulary()))
