@@ -35,7 +35,15 @@ RULES = {
 LEARNED = "learned"
 KINDS = (*RULES, LEARNED)
 
-_ASSIGNED = re.compile(r"""[:=] *(?:["']([^\s"']{6,})|([^\s"'`,;:@<>(){}\[\]]{6,}))""")
+# A value in quotes or up to a delimiter. A delimiter may also be part of an unquoted value, so the
+# other two take it up to white space: after a sign and spaces, and after the first sign of a run.
+_ASSIGNED = (
+    re.compile(r"""[:=] *(?:["']([^\s"']+)|([^\s"'`,;:@<>(){}\[\]]{6,}))"""),
+    re.compile(r"""[:=] +(?=([^\s"']\S*))"""),
+    re.compile(r"""[:=](?!=\W|=\Z)([^\s"']\S*)"""),
+    # What follows the name of an authorization scheme.
+    re.compile(r"""(?i)[:=] *["']?(?:bearer|basic) +([^\s"']+)"""),
+)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}")
 _NOT_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
 _AFTER_ASSIGNMENT = re.compile(r"""[:=] *["']?\Z""")
@@ -69,6 +77,11 @@ class Place(NamedTuple):
         """Whether it stands as the value of a name."""
         return bool(_AFTER_ASSIGNMENT.search(self.text, max(self.start - _BEFORE, 0), self.start))
 
+    def is_offered(self) -> bool:
+        """Whether a candidate holds all of it, without which no scan can report it."""
+        candidates = find_candidates(self.text)
+        return any(it.start <= self.start and self.end <= it.end for it in candidates)
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -94,12 +107,15 @@ def _logits(weights: Weights, places: list[Place]) -> np.ndarray:
     return highest
 
 
-def _recall_threshold(probabilities: np.ndarray, times: np.ndarray, min_recall: float) -> float:
+def _recall_threshold(
+    probabilities: np.ndarray, times: np.ndarray, missed: int, min_recall: float
+) -> float:
     """The highest cut, at most even odds, whose recall reaches ``min_recall`` with 95% confidence.
 
-    The bound is Wilson's. If the secrets are too few to reach it, the cut keeps every one of them.
+    The bound is Wilson's. Secrets that were ``missed`` count against every cut. If the others are
+    too few to reach the recall, the cut keeps every one of them.
     """
-    order, total, z = np.argsort(-probabilities), max(times.sum(), 1), 1.645
+    order, total, z = np.argsort(-probabilities), max(times.sum() + missed, 1), 1.645
     recall = np.cumsum(times[order]) / total
     margin = z * np.sqrt(recall * (1 - recall) / total + (z / (2 * total)) ** 2)
     assured = (recall + z**2 / (2 * total) - margin) / (1 + z**2 / total) >= min_recall
@@ -113,6 +129,7 @@ def fit_secret_model(
 
     A third of the values, chosen by hash, is held back, and all of those findings calibrate the
     scores and set the thresholds. Rows with a null or with no stretch of their text are left out.
+    A secret that no candidate holds whole counts as a miss in the recall.
 
     Args:
         min_recall: the share of secrets that each threshold must keep.
@@ -135,22 +152,26 @@ def fit_secret_model(
     lessons = [(part, secret) for *place, secret in examples for part in Place(*place).snippets()]
     weights = train([part for part, _ in lessons], np.array([secret for _, secret in lessons]))
 
-    @F.arrow_udf("logit double, assigned boolean")
+    @F.arrow_udf("logit double, assigned boolean, offered boolean")
     def judge(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         places = list(map(Place, texts.to_pylist(), starts.to_pylist(), ends.to_pylist()))
-        fields = [_logits(weights, places), [place.is_assigned() for place in places]]
-        return pa.StructArray.from_arrays(list(map(pa.array, fields)), ["logit", "assigned"])
+        assigned, offered = [it.is_assigned() for it in places], [it.is_offered() for it in places]
+        fields = map(pa.array, (_logits(weights, places), assigned, offered))
+        return pa.StructArray.from_arrays(list(fields), ["logit", "assigned", "offered"])
 
     # Rounding down bounds the histogram, and can only add to the recall.
     rounded = F.expr("floor(100 * greatest(least(it.logit, 100), -100)) / 100D AS logit")
     judged = usable.dropna().where(held_back).withColumn("it", judge("text", "start", "end"))
-    counts = sorted(judged.groupBy(rounded, "it.assigned", "is_secret").count().collect())
+    histogram = judged.groupBy(rounded, "it.assigned", "it.offered", "is_secret").count()
+    counts = sorted(histogram.collect())
     _require_both(row.is_secret for row in counts)
-    logits, assigned, secret, times = map(np.array, zip(*counts))
+    logits, assigned, offered, secret, times = map(np.array, zip(*counts))
     slope, intercept = fit_scaling(logits, secret, times)
     probabilities = sigmoid(slope * logits + intercept)
-    groups = secret & ~assigned, secret & assigned
-    thresholds = [_recall_threshold(probabilities[it], times[it], min_recall) for it in groups]
+    thresholds = []
+    for group in secret & ~assigned, secret & assigned:
+        seen, missed = group & offered, times[group & ~offered].sum()
+        thresholds.append(_recall_threshold(probabilities[seen], times[seen], missed, min_recall))
     return SecretModel(weights, slope, intercept, tuple(thresholds))
 
 
@@ -168,7 +189,7 @@ def _rule_findings(text: str) -> Iterator[tuple[str, int, int, None]]:
 
 def find_candidates(text: str) -> list[Place]:
     """Every assigned value, and every long token with a digit or a capital after a small letter."""
-    spans = {match.span(match.lastindex) for match in _ASSIGNED.finditer(text)}
+    spans = {match.span(match.lastindex) for form in _ASSIGNED for match in form.finditer(text)}
     spans.update(match.span() for match in _TOKEN.finditer(text) if _NOT_A_WORD.search(match[0]))
     return [Place(text, *span) for span in sorted(spans)]
 

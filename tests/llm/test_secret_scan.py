@@ -10,7 +10,12 @@ import pytest
 
 from reachbook.llm.logistic import fit_scaling, sigmoid
 from reachbook.llm.secret_network import forward, initial_weights
-from reachbook.llm.secret_scan import fit_secret_model, scan_secrets, summarize_secrets
+from reachbook.llm.secret_scan import (
+    find_candidates,
+    fit_secret_model,
+    scan_secrets,
+    summarize_secrets,
+)
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, prose, with_clashes
 
@@ -95,6 +100,24 @@ def test_thresholds_keep_the_recall_when_labels_are_noisy(frame):
     assert np.mean([bool(secrets) for (secrets,) in rows_of(scanned, "secrets")]) >= 0.94
 
 
+@pytest.mark.parametrize("lead", ["password=", "pwd = ", "a: password: ", "a: pwd=", "a: Bearer "])
+def test_an_unquoted_value_is_a_candidate_up_to_white_space(lead):
+    for value in "P@ssw0rd123", "a,b;c:d(e)", "[Zq]7{x}", "longer1@part2", "ab1":
+        spans = [it[1:] for it in find_candidates(f"{lead}{value} and so on")]
+        assert (len(lead), len(lead + value)) in spans
+
+
+def test_secrets_that_yield_no_candidate_count_against_the_recall(frame):
+    findings = list(reviewed(7, 2400))
+    doubtful = [(*place, True) for *place, secret in findings[:150] if not secret]
+    unreachable = [(f"say {n} now", 4, 8, True) for n in range(1000, 1300)]
+    whole, lacking = (
+        fit_secret_model(frame(FINDINGS, findings + doubtful + more), min_recall=0.7).thresholds[0]
+        for more in ([], unreachable)
+    )
+    assert lacking < whole == 0.5
+
+
 def test_very_long_texts_and_values(frame, model):
     rng = random.Random(6)
     before, value = f"\U0001f600 {prose(rng, 300_000)} auth: ", random_value(rng, 200_000)
