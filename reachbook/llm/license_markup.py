@@ -6,8 +6,10 @@ Templates use the markup of the SPDX license list::
     <<var;name="holder";original="THE AUTHORS";match=".{1,12}">>
 
 A replaceable region's ``match`` is either alternatives between ``|``, or ``.*``, ``.+`` or
-``.{m,n}`` for that many arbitrary words. All other wording is mandatory and must match word for
-word; case, punctuation and layout don't count.
+``.{m,n}`` for that many arbitrary words, or ``.+?`` for a name of any length. A name ends where the
+wording after it begins and never repeats the wording before it, so it doesn't bridge two licenses.
+All other wording is mandatory and must match word for word; case, punctuation and layout don't
+count.
 """
 
 from __future__ import annotations
@@ -46,8 +48,9 @@ class Automaton:
     def __init__(self, template: str) -> None:
         self.states: list[tuple[bytes | None, States]] = []
         self.required: set[bytes] = set()
-        ahead, skips = frozenset([_ACCEPT]), []
-        for number, part in reversed(list(enumerate(_TAG.split(template)))):
+        self.stops: dict[int, list[list[bytes]]] = {}
+        ahead, skips, parts = frozenset([_ACCEPT]), [], _TAG.split(template)
+        for number, part in reversed(list(enumerate(parts))):
             if number % 2 == 0:
                 wording = split_words(part.encode())
                 ahead = self._chain(wording, ahead)
@@ -56,7 +59,9 @@ class Automaton:
                 skips.append(ahead)
             elif part.startswith("beginOptional") and skips:
                 ahead |= skips.pop()
-            elif region := _MATCH.match(part):
+            elif (region := _MATCH.match(part)) and region[1] == ".+?":
+                ahead = self._name(parts[number - 1], parts[number + 1], ahead)
+            elif region:
                 ahead = self._replaceable(region[1], ahead)
             else:
                 raise ValueError(f"Unknown or unpaired markup: <<{part}>>")
@@ -70,6 +75,15 @@ class Automaton:
             ahead = frozenset([len(self.states) - 1])
         return ahead
 
+    def _name(self, lead: str, sequel: str, after: States) -> States:
+        """A state that reads any word and may come back to itself, except at one of its stops."""
+        state = len(self.states)
+        self.stops[state] = [split_words(lead.encode())[-3:], split_words(sequel.encode())[:2]]
+        if not all(self.stops[state]):
+            raise ValueError("A region of any length needs wording on both sides")
+        self.states.append((None, after | {state}))
+        return frozenset([state])
+
     def _replaceable(self, match: str, after: States) -> States:
         if repeat := re.fullmatch(r"\.\{(\d+),(\d+)\}", _REPEATS.get(match, match)):
             fewest, most, ahead = int(repeat[1]), int(repeat[2]), after
@@ -96,6 +110,10 @@ class Automaton:
             following: dict[int, int] = {}
             for state, start in live.items():
                 expected, successors = self.states[state]
+                if state in self.stops and any(
+                    list(words[place : place + len(stop)]) == stop for stop in self.stops[state]
+                ):
+                    continue
                 if expected is None or expected == word:
                     for successor in successors:
                         following[successor] = min(start, following.get(successor, start))

@@ -68,9 +68,12 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
 
 def standard_templates() -> list[tuple[str, str]]:
     """The built-in labels and templates: common licenses, their notices and their SPDX tags."""
-    source = Path(__file__).with_name("license_templates.txt").read_text(encoding="utf-8")
-    _, *parts = re.split(r"(?m)^== (\S+)\n", source)
-    templates = [*zip(parts[::2], parts[1::2]), *_creative_commons()]
+    templates = []
+    for name in "license_templates.txt", "license_texts.txt":
+        source = Path(__file__).with_name(name).read_text(encoding="utf-8")
+        _, *parts = re.split(r"(?m)^== (\S+)\n", source)
+        templates += zip(parts[::2], parts[1::2])
+    templates += _creative_commons()
     labels = dict.fromkeys(label for label, _ in templates)
     return templates + [(label, f"SPDX-License-Identifier: {label}") for label in labels]
 

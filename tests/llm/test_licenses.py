@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -96,6 +97,35 @@ def test_mandatory_wording_must_match_exactly(spark, frame, tmp_path):
     assert found[0][2] == 1 and all((score > 0) == bool(labels) for _, labels, score in found)
 
 
+def template_matches(text):
+    words = split_words(text.encode())
+    automata = [(label, Automaton(template)) for label, template in standard_templates()]
+    return [(label, *span) for label, automaton in automata for span in automaton.find(words)]
+
+
+@pytest.mark.parametrize("n_words", [13, 500])
+def test_a_name_may_have_any_length(n_words):
+    name = prose(random.Random(3), n_words)
+    assert [it[0] for it in template_matches(ISC.replace("Vex Ltd", name))] == ["isc"]
+    bsd = dict(reversed(standard_templates()))["bsd-3-clause"]
+    named = re.sub('<<var;name="(organization|provider|holder)".*?>>', name, bsd)
+    assert [it[0] for it in template_matches(re.sub("<<.*?>>", " ", named))] == ["bsd-3-clause"]
+
+
+def test_a_name_doesnt_bridge_two_licenses():
+    whole = ISC[ISC.index("Permission") :]
+    cut = whole[: whole.index("be liable")]
+    assert [it[:2] for it in template_matches(cut + whole)] == [
+        ("isc", len(split_words(cut.encode())))
+    ]
+
+
+def test_a_full_license_text_is_matched_whole():
+    text = Path(__file__).with_name("lgpl-3.0.txt").read_text(encoding="utf-8")
+    assert template_matches(text) == [("lgpl-3.0", 0, len(split_words(text.encode())))]
+    assert template_matches(text.replace("You may convey", "You may not convey")) == []
+
+
 def test_each_standard_template_accepts_its_own_wording_and_no_other_license_does():
     def first_choice(region):
         return "someone" if region[1].startswith(".") else region[1].split("|")[0]
