@@ -22,6 +22,19 @@ def _rows_before(group: Sequence[str], order: Sequence[str]) -> Column:
     return F.sum("_size").over(Window.partitionBy(*group).orderBy(*order)) - F.col("_size")
 
 
+def chunk_of(position: str) -> Column:
+    """The stretch of 2^16 neighbouring positions in which a row lies."""
+    return F.shiftright(position, _CHUNK_BITS)
+
+
+def has_unique_positions(rows: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> bool:
+    """Whether every row has a position, and no other row of its scope and section the same."""
+    *sections, position = order
+    taken = f"bit_count(bit_or(shiftleft(1L, int({position} & 63))))"
+    words = rows.groupBy(*scope, *sections, F.shiftright(position, 6))
+    return not words.agg(F.expr(f"count(*) <=> {taken} AS _apart")).where("NOT _apart").count()
+
+
 def number_by_position(
     rows: DataFrame,
     order: Sequence[str],
@@ -41,7 +54,7 @@ def number_by_position(
     """
     *sections, position = order
     chunk, block = [*scope, *sections, "_chunk"], [*scope, *sections, "_block"]
-    rows = rows.withColumn("_chunk", F.shiftright(position, _CHUNK_BITS))
+    rows = rows.withColumn("_chunk", chunk_of(position))
     taken = F.sum(F.lit(takes))
     chunks = materialize(rows.groupBy(*chunk).agg(taken.alias("_size")), "chunks")
     chunks = chunks.withColumn("_block", F.shiftright("_chunk", _BLOCK_BITS))

@@ -11,14 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.functions.calls import STANDARD_RULES, CallRules
 from reachbook.functions.labels import ACCOUNT, STAFF, kept_prefix, pseudonym
-from reachbook.operators.numbering import number_among, number_sorted
+from reachbook.operators.numbering import (
+    chunk_of,
+    has_unique_positions,
+    number_among,
+    number_sorted,
+)
 from reachbook.operators.queue import account_rows
-from reachbook.operators.skew import lookup_join
+from reachbook.operators.skew import lookup_join, split_by_load, tasks_for
 from reachbook.sources.tables import read_tables
 from reachbook.storage.folders import materialize
 
@@ -28,6 +33,11 @@ KINDS = (ACCOUNT, STAFF)
 QUEUE_IDENTIFIERS = {ACCOUNT: "acct_num", STAFF: "associate"}
 CALL_IDENTIFIERS = {ACCOUNT: "acct_id", STAFF: "agent"}
 
+# A row's place in the numbering: the queue is side 0 and the call log side 1.
+_PLACE = ("side", "src_pos")
+# The kind of note that gives the first row of a chunk its own number.
+_START = "start"
+
 
 def _columns(kinds: Sequence[str]) -> list[dict[str, str]]:
     """The queue's and the call log's columns for these kinds."""
@@ -69,6 +79,27 @@ def label_first_seen(
     )
 
 
+def _both_sides(
+    queue: DataFrame, calls: DataFrame, kinds: Sequence[str], scope: Sequence[str]
+) -> DataFrame:
+    """The rows that are numbered, with their scope, their place and one column per kind."""
+    queue_columns, call_columns = _columns(kinds)
+    return (
+        account_rows(queue)
+        .select(*scope, F.lit(0), "src_pos", *queue_columns.values())
+        .union(calls.select(*scope, F.lit(1), "src_pos", *call_columns.values()))
+        .toDF(*scope, *_PLACE, *kinds)
+    )
+
+
+def _first_places(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The place of each key's first row."""
+    return rows.groupBy(*key).agg(
+        F.expr("min(side) AS side"),
+        F.expr("coalesce(min(if(side = 0, src_pos, NULL)), min(src_pos)) AS src_pos"),
+    )
+
+
 def first_seen_dictionary(
     queue: DataFrame, calls: DataFrame, kinds: Sequence[str] = KINDS, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -77,23 +108,10 @@ def first_seen_dictionary(
     Rows are counted from 0 in each scope: the queue rows that have an account, then the calls, both
     in source order. Repeats and blanks use up numbers, so these are no dense ranks.
     """
-    queue_columns, call_columns = _columns(kinds)
-    rows = (
-        account_rows(queue)
-        .select(*scope, F.lit(0), "src_pos", *queue_columns.values())
-        .union(calls.select(*scope, F.lit(1), "src_pos", *call_columns.values()))
-        .toDF(*scope, "side", "src_pos", *kinds)
-    )
-    order = ["side", "src_pos"]
-    first_rows = (
-        identifiers(rows, {kind: kind for kind in kinds}, keep=[*scope, *order])
-        .groupBy(*scope, "kind", "real_value")
-        .agg(
-            F.expr("min(side) AS side"),
-            F.expr("coalesce(min(if(side = 0, src_pos, NULL)), min(src_pos)) AS src_pos"),
-        )
-    )
-    return _with_labels(number_among(first_rows, rows, order, "alias_no", scope).drop(*order))
+    rows = _both_sides(queue, calls, kinds, scope)
+    held = identifiers(rows, {kind: kind for kind in kinds}, keep=[*scope, *_PLACE])
+    first_rows = _first_places(held, [*scope, "kind", "real_value"])
+    return _with_labels(number_among(first_rows, rows, _PLACE, "alias_no", scope).drop(*_PLACE))
 
 
 def apply_dictionary(
@@ -116,18 +134,99 @@ def apply_dictionary(
     return scrubbed.select(*rows.columns)
 
 
+def _number_notes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The numbers that a chunk of neighbouring rows cannot count for itself.
+
+    A note gives an ``alias_no`` to the row at ``at_side`` and ``at_pos``. There is one for the
+    first row of each chunk, for each ``name`` in a chunk, and for each row that repeats an account.
+    """
+    here = [F.col("side").alias("at_side"), F.col("src_pos").alias("at_pos")]
+
+    def point_to_first(held: DataFrame, kind: str) -> DataFrame:
+        same = Window.partitionBy(kind, *scope).orderBy(*_PLACE)
+        so_far = same.rowsBetween(Window.unboundedPreceding, 0)
+        first = [F.first(part).over(so_far).alias(part) for part in _PLACE]
+        return held.select(kind, *scope, *here, *first)
+
+    account = [ACCOUNT, *scope]
+    held = rows.where(F.col(ACCOUNT) != "").select(*account, *_PLACE)
+    busy, others = split_by_load(held, account)
+    busy_firsts = F.broadcast(_first_places(busy.dropna(), account))
+    repeats = (
+        point_to_first(others, ACCOUNT)
+        .unionByName(busy.select(*account, *here).join(busy_firsts, account))
+        .where("side != at_side OR src_pos != at_pos")
+    )
+    chunked, chunk = rows.withColumn("_chunk", chunk_of("src_pos")), [*scope, "side", "_chunk"]
+    lowest = F.min("src_pos").alias("src_pos")
+    starts = chunked.groupBy(*chunk).agg(lowest).select(*scope, *here, *_PLACE)
+    notes = repeats.drop(ACCOUNT).withColumn("kind", F.lit(ACCOUNT))
+    notes = notes.unionByName(starts.withColumn("kind", F.lit(_START)))
+    if STAFF in rows.columns:
+        names = chunked.where(F.col(STAFF) != "").groupBy(STAFF, *chunk).agg(lowest)
+        names = point_to_first(names, STAFF).withColumnRenamed(STAFF, "name")
+        notes = notes.unionByName(names.withColumn("kind", F.lit(STAFF)), allowMissingColumns=True)
+    return number_among(notes, rows, _PLACE, "alias_no", scope).drop(*_PLACE)
+
+
+def _apply_notes(
+    rows: DataFrame, notes: DataFrame, columns: Mapping[str, str], scope: Sequence[str]
+) -> DataFrame:
+    """Replace one side's identifiers. An account without a note takes the number of its own row.
+
+    The rows are shuffled once, chunk by chunk and without their accounts, so they compress well.
+    """
+    account, name = columns[ACCOUNT], columns.get(STAFF)
+    headings = {"at_pos": "src_pos", "kind": "_kind", "alias_no": "_alias_no"}
+    notes = notes.drop("at_side").withColumnsRenamed(headings | ({"name": name} if name else {}))
+    chunk = ["_chunk", *scope]
+    mixed = (
+        rows.withColumn(account, F.col(account) != "")
+        .unionByName(notes, allowMissingColumns=True)
+        .withColumn("_chunk", chunk_of("src_pos"))
+        .repartition(tasks_for(rows), *chunk)
+    )
+    noted = {kind: F.when(F.col("_kind") == kind, F.col("_alias_no")) for kind in (*KINDS, _START)}
+
+    def with_label(some: DataFrame, kind: str, present: Column, number: Column) -> DataFrame:
+        some = some.withColumns({"_labelled": F.lit(kind), "_number": F.when(present, number)})
+        return some.withColumn(columns[kind], pseudonym("_labelled", columns[kind], "_number"))
+
+    if name:
+        number = F.min(noted[STAFF]).over(Window.partitionBy(name, *chunk))
+        mixed = with_label(mixed, STAFF, F.col(name) != "", number)
+    # Each row directly follows its notes, of which that for its account comes last.
+    order = ["src_pos", (F.col("_kind") == ACCOUNT).asc_nulls_last()]
+    in_order = Window.partitionBy(*chunk).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    own = F.min(noted[_START]).over(so_far) + F.count_if(F.isnull("_kind")).over(so_far) - 1
+    number = F.coalesce(F.lag(noted[ACCOUNT]).over(in_order), own)
+    mixed = with_label(mixed, ACCOUNT, F.col(account), number)
+    return mixed.where(F.isnull("_kind")).select(*rows.columns)
+
+
 def pseudonymize(
     queue: DataFrame, calls: DataFrame, kinds: Sequence[str] = KINDS, scope: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with first-seen labels for these kinds. Queue rows without account are dropped.
 
-    The dictionary never leaves scratch space.
+    Over a whole history accounts recur, and their dictionary is small. Within a run most occur
+    once, and it would be as large as the tables. There, rows are labelled by their own numbers and
+    only repeats are looked up, provided that positions tell the rows apart. Either way the labels
+    are the same, and what links them to real values never leaves scratch space.
     """
     queue_columns, call_columns = _columns(kinds)
+    queue, rows = queue.where("acct_num != ''"), _both_sides(queue, calls, kinds, scope)
+    if scope and ACCOUNT in kinds and has_unique_positions(rows, _PLACE, scope):
+        notes = materialize(_number_notes(rows, scope), "notes")
+        return (
+            _apply_notes(queue, notes.where("at_side = 0"), queue_columns, scope),
+            _apply_notes(calls, notes.where("at_side = 1"), call_columns, scope),
+        )
     numbers = first_seen_dictionary(queue, calls, kinds, scope).drop("pseudonym")
     dictionary = _with_labels(materialize(numbers, "dictionary"))
     return (
-        apply_dictionary(queue.where("acct_num != ''"), dictionary, queue_columns, scope),
+        apply_dictionary(queue, dictionary, queue_columns, scope),
         apply_dictionary(calls, dictionary, call_columns, scope),
     )
 

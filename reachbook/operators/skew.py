@@ -27,6 +27,7 @@ _SKETCH_SLOTS = 1024
 _SAMPLES_PER_SLOT = 100
 # Salts are hashed to tasks, so it takes several per task to load all tasks evenly.
 _SALTS_PER_TASK = 32
+_ROWS_PER_TASK = 500_000
 
 
 def lookup_join(
@@ -80,6 +81,27 @@ def pair_join(
     return left.join(right, [*on, _SALT], how).where(~lone_copy).drop(_SALT)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to use every core, and for each to sort or group its share in memory.
+
+    Adaptive execution sizes tasks by compressed bytes, which for short rows is millions of them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
+
+
+def split_by_load(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot or null keys where they lie, and all others gathered by key in small tasks.
+
+    This is for keys that mostly occur once or twice. Grouping those before their shuffle saves
+    nothing, and holds a whole input split in memory. Only the first part needs to be grouped so.
+    """
+    tasks = tasks_for(rows)
+    (hot,) = _hot_keys(on, rows, tasks=tasks)
+    busy = _is_among(on, hot) | F.expr(" OR ".join(f"`{name}` IS NULL" for name in on))
+    return rows.where(busy), rows.where(~busy).repartition(tasks, *on)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
@@ -91,7 +113,7 @@ def _key_text(on: Sequence[str]) -> Column:
     return F.expr(" || '|' || ".join(f"CAST(`{name}` AS STRING)" for name in on))
 
 
-def _hot_keys(on: Sequence[str], *sides: DataFrame) -> list[dict[str, float]]:
+def _hot_keys(on: Sequence[str], *sides: DataFrame, tasks: int = 0) -> list[dict[str, float]]:
     """Per side, the hot keys, about two per task at most, with how many tasks each would fill.
 
     The measure is the rows of all sides. Every key of a tiny side would otherwise count as hot,
@@ -99,7 +121,8 @@ def _hot_keys(on: Sequence[str], *sides: DataFrame) -> list[dict[str, float]]:
     cluster with more tasks than a sketch resolves counts them in a sample that grows with it.
     """
     spark = sides[0].sparkSession
-    tasks, keys = shuffle_tasks(spark), [rows.select(_key_text(on).alias("key")) for rows in sides]
+    tasks = max(tasks, shuffle_tasks(spark))
+    keys = [rows.select(_key_text(on).alias("key")) for rows in sides]
     slots = 2 * tasks
 
     def sketch(rows: DataFrame) -> tuple[list[Row], int]:
