@@ -10,7 +10,7 @@ from reachbook.functions.dates import month_start
 from reachbook.functions.text import starts_loosely, strip
 from reachbook.operators.calls import call_days, called_accounts, read_queue_and_calls
 from reachbook.operators.queue import account_rows, dated_rows, listings
-from reachbook.operators.skew import lookup_join
+from reachbook.operators.skew import lookup_join, split_by_load
 from reachbook.schemas import BATCH, BATCH_ACCOUNT, CALL_FIELDS
 from reachbook.sources.tables import read_table, read_tables
 from reachbook.storage.folders import materialize
@@ -23,13 +23,17 @@ def call_reconciliation(queue: DataFrame, calls: DataFrame) -> DataFrame:
 
     ``extra_counts`` is how often repeated queue rows make it count a call again.
     """
-    logged = calls.groupBy(F.expr("nullif(acct_id, '') AS acct_num"), "batch_id").agg(
-        F.count("*").alias("calls")
+    logged = calls.selectExpr("nullif(acct_id, '') AS acct_num", "batch_id", "int(NULL) AS dated")
+    queued = account_rows(queue).where("batch_id IS NOT NULL")
+    queued = queued.selectExpr(*BATCH_ACCOUNT, "int(queue_date IS NOT NULL) AS dated")
+    counts = [F.expr("count_if(dated IS NULL) AS calls"), F.expr("sum(dated) AS dated_rows")]
+    busy, others = (
+        rows.groupBy(*BATCH_ACCOUNT).agg(*counts)
+        for rows in split_by_load(logged.unionByName(queued), BATCH_ACCOUNT)
     )
-    dated = F.count("queue_date").alias("dated_rows")
-    queued = account_rows(queue).groupBy(*BATCH_ACCOUNT).agg(dated)
     return (
-        logged.join(queued, BATCH_ACCOUNT, "left")
+        busy.unionByName(others)
+        .where("calls > 0")
         .groupBy("batch_id")
         .agg(
             F.expr("sum(calls) AS calls"),

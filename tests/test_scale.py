@@ -15,6 +15,7 @@ from reachbook.operators.components import connected_components
 from reachbook.operators.numbering import id_ranges, number_among, number_by_position, number_sorted
 from reachbook.operators.reports import all_reports, bucket_summary
 from reachbook.operators.skew import lookup_join, pair_join
+from reachbook.quality.reconciliation import call_reconciliation
 from tests.compare import assert_rows, rows_of
 from tests.settings import configured
 
@@ -98,6 +99,26 @@ def test_reports_count_pairs_without_forming_them(spark):
     assert rows_of(bucket_summary(queue, calls), "Total_PTP", "Unique_PTP") == [(10**12, 1)]
 
 
+@pytest.mark.parametrize("size, tasks", [(4_000, 14), (12_000, 42)])
+def test_reconciliation_takes_more_tasks_not_larger_ones(spark, monkeypatch, capsys, size, tasks):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 500, raising=False)
+    rows = spark.range(size).selectExpr("id", "if(id % 8 = 7, NULL, 1L) AS batch_id")
+    account = "if(id % 8 < 2, 'busy', string(id))"
+    queue = rows.selectExpr(
+        "batch_id",
+        f"if(id % 8 = 2, '', {account}) AS acct_num",
+        "if(id % 8 = 3, NULL, DATE'2024') AS queue_date",
+        "'' AS associate",
+    )
+    calls = rows.selectExpr("batch_id", f"if(id % 8 = 4, '', {account}) AS acct_id")
+    result, n = call_reconciliation(queue, calls), size // 8
+    extra = 2 * n * (2 * n - 1)
+    assert_rows(result, [(1, 7 * n, n, n, n, 4 * n, extra), (None, n, 0, n, 0, 0, 0)])
+    result.explain()
+    plan = capsys.readouterr().out
+    assert f"{tasks}), REPARTITION_BY_NUM" in plan and "Join" not in plan
+
+
 def test_number_by_position_equals_one_window(frame, many_tasks):
     rng = random.Random(3)
     positions = {rng.getrandbits(bits) - 2 ** (bits - 1) for bits in (9, 18, 42, 64) * 300}
