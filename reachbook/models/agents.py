@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.operators.calls import called_accounts, read_calls, read_queue_and_calls
@@ -116,8 +116,8 @@ def _conjugate_gradients(
     """Add the ``solution`` of a positive definite system whose right side is ``residual``.
 
     ``scale`` is the system's approximate diagonal, and ``multiply`` adds the ``image`` of the
-    column ``direction``. A step is one job, which gathers its inner products while it stores the
-    vectors.
+    column ``direction``. A step stores the vectors and then sums its inner products. An
+    ``Observation`` would save that job, but leaves the session unable to apply fitted models.
     """
     state = target.selectExpr("*", "0D AS solution", "residual / scale AS direction")
     state, first_error = materialize(state, "vectors"), None
@@ -128,10 +128,9 @@ def _conjugate_gradients(
         "length": "image * image / scale",
     }
     for _ in range(10 * state.count() + 100):
-        observed = Observation()
         totals = [F.expr(f"coalesce(sum({term}), 0D) AS {name}") for name, term in products.items()]
-        state = materialize(multiply(state).observe(observed, *totals), "vectors")
-        error, curvature, overlap, length = (observed.get[name] for name in products)
+        state = materialize(multiply(state), "vectors")
+        error, curvature, overlap, length = state.agg(*totals).first()
         first_error = first_error or error
         if error <= 1e-24 * first_error:
             return state

@@ -57,6 +57,14 @@ def test_promise_scores_repeat_and_ignore_held_out_results(spark, awkward_dir, t
     assert rows_of(rescored, "src_pos", "score") == scores
 
 
+def test_models_still_score_in_a_session_that_has_compared_agents(spark, empty_dir):
+    session = spark.newSession()
+    agents.run_agent_adjusted_promise_rate(session, empty_dir).collect()
+    cases = session.range(8).selectExpr("string(id % 2) AS parity", "id % 2 = 0 AS even")
+    scored = propensity.score(propensity.fit(cases, ["parity"], "even"), cases)
+    assert [row.score > 0.5 for row in scored.collect()] == [True, False] * 4
+
+
 def test_features_see_nothing_of_the_future(spark, awkward_dir):
     queue, calls = read_queue_and_calls(spark, awkward_dir)
     queued_by_then, called_by_then = F.col("queue_date") <= MIDDLE, F.col("call_date") <= MIDDLE
