@@ -27,12 +27,32 @@ def chunk_of(position: str) -> Column:
     return F.shiftright(position, _CHUNK_BITS)
 
 
-def has_unique_positions(rows: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> bool:
-    """Whether every row has a position, and no other row of its scope and section the same."""
+def position_words(rows: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """Per ``_word`` of 64 positions: the ``_bits`` taken, the ``_rows`` and the lowest position.
+
+    Once stored, this answers all questions about counts and positions without reading the rows.
+    """
     *sections, position = order
-    taken = f"bit_count(bit_or(shiftleft(1L, int({position} & 63))))"
-    words = rows.groupBy(*scope, *sections, F.shiftright(position, 6))
-    return not words.agg(F.expr(f"count(*) <=> {taken} AS _apart")).where("NOT _apart").count()
+    return rows.groupBy(*scope, *sections, F.shiftright(position, 6).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({position} & 63))) AS _bits"),
+        F.count("*").alias("_rows"),
+        F.min(position).alias(position),
+    )
+
+
+def has_unique_positions(
+    rows: DataFrame,
+    order: Sequence[str],
+    scope: Sequence[str] = (),
+    words: DataFrame | None = None,
+) -> bool:
+    """Whether every row has a position, and no other row of its scope and section the same.
+
+    ``words`` are the rows' :func:`position_words`, if the caller has stored them.
+    """
+    if words is None:
+        words = position_words(rows, order, scope)
+    return not words.where("NOT _rows <=> bit_count(_bits)").count()
 
 
 def number_by_position(
@@ -74,21 +94,27 @@ def number_by_position(
 
 
 def number_among(
-    some: DataFrame, rows: DataFrame, order: Sequence[str], name: str, scope: Sequence[str] = ()
+    some: DataFrame,
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    scope: Sequence[str] = (),
+    words: DataFrame | None = None,
 ) -> DataFrame:
     """Give ``some`` of the ``rows`` the numbers that :func:`number_by_position` would give them.
 
     The other rows only have to be counted, so they are neither shuffled nor sorted. Each task
     packs its positions into 64-bit words, and a number is that of its word plus the bits below it.
+    ``words`` are the rows' :func:`position_words`, if the caller has stored them.
     """
     *sections, position = order
     word = [*scope, *sections, "_word"]
     word_no, bit = F.shiftright(position, 6), f"int({position} & 63)"
-    bits = F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")
-    words = materialize(rows.withColumn("_word", word_no).groupBy(*word).agg(bits), "words")
+    if words is None:
+        words = materialize(position_words(rows, order, scope).select(*word, "_bits"), "words")
     starts = number_by_position(words, [*sections, "_word"], name, scope, F.bit_count("_bits"))
     number = F.expr(f"{name} + bit_count(_bits & ~shiftleft(-1L, {bit})) AS {name}")
-    placed = some.withColumn("_word", word_no).join(starts, word[::-1], "left")
+    placed = some.withColumn("_word", word_no).join(starts.drop(position), word[::-1], "left")
     return placed.select(*some.columns, number)
 
 

@@ -21,6 +21,7 @@ from reachbook.operators.numbering import (
     has_unique_positions,
     number_among,
     number_sorted,
+    position_words,
 )
 from reachbook.operators.queue import account_rows
 from reachbook.operators.skew import lookup_join, split_by_load, tasks_for
@@ -134,7 +135,7 @@ def apply_dictionary(
     return scrubbed.select(*rows.columns)
 
 
-def _number_notes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _number_notes(rows: DataFrame, words: DataFrame, size: int, scope: Sequence[str]) -> DataFrame:
     """The numbers that a chunk of neighbouring rows cannot count for itself.
 
     A note gives an ``alias_no`` to the row at ``at_side`` and ``at_pos``. There is one for the
@@ -150,27 +151,27 @@ def _number_notes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     account = [ACCOUNT, *scope]
     held = rows.where(F.col(ACCOUNT) != "").select(*account, *_PLACE)
-    busy, others = split_by_load(held, account)
-    busy_firsts = F.broadcast(_first_places(busy.dropna(), account))
+    busy, others = split_by_load(held, account, size, keep_nulls=False)
+    busy_firsts = F.broadcast(_first_places(busy, account))
     repeats = (
         point_to_first(others, ACCOUNT)
         .unionByName(busy.select(*account, *here).join(busy_firsts, account))
         .where("side != at_side OR src_pos != at_pos")
     )
-    chunked, chunk = rows.withColumn("_chunk", chunk_of("src_pos")), [*scope, "side", "_chunk"]
+    chunk = [*scope, "side", chunk_of("src_pos").alias("_chunk")]
     lowest = F.min("src_pos").alias("src_pos")
-    starts = chunked.groupBy(*chunk).agg(lowest).select(*scope, *here, *_PLACE)
+    starts = words.groupBy(*chunk).agg(lowest).select(*scope, *here, *_PLACE)
     notes = repeats.drop(ACCOUNT).withColumn("kind", F.lit(ACCOUNT))
     notes = notes.unionByName(starts.withColumn("kind", F.lit(_START)))
     if STAFF in rows.columns:
-        names = chunked.where(F.col(STAFF) != "").groupBy(STAFF, *chunk).agg(lowest)
+        names = rows.where(F.col(STAFF) != "").groupBy(STAFF, *chunk).agg(lowest)
         names = point_to_first(names, STAFF).withColumnRenamed(STAFF, "name")
         notes = notes.unionByName(names.withColumn("kind", F.lit(STAFF)), allowMissingColumns=True)
-    return number_among(notes, rows, _PLACE, "alias_no", scope).drop(*_PLACE)
+    return number_among(notes, rows, _PLACE, "alias_no", scope, words).drop(*_PLACE)
 
 
 def _apply_notes(
-    rows: DataFrame, notes: DataFrame, columns: Mapping[str, str], scope: Sequence[str]
+    rows: DataFrame, size: int, notes: DataFrame, columns: Mapping[str, str], scope: Sequence[str]
 ) -> DataFrame:
     """Replace one side's identifiers. An account without a note takes the number of its own row.
 
@@ -184,7 +185,7 @@ def _apply_notes(
         rows.withColumn(account, F.col(account) != "")
         .unionByName(notes, allowMissingColumns=True)
         .withColumn("_chunk", chunk_of("src_pos"))
-        .repartition(tasks_for(rows), *chunk)
+        .repartition(tasks_for(rows, size), *chunk)
     )
     noted = {kind: F.when(F.col("_kind") == kind, F.col("_alias_no")) for kind in (*KINDS, _START)}
 
@@ -217,12 +218,16 @@ def pseudonymize(
     """
     queue_columns, call_columns = _columns(kinds)
     queue, rows = queue.where("acct_num != ''"), _both_sides(queue, calls, kinds, scope)
-    if scope and ACCOUNT in kinds and has_unique_positions(rows, _PLACE, scope):
-        notes = materialize(_number_notes(rows, scope), "notes")
-        return (
-            _apply_notes(queue, notes.where("at_side = 0"), queue_columns, scope),
-            _apply_notes(calls, notes.where("at_side = 1"), call_columns, scope),
-        )
+    if scope and ACCOUNT in kinds:
+        words = materialize(position_words(rows, _PLACE, scope), "words")
+        if has_unique_positions(rows, _PLACE, scope, words):
+            sizes = dict(words.groupBy("side").sum("_rows").collect())
+            queued, called = sizes.get(0, 0), sizes.get(1, 0)
+            notes = materialize(_number_notes(rows, words, queued + called, scope), "notes")
+            return (
+                _apply_notes(queue, queued, notes.where("at_side = 0"), queue_columns, scope),
+                _apply_notes(calls, called, notes.where("at_side = 1"), call_columns, scope),
+            )
     numbers = first_seen_dictionary(queue, calls, kinds, scope).drop("pseudonym")
     dictionary = _with_labels(materialize(numbers, "dictionary"))
     return (

@@ -81,25 +81,34 @@ def pair_join(
     return left.join(right, [*on, _SALT], how).where(~lone_copy).drop(_SALT)
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, size: int | None = None) -> int:
     """Enough tasks to use every core, and for each to sort or group its share in memory.
 
     Adaptive execution sizes tasks by compressed bytes, which for short rows is millions of them.
+    The rows are counted unless their ``size``, or a bound on it, is given.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
+    return max(cores, math.ceil((rows.count() if size is None else size) / _ROWS_PER_TASK))
 
 
-def split_by_load(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_load(
+    rows: DataFrame, on: Sequence[str], size: int | None = None, keep_nulls: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """The rows of hot or null keys where they lie, and all others gathered by key in small tasks.
 
     This is for keys that mostly occur once or twice. Grouping those before their shuffle saves
     nothing, and holds a whole input split in memory. Only the first part needs to be grouped so.
+
+    Args:
+        size: as for :func:`tasks_for`.
+        keep_nulls: if false, null keys are in neither part. The first then costs no scan unless
+            a key is hot.
     """
-    tasks = tasks_for(rows)
+    tasks = tasks_for(rows, size)
     (hot,) = _hot_keys(on, rows, tasks=tasks)
-    busy = _is_among(on, hot) | F.expr(" OR ".join(f"`{name}` IS NULL" for name in on))
-    return rows.where(busy), rows.where(~busy).repartition(tasks, *on)
+    is_hot = _is_among(on, hot)
+    busy = is_hot | F.expr(" OR ".join(f"`{name}` IS NULL" for name in on))
+    return rows.where(busy if keep_nulls else is_hot), rows.where(~busy).repartition(tasks, *on)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

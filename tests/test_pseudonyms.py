@@ -7,7 +7,14 @@ import pytest
 
 from reachbook.functions.labels import ACCOUNT
 from reachbook.operators.numbering import has_unique_positions
-from reachbook.operators.pseudonyms import KINDS, pseudonymize
+from reachbook.operators.pseudonyms import (
+    CALL_IDENTIFIERS,
+    KINDS,
+    QUEUE_IDENTIFIERS,
+    apply_dictionary,
+    first_seen_dictionary,
+    pseudonymize,
+)
 from reachbook.schemas import BATCH
 from tests.compare import assert_rows
 
@@ -54,6 +61,35 @@ def test_each_table_is_labelled_in_one_shuffle(frame, tables, no_broadcast, caps
         assert steps == ["Exchange"]
 
 
+def test_counts_and_positions_come_from_one_pass(spark, frame, tables):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    queue, calls = ([row for row in rows if "busy" not in row] for rows in tables)
+    frames = frame("queue_entries", queue), frame("call_log", calls)
+    scrubbed = pseudonymize(*[rows.mapInArrow(count, rows.schema) for rows in frames], scope=BATCH)
+    for rows, expected in zip(scrubbed, scrubbed_by_hand(queue, calls, KINDS)):
+        assert_rows(rows, expected)
+    # The other passes are for hot accounts, repeated accounts, names and the result.
+    assert rows_read.value == 5 * (len(queue) + len(calls))
+
+
+@pytest.mark.parametrize("positions", [[], [4, 4, 5], [None, 4, 5]])
+def test_empty_and_odd_call_logs_get_the_labels_of_the_dictionary(frame, positions):
+    # These accounts and names are made up for the test.
+    queued = [(0, 1, "b", "1", 7, None, "GC-Bo"), (1, None, "b", "2", 7, None, None)]
+    logged = [(pos, 1, str(n), None, "Al", "T", "PP") for n, pos in enumerate(positions)]
+    queue, calls = frame("queue_entries", queued), frame("call_log", logged)
+    dictionary = first_seen_dictionary(queue, calls, scope=BATCH)
+    scrubbed_queue, scrubbed_calls = pseudonymize(queue, calls, scope=BATCH)
+    assert_rows(scrubbed_queue, apply_dictionary(queue, dictionary, QUEUE_IDENTIFIERS, BATCH))
+    assert_rows(scrubbed_calls, apply_dictionary(calls, dictionary, CALL_IDENTIFIERS, BATCH))
+
+
 @pytest.mark.parametrize(
     "rows, unique",
     [
