workbook_export: number calls in the task that writes their workbook

Symptom: The export shuffled every call twice, with all its columns.
Evidence: For 2.4M calls (34 MB), one shuffle of 116 MB numbered the rows and another of 121 MB gathered them by file.
Fix: Look up each chunk's first number, send its rows straight to their workbook's task and number them there. Only chunks cut by a workbook's end are numbered beforehand. The list of chunks is broadcast only while it is within the session's limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1635 -> 1485 s, shuffle 2.38 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 7652 -> 6833 s, shuffle 14.27 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 4.38 GB, longest task 149 -> 116 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 2718 -> 1524 s, shuffle 2.25 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 73 -> 42 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachbook.operators.skew import lookup_join
+from reachbook.session import shuffle_tasks
 from reachbook.storage.folders import materialize
 
 _CHUNK_BITS = 16
@@ -61,6 +63,7 @@ def number_by_position(
     name: str,
     scope: Sequence[str] = (),
     takes: Column | int = 1,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Add column ``name``, numbering the rows of each scope by a unique integer position.
 
@@ -71,7 +74,13 @@ def number_by_position(
     The position's bits give the pieces: chunks of at most 2^16 rows, in blocks of at most 2^24
     chunks, of which a section has at most 2^24. No window is larger than that, nothing is
     sampled, and the rows are shuffled once.
+
+    With ``page_size``, each scope's numbers are cut into pages of that many, and a page's rows
+    come out together and in order, in one task. While the list of chunks is within the broadcast
+    limit, only the chunks that a page break cuts are shuffled a second time for that.
     """
+    if page_size is not None and page_size < 1:
+        raise ValueError(f"A page holds at least one row, not {page_size}")
     *sections, position = order
     chunk, block = [*scope, *sections, "_chunk"], [*scope, *sections, "_block"]
     rows = rows.withColumn("_chunk", chunk_of(position))
@@ -84,13 +93,31 @@ def number_by_position(
         .select(*block, _rows_before(scope, [*sections, "_block"]).alias("_start"))
     )
     chunk_starts = chunks.join(block_starts, block).select(
-        *chunk, (F.col("_start") + _rows_before(block, ["_chunk"])).alias("_start")
+        *chunk, "_size", (F.col("_start") + _rows_before(block, ["_chunk"])).alias("_start")
+    )
+    start, helpers = F.col("_start"), ["_chunk", "_size", "_start"]
+
+    def place_in(*piece: str) -> Column:
+        in_order = Window.partitionBy(*piece).orderBy(position)
+        return taken.over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - takes
+
+    if page_size is None:
+        # The window leaves the rows partitioned and sorted just as a merge join needs them.
+        numbered = rows.withColumn(name, place_in(*chunk)).join(chunk_starts.hint("merge"), chunk)
+        return numbered.withColumn(name, start + F.col(name)).drop(*helpers)
+    placed = lookup_join(rows, materialize(chunk_starts, "starts"), chunk, position, "inner")
+    page = F.expr(f"_start div {page_size}")
+    is_cut = page != F.expr(f"(_start + _size - 1) div {page_size}")
+    # Each row of a cut chunk becomes a piece of its own, so that no piece spans two pages.
+    single_rows = placed.where(is_cut).withColumn("_start", start + place_in(*chunk))
+    return (
+        placed.where(~is_cut)
+        .unionByName(single_rows)
+        .withColumn("_page", page)
+        .repartition(shuffle_tasks(rows.sparkSession), *scope, "_page")
+        .withColumn(name, start + place_in(*scope, "_page", "_start"))
+        .drop(*helpers, "_page")
     )
-    so_far = Window.partitionBy(*chunk).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    in_chunk = taken.over(so_far) - takes
-    # The window leaves the rows partitioned and sorted just as a merge join needs them.
-    numbered = rows.withColumn(name, in_chunk).join(chunk_starts.hint("merge"), chunk)
-    return numbered.withColumn(name, F.col("_start") + F.col(name)).drop("_chunk", "_start")
 
 
 def number_among(

@@ -29,12 +29,12 @@ def export_calls(calls: DataFrame, output: str, rows_per_file: int = SHEET_DATA_
     A workbook is filled before the next is started, and each is a task of its own. A rerun
     replaces the files of its batches, and supersedes the higher numbers of one that has shrunk.
     """
-    numbered = number_by_position(calls, ["src_pos"], "position", BATCH)
+    numbered = number_by_position(calls, ["src_pos"], "position", BATCH, page_size=rows_per_file)
     path = F.expr("batch_id || '/calls-' || file_no || '.xlsx'")
     placed = paginate(numbered, "position", rows_per_file).withColumn("path", path)
     cells, header = table_cells(calls, CALL_HEADERS), text_array(CALL_HEADERS.values())
     is_rerun = was_written_to(calls.sparkSession, output)
-    written = write_workbooks(placed, output, cells, header)
+    written = write_workbooks(placed, output, cells, header, in_order=True)
     if is_rerun:
         folders = written.selectExpr("substring_index(path, '/', 1) AS path").distinct()
         supersede_others(folders, output, written, lambda name: name.rlike(f"^{_WORKBOOK_NAME}"))

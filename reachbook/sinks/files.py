@@ -70,7 +70,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, byt
 def write_files(
     rows: DataFrame,
     folder: str,
-    order: Sequence[str],
+    order: Sequence[str] | None,
     text: Column,
     preamble: Column,
     pack: Packer = _pack_plain,
@@ -78,7 +78,8 @@ def write_files(
     """Write each row's ``text`` to the file that its ``path`` names below ``folder``.
 
     Args:
-        order: the columns that order the rows of a file.
+        order: the columns that order the rows of a file. ``None`` spares the shuffle and the sort
+            if each file's rows already follow each other, in order, in one task.
         preamble: what a file starts with; taken from its first row.
         pack: writes a file's text to a stream, inside whatever container the format has.
 
@@ -95,10 +96,11 @@ def write_files(
                 pack(chain([head, body], map(itemgetter(2), parts)), target)
             yield pa.record_batch({"path": [path]})
 
-    # The number is given so that Spark doesn't merge tasks by bytes when their cost is in files.
-    tasks = shuffle_tasks(rows.sparkSession)
-    ordered = rows.repartition(tasks, "path").sortWithinPartitions("path", *order)
-    rendered = ordered.select(
+    if order is not None:
+        # The number is given so that Spark doesn't merge tasks by bytes, as their cost is in files.
+        tasks = shuffle_tasks(rows.sparkSession)
+        rows = rows.repartition(tasks, "path").sortWithinPartitions("path", *order)
+    rendered = rows.select(
         "path", null_to_blank(preamble).alias("preamble"), null_to_blank(text).alias("text")
     )
     return materialize(rendered.mapInArrow(write, "path string"), "written")

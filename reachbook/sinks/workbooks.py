@@ -176,7 +176,9 @@ def paginate(rows: DataFrame, position: str, rows_per_file: int = SHEET_DATA_ROW
     )
 
 
-def write_workbooks(rows: DataFrame, folder: str, cells: Column, header: Column) -> DataFrame:
+def write_workbooks(
+    rows: DataFrame, folder: str, cells: Column, header: Column, in_order: bool = False
+) -> DataFrame:
     """Write each row to its ``row_idx``, from 1, in the workbook at its ``path`` below ``folder``.
 
     A row with ``row_idx`` 0 adds no data; it makes sure that its workbook exists.
@@ -184,6 +186,7 @@ def write_workbooks(rows: DataFrame, folder: str, cells: Column, header: Column)
     Args:
         cells: from :func:`table_cells` or :func:`typed_cells`.
         header: the texts of sheet row 0, as they are on a workbook's first row.
+        in_order: whether each workbook's rows already follow each other, in order, in one task.
 
     Returns:
         The ``path`` of each written workbook.
@@ -192,4 +195,5 @@ def write_workbooks(rows: DataFrame, folder: str, cells: Column, header: Column)
     number = (row_idx + 1).cast("string")
     body = F.when(row_idx > 0, _join('<row r="', number, '">', cells, "</row>"))
     heading = F.when(row_idx <= 1, _join('<row r="1">', _text_cells(header, F.lit(0)), "</row>"))
-    return write_files(rows, folder, ["row_idx"], body, heading, _pack_workbook)
+    order = None if in_order else ["row_idx"]
+    return write_files(rows, folder, order, body, heading, _pack_workbook)

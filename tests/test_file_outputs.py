@@ -1,6 +1,7 @@
 """Jobs that write named files: the backfill, the workbook export and the report archive."""
 
 import csv
+import re
 import zipfile
 from datetime import date, datetime
 from xml.dom import minidom
@@ -23,7 +24,9 @@ from reachbook.sinks.files import write_files
 from reachbook.sinks.workbooks import _pack_workbook
 from reachbook.sources.report_archive import COLUMN_TYPES
 from reachbook.sources.tables import read_tables
+from reachbook.storage.folders import materialize
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.settings import NO_BROADCAST, configured
 from tests.workbooks import CALL_HEADER, read_workbook
 
 INPUTS = ("queue_entries", "call_log", "export_batches")
@@ -131,6 +134,46 @@ def test_export_fills_each_workbook_and_a_rerun_replaces_them(spark, frame, tmp_
         read_exported_calls(spark, str(tmp_path)).collect()
 
 
+def test_export_shuffles_the_calls_once(frame, tmp_path, monkeypatch, capsys):
+    def explain_and_store(rows, label):
+        rows.collect()
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr("reachbook.sinks.files.materialize", explain_and_store)
+    calls = [(n * 2**15, 5, str(n), None, None, "T", "PP") for n in range(10)]
+    export_calls(frame("call_log", calls), str(tmp_path), rows_per_file=4)
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert final_plan.count("Exchange hashpartitioning") == final_plan.count("Sort [") == 1
+    assert len(list(tmp_path.glob("5/*.xlsx"))) == 3
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_export_breaks_pages_anywhere_even_among_repeated_positions(
+    spark, frame, tmp_path, settings
+):
+    positions = [-(2**63), -1, 0, 1, 1, 1, 1, 1, 1, 2, 2**16, 2**16 + 9, 2**17, 2**41, 2**63 - 1]
+    kept = [
+        (pos, batch, str(pos), None, str(n)) for batch in (1, 2) for n, pos in enumerate(positions)
+    ]
+    unplaced = [(None, 1, "x", None, "x"), (3, None, "x", None, "x")]
+    calls = frame("call_log", [(*call, "T", "PP") for call in kept[::-1] + unplaced])
+    with configured(spark, {"spark.sql.shuffle.partitions": "2", **settings}):
+        export_calls(calls, str(tmp_path), rows_per_file=4)
+
+    columns = ["batch_id", "file_no", "row_idx", "acct_id", "agent"]
+    written = rows_of(read_exported_calls(spark, str(tmp_path)), *columns)
+    # The call without a position is not written, but uses up the first number of its batch.
+    numbered = [(batch, int(n) + (batch == 1), account) for _, batch, account, _, n in kept]
+    places = [(batch, n // 4, n % 4 + 1, account) for batch, n, account in numbered]
+    assert_rows([row[:4] for row in written], places)
+    assert_rows([row[3:] for row in written], [(account, n) for _, _, account, _, n in kept])
+    for path in tmp_path.glob("*/*.xlsx"):
+        with zipfile.ZipFile(path) as archive:
+            lines = re.findall(rb'<row r="(\d)"', archive.read("xl/worksheets/sheet1.xml"))
+        assert lines and lines == sorted(set(lines))
+
+
 def test_archived_reports_load_back_unchanged(spark, awkward_dir, tmp_path):
     report, archive = run_queue_summary(spark, awkward_dir), str(tmp_path / "archive")
     archive_owner_reports(report, archive)
