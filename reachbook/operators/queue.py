reports_backfill: group and join accounts in the same shuffle

Symptom: The three reports shuffled queue rows and per-agent calls twice, first to group them and then to join them by account.
Evidence: Of 553 MB written for 0.08 GB of input, three second shuffles took 232 MB. The grouping before them hardly shrank the rows (5.69M queue rows became 5.63M).
Fix: all_reports shuffles these rows once, by run and account, and counts them in the sort that the join needs anyway. One added pass over the keys finds hot accounts, which are still grouped before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1554 -> 1296 s, shuffle 7.08 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.87 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 738 -> 772 MB; at 6 GB of input CPU 5191 -> 5147 s, shuffle 45.51 -> 26.65 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 11.25 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 1256 -> 1143 s, shuffle 6.63 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 772 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.functions.text import blank_to_null
-from reachbook.operators.skew import lookup_join
+from reachbook.operators.skew import Tally, lookup_join, plain_tally
 from reachbook.schemas import BATCH
 
 
@@ -32,12 +32,14 @@ def roster(queue: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
     return owned_rows(queue).select(*scope, F.col("associate").alias("agent")).distinct()
 
 
-def listings(queue: DataFrame, keys: Sequence[str], scope: Sequence[str] = BATCH) -> DataFrame:
+def listings(
+    queue: DataFrame, keys: Sequence[str], scope: Sequence[str] = BATCH, tally: Tally = plain_tally
+) -> DataFrame:
     """Dated rows reduced to one per run, account and ``keys``; ``copies`` counts the rows."""
     group = dict.fromkeys(["acct_num", *scope, *keys])
     # An inner join would add this filter. Having it anyway lets any two joins share the shuffle.
     in_a_run = " AND ".join(f"`{name}` IS NOT NULL" for name in ["acct_num", *scope])
-    return dated_rows(queue).where(in_a_run).groupBy(*group).agg(F.count("*").alias("copies"))
+    return tally(dated_rows(queue).where(in_a_run), list(group), {"copies": "true"})
 
 
 def daily_states(queue: DataFrame) -> DataFrame:

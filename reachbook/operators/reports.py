@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from reachbook.functions.calls import STANDARD_RULES
 from reachbook.operators.calls import account_calls, called_accounts, read_queue_and_calls
-from reachbook.operators.queue import listings, owned_rows, roster
+from reachbook.operators.queue import account_rows, listings, owned_rows, roster
+from reachbook.operators.skew import Tally, plain_tally, tally_for_join
 from reachbook.schemas import BATCH, BATCH_ACCOUNT
 
 REPORT_KEYS = ("Bucket", "Person", "Date")
@@ -68,9 +69,10 @@ def measure_types(teams: Sequence[str] = STANDARD_RULES.teams) -> dict[str, str]
     return {name: "double" if name in _RATES else "bigint" for name in _measures(teams)}
 
 
-def _count_calls(calls: DataFrame, keys: Sequence[str], counters: dict[str, str]) -> DataFrame:
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in counters.items()]
-    return account_calls(calls).groupBy(*keys).agg(*counts)
+def _count_calls(
+    calls: DataFrame, keys: Sequence[str], counters: dict[str, str], tally: Tally
+) -> DataFrame:
+    return tally(account_calls(calls), keys, counters)
 
 
 def _queue_report(
@@ -80,14 +82,15 @@ def _queue_report(
     size: str,
     scope: Sequence[str],
     teams: Sequence[str],
+    tally: Tally,
 ) -> DataFrame:
     """All measures per group of queue rows; ``size`` names the column that counts its accounts."""
     account, counters, measures = ["acct_num", *scope], _counters(teams), _measures(teams)
     unique = [f"count_if({measures[f'Total_{kind}']} > 0) AS Unique_{kind}" for kind in _OUTCOMES]
     sums = [f"coalesce(sum(copies * {name}), 0) AS {name}" for name in counters]
     return (
-        listings(queue, keys, scope)
-        .join(_count_calls(calls, account, counters), account, "left")
+        listings(queue, keys, scope, tally)
+        .join(_count_calls(calls, account, counters, tally), account, "left")
         .groupBy(*scope, *keys)
         .agg(*map(F.expr, ["count(*) AS accounts", *unique, *sums]))
         .selectExpr(
@@ -104,12 +107,13 @@ def bucket_summary(
     calls: DataFrame,
     scope: Sequence[str] = BATCH,
     teams: Sequence[str] = STANDARD_RULES.teams,
+    tally: Tally = plain_tally,
 ) -> DataFrame:
     """``RPC_Summary``: per bucket and day, the accounts queued, reached and promising.
 
     Contacts are split by direction and team. Calls to accounts that aren't queued count nowhere.
     """
-    return _queue_report(queue, calls, ["bucket", "queue_date"], "Queue_total", scope, teams)
+    return _queue_report(queue, calls, ["bucket", "queue_date"], "Queue_total", scope, teams, tally)
 
 
 def queue_summary(
@@ -117,24 +121,27 @@ def queue_summary(
     calls: DataFrame,
     scope: Sequence[str] = BATCH,
     teams: Sequence[str] = STANDARD_RULES.teams,
+    tally: Tally = plain_tally,
 ) -> DataFrame:
     """``Queue_Summary``: the bucket report's measures per owner, whoever made the call.
 
     Accounts without an owner are left out, so the owners need not add up to their bucket.
     """
     keys = ["bucket", "associate", "queue_date"]
-    return _queue_report(owned_rows(queue), calls, keys, "Queue", scope, teams)
+    return _queue_report(owned_rows(queue), calls, keys, "Queue", scope, teams, tally)
 
 
-def agent_summary(queue: DataFrame, calls: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
+def agent_summary(
+    queue: DataFrame, calls: DataFrame, scope: Sequence[str] = BATCH, tally: Tally = plain_tally
+) -> DataFrame:
     """``Agent_Summary``: contacts per caller, bucket and day, whoever owns the account.
 
     Only callers who own some account in the run are listed, and names must match exactly.
     """
     account, keys = ["acct_num", *scope], ["bucket", "agent", "queue_date"]
     totals = (
-        listings(queue, ["bucket", "queue_date"], scope)
-        .join(_count_calls(calls, [*account, "agent"], _AGENT_COUNTERS), account)
+        listings(queue, ["bucket", "queue_date"], scope, tally)
+        .join(_count_calls(calls, [*account, "agent"], _AGENT_COUNTERS, tally), account)
         .groupBy(*scope, *keys)
         .agg(
             F.expr("count(*) AS Unique_RPC"),
@@ -158,10 +165,12 @@ def all_reports(
     teams: Sequence[str] = STANDARD_RULES.teams,
 ) -> DataFrame:
     """The three reports in one table, told apart by ``report``; see :func:`report_layouts`."""
+    tally = tally_for_join(["acct_num", *scope], account_rows(queue), account_calls(calls))
+    buckets = bucket_summary(queue, calls, scope, teams, tally)
     parts = {
-        "RPC_Summary": bucket_summary(queue, calls, scope, teams).withColumn("Person", F.lit("")),
-        "Queue_Summary": queue_summary(queue, calls, scope, teams),
-        "Agent_Summary": agent_summary(queue, calls, scope),
+        "RPC_Summary": buckets.withColumn("Person", F.lit("")),
+        "Queue_Summary": queue_summary(queue, calls, scope, teams, tally),
+        "Agent_Summary": agent_summary(queue, calls, scope, tally),
     }
     named = [
         parts[report].withColumnsRenamed(layout).withColumn("report", F.lit(report))

@@ -12,16 +12,19 @@ and the result is always that of the plain join.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reachbook.concurrency import together
 from reachbook.session import shuffle_tasks
 
+# Reduces rows to one per value of some columns, counting those that meet each named condition.
+Tally = Callable[[DataFrame, Sequence[str], Mapping[str, str]], DataFrame]
+
 _SALT = "_salt"
 _SKETCH_SLOTS = 1024
 _SAMPLES_PER_SLOT = 100
@@ -111,6 +114,43 @@ def split_by_load(
     return rows.where(busy if keep_nulls else is_hot), rows.where(~busy).repartition(tasks, *on)
 
 
+def plain_tally(rows: DataFrame, keys: Sequence[str], conditions: Mapping[str, str]) -> DataFrame:
+    """One row per value of ``keys``, counting the rows that meet each named SQL condition."""
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
+    return rows.groupBy(*keys).agg(*counts)
+
+
+def tally_for_join(on: Sequence[str], *sides: DataFrame) -> Tally:
+    """A :func:`plain_tally` for rows of ``sides`` whose results can be joined ``on`` as they lie.
+
+    Grouping by more columns than the join key takes one shuffle to group and another to join, and
+    where most keys have a row or two, the first saves nothing. So the rows are shuffled by the
+    join key alone. They are counted in the sort that a merge join needs anyway, as a hash table
+    would take more memory. Only hot keys are grouped beforehand, so that none fills a task.
+    """
+    hot = {key for keys in _hot_keys(on, *sides) for key in keys}
+    is_hot = _is_among(on, hot)
+
+    def tally(rows: DataFrame, keys: Sequence[str], conditions: Mapping[str, str]) -> DataFrame:
+        if set(keys) == set(on):
+            return plain_tally(rows, keys, conditions)
+        ones = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in conditions.items()]
+        same = Window.partitionBy(*dict.fromkeys([*on, *keys])).orderBy(F.lit(0))
+        group = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = [F.sum(name).over(group).alias(name) for name in conditions]
+        return (
+            rows.where(~is_hot)
+            .select(*keys, *map(F.expr, ones))
+            .unionByName(plain_tally(rows.where(is_hot), keys, conditions))
+            .repartition(*on)
+            .select(*keys, *sums, F.row_number().over(same).alias("_copy"))
+            .where("_copy = 1")
+            .drop("_copy")
+        )
+
+    return tally
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()

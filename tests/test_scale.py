@@ -13,7 +13,13 @@ from reachbook.operators import skew
 from reachbook.operators.calls import read_queue_and_calls
 from reachbook.operators.components import connected_components
 from reachbook.operators.numbering import id_ranges, number_among, number_by_position, number_sorted
-from reachbook.operators.reports import all_reports, bucket_summary
+from reachbook.operators.reports import (
+    agent_summary,
+    all_reports,
+    bucket_summary,
+    queue_summary,
+    report_layouts,
+)
 from reachbook.operators.skew import lookup_join, pair_join
 from reachbook.quality.reconciliation import call_reconciliation
 from tests.compare import assert_rows, rows_of
@@ -171,6 +177,37 @@ def test_the_three_reports_share_their_shuffles(spark, small_dir, no_broadcast,
     assert capsys.readouterr().out.count("ReusedExchange") == 2
 
 
+def test_the_three_reports_shuffle_accounts_only_by_the_join_key(
+    spark, small_dir, no_broadcast, capsys
+):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        all_reports(*read_queue_and_calls(spark, small_dir)).explain()
+    shuffles = re.findall(r"- Exchange hashpartitioning\((acct_num.*?)\)", capsys.readouterr().out)
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["acct_num", "batch_id"]] * 4
+
+
+def test_the_three_reports_together_equal_each_alone(spark, awkward_dir, no_broadcast):
+    tables = read_queue_and_calls(spark, awkward_dir)
+    rows = all_reports(*tables).collect()
+    alone = [report(*tables) for report in (bucket_summary, queue_summary, agent_summary)]
+    for (name, layout), expected in zip(report_layouts().items(), alone):
+        columns = ["batch_id", *layout.values()]
+        own = [row for row in rows if row.report == name]
+        assert_rows([tuple(row[column] for column in columns) for row in own], expected)
+
+
+@pytest.mark.parametrize("size, hot_rows", [(0, 0), (900, 0), (900, 300)])
+def test_a_tally_for_a_join_groups_only_hot_keys_before_its_shuffle(frame, capsys, size, hot_rows):
+    keys = ["hot"] * hot_rows + [[None, "", *map(str, range(98))][n % 100] for n in range(size)]
+    values = [(key, [None, "a", "b"][n % 3], n % 7 or None) for n, key in enumerate(keys)]
+    rows = frame("key string, part string, n int", values)
+    asked = rows, ["part", "key"], {"copies": "true", "large": "n > 3"}
+    counted = skew.tally_for_join(["key"], rows)(*asked)
+    counted.explain()
+    assert ("HashAggregate" in capsys.readouterr().out) == bool(hot_rows)
+    assert_rows(counted, skew.plain_tally(*asked))
+
+
 def test_the_file_filter_reads_no_content(plan_of):
     assert "content" not in plan_of("workbook_file_filter")
 
